@@ -1,0 +1,47 @@
+"""Jobs that finish the work of other tools, or hand work over to them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from wedgework.analytics.directed import closed_out_pairs, directed_graph
+from wedgework.jobs.edge_files import COUNTS_SCHEMA
+from wedgework.operators.graph import Graph
+from wedgework.operators.pairs import pair_responsible_nodes, responsible_node_edges
+from wedgework.operators.triangles import responsible_node_counts, triangle_listing
+from wedgework.sources.records import format_pair_records, parse_neighbor_lists, parse_pair_records
+from wedgework.sources.store import StoredTable
+from wedgework.sources.tables import SCHEMAS
+
+
+def count_from_neighbor_lists(records: DataFrame, output: str) -> DataFrame:
+    """Store for each list owner the pairs of its neighbors that are linked, in either direction.
+
+    The records of one owner add up to one list. The lists become a directed graph whose triangles
+    are credited to their owners, so a long list is never expanded into its pairs.
+    """
+    lists = parse_neighbor_lists(records)
+    _quarantine(lists.rejected, output, SCHEMAS["neighbor_lists"])
+    arcs = lists.accepted.selectExpr("node AS src", "explode(neighbors) AS dst")
+    counts = closed_out_pairs(directed_graph(arcs)).toDF("node", "n_triangles")
+    return StoredTable(records.sparkSession, f"{output}/counts", COUNTS_SCHEMA).replace(counts)
+
+
+def count_from_pair_records(records: DataFrame, output: str) -> DataFrame:
+    """Store how often each node is named as responsible. Every entry counts, also a repeat."""
+    pairs = parse_pair_records(records)
+    _quarantine(pairs.rejected, output, SCHEMAS["pair_records"])
+    counts = responsible_node_counts(responsible_node_edges(pairs.accepted))
+    return StoredTable(records.sparkSession, f"{output}/counts", COUNTS_SCHEMA).replace(counts)
+
+
+def export_pair_records(graph: Graph, output: str) -> DataFrame:
+    """Store the graph's closed pairs as pair records; a pair of two hubs takes several records."""
+    closed = pair_responsible_nodes(triangle_listing(graph), graph.hubs, one_row_per_pair=False)
+    table = StoredTable(graph.spark, f"{output}/pair_records", SCHEMAS["pair_records"])
+    return table.replace(format_pair_records(closed))
+
+
+def _quarantine(rejected: DataFrame, output: str, schema: str) -> None:
+    table = StoredTable(rejected.sparkSession, f"{output}/quarantine", f"{schema}, reason string")
+    table.replace(rejected)

@@ -1,0 +1,90 @@
+"""What the queries share: loading their inputs, and the opening clauses of their SQL.
+
+Beside each query whose result SQL can state stands a `*_SQL` constant in DuckDB's dialect. It is the
+plain definition of the result, with no regard for scale, and the tests hold the query to it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wedgework.operators.graph import Graph
+from wedgework.sources.tables import read_table
+
+
+def read_graph(spark: SparkSession, sf_dir: str) -> Graph:
+    """The undirected graph of the table `graph_edges`."""
+    return Graph.from_edges(read_table(spark, sf_dir, "graph_edges"))
+
+
+def read_flagged_nodes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """`(node)` for the rows of the table `graph_nodes` that are flagged as spam."""
+    return read_table(spark, sf_dir, "graph_nodes").where("is_spam").selectExpr("node_id AS node")
+
+
+def graph_clauses(source: str = "graph_edges") -> str:
+    """Common table expressions for the undirected graph of a relation with `src` and `dst`."""
+    return f"""
+    edges AS (
+        SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b
+        FROM {source} WHERE src <> dst
+    ),
+    ties AS (SELECT a AS node, b AS neighbor FROM edges UNION ALL SELECT b, a FROM edges),
+    degrees AS (SELECT node, count(*) AS degree FROM ties GROUP BY node),
+    arcs AS (
+        SELECT t.node AS src, t.neighbor AS dst
+        FROM ties t JOIN degrees x ON x.node = t.node JOIN degrees y ON y.node = t.neighbor
+        WHERE (x.degree, x.node) < (y.degree, y.node)
+    ),
+    pairs AS (
+        SELECT x.src AS node, x.dst AS a, y.dst AS b
+        FROM arcs x JOIN arcs y ON x.src = y.src AND x.dst < y.dst
+    ),
+    listing AS (SELECT node, a, b FROM pairs JOIN edges USING (a, b)),
+    triangles AS (
+        SELECT ids[1] AS a, ids[2] AS b, ids[3] AS c
+        FROM (SELECT list_sort([node, a, b]) AS ids FROM listing)
+    ),
+    corners AS (
+        SELECT a AS node, b AS x, c AS y FROM triangles
+        UNION ALL SELECT b, a, c FROM triangles
+        UNION ALL SELECT c, a, b FROM triangles
+    ),
+    nodes AS (
+        SELECT node, degree, count(x) AS n_triangles
+        FROM degrees LEFT JOIN corners USING (node) GROUP BY node, degree
+    ),
+    supports AS (
+        SELECT a, b, count(node) AS support
+        FROM edges LEFT JOIN corners ON x = a AND y = b GROUP BY a, b
+    )"""
+
+
+def id_of(text: str) -> str:
+    """The id that a text spells, or null."""
+    return f"if(regexp_full_match({text}, '[+-]?[0-9]+'), TRY_CAST({text} AS BIGINT), NULL)"
+
+
+def ids_of(text: str) -> str:
+    """The entries of a `;`-joined list as ids, each null if it is none."""
+    trimmed = f"rtrim(coalesce({text}, ''), ';')"
+    return f"if({trimmed} = '', [], [{id_of('entry')} FOR entry IN string_split({trimmed}, ';')])"
+
+
+GRAPH = graph_clauses()
+
+LINES = f"""
+    fields AS (
+        SELECT *, split_part(line, chr(9), 1) AS first, split_part(line, chr(9), 2) AS second
+        FROM edge_lines
+    ),
+    parsed AS (SELECT *, {id_of("first")} AS src, {id_of("second")} AS dst FROM fields),
+    lines AS (SELECT *, src IS NULL OR dst IS NULL AS malformed FROM parsed)"""
+
+DECISIONS = """
+    decisions AS (
+        SELECT least(src, dst) AS a, greatest(src, dst) AS b, op, event_at
+        FROM edge_events
+        WHERE op IN ('add', 'remove') AND event_at IS NOT NULL AND src <> dst
+        QUALIFY row_number() OVER (PARTITION BY a, b ORDER BY event_at DESC, event_id DESC) = 1
+    )"""
