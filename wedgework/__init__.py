@@ -1,0 +1,38 @@
+"""Triangle listing, counting and analytics for large, skewed graphs on Spark."""
+
+from wedgework.operators.edges import adjacency_lists, canonical_edges
+from wedgework.operators.graph import Graph, oriented_edges
+from wedgework.operators.pairs import (
+    closed_pairs,
+    neighbor_pairs,
+    pair_responsible_nodes,
+    responsible_node_edges,
+)
+from wedgework.operators.triangles import (
+    node_triangle_counts,
+    responsible_node_counts,
+    triangle_count,
+    triangle_listing,
+)
+from wedgework.plans.scratch import scratch_scope
+from wedgework.session import build_session
+from wedgework.sources.edge_text import edge_list_ingest, read_lines
+
+__all__ = [
+    "Graph",
+    "adjacency_lists",
+    "build_session",
+    "canonical_edges",
+    "closed_pairs",
+    "edge_list_ingest",
+    "neighbor_pairs",
+    "node_triangle_counts",
+    "oriented_edges",
+    "pair_responsible_nodes",
+    "read_lines",
+    "responsible_node_counts",
+    "responsible_node_edges",
+    "scratch_scope",
+    "triangle_count",
+    "triangle_listing",
+]

@@ -9,82 +9,48 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.kernels import clique_counts_in, maximal_cliques_in
+from wedgework.functions.clique_search import clique_counts_in, maximal_cliques_in
 from wedgework.operators.graph import Graph
-from wedgework.operators.triangles import out_lists, triangle_fans
+from wedgework.operators.triangles import extend_fans, out_lists, triangle_fans
+from wedgework.plans.aggregates import add_up, totals_as_rows, union_all
+from wedgework.plans.joins import spread
 from wedgework.plans.scratch import materialize
-from wedgework.plans.skew import spread
-
-
-def _extend(graph: Graph, cliques: DataFrame, member: str) -> DataFrame:
-    """Add each of a clique's `candidates` as `member`; the later ones linked to it remain."""
-    others = [name for name in cliques.columns if name != "candidates"]
-    grown = (
-        cliques.selectExpr("*", f"posexplode_outer(candidates) AS (i, {member})")
-        .where("i + 1 < size(candidates)")
-        .selectExpr(*others, member, "slice(candidates, i + 2, size(candidates)) AS later")
-    )
-    return graph.hubs.join(grown, out_lists(graph).toDF(member, "heads"), member).selectExpr(
-        *others, member, "array_intersect(later, heads) AS candidates"
-    )
-
-
-def four_clique_fans(graph: Graph) -> DataFrame:
-    """`(u, v, w, candidates)`: triangles with the nodes of higher rank linked to all corners."""
-    return _extend(graph, triangle_fans(graph).toDF("u", "v", "candidates"), "w")
 
 
 def node_four_clique_counts(graph: Graph) -> DataFrame:
     """`(node, n_cliques, n_responsible)`: four-cliques with the node, and with it ranked lowest."""
-    return (
-        four_clique_fans(graph)
-        .selectExpr("size(candidates) AS n", "concat(array(u, v, w), candidates) AS nodes")
-        .selectExpr("n", "posexplode_outer(nodes) AS (i, node)")
-        .groupBy("node")
-        .agg(
-            F.expr("sum(if(i < 3, n, 1)) AS n_cliques"),
-            F.expr("sum(if(i = 0, n, 0)) AS n_responsible"),
-        )
-        .where("n_cliques > 0")
+    lists = out_lists(graph)
+    # Each of the `ws` makes a clique with the triangle (u, v, w), whose corners are in all of them.
+    credits = (
+        extend_fans(graph, triangle_fans(graph, lists), lists, "w")
+        .selectExpr("size(ws) AS n", "posexplode_outer(concat(array(u, v, w), ws)) AS (i, node)")
+        .selectExpr("node", "if(i < 3, n, 1) AS n_cliques", "if(i = 0, n, 0) AS n_responsible")
     )
+    return add_up(["node"], credits.where("n_cliques > 0"))
 
 
 def clique_totals(graph: Graph, max_size: int = 5) -> DataFrame:
     """`(k, n_cliques)`, exact, for `k` from 3 to `max_size`.
 
-    Cliques with the same candidates have the same extensions and go on as one counted row, so the
-    subsets of a large clique are never listed one by one.
+    Cliques that the same nodes can join have the same extensions and go on as one counted row, so
+    the subsets of a large clique are never listed one by one.
     """
-    level = triangle_fans(graph).selectExpr("ws AS candidates", "1L AS n")
+    lists = materialize(out_lists(graph))
+    fans = triangle_fans(graph, lists).selectExpr("ws", "1L AS copies")
     totals = []
     for k in range(3, max_size + 1):
+        # With fewer than two nodes left to add, a fan is counted but leads no further.
+        fans = fans.selectExpr("if(size(ws) > 1, ws, NULL) AS ws", "copies", "copies * size(ws) n")
         if k < max_size:
-            level = materialize(level.groupBy("candidates").agg(F.expr("sum(n) AS n")))
-        totals.append(
-            level.selectExpr(f"{k} AS k", "coalesce(sum(n * size(candidates)), 0) AS n_cliques")
-        )
-        level = _extend(graph, level, "member").drop("member")
-    return reduce(DataFrame.union, totals)
-
-
-def _out_neighborhoods(graph: Graph, min_size: int) -> DataFrame:
-    """`(u, fans)`: the edges within each out-list that has enough for a clique of `min_size`."""
-    return (
-        spread(triangle_fans(graph), "u")
-        .groupBy("u")
-        .agg(
-            F.expr("collect_list(if(size(ws) > 0, struct(v, ws), NULL)) AS fans"),
-            F.expr("sum(size(ws)) AS n_edges"),
-        )
-        .where(f"n_edges >= {math.comb(min_size - 1, 2)}")
-        .drop("n_edges")
-    )
+            fans = materialize(add_up(["ws"], fans))
+        totals.append(totals_as_rows(fans, {k: F.sum("n")}, "k", "n_cliques"))
+        fans = extend_fans(graph, fans.select("ws", "copies"), lists, "member")
+    return union_all(*totals)
 
 
 def maximal_cliques(graph: Graph, min_size: int = 4) -> DataFrame:
@@ -106,7 +72,7 @@ def maximal_cliques(graph: Graph, min_size: int = 4) -> DataFrame:
         _out_neighborhoods(graph, min_size).select("u", F.explode(cliques_in("fans")).alias("rest"))
     )
     cliques = found.selectExpr("sort_array(array_prepend(rest, u)) AS members")
-    joinable = found.where(f"size(rest) >= {min_size}").selectExpr("sort_array(rest) AS members")
+    joinable = found.where(F.size("rest") >= min_size).selectExpr("sort_array(rest) AS members")
     return cliques.join(joinable.distinct(), "members", "left_anti")
 
 
@@ -130,10 +96,21 @@ def large_clique_estimates(
         ]
         return pa.array(counts, pa.list_(pa.float64()))
 
-    sums = ", ".join(f"{size}, coalesce(sum(rint(n[{i}])), 0D)" for i, size in enumerate(sizes))
+    counts = _out_neighborhoods(graph, min(sizes)).select(counts_in("u", "fans").alias("n"))
+    # Whole numbers add up alike in any order.
+    totals = {size: F.sum(F.rint(F.col("n")[index])) for index, size in enumerate(sizes)}
+    return totals_as_rows(counts, totals, "k", "estimate")
+
+
+def _out_neighborhoods(graph: Graph, min_size: int) -> DataFrame:
+    """`(u, fans)`: the edges within each out-list that has enough for a clique of `min_size`."""
+    fans = triangle_fans(graph, out_lists(graph)).selectExpr(
+        "u", "explode(if(size(ws) > 0, array(struct(v, ws)), NULL)) AS fan"
+    )
     return (
-        _out_neighborhoods(graph, min(sizes))
-        .select(counts_in("u", "fans").alias("n"))
-        .selectExpr(f"map({sums}) AS sums")
-        .selectExpr("explode(sums) AS (k, estimate)")
+        spread(fans, "u", n_rows=graph.n_edges)
+        .groupBy("u")
+        .agg(F.collect_list("fan").alias("fans"), F.sum(F.size("fan.ws")).alias("n_edges"))
+        .where(F.col("n_edges") >= math.comb(min_size - 1, 2))
+        .drop("n_edges")
     )

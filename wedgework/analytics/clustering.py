@@ -7,96 +7,85 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.formulas import pairs_among, ratio
 from wedgework.operators.edges import half_edges
-from wedgework.operators.graph import ORIENTATIONS, Graph
-from wedgework.operators.triangles import edge_support, node_triangles
-
-
-def orientation_costs(graph: Graph) -> DataFrame:
-    """`(orientation, n_arcs, n_lists, longest_list, n_pairs)`: what listing pairs would cost.
-
-    Computed from list lengths alone, so it is cheap even where the pairs would not be.
-    """
-    lengths = (
-        graph.arcs.selectExpr(
-            "stack(2, src, true, src < dst, dst, false, dst < src) AS (node, by_degree, by_id)"
-        )
-        .groupBy("node")
-        .agg(
-            F.expr("count_if(by_degree) AS degree_length"),
-            F.expr("count_if(by_id) AS id_length"),
-            F.expr("count(*) AS both_length"),
-        )
-    )
-    costs = ", ".join(
-        f"struct('{by}' AS orientation,"
-        f" coalesce(sum({by}_length), 0) AS n_arcs,"
-        f" count_if({by}_length > 0) AS n_lists,"
-        f" coalesce(max({by}_length), 0) AS longest_list,"
-        f" coalesce(sum({pairs_among(f'{by}_length')}), 0) AS n_pairs)"
-        for by in ORIENTATIONS
-    )
-    return lengths.selectExpr(f"array({costs}) AS costs").selectExpr("inline(costs)")
+from wedgework.operators.graph import Graph
+from wedgework.operators.triangles import (
+    edge_support,
+    node_triangles,
+    ranked_triangles,
+    triangle_corners,
+    triangle_sides,
+)
+from wedgework.plans.aggregates import add_up, top_per_key
 
 
 def local_clustering(graph: Graph) -> DataFrame:
     """`(node, degree, n_triangles, clustering)`: the closed share of a node's neighbor pairs."""
     clustering = ratio("n_triangles", "double(degree) * (degree - 1) / 2")
-    return node_triangles(graph).selectExpr("*", f"{clustering} AS clustering")
+    return node_triangles(graph).withColumn("clustering", clustering)
+
+
+def closure_coefficients(graph: Graph) -> DataFrame:
+    """`(node, n_paths, n_triangles, closure)`: the closed share of two-edge paths from a node.
+
+    Clustering asks whether a node's friends know each other; closure asks whether the node knows
+    its friends' friends (Yin, Benson and Leskovec, WSDM 2019).
+    """
+    paths = graph.ranked_half_edges.selectExpr("node", "neighbor_degree - 1 AS n_paths")
+    totals = add_up(["node"], paths, triangle_corners(ranked_triangles(graph)))
+    return totals.withColumn("closure", ratio("2 * n_triangles", "n_paths"))
 
 
 def graph_transitivity(graph: Graph) -> DataFrame:
     """One row: the graph's sizes, its closed share of wedges and its mean local clustering."""
-    totals = local_clustering(graph).selectExpr(
-        "count(*) AS n_nodes",
-        "coalesce(sum(degree), 0) div 2 AS n_edges",
-        f"coalesce(sum({pairs_among('degree')}), 0) AS n_wedges",
-        "coalesce(sum(n_triangles), 0) AS n_closed",
-        "coalesce(avg(clustering), 0D) AS avg_clustering",
+    per_node = local_clustering(graph).select(
+        F.lit(1).alias("n_nodes"),
+        "degree",
+        pairs_among("degree").alias("n_wedges"),
+        F.col("n_triangles").alias("n_closed"),
+        "clustering",
     )
-    return totals.selectExpr(
+    return add_up([], per_node).select(
         "n_nodes",
-        "n_edges",
+        F.expr("degree div 2 AS n_edges"),
         "n_wedges",
-        "n_closed div 3 AS n_triangles",
-        f"{ratio('n_closed', 'n_wedges')} AS transitivity",
-        "avg_clustering",
+        F.expr("n_closed div 3 AS n_triangles"),
+        ratio("n_closed", "n_wedges").alias("transitivity"),
+        ratio("clustering", "n_nodes").alias("avg_clustering"),
     )
 
 
 def clustering_by_degree(graph: Graph) -> DataFrame:
     """`(degree, n_nodes, n_corners, avg_clustering)` for each degree that occurs."""
-    wedges = "double(n_nodes) * degree * (degree - 1) / 2"
+    mean = ratio("n_corners", "double(n_nodes) * degree * (degree - 1) / 2")
     return (
         node_triangles(graph)
         .groupBy("degree")
-        .agg(F.expr("count(*) AS n_nodes"), F.expr("sum(n_triangles) AS n_corners"))
-        .selectExpr("*", f"{ratio('n_corners', wedges)} AS avg_clustering")
+        .agg(F.count("*").alias("n_nodes"), F.sum("n_triangles").alias("n_corners"))
+        .withColumn("avg_clustering", mean)
     )
 
 
 def embedded_edges(graph: Graph) -> DataFrame:
     """`(a, b, a_degree, b_degree, support)` for every edge, those in no triangle included."""
     edges = graph.with_degrees(graph.edges.select("a", "b"), "a", "b")
-    return edges.join(edge_support(graph), ["a", "b"], "left").fillna(0, "support")
+    return add_up(["a", "b"], edges, triangle_sides(ranked_triangles(graph)))
 
 
 def edge_triangle_support(graph: Graph) -> DataFrame:
     """`(a, b, support, overlap)`: an edge's triangles, and their share of its ends' neighbors."""
     overlap = ratio("support", "a_degree + b_degree - 2 - support")
-    return embedded_edges(graph).selectExpr("a", "b", "support", f"{overlap} AS overlap")
+    return embedded_edges(graph).select("a", "b", "support", overlap.alias("overlap"))
 
 
 def triangle_backbone(graph: Graph, per_node: int = 3) -> DataFrame:
     """`(a, b, support, mutual)`: the edges that are among the best supported of one of their ends.
 
-    Spark applies the rank limit before the shuffle too, so a hub's edges never meet in one task.
+    Ties go to the lower neighbor. `mutual` tells whether both ends picked the edge.
     """
-    place = "row_number() OVER (PARTITION BY node ORDER BY support DESC, neighbor)"
+    choices = half_edges(edge_support(ranked_triangles(graph)))
     return (
-        half_edges(edge_support(graph))
-        .selectExpr("*", f"{place} AS place")
-        .where(f"place <= {per_node}")
+        top_per_key(choices, "node", per_node, F.desc("support"), "neighbor")
         .selectExpr("least(node, neighbor) AS a", "greatest(node, neighbor) AS b", "support")
         .groupBy("a", "b", "support")
-        .agg(F.expr("count(*) = 2 AS mutual"))
+        .agg((F.count("*") == 2).alias("mutual"))
     )

@@ -2,29 +2,41 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.operators.graph import Graph
 from wedgework.operators.peeling import peel_levels
-from wedgework.operators.triangles import ranked_triangles
+from wedgework.operators.triangles import (
+    edge_support,
+    in_id_order,
+    ranked_triangles,
+    valued_triangles,
+)
 from wedgework.plans import settings
-from wedgework.plans.scratch import discard, materialize, materialize_counted
-from wedgework.plans.skew import HotKeys, KeyProfile, profile_keys
+from wedgework.plans.scratch import discard, materialize, materialize_with_totals
+from wedgework.plans.skew import HotKeys, KeyProfile, count_values, profile_keys
+
+logger = logging.getLogger(__name__)
 
-_SIDES = ["uv", "uw", "vw"]
+# The sides of a triangle a < b < c, each named by its two corners.
+_SIDES = ("ab", "ac", "bc")
 
 
-def core_numbers(graph: Graph) -> DataFrame:
-    """`(node, core)`: the greatest `k` such that the node is in a subgraph of least degree `k`."""
-    levels = peel_levels(graph.edges.select("a", "b"))
-    return levels.selectExpr("item AS node", "int(level) AS core")
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """`(node, core)`: the greatest `k` such that the node is in a subgraph of least degree `k`.
+
+    `edges` is a stored table of canonical edges, such as `Graph.edges`.
+    """
+    return peel_levels(edges.select("a", "b")).selectExpr("item AS node", "int(level) AS core")
 
 
 def truss_numbers(graph: Graph) -> DataFrame:
     """`(a, b, truss)`: the greatest `k` whose `k`-truss holds the edge; 2 outside all triangles."""
     graph = graph.with_edge_ids()
-    levels = peel_levels(materialize(ranked_triangles(graph, "edge").select(_SIDES)))
+    levels = peel_levels(materialize(valued_triangles(graph, "edge").select("uv", "uw", "vw")))
     return graph.edges.join(levels.toDF("edge", "level"), "edge", "left").selectExpr(
         "a", "b", "int(coalesce(level, 0) + 2) AS truss"
     )
@@ -33,78 +45,71 @@ def truss_numbers(graph: Graph) -> DataFrame:
 def k_truss_edges(graph: Graph, k: int = 4) -> DataFrame:
     """`(a, b, support)`: the largest subgraph whose every edge lies in `k - 2` of its triangles.
 
-    Triangles are listed once; after that, weak edges only strike rows from that list.
+    Triangles are listed once, each with the supports of its sides. A pass strikes those with a weak
+    side and subtracts them from the others; when few are struck, that takes no shuffle of the rest.
     """
     if k < 3:
         raise ValueError("k must be at least 3")
-    graph = graph.with_edge_ids()
-    triangles = materialize(ranked_triangles(graph, "edge").select(_SIDES))
-    while True:
-        support = _count_items(triangles)
-        doomed, n_doomed = _doomed_edges(triangles, support.table, k - 2)
-        if not n_doomed:
-            return graph.edges.join(support.table.toDF("edge", "support"), "edge").select(
-                "a", "b", "support"
-            )
-        triangles = _restrict(triangles, doomed, support.hot, "left_anti")
-
-
-def _doomed_edges(triangles: DataFrame, support: DataFrame, needed: int) -> tuple[DataFrame, int]:
-    """The edges with too little support, and how many they are.
+    triangles = materialize(ranked_triangles(graph))
+    edges = profile_keys(edge_support(triangles), ["a", "b"], "support")
+    state = in_id_order(triangles, *(F.lit(0).alias(side) for side in _SIDES))
+    state = _add_to_sides(state, edges.table, edges.n_keys, edges.hot)
 
-    As long as they are few enough to broadcast, those that fall with them are added. Such a step
-    scans the triangles but neither shuffles nor rewrites them.
-    """
-    doomed, n_doomed = materialize_counted(support.where(f"count < {needed}").select("item"))
-    n_known = 0
-    while n_known < n_doomed <= settings.broadcast_rows(triangles.sparkSession):
-        marked = triangles
-        for side in _SIDES:
-            marks = doomed.selectExpr(f"item AS {side}", f"true AS {side}_doomed")
-            marked = marked.join(F.broadcast(marks), side, "left")
+    is_weak = F.least(*_SIDES) < k - 2
+    sides = "stack(3, a, b, ab, a, c, ac, b, c, bc) AS (a, b, support)"
+    while True:
+        state, totals = materialize_with_totals(state, n_weak=F.count_if(is_weak))
+        discard(triangles)
+        triangles = state
+        logger.info("%d triangles have a side that is too weak", totals["n_weak"])
+        if not totals["n_weak"]:
+            return triangles.selectExpr(sides).distinct()
         losses = (
-            marked.where(" OR ".join(f"{side}_doomed" for side in _SIDES))
-            .select(F.explode(F.array(_SIDES)).alias("item"))
-            .groupBy("item")
-            .agg(F.expr("count(*) AS lost"))
-        )
-        n_known = n_doomed
-        doomed, n_doomed = materialize_counted(
-            losses.join(support, "item").where(f"count - lost < {needed}").select("item")
+            triangles.where(is_weak)
+            .selectExpr(sides)
+            .where(F.col("support") >= k - 2)
+            .groupBy("a", "b")
+            .agg(-F.count("*"))
         )
-    return doomed, n_doomed
+        state = _add_to_sides(triangles.where(~is_weak), losses, 2 * totals["n_weak"], edges.hot)
+
+
+def _add_to_sides(triangles: DataFrame, amounts: DataFrame, n_amounts: int, hot: HotKeys) -> DataFrame:
+    """Add the third column of at most `n_amounts` edges to the triangles' sides that they are."""
+    columns = triangles.columns
+    for side in _SIDES:
+        found = hot.join(triangles, amounts.toDF(*side, "amount"), [*side], "left", n_amounts)
+        triangles = found.withColumn(side, F.expr(f"{side} + coalesce(amount, 0)")).select(columns)
+    return triangles
 
 
 def triangle_densest_subgraph(graph: Graph, slack: float = 0.1) -> DataFrame:
     """`(node, n_triangles)`: a set with at least `1 / (3 + 3 * slack)` of the best density.
 
-    Each pass drops every node whose triangles do not exceed the mean by more than `slack`, which
-    takes a logarithmic number of passes, and the densest set seen wins (Tsourakakis, WWW 2015).
+    Each pass drops every node whose triangles do not exceed the best mean so far by more than
+    `slack`, which takes a logarithmic number of passes, and the densest set seen wins (Tsourakakis,
+    WWW 2015).
     """
     if slack <= 0:
         raise ValueError("slack must be positive")
-    triangles = materialize(ranked_triangles(graph))
-    best = nodes = _count_items(triangles)
-    while nodes.n_keys:
-        if nodes.n_rows * best.n_keys > best.n_rows * nodes.n_keys:
-            best = nodes
-        rich = nodes.table.where(f"count > {(1 + slack) * nodes.n_rows / nodes.n_keys}D")
-        triangles = _restrict(triangles, rich, nodes.hot, "left_semi")
-        nodes = _count_items(triangles)
-    return best.table.toDF("node", "n_triangles")
-
-
-def _count_items(triangles: DataFrame) -> KeyProfile:
-    """`(item, count)`: the triangles that each value of the three columns is in."""
-    items = triangles.select(F.explode(F.array(triangles.columns)).alias("item"))
-    return profile_keys(items.groupBy("item").count(), "item", "count")
 
-
-def _restrict(triangles: DataFrame, items: DataFrame, hot: HotKeys, how: str) -> DataFrame:
-    """Replace stored triangles by those whose three columns all pass a semi- or anti-join."""
-    remaining = triangles
-    for column in triangles.columns:
-        remaining = hot.join(remaining, items.selectExpr(f"item AS {column}"), column, how)
-    remaining = materialize(remaining)
-    discard(triangles)
-    return remaining
+    def corners_of(triangles: DataFrame) -> KeyProfile:
+        return profile_keys(count_values(triangles, "u", "v", "w"), "key", "count")
+
+    def mean(nodes: KeyProfile) -> float:
+        return nodes.n_rows / max(nodes.n_keys, 1)
+
+    stored = materialize(ranked_triangles(graph))
+    best = nodes = corners_of(stored)
+    while nodes.largest > (bar := (1 + slack) * mean(best)):
+        rich, inside = nodes.table.where(F.col("count") > bar).select("key"), stored
+        for corner in "uvw":
+            inside = nodes.join(inside, rich.toDF(corner), corner, "left_semi")
+        # The sets only shrink, so a table that is already small can serve all later passes.
+        if nodes.n_rows > settings.task_rows(graph.spark):
+            inside = materialize(inside)
+            discard(stored)
+            stored = inside
+        nodes = corners_of(inside)
+        best = max(best, nodes, key=mean)
+    return best.table.toDF("node", "n_triangles")

@@ -11,7 +11,8 @@ from wedgework.analytics.clustering import embedded_edges
 from wedgework.operators.components import connected_components, with_component_totals
 from wedgework.operators.edges import half_edges, node_degrees
 from wedgework.operators.graph import Graph
-from wedgework.operators.triangles import node_triangles, ranked_triangles
+from wedgework.operators.triangles import node_triangles, valued_triangles
+from wedgework.plans.aggregates import union_all
 from wedgework.plans.scratch import materialize
 
 
@@ -22,8 +23,8 @@ def component_triangles(graph: Graph) -> DataFrame:
         .join(connected_components(graph.edges).toDF("node", "label"), "node")
         .groupBy("label")
         .agg(
-            F.expr("min(node) AS component"),
-            F.expr("count(*) AS n_nodes"),
+            F.min("node").alias("component"),
+            F.count("*").alias("n_nodes"),
             F.expr("sum(degree) div 2 AS n_edges"),
             F.expr("sum(n_triangles) div 3 AS n_triangles"),
         )
@@ -37,10 +38,10 @@ def triangle_communities(graph: Graph) -> DataFrame:
     Edges joined by a chain of triangles that share sides form a community, named by its least edge.
     """
     graph = graph.with_edge_ids()
-    links = ranked_triangles(graph, "edge").selectExpr("vw AS a", "explode(array(uv, uw)) AS b")
+    links = valued_triangles(graph, "edge").selectExpr("vw AS a", "explode(array(uv, uw)) AS b")
     members = connected_components(materialize(links)).toDF("edge", "component")
     edges = graph.edges.join(members, "edge").select("a", "b", "component")
-    return with_component_totals(edges, least_edge="min(struct(a, b))").selectExpr(
+    return with_component_totals(edges, least_edge=F.min(F.struct("a", "b"))).selectExpr(
         "a",
         "b",
         "least_edge.a AS community_a",
@@ -59,42 +60,47 @@ def structural_clusters(
     the lowest. A `border` has a strong edge to a core. Of the other nodes, a `bridge` has neighbors
     in several clusters and an `outlier` has not.
     """
-    # The squared test is made in whole numbers, so that a cosine right at the bound passes.
-    bound = Fraction(str(min_similarity)) ** 2
-    strong = materialize(
-        embedded_edges(graph)
-        .where(
-            f"{bound.denominator}BD * (support + 2) * (support + 2)"
-            f" >= {bound.numerator}BD * (a_degree + 1) * (b_degree + 1)"
-        )
-        .select("a", "b")
-    )
-    cores = node_degrees(strong).where(f"degree >= {min_strong_edges}").select("node")
-    links = strong
-    for end in ("a", "b"):
-        links = graph.hubs.join(links, cores.toDF(end), end, "left_semi")
-    links = materialize(links.unionByName(cores.selectExpr("node AS a", "node AS b")))
-    cores = with_component_totals(connected_components(links), cluster_id="min(node)").select(
-        "node", "cluster_id"
-    )
-
-    offers = graph.hubs.join(half_edges(strong), cores, "node")
+    strong = _strong_edges(graph, min_similarity)
+    cores = _clustered_cores(graph, strong, min_strong_edges)
+    offers = graph.nodes.join(half_edges(strong), cores, "node")
     members = materialize(
-        cores.selectExpr("*", "true AS is_core")
+        cores.selectExpr("node", "cluster_id", "true AS is_core")
         .union(offers.selectExpr("neighbor", "cluster_id", "false"))
         .groupBy("node")
-        .agg(
-            F.expr("if(bool_or(is_core), 'core', 'border') AS role"),
-            F.expr("min(cluster_id) AS cluster_id"),
-        )
+        .agg(F.bool_or("is_core").alias("is_core"), F.min("cluster_id").alias("cluster_id"))
     )
-    surroundings = (
-        graph.hubs.join(graph.half_edges, members, "node")
-        .groupBy(F.expr("neighbor AS node"))
-        .agg(F.expr("min(cluster_id) < max(cluster_id) AS is_mixed"))
+    surroundings = graph.nodes.attach(graph.half_edges, members.drop("is_core"), "neighbor")
+    role = (
+        F.when(F.bool_or("is_core"), "core")
+        .when(F.count("cluster_id") > 0, "border")
+        .when(F.min("neighbor_cluster_id") < F.max("neighbor_cluster_id"), "bridge")
+        .otherwise("outlier")
     )
     return (
-        graph.degrees.join(members, "node", "left")
-        .join(surroundings, "node", "left")
-        .selectExpr("node", "coalesce(role, if(is_mixed, 'bridge', 'outlier')) role", "cluster_id")
+        union_all(members, surroundings.select("node", "neighbor_cluster_id"))
+        .groupBy("node")
+        .agg(role.alias("role"), F.min("cluster_id").alias("cluster_id"))
+    )
+
+
+def _strong_edges(graph: Graph, min_similarity: float) -> DataFrame:
+    # The squared test is made in whole numbers, so that a cosine right at the bound passes.
+    bound = Fraction(str(min_similarity)) ** 2
+    shared, a_size, b_size = (
+        F.expr(size).cast("decimal(12, 0)")
+        for size in ("support + 2", "a_degree + 1", "b_degree + 1")
     )
+    is_strong = shared * shared * bound.denominator >= a_size * b_size * bound.numerator
+    return materialize(embedded_edges(graph).where(is_strong).select("a", "b"))
+
+
+def _clustered_cores(graph: Graph, strong: DataFrame, min_strong_edges: int) -> DataFrame:
+    """`(node, cluster_id)` for the cores."""
+    cores = node_degrees(strong).where(F.col("degree") >= min_strong_edges).select("node")
+    links = strong
+    for end in ("a", "b"):
+        links = graph.nodes.join(links, cores.toDF(end), end, "left_semi")
+    # A loop makes a core without any other core beside it a cluster of its own.
+    links = materialize(links.unionByName(cores.selectExpr("node AS a", "node AS b")))
+    clusters = with_component_totals(connected_components(links), cluster_id=F.min("node"))
+    return clusters.select("node", "cluster_id")

@@ -1,98 +1,112 @@
 """Loops in time: sightings of `x -> y`, `y -> z` and `z -> x`, in this order, within a span.
 
-A ring `(x, y, z)` has three *legs*, numbered 0 to 2. Combinations of sightings are never listed,
-and the leg with the most sightings, the *heavy* one, is never expanded. Each sighting of the other
-two legs is an *anchor*. It allows each other leg a range of times: the span after it for a later
-leg, the span before it for an earlier one. Given sightings of both light legs, the heavy leg fits
-between the start of one's range and the end of the other's, so the number of loops is a sum of
-differences of ranks among the heavy leg's sightings.
+A ring `(x, y, z)` has three *legs*, numbered 0 to 2. The first and last sighting of each leg settle
+most rings at once: either no combination of sightings is a loop, or all are.
+
+For the other rings combinations are still never listed, and the leg with the most sightings, the
+*heavy* one, is never expanded, because it may lie in very many rings. Each sighting of the other two
+legs is an *anchor*. It allows each other leg a range of times: the span after it for a later leg,
+the span before it for an earlier one. Given sightings of both light legs, the heavy leg fits between
+the start of one's range and the end of the other's. The number of loops is thus a sum of
+differences of ranks among the heavy leg's sightings, and each anchor adds its rank once per partner.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wedgework.functions.formulas import MICROS_PER_HOUR
-from wedgework.operators.edges import canonical_edges
+from wedgework.functions.formulas import MICROS_PER_HOUR, floor_div
+from wedgework.operators.edges import links_only
 from wedgework.operators.graph import Graph
-from wedgework.operators.triangles import ranked_triangles
-from wedgework.plans.scratch import materialize
+from wedgework.operators.triangles import valued_triangles
+from wedgework.plans.scratch import materialize, materialize_with_totals
 from wedgework.plans.skew import profile_keys
 
 _RING = ["x", "y", "z"]
+_ARC = ["src", "dst"]
+# The two directions of an edge, and what is kept of the sightings in each.
+_WAYS = {"up": "src < dst", "down": "src > dst"}
+_SUMMARY = {"n": "count", "since": "min", "until": "max"}
 
 
 def timed_cycles(edges: DataFrame, span_hours: int = 168) -> DataFrame:
     """`(x, y, z, n_loops, first_start)` for each ring with a loop, from `(src, dst, seen_at)`."""
     span = span_hours * MICROS_PER_HOUR
     sightings = materialize(
-        edges.where("src <> dst AND seen_at IS NOT NULL")
-        .selectExpr("src", "dst", "unix_micros(seen_at) AS time")
+        links_only(edges.where("seen_at IS NOT NULL"))
+        .selectExpr("bigint(src) AS src", "bigint(dst) AS dst", "unix_micros(seen_at) AS time")
         .distinct()
     )
-    arcs = profile_keys(
-        sightings.groupBy("src", "dst").agg(
-            F.expr("count(*) AS n"), F.expr("min(time) AS since"), F.expr("max(time) AS until")
-        ),
-        key="struct(src, dst)",
-        count="n",
+    rings, totals = materialize_with_totals(
+        _possible_rings(sightings, span), n_unsettled="count_if(NOT all_loop)"
     )
-    legs = materialize(_rings(arcs.table, span)).selectExpr("*", "explode(array(0, 1, 2)) AS leg")
-    legs = legs.selectExpr("*", f"{_arc_of('leg')} AS arc")
-    sightings = sightings.selectExpr("struct(src, dst) AS arc", "time")
-    sightings = materialize(
-        arcs.hot.join(sightings, legs.select("arc").distinct(), "arc", "left_semi")
+    loops = rings.where("all_loop").selectExpr(
+        *_RING, "xy.n * yz.n * zx.n AS n_loops", "xy.since AS first_start"
     )
-    anchors = materialize(arcs.hot.join(sightings, legs.where("leg <> heavy"), "arc").drop("arc"))
-    return _count_loops(_locate(_range_ends(anchors, span), sightings))
-
-
-def _arc_of(leg: str) -> str:
-    return f"struct(array(x, y, z)[{leg}] AS src, array(y, z, x)[{leg}] AS dst)"
-
+    if totals["n_unsettled"]:
+        loops = loops.unionByName(_count_by_ranks(rings.where("NOT all_loop"), sightings, span))
+    return loops.withColumn("first_start", F.timestamp_micros("first_start"))
+
+
+def _possible_rings(sightings: DataFrame, span: int) -> DataFrame:
+    """`(x, y, z, xy, yz, zx, all_loop)` for the rings whose legs' summaries allow a loop."""
+    summaries = {
+        f"{name}_{way}": f"{function}(if({condition}, time, NULL))"
+        for way, condition in _WAYS.items()
+        for name, function in _SUMMARY.items()
+    }
+    triangles = valued_triangles(Graph.from_edges(sightings, **summaries), F.struct(*summaries))
+
+    def leg(side: str, tail: str, head: str) -> Column:
+        up, down = (
+            F.struct(*(F.expr(f"{side}.{name}_{way} AS {name}") for name in _SUMMARY))
+            for way in _WAYS
+        )
+        return F.when(F.col(tail) < F.col(head), up).otherwise(down)
 
-def _rings(arcs: DataFrame, span: int) -> DataFrame:
-    """`(x, y, z, heavy)`: the rotations of directed triangles whose sides are close in time."""
-    graph = Graph.from_edges(
-        arcs,
-        n_up="sum(if(src < dst, n, 0))",
-        n_down="sum(if(src > dst, n, 0))",
-        since="min(since)",
-        until="max(until)",
-    )
-    side = (
-        "struct(if(src < dst, n_up, n_down) AS along, if(src < dst, n_down, n_up) AS back,"
-        " since, until)"
+    both_ways = F.stack(
+        F.lit(2),
+        *("u", "v", "w", leg("uv", "u", "v"), leg("vw", "v", "w"), leg("uw", "w", "u")),
+        *("u", "w", "v", leg("uw", "u", "w"), leg("vw", "w", "v"), leg("uv", "v", "u")),
     )
+    in_order = F.expr("xy.until < yz.since AND yz.until < zx.since")
     return (
-        ranked_triangles(graph, side)
-        .where(
-            "greatest(uv.since, uw.since, vw.since) - least(uv.until, uw.until, vw.until)"
-            f" <= {span}"
-        )
+        triangles.select(both_ways.alias(*_RING, "xy", "yz", "zx"))
+        .where("least(xy.n, yz.n, zx.n) > 0")
         .selectExpr(
-            "stack(2, u, v, w, uv.along, vw.along, uw.back, u, w, v, uw.along, vw.back, uv.back)"
+            "stack(3, x, y, z, xy, yz, zx, y, z, x, yz, zx, xy, z, x, y, zx, xy, yz)"
             " AS (x, y, z, xy, yz, zx)"
         )
-        .where("least(xy, yz, zx) > 0")
-        .selectExpr("*", "if(xy >= greatest(yz, zx), 0, if(yz >= zx, 1, 2)) AS heavy")
-        .selectExpr(
-            "stack(3, x, y, z, heavy, y, z, x, (heavy + 2) % 3, z, x, y, (heavy + 1) % 3)"
-            " AS (x, y, z, heavy)"
-        )
+        .where("xy.since < least(yz.until, zx.until) AND yz.since < zx.until")
+        .where(F.expr("greatest(yz.since, zx.since) - xy.until") <= span)
+        .withColumn("all_loop", in_order & (F.expr("zx.until - xy.since") <= span))
     )
 
 
+def _count_by_ranks(rings: DataFrame, sightings: DataFrame, span: int) -> DataFrame:
+    legs = rings.selectExpr(
+        *_RING,
+        "if(xy.n >= greatest(yz.n, zx.n), 0, if(yz.n >= zx.n, 1, 2)) AS heavy",
+        "stack(3, 0, x, y, xy.n, 1, y, z, yz.n, 2, z, x, zx.n) AS (leg, src, dst, n)",
+    )
+    arcs = profile_keys(legs.select(*_ARC, "n").distinct(), _ARC, "n")
+    sightings = materialize(arcs.join(sightings, arcs.table, _ARC, "left_semi"))
+    anchors = arcs.hot.join(sightings, legs.where("leg <> heavy"), _ARC)
+    return _sum_ranks(_locate(materialize(_range_ends(anchors, span)), sightings))
+
+
 def _range_ends(anchors: DataFrame, span: int) -> DataFrame:
-    """`(arc, time, probe)`: both ends of the range `(start, end]` an anchor allows another leg."""
+    """`(src, dst, time, probe)`: both ends of the range `(start, end]` an anchor allows a leg."""
+    start = F.col("time") - F.when(F.expr("other < leg"), span + 1).otherwise(0)
     return (
         anchors.selectExpr("*", "explode(array((leg + 1) % 3, (leg + 2) % 3)) AS other")
         .selectExpr("*", "explode(array(false, true)) AS is_end")
-        .selectExpr(
-            f"{_arc_of('other')} AS arc",
-            f"time + if(is_end, {span}, 0) - if(other < leg, {span + 1}, 0) AS time",
-            "struct(x, y, z, heavy, leg, time AS anchor, other, is_end) AS probe",
+        .select(
+            F.expr("array(x, y, z)[other] AS src"),
+            F.expr("array(y, z, x)[other] AS dst"),
+            (start + F.when(F.col("is_end"), span).otherwise(0)).alias("time"),
+            F.expr("struct(x, y, z, heavy, leg, time AS anchor, other, is_end) AS probe"),
         )
     )
 
@@ -102,28 +116,33 @@ def _locate(probes: DataFrame, sightings: DataFrame) -> DataFrame:
 
     An arc's timeline is sorted hour by hour, and only the hours' summaries are sorted per arc.
     """
-    timeline = sightings.unionByName(probes, allowMissingColumns=True).selectExpr(
-        "*", f"time div {MICROS_PER_HOUR} AS hour", "if(probe IS NULL, time, NULL) AS seen"
+
+    def rows_before(partition: list[str], *order: Column) -> WindowSpec:
+        window = Window.partitionBy(partition).orderBy(*order)
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    arc_hour = [*_ARC, "hour"]
+    timeline = sightings.selectExpr("*", "time AS seen").unionByName(probes, True)
+    timeline = timeline.withColumn("hour", floor_div("time", MICROS_PER_HOUR))
+
+    earlier, later = rows_before(_ARC, F.asc("hour")), rows_before(_ARC, F.desc("hour"))
+    in_other_hours = timeline.groupBy(arc_hour).agg(
+        F.sum(F.count("seen")).over(earlier).alias("n_before"),
+        F.max(F.max("seen")).over(earlier).alias("last_before"),
+        F.min(F.min("seen")).over(later).alias("first_after"),
     )
-    up_to_here = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    earlier_hours = f"OVER (PARTITION BY arc ORDER BY hour {up_to_here})"
-    later_hours = f"OVER (PARTITION BY arc ORDER BY hour DESC {up_to_here})"
-    other_hours = timeline.groupBy("arc", "hour").agg(
-        F.expr(f"sum(count(seen)) {earlier_hours} AS n_before"),
-        F.expr(f"max(max(seen)) {earlier_hours} AS last_before"),
-        F.expr(f"min(min(seen)) {later_hours} AS first_after"),
+    # A sighting at the very time of a probe counts as before it.
+    earlier = rows_before(arc_hour, F.asc("time"), F.asc_nulls_last("seen"))
+    later = rows_before(arc_hour, F.desc("time"), F.asc_nulls_first("seen"))
+    in_own_hour = timeline.select(
+        "*",
+        F.count("seen").over(earlier).alias("n_within"),
+        F.max("seen").over(earlier).alias("last_within"),
+        F.min("seen").over(later).alias("first_within"),
     )
-    earlier = f"OVER (PARTITION BY arc, hour ORDER BY time, seen NULLS LAST {up_to_here})"
-    later = f"OVER (PARTITION BY arc, hour ORDER BY time DESC, seen NULLS FIRST {up_to_here})"
     return (
-        timeline.selectExpr(
-            "*",
-            f"count(seen) {earlier} AS n_within",
-            f"max(seen) {earlier} AS last_within",
-            f"min(seen) {later} AS first_within",
-        )
-        .where("probe IS NOT NULL")
-        .join(other_hours, ["arc", "hour"])
+        in_own_hour.where("probe IS NOT NULL")
+        .join(in_other_hours, arc_hour)
         .selectExpr(
             "probe.*",
             "n_within + coalesce(n_before, 0) AS n_seen",
@@ -133,26 +152,22 @@ def _locate(probes: DataFrame, sightings: DataFrame) -> DataFrame:
     )
 
 
-def _count_loops(located: DataFrame) -> DataFrame:
-    follows_heavy = "(leg = (heavy + 1) % 3)"
-    signed_rank = "if(is_end, n_seen, -n_seen)"
-    is_earlier = "(other < 3 - leg - other)"
+def _sum_ranks(located: DataFrame) -> DataFrame:
+    """`(x, y, z, n_loops, first_start)` from the located ends of all anchors' ranges."""
+    signed_rank = F.expr("if(is_end, n_seen, -n_seen)")
+    # The leg after the heavy one in the ring sets the end of its range, the other leg the start.
+    bounds_heavy = F.expr("other = heavy AND is_end = (leg = (heavy + 1) % 3)")
+    is_earlier, is_end = F.expr("other < 3 - leg - other"), F.col("is_end")
     per_anchor = located.groupBy(*_RING, "leg", "anchor").agg(
-        F.expr(f"sum({signed_rank}) FILTER (WHERE other <> heavy) AS n_partners"),
-        F.expr(
-            f"sum({signed_rank}) FILTER (WHERE other = heavy AND is_end = {follows_heavy})"
-            " AS heavy_rank"
-        ),
-        F.expr(f"min(next) FILTER (WHERE {is_earlier} AND NOT is_end) AS earlier_first"),
-        F.expr(f"max(previous) FILTER (WHERE NOT {is_earlier} AND is_end) AS later_last"),
+        F.sum(F.when(F.expr("other <> heavy"), signed_rank)).alias("n_partners"),
+        F.sum(F.when(bounds_heavy, signed_rank)).alias("heavy_rank"),
+        F.min(F.when(is_earlier & ~is_end, F.col("next"))).alias("earlier_first"),
+        F.max(F.when(~is_earlier & is_end, F.col("previous"))).alias("later_last"),
     )
     # An anchor on the first or last leg is in a loop if the other two legs can come in order.
-    start = "if(leg <> 1 AND earlier_first < later_last, least(anchor, earlier_first), NULL)"
+    start = F.expr("if(leg <> 1 AND earlier_first < later_last, least(anchor, earlier_first), NULL)")
     return (
         per_anchor.groupBy(_RING)
-        .agg(
-            F.expr("sum(n_partners * heavy_rank) AS n_loops"),
-            F.expr(f"timestamp_micros(min({start})) AS first_start"),
-        )
+        .agg(F.expr("sum(n_partners * heavy_rank) AS n_loops"), F.min(start).alias("first_start"))
         .where("n_loops > 0")
     )

@@ -1,102 +1,72 @@
 """Triangles by the directions of their sides.
 
-A directed graph is an undirected one whose edges carry `ways`. Seen from one end, `ways` is 1 for
-an arc out, 2 for an arc in and 3 for both. Triangles are then found by rank as usual, however many
-arcs leave a hub.
+A directed graph is held as an undirected one whose edges carry `ways`. Seen from one end, `ways` is
+1 for an arc out, 2 for an arc in and 3 for both. Triangles are then found by rank as usual, however
+many arcs leave a hub.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import Counter
+from itertools import product
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.formulas import pairs_among, ratio
 from wedgework.operators.graph import Graph
-from wedgework.operators.triangles import ranked_triangles
-
-# Triad codes of Holland and Leinhardt. An open triad is keyed by the product of its two `ways`.
-OPEN_TRIADS = {1: "021D", 2: "021C", 3: "111U", 4: "021U", 6: "111D", 9: "201"}
+from wedgework.operators.triangles import valued_triangles
+from wedgework.plans.aggregates import add_up, totals_as_rows
+
+OUT, IN, BOTH = 1, 2, 3
+
+# Triad codes of Holland and Leinhardt. An open triad is keyed by the ways from its middle node.
+OPEN_TRIADS = {
+    (OUT, OUT): "021D",
+    (OUT, IN): "021C",
+    (OUT, BOTH): "111U",
+    (IN, IN): "021U",
+    (IN, BOTH): "111D",
+    (BOTH, BOTH): "201",
+}
 CLOSED_TRIADS = ("030T", "030C", "120D", "120U", "120C", "210", "300")
 
+_COUNT_OF = {OUT: "n_only_out", IN: "n_only_in", BOTH: "n_mutual"}
+
 
 def directed_graph(edges: DataFrame) -> Graph:
     """The graph of raw `(src, dst)` rows, with each edge's `ways` as seen from its end `a`."""
-    return Graph.from_edges(edges, ways="bit_or(if(src < dst, 1, 2))")
-
-
-def _reversed(ways: str) -> str:
-    return f"if({ways} = 3, 3, 3 - {ways})"
-
-
-def _out(ways: str) -> str:
-    return f"({ways} & 1)"
-
-
-def _in(ways: str) -> str:
-    return f"shiftright({ways}, 1)"
-
-
-def _triangles(graph: Graph) -> DataFrame:
-    """Ranked triangles whose sides `uv`, `uw` and `vw` hold the ways seen from the first letter."""
-    return ranked_triangles(graph, f"if(src < dst, ways, {_reversed('ways')})")
-
-
-def _corners(graph: Graph) -> DataFrame:
-    """`(node, to_x, to_y, x_to_y)`: a triangle's ways from each corner to the others, x and y."""
-    vu, wu, wv = map(_reversed, ("uv", "uw", "vw"))
-    return _triangles(graph).selectExpr(
-        f"stack(3, u, uv, uw, vw, v, {vu}, vw, uw, w, {wu}, {wv}, uv) AS (node, to_x, to_y, x_to_y)"
-    )
-
-
-def _neighbor_kinds(graph: Graph) -> DataFrame:
-    """`(node, n_only_out, n_only_in, n_mutual)`."""
-    ends = graph.edges.selectExpr(f"stack(2, a, ways, b, {_reversed('ways')}) AS (node, ways)")
-    return ends.groupBy("node").agg(
-        F.expr("count_if(ways = 1) AS n_only_out"),
-        F.expr("count_if(ways = 2) AS n_only_in"),
-        F.expr("count_if(ways = 3) AS n_mutual"),
-    )
+    return Graph.from_edges(edges, ways=F.bit_or(F.when(F.expr("src < dst"), OUT).otherwise(IN)))
 
 
 def closed_out_pairs(graph: Graph) -> DataFrame:
-    """`(node, n_closed)`: the linked pairs among the targets of a node's arcs, if it has any."""
-    owners = _corners(graph).where(f"{_out('to_x')} = 1 AND {_out('to_y')} = 1")
-    return owners.groupBy("node").agg(F.expr("count(*) AS n_closed"))
+    """`(node)`: a row for each linked pair among the targets of a node's arcs."""
+    return _corners(graph).where("to_x = 1 AND to_y = 1").select("node")
 
 
 def own_direction_counts(graph: Graph) -> DataFrame:
     """`(node, n_pairs, n_closed)` when each node's list holds the targets of its own arcs."""
+    closed = closed_out_pairs(graph).withColumn("n_closed", F.lit(1))
     return (
-        closed_out_pairs(graph)
-        .join(_neighbor_kinds(graph), "node")
-        .selectExpr("node", f"{pairs_among('n_only_out + n_mutual')} AS n_pairs", "n_closed")
+        add_up(["node"], _edge_ends(graph), closed)
+        .where("n_closed > 0")
+        .select("node", pairs_among("n_only_out + n_mutual").alias("n_pairs"), "n_closed")
     )
 
 
 def directed_clustering(graph: Graph) -> DataFrame:
     """`(node, n_cycle, n_middle, n_in, n_out, clustering)` after Fagiolo (Phys. Rev. E, 2007)."""
-    to_x, to_y, x_to_y = map(_out, ("to_x", "to_y", "x_to_y"))
-    from_x, from_y, y_to_x = map(_in, ("to_x", "to_y", "x_to_y"))
-    roles = {
-        "n_cycle": f"{to_x} * {x_to_y} * {from_y} + {to_y} * {y_to_x} * {from_x}",
-        "n_middle": f"{from_x} * {to_y} * {x_to_y} + {from_y} * {to_x} * {y_to_x}",
-        "n_in": f"{from_x} * {from_y} * ({x_to_y} + {y_to_x})",
-        "n_out": f"{to_x} * {to_y} * ({x_to_y} + {y_to_x})",
-    }
-    counts = (
-        _corners(graph)
-        .groupBy("node")
-        .agg(*(F.expr(f"sum({patterns}) AS {role}") for role, patterns in roles.items()))
-    )
-    n_arcs = "double(n_only_out + n_only_in + 2 * n_mutual)"
-    clustering = ratio(" + ".join(roles), f"{n_arcs} * ({n_arcs} - 1) - 2 * n_mutual")
-    return (
-        _neighbor_kinds(graph)
-        .join(counts, "node", "left")
-        .fillna(0, list(roles))
-        .selectExpr("node", *roles, f"{clustering} AS clustering")
+    roles = _corners(graph).selectExpr(
+        "node",
+        "to_x * x_to_y * from_y + to_y * y_to_x * from_x AS n_cycle",
+        "from_x * to_y * x_to_y + from_y * to_x * y_to_x AS n_middle",
+        "from_x * from_y * (x_to_y + y_to_x) AS n_in",
+        "to_x * to_y * (x_to_y + y_to_x) AS n_out",
     )
+    n_arcs = F.expr("double(n_only_out + n_only_in + 2 * n_mutual)")
+    possible = n_arcs * (n_arcs - 1) - 2 * F.col("n_mutual")
+    clustering = ratio("n_cycle + n_middle + n_in + n_out", possible).alias("clustering")
+    return add_up(["node"], _edge_ends(graph), roles).select(*roles.columns, clustering)
 
 
 def directed_triad_census(graph: Graph) -> DataFrame:
@@ -105,40 +75,77 @@ def directed_triad_census(graph: Graph) -> DataFrame:
     Open triads are not listed: they are each node's pairs of neighbors, counted by kind, less the
     pairs that are corners of triangles.
     """
+    n = {ways: F.col(name) for ways, name in _COUNT_OF.items()}
     pairs = {
-        "021D": pairs_among("n_only_out"),
-        "021U": pairs_among("n_only_in"),
-        "021C": "n_only_out * n_only_in",
-        "111D": "n_mutual * n_only_in",
-        "111U": "n_mutual * n_only_out",
-        "201": pairs_among("n_mutual"),
-        **dict.fromkeys(CLOSED_TRIADS, "0"),
+        triad: F.sum(pairs_among(n[first]) if first == second else n[first] * n[second])
+        for (first, second), triad in OPEN_TRIADS.items()
     }
-    sums = ", ".join(f"'{triad}', coalesce(sum({count}), 0)" for triad, count in pairs.items())
-    all_pairs = (
-        _neighbor_kinds(graph)
-        .selectExpr(f"map({sums}) AS sums")
-        .selectExpr("explode(sums) AS (triad, n)")
+    all_open = totals_as_rows(
+        add_up(["node"], _edge_ends(graph)),
+        {**pairs, **dict.fromkeys(CLOSED_TRIADS, F.lit(0))},
+        "triad",
+        "n_triads",
     )
-
-    codes = ", ".join(f"{product}, '{triad}'" for product, triad in OPEN_TRIADS.items())
-    vu, wu, wv = map(_reversed, ("uv", "uw", "vw"))
-    corners = f"transform(array(uv * uw, {vu} * vw, {wu} * {wv}), ways -> map({codes})[ways])"
-    closed = """
-        CASE int(uv = 3) + int(uw = 3) + int(vw = 3)
-            WHEN 0 THEN if(array_contains(corners, '021D'), '030T', '030C')
-            WHEN 1 THEN CASE WHEN array_contains(corners, '021D') THEN '120D'
-                             WHEN array_contains(corners, '021U') THEN '120U'
-                             ELSE '120C' END
-            WHEN 2 THEN '210'
-            ELSE '300'
-        END"""
+    effects = ", ".join(
+        str((*sides, triad, change))
+        for sides in product(_COUNT_OF, repeat=3)
+        for triad, change in _census_effect(*sides).items()
+    )
+    by_pattern = graph.spark.sql(f"VALUES {effects} AS effects(uv, uw, vw, triad, change)")
     corrections = (
         _triangles(graph)
         .groupBy("uv", "uw", "vw")
         .count()
-        .selectExpr("*", f"{corners} AS corners")
-        .selectExpr(f"posexplode(array_prepend(corners, {closed})) AS (i, triad)", "count")
-        .selectExpr("triad", "if(i = 0, count, -count) AS n")
+        .join(by_pattern, ["uv", "uw", "vw"])
+        .selectExpr("triad", "change * count AS n_triads")
+    )
+    return add_up(["triad"], all_open, corrections)
+
+
+def _census_effect(uv: int, uw: int, vw: int) -> Counter[str]:
+    """What one triangle does to the census: one closed triad more, three open ones fewer."""
+    back = {OUT: IN, IN: OUT, BOTH: BOTH}
+    views = [(uv, uw), (back[uv], vw), (back[uw], back[vw])]
+    corners = [OPEN_TRIADS[min(ways), max(ways)] for ways in views]
+    closed = [
+        "030T" if "021D" in corners else "030C",
+        "120D" if "021D" in corners else "120U" if "021U" in corners else "120C",
+        "210",
+        "300",
+    ][(uv, uw, vw).count(BOTH)]
+    effect = Counter([closed])
+    effect.subtract(corners)
+    return effect
+
+
+def _from_other_end(ways: str) -> Column:
+    return F.expr(f"if({ways} = {BOTH}, {BOTH}, {BOTH} - {ways})")
+
+
+def _triangles(graph: Graph) -> DataFrame:
+    """Ranked triangles whose sides `uv`, `uw` and `vw` hold the ways seen from the first letter."""
+    ways = F.when(F.expr("src < dst"), F.col("ways")).otherwise(_from_other_end("ways"))
+    return valued_triangles(graph, ways)
+
+
+def _corners(graph: Graph) -> DataFrame:
+    """Each triangle from each corner `node`, the others being x and y, with a 0 or 1 per arc."""
+    vu, wu, wv = map(_from_other_end, ("uv", "uw", "vw"))
+    views = F.stack(F.lit(3), "u", "uv", "uw", "vw", "v", vu, "vw", "uw", "w", wu, wv, "uv")
+    return (
+        _triangles(graph)
+        .select(views.alias("node", "x", "y", "xy"))
+        .selectExpr(
+            "node",
+            *("x & 1 AS to_x", "shiftright(x, 1) AS from_x"),
+            *("y & 1 AS to_y", "shiftright(y, 1) AS from_y"),
+            *("xy & 1 AS x_to_y", "shiftright(xy, 1) AS y_to_x"),
+        )
     )
-    return all_pairs.union(corrections).groupBy("triad").agg(F.expr("sum(n) AS n_triads"))
+
+
+def _edge_ends(graph: Graph) -> DataFrame:
+    """`(node, n_only_out, n_only_in, n_mutual)`: each end of each edge, with a 1 for its kind."""
+    ends = F.stack(F.lit(2), "a", "ways", "b", _from_other_end("ways")).alias("node", "ways")
+    kinds = (f"int(ways = {ways}) AS {name}" for ways, name in _COUNT_OF.items())
+    return graph.edges.select(ends).selectExpr("node", *kinds)

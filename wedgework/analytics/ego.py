@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wedgework.functions.kernels import component_sizes
 from wedgework.operators.components import connected_components
 from wedgework.operators.graph import Graph
 from wedgework.operators.overlap import NeighborSets
-from wedgework.operators.triangles import node_triangles, ranked_triangles
+from wedgework.operators.triangles import (
+    node_triangles,
+    ranked_triangles,
+    triangle_corners,
+    valued_triangles,
+)
+from wedgework.plans import settings
+from wedgework.plans.aggregates import add_up, union_all
+from wedgework.plans.joins import spread
 from wedgework.plans.scratch import materialize, materialize_with_totals
+from wedgework.plans.skew import count_values, profile_keys
 
 
 def ego_network_features(graph: Graph) -> DataFrame:
@@ -17,40 +29,33 @@ def ego_network_features(graph: Graph) -> DataFrame:
 
     Everything follows from degrees and triangle counts, so no ego network is ever built.
     """
-    volumes = graph.ranked_half_edges.groupBy("node").agg(
-        F.expr("sum(neighbor_degree + 1) AS volume")
-    )
-    return (
-        node_triangles(graph)
-        .join(volumes, "node")
-        .selectExpr(
-            "node",
-            "degree",
-            "degree + n_triangles AS n_inner",
-            "volume - 2 * n_inner AS n_leaving",
-            f"try_divide(n_leaving, least(volume, {2 * graph.n_edges}L - volume)) AS conductance",
-        )
+    ties = graph.ranked_half_edges.selectExpr("node", "1 AS degree", "neighbor_degree + 1 AS volume")
+    volume, n_inner = F.col("volume"), F.expr("degree + n_triangles")
+    n_leaving = volume - 2 * n_inner
+    return add_up(["node"], ties, triangle_corners(ranked_triangles(graph))).select(
+        "node",
+        "degree",
+        n_inner.alias("n_inner"),
+        n_leaving.alias("n_leaving"),
+        F.try_divide(n_leaving, F.least(volume, 2 * graph.n_edges - volume)).alias("conductance"),
     )
 
 
 def structural_holes(graph: Graph) -> DataFrame:
     """`(node, effective_size, network_constraint)`: Burt's measures of brokerage."""
-    sides = ranked_triangles(graph, "struct(src_degree, dst_degree)").selectExpr(
-        "stack(3, u, v, vw.dst_degree, u, w, uv.dst_degree, v, w, uv.src_degree)"
-        " AS (x, y, third_degree)"
+    sides = valued_triangles(graph, "struct(src_degree, dst_degree)").selectExpr(
+        "stack(3, u, v, 1 / uw.dst_degree, u, w, 1 / uv.dst_degree, v, w, 1 / uv.src_degree)"
+        " AS (x, y, indirect)",
+        "1 AS support",
     )
-    per_node = (
-        sides.groupBy("x", "y")
-        .agg(F.expr("count(*) AS support"), F.expr("sum(1 / third_degree) AS indirect"))
-        .selectExpr("explode(array(x, y)) AS node", "support", "indirect")
-        .groupBy("node")
-        # An edge adds (1 + indirect)^2; the 1 of every edge is supplied by the degree below.
-        .agg(F.expr("sum(support) AS redundancy"), F.expr("sum(indirect * (2 + indirect)) AS extra"))
+    # An edge adds (1 + indirect)^2 to the constraint; the degree supplies the 1 of every edge.
+    ends = add_up(["x", "y"], sides).selectExpr(
+        "explode(array(x, y)) AS node", "support", "indirect * (2 + indirect) AS extra"
     )
-    return graph.degrees.join(per_node, "node", "left").selectExpr(
+    return add_up(["node"], graph.degrees, ends).selectExpr(
         "node",
-        "degree - coalesce(redundancy, 0) / degree AS effective_size",
-        "(degree + coalesce(extra, 0D)) / degree / degree AS network_constraint",
+        "degree - support / degree AS effective_size",
+        "(degree + extra) / degree / degree AS network_constraint",
     )
 
 
@@ -59,11 +64,8 @@ def ego_networks(graph: Graph, centers: DataFrame) -> DataFrame:
 
     Only the centers' own edges are searched for triangles, not the whole graph.
     """
-    spokes = materialize(
-        graph.hubs.join(graph.half_edges, centers.select("node"), "node", "left_semi").selectExpr(
-            "node AS a", "neighbor AS b"
-        )
-    )
+    own = graph.hubs.join(graph.half_edges, centers.select("node"), "node", "left_semi")
+    spokes = materialize(own.selectExpr("node AS a", "neighbor AS b"))
     rim = NeighborSets.of(graph).common(spokes, busy=graph.hubs).where("b < neighbor")
     return (
         spokes.selectExpr("a", "least(a, b)", "greatest(a, b)")
@@ -73,33 +75,49 @@ def ego_networks(graph: Graph, centers: DataFrame) -> DataFrame:
 
 
 def neighborhood_circles(graph: Graph) -> DataFrame:
-    """`(node, n_circles, n_singles, largest_circle)`: components among each node's neighbors.
-
-    All neighborhoods are solved as one components problem. Its nodes are the two ends of every
-    edge, numbered `2 * edge` at `a` and `2 * edge + 1` at `b`, and a triangle links the two ends
-    that meet in each corner. A hub's neighborhood is thus spread over all tasks.
-    """
-    graph = graph.with_edge_ids()
-    corners = ranked_triangles(graph, "2 * edge + int(src > dst)").selectExpr(
-        "stack(3, uv, uw, uv ^ 1, vw, uw ^ 1, vw ^ 1) AS (a, b)"
-    )
-    sizes = connected_components(materialize(corners)).groupBy("component").count()
-    per_node = (
-        sizes.selectExpr("*", "component div 2 AS edge")
-        .join(graph.edges, "edge")
-        .groupBy(F.expr("if(component = 2 * edge, a, b) AS node"))
+    """`(node, n_circles, n_singles, largest_circle)`: components among each node's neighbors."""
+    circles = _circle_sizes(materialize(ranked_triangles(graph)))
+    n_singles = F.expr("sum(degree) - coalesce(sum(size), 0)")
+    return (
+        union_all(graph.degrees, circles.select("component.node", "size"))
+        .groupBy("node")
         .agg(
-            F.expr("count(*) AS n_groups"),
-            F.expr("sum(count) AS n_grouped"),
-            F.expr("max(count) AS largest"),
+            (n_singles + F.count("size")).alias("n_circles"),
+            n_singles.alias("n_singles"),
+            F.coalesce(F.max("size"), F.lit(1)).alias("largest_circle"),
         )
     )
-    return graph.degrees.join(per_node, "node", "left").selectExpr(
-        "node",
-        "degree - coalesce(n_grouped - n_groups, 0) AS n_circles",
-        "degree - coalesce(n_grouped, 0) AS n_singles",
-        "coalesce(largest, 1) AS largest_circle",
+
+
+def _circle_sizes(triangles: DataFrame) -> DataFrame:
+    """`(component, size)` for the circles of two or more; `component.node` is their center.
+
+    Each corner of a triangle links two of its node's neighbors. Ordinary neighborhoods are solved
+    whole, many to a task. Those of hubs are spread over all tasks as one components problem.
+    """
+    spark = triangles.sparkSession
+    nodes = profile_keys(count_values(triangles, "u", "v", "w"), "key", "count")
+    links = triangles.selectExpr("stack(3, u, v, w, v, u, w, w, u, v) AS (node, x, y)")
+    ends = ("struct(node, x AS neighbor) AS a", "struct(node, y AS neighbor) AS b")
+    block_rows = settings.min_shard_rows(spark)
+
+    parts = []
+    if nodes.largest > block_rows:
+        hubs = nodes.table.where(F.col("count") > block_rows).selectExpr("key AS node")
+        n_hubs = nodes.n_rows // block_rows
+        around_hubs = materialize(nodes.hot.join(links, hubs, "node", "left_semi", n_hubs))
+        components = connected_components(around_hubs.selectExpr(*ends))
+        parts.append(components.groupBy("component").agg(F.count("*").alias("size")))
+        links = nodes.hot.join(links, hubs, "node", "left_anti", n_hubs)
+
+    block = F.pmod(F.xxhash64("node"), max(1, math.ceil(nodes.n_rows / block_rows)))
+    solved = (
+        spread(links.withColumn("block", block), "block", n_rows=nodes.n_rows)
+        .selectExpr("block", *ends)
+        .groupBy("block")
+        .applyInArrow(component_sizes, "component struct<node:bigint,neighbor:bigint>, size bigint")
     )
+    return union_all(solved, *parts)
 
 
 def ego_anomaly_scores(graph: Graph) -> DataFrame:
@@ -116,9 +134,8 @@ def ego_anomaly_scores(graph: Graph) -> DataFrame:
         mean_y="coalesce(avg(ln(n_inner)), 0D)",
         slope="if(min(degree) < max(degree), regr_slope(ln(n_inner), ln(degree)), 0D)",
     )
-    line = "{mean_y}D + {slope}D * (ln(degree) - {mean_x}D)".format(**fit)
-    gap = "abs(n_inner - expected)"
-    score = f"greatest(n_inner, expected) / least(n_inner, expected) * ln(1 + {gap})"
-    return nodes.selectExpr(
-        "*", f"exp({line}) AS expected", f"if({gap} < n_inner * 1e-6, 0D, {score}) AS score"
-    )
+    expected = F.exp(fit["mean_y"] + fit["slope"] * (F.ln("degree") - fit["mean_x"]))
+    gap = F.expr("abs(n_inner - expected)")
+    factor = F.expr("greatest(n_inner, expected) / least(n_inner, expected)")
+    score = F.when(gap < F.col("n_inner") * 1e-6, 0.0).otherwise(factor * F.log1p(gap))
+    return nodes.withColumn("expected", expected).withColumn("score", score)

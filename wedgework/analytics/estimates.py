@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.formulas import pairs_among, ratio, uniform
+from wedgework.functions.formulas import pairs_among, power_of_two_below, ratio, uniform
+from wedgework.operators.edges import ENDS
 from wedgework.operators.graph import Graph
-from wedgework.operators.triangles import in_id_order, ranked_triangles
-from wedgework.plans.scratch import materialize
+from wedgework.operators.triangles import (
+    in_id_order,
+    ranked_triangles,
+    sampled_triangles,
+    triangle_corners,
+)
+from wedgework.plans.aggregates import add_up
+from wedgework.plans.joins import sized
+from wedgework.plans.scratch import materialize, materialize_counted, materialize_with_totals
 
-PILOT_RATE = 0.05
+# Degree bands start at the powers of two that fit 64 bits.
+_MAX_BANDS = 64
 
 
 def sample_edges(edges: DataFrame, one_in: int, seed: int = 0) -> DataFrame:
     """The `(src, dst)` rows of one undirected edge in `one_in`; an edge's rows share their fate."""
-    return edges.where(f"{uniform(seed, 'least(src, dst)', 'greatest(src, dst)')} < 1 / {one_in}")
+    return edges.where(uniform(seed, *ENDS) < 1 / one_in)
 
 
 def triangle_count_estimate(edges: DataFrame, one_in: int = 4, seed: int = 0) -> DataFrame:
@@ -26,39 +33,42 @@ def triangle_count_estimate(edges: DataFrame, one_in: int = 4, seed: int = 0) ->
     The sample is taken in the scan, before any shuffle (Tsourakakis and others, KDD 2009).
     """
     graph = Graph.from_edges(sample_edges(edges, one_in, seed))
-    return ranked_triangles(graph).selectExpr(
-        f"{graph.n_edges}L AS n_kept", "count(*) AS n_found", f"count(*) * {one_in**3} AS estimate"
+    return ranked_triangles(graph).agg(
+        F.lit(graph.n_edges).cast("bigint").alias("n_kept"),
+        F.count("*").alias("n_found"),
+        (F.count("*") * one_in**3).alias("estimate"),
     )
 
 
 def uniform_triangle_sample(graph: Graph, n: int = 1000, seed: int = 0) -> DataFrame:
     """`(a, b, c)`: `n` triangles drawn without replacement, or all if there are fewer."""
     triangles = in_id_order(ranked_triangles(graph))
-    return triangles.orderBy(F.expr(f"xxhash64({seed}, a, b, c)"), "a", "b", "c").limit(n)
+    return triangles.orderBy(uniform(seed, "a", "b", "c"), "a", "b", "c").limit(n)
 
 
 def node_triangle_estimates(
-    graph: Graph, tolerance: float = 0.35, min_rate: float = 0.25, seed: int = 0
+    graph: Graph, one_in: int = 3, tolerance: float = 0.38, seed: int = 0
 ) -> DataFrame:
-    """`(node, degree, estimate)`: each node's triangles, from testing a share of the pairs.
+    """`(node, degree, estimate)`: each node's triangles, from testing one pair in `one_in`.
 
-    Pairs are chosen independently with rate `p`, so an estimate of `t` triangles is unbiased with
-    variance `t(1 - p)/p`. A small pilot bounds the mean `t` from below, and `p` is set so that the
-    expected sum of all errors is within `tolerance` of the sum of the counts. `min_rate` protects
-    the single estimates of nodes with many triangles.
+    An estimate of `t` triangles is unbiased with variance `(one_in - 1) * t`. The sample itself
+    tells whether the expected errors of all nodes together stay within `tolerance` of the sum of
+    the counts. Where triangles are too rare for that, it is drawn again at the rate that does.
     """
-    found = ranked_triangles(graph, keep=f"{uniform(~seed, 'u', 'v', 'w')} < {PILOT_RATE}D").count()
-    mean = 3 * max(found - 4 * math.sqrt(found), 0) / PILOT_RATE / max(graph.n_nodes, 1)
-    rate = max(min_rate, 1 / (1 + tolerance**2 * mean))
-    counts = (
-        ranked_triangles(graph, keep=f"{uniform(seed, 'u', 'v', 'w')} < {rate}D")
-        .selectExpr("explode(array(u, v, w)) AS node")
-        .groupBy("node")
-        .count()
-    )
-    return graph.degrees.join(counts, "node", "left").selectExpr(
-        "node", "degree", f"coalesce(count, 0) / {rate}D AS estimate"
-    )
+    while True:
+        found = triangle_corners(sampled_triangles(graph, one_in, seed))
+        estimate = (F.col("n_triangles") * float(one_in)).alias("estimate")
+        estimates, totals = materialize_with_totals(
+            add_up(["node"], graph.degrees, found).select("node", "degree", estimate),
+            # At most (sum(t) / sum(sqrt(t)))^2, by the Cauchy-Schwarz inequality.
+            typical_count=ratio(
+                "pow(sum(estimate), 2)", "sum(degree - 1) * sum(try_divide(estimate, degree - 1))"
+            ),
+        )
+        affordable = 1 + int(tolerance**2 * totals["typical_count"])
+        if one_in <= affordable:
+            return estimates
+        one_in = affordable
 
 
 def wedge_closure_estimate(graph: Graph, n_samples: int = 20_000, seed: int = 0) -> DataFrame:
@@ -67,46 +77,46 @@ def wedge_closure_estimate(graph: Graph, n_samples: int = 20_000, seed: int = 0)
     About `n_samples` wedges are drawn evenly from each band, whatever the graph's size (Seshadhri,
     Pinar and Kolda, SDM 2013). The default keeps the standard error below 0.005.
     """
-    nodes = graph.degrees.where("degree >= 2").selectExpr(
-        "*", "shiftleft(1L, length(bin(degree)) - 1) AS band", f"{pairs_among('degree')} AS wedges"
+    nodes = graph.degrees.where("degree >= 2").withColumns(
+        {"band": power_of_two_below("degree"), "own_wedges": pairs_among("degree")}
     )
-    # There are fewer than 64 bands.
-    bands = nodes.groupBy("band").agg(
-        F.expr("count(*) AS n_nodes"), F.expr("sum(wedges) AS n_wedges")
-    )
-    n_draws = f"int(floor(wedges / n_wedges * {n_samples} + {uniform(seed, 'node')}))"
-    centers = materialize(
-        nodes.join(F.broadcast(bands), "band")
-        .selectExpr("node", "degree", "band", f"{n_draws} AS n_draws")
+    bands = add_up(["band"], nodes.selectExpr("band", "1 AS n_nodes", "own_wedges AS n_wedges"))
+    n_draws = F.floor(F.expr("own_wedges / n_wedges") * n_samples + uniform(seed, "node"))
+    centers, n_centers = materialize_counted(
+        nodes.join(sized(bands, _MAX_BANDS), "band")
+        .select("node", "degree", "band", n_draws.alias("n_draws"))
         .where("n_draws > 0")
     )
     # A pair from a random pool of a hub's neighbors is a random pair, and the pool is bounded.
     pools = (
-        graph.hubs.join(graph.half_edges, centers, "node")
-        .where(f"{uniform(seed, 'node', 'neighbor')} * degree < {4 * n_samples}")
+        graph.hubs.join(graph.half_edges, centers, "node", n_few=n_centers)
+        .where(uniform(seed, "node", "neighbor") * F.col("degree") < 4 * n_samples)
         .groupBy("band", "node", "n_draws")
-        .agg(F.expr("sort_array(collect_list(neighbor)) AS pool"))
+        .agg(F.sort_array(F.collect_list("neighbor")).alias("pool"))
     )
-    first = f"pmod(xxhash64({seed}, node, draw, 1), size(pool))"
-    second = f"({first} + 1 + pmod(xxhash64({seed}, node, draw, 2), size(pool) - 1)) % size(pool)"
-    drawn = materialize(
-        pools.where("size(pool) > 1")
-        .selectExpr("*", "explode(sequence(1, n_draws)) AS draw")
-        .selectExpr("band", f"pool[int({first})] AS x", f"pool[int({second})] AS y")
-        .groupBy("band", F.expr("least(x, y) AS a"), F.expr("greatest(x, y) AS b"))
-        .count()
+    drawn, n_drawn = materialize_counted(add_up(["band", "a", "b"], _draw_pairs(pools, seed)))
+    closed = graph.edges.join(sized(drawn, n_drawn), ["a", "b"])
+    totals = add_up(
+        ["band"], bands, drawn.drop("a", "b"), closed.selectExpr("band", "n_drawn AS n_closed")
     )
-    closed = drawn.join(graph.edges, ["a", "b"]).selectExpr("band", "0", "count")
-    shares = (
-        drawn.selectExpr("band", "count AS n_drawn", "0 AS n_closed")
-        .union(closed)
-        .groupBy("band")
-        .agg(F.expr(f"{ratio('sum(n_closed)', 'sum(n_drawn)')} AS closed_share"))
+    return totals.select(*bands.columns, ratio("n_closed", "n_drawn").alias("closed_share"))
+
+
+def _draw_pairs(pools: DataFrame, seed: int) -> DataFrame:
+    """`(band, a, b, n_drawn)`: `n_draws` pairs from each `pool`, with replacement."""
+    size = F.size("pool")
+    first = F.floor(uniform(seed, "node", "draw", "1") * size)
+    second = (first + 1 + F.floor(uniform(seed, "node", "draw", "2") * (size - 1))) % size
+    x, y = (F.get("pool", index.cast("int")) for index in (first, second))
+    return (
+        pools.where(size > 1)
+        .selectExpr("*", "explode(sequence(1, n_draws)) AS draw")
+        .select("band", x.alias("x"), y.alias("y"))
+        .selectExpr("band", "least(x, y) AS a", "greatest(x, y) AS b", "1 AS n_drawn")
     )
-    return bands.join(shares, "band", "left")
 
 
-def two_step_reach_estimates(graph: Graph, precision: int = 12, max_gap: float = 0.06) -> DataFrame:
+def two_step_reach_estimates(graph: Graph, precision: int = 11, max_gap: float = 0.15) -> DataFrame:
     """`(node, degree, estimate)`: the distinct other nodes within two edges of each node.
 
     The reach lies between the greatest degree among a node and its neighbors and the sum of the
@@ -116,21 +126,21 @@ def two_step_reach_estimates(graph: Graph, precision: int = 12, max_gap: float =
     """
     bounds = materialize(
         graph.ranked_half_edges.groupBy("node", "degree").agg(
-            F.expr("greatest(degree, max(neighbor_degree)) AS low"),
-            F.expr(f"least(sum(neighbor_degree), {graph.n_nodes - 1}L) AS high"),
+            F.greatest("degree", F.max("neighbor_degree")).alias("low"),
+            F.least(F.sum("neighbor_degree"), F.lit(graph.n_nodes - 1)).alias("high"),
         )
     )
     ties = graph.half_edges.select("node", "neighbor")
     sketches = (
         ties.union(graph.degrees.select("node", "node"))
         .groupBy("neighbor")
-        .agg(F.expr(f"hll_sketch_agg(node, {precision}) AS sketch"))
+        .agg(F.hll_sketch_agg("node", precision).alias("sketch"))
     )
-    unsure = bounds.where(f"high > low * {1 + max_gap}D").select("node")
+    unsure = bounds.where(F.col("high") > F.col("low") * (1 + max_gap)).select("node")
     merged = (
-        graph.hubs.join(graph.hubs.join(ties, unsure, "node", "left_semi"), sketches, "neighbor")
+        graph.hubs.join(graph.nodes.join(ties, unsure, "node", "left_semi"), sketches, "neighbor")
         .groupBy("node")
-        .agg(F.expr("hll_union_agg(sketch) AS sketch"))
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
         # Merging a sketch with itself selects the estimator that ignores the order of insertion.
         .selectExpr("node", "hll_sketch_estimate(hll_union(sketch, sketch)) - 1 AS sketched")
     )

@@ -18,13 +18,11 @@ def district_triangle_mix(graph: Graph, nodes: DataFrame) -> DataFrame:
 
     Nodes without a district, or without a row in `nodes`, together form the district null.
     """
-    districts = nodes.select("node_id", "district")
-    homes = ["u_district", "v_district", "w_district"]
-    n_alike = " + ".join(f"int({home} <=> district)" for home in homes)
+    n_alike = sum(F.expr(f"int({corner}_district <=> district)") for corner in "uvw")
     return (
-        graph.hubs.attach(ranked_triangles(graph), districts, "u", "v", "w")
-        .selectExpr("*", f"explode(array({', '.join(homes)})) AS district")
-        .selectExpr("district", f"{n_alike} AS n_alike")
+        graph.hubs.attach(ranked_triangles(graph), nodes.select("node_id", "district"), *"uvw")
+        .selectExpr("*", "explode(array(u_district, v_district, w_district)) AS district")
+        .select("district", n_alike.alias("n_alike"))
         .groupBy("district")
         .agg(
             F.expr("count_if(n_alike = 1) AS n_one"),
@@ -37,30 +35,31 @@ def district_triangle_mix(graph: Graph, nodes: DataFrame) -> DataFrame:
 def group_cohesion(graph: Graph, members: DataFrame) -> DataFrame:
     """`(group_id, n_members, n_edges, n_triangles, participation)` for overlapping groups.
 
-    Every membership is a *seat*. An edge links two seats in each group that holds both its ends,
-    which gives one graph with a separate part per group, and that graph is counted in one go.
+    Every membership is a numbered *seat*. An edge links two seats in each group that holds both
+    its ends, which gives one graph with a separate part per group, and that graph is counted in one
+    go. No group is ever gathered, and a node in very many groups never lists them for an edge.
     """
     seats = materialize(
         members.select("group_id", "node_id")
         .distinct()
-        .selectExpr("*", "monotonically_increasing_id() AS seat")
+        .withColumn("seat", F.monotonically_increasing_id())
     )
     taken = seats.where("node_id IS NOT NULL").selectExpr(
         "node_id AS node", "group_id AS neighbor", "seat"
     )
-    per_node = profile_keys(taken.groupBy("node").agg(F.expr("count(*) degree")), "node", "degree")
-    groups_of = NeighborSets(taken, per_node.table, per_node.hot, find_hot_keys(taken, "neighbor"))
+    sizes = profile_keys(taken.groupBy("node").agg(F.count("*").alias("degree")), "node", "degree")
+    groups_of = NeighborSets(taken, sizes, popular=find_hot_keys(taken, sizes.n_rows, "neighbor"))
     inner = groups_of.common(graph.edges.select("a", "b"), busy=graph.hubs).selectExpr(
         "least(small_seat, big_seat) AS a", "greatest(small_seat, big_seat) AS b"
     )
-    per_seat = node_triangles(Graph(materialize(inner))).withColumnRenamed("node", "seat")
+    per_seat = node_triangles(Graph.from_canonical(materialize(inner)))
     return (
-        seats.join(per_seat, "seat", "left")
+        seats.join(per_seat.withColumnRenamed("node", "seat"), "seat", "left")
         .groupBy("group_id")
         .agg(
-            F.expr("count(node_id) AS n_members"),
+            F.count("node_id").alias("n_members"),
             F.expr("coalesce(sum(degree), 0) div 2 AS n_edges"),
             F.expr("coalesce(sum(n_triangles), 0) div 3 AS n_triangles"),
-            F.expr(f"{ratio('count_if(n_triangles > 0)', 'count(node_id)')} AS participation"),
+            ratio("count_if(n_triangles > 0)", "count(node_id)").alias("participation"),
         )
     )

@@ -1,19 +1,21 @@
 """Small clusters around seed nodes that cut few triangles (Yin and others, KDD 2017).
 
 A personalized PageRank spreads from all seeds at once along edges weighted by their triangles. The
-nodes it favors are then added one by one, and the prefix with the least triangle conductance wins.
+nodes it favors are then added one by one, and the set with the least triangle conductance wins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wedgework.analytics.ranking import triangle_ties
+from wedgework.functions.formulas import ratio
 from wedgework.operators.graph import Graph
-from wedgework.plans.scratch import materialize
-from wedgework.plans.skew import KeyProfile
+from wedgework.operators.triangles import ranked_triangles, support_graph
+from wedgework.plans.aggregates import add_up, top_per_key
+from wedgework.plans.scratch import materialize, materialize_with_totals
 
+# The share of its mass that a node keeps instead of passing it on.
 RESTART = 0.2
 
 
@@ -22,82 +24,76 @@ def local_triangle_clusters(
 ) -> DataFrame:
     """`(seed, node, rank, n_members, n_cut, conductance)`: a cluster per distinct seed `node`.
 
-    The seed has rank 1. `n_cut` counts the triangles with corners both inside and outside, and
-    `conductance` is that over the triangle corners inside, or outside if those are fewer. A seed in
-    no triangle stays alone and cuts nothing. A node passes mass on only while it holds `tolerance`
-    of the seed's mass per triangle, which keeps a seed's work near its own neighborhood.
+    A cluster is for a person to look through, so it has at most `max_size` nodes; the seed has rank
+    1. `n_cut` counts the triangles with corners both inside and outside, and `conductance` is that
+    over the triangle corners inside, or outside if those are fewer. A seed in no triangle stays
+    alone and cuts nothing. A node passes mass on only while it holds `tolerance` of the seed's mass
+    per triangle, which keeps a seed's work near its own neighborhood.
     """
-    ties, nodes = triangle_ties(graph)
-    ties = materialize(nodes.hot.attach(ties, nodes.table, "node", "neighbor"))
-    seeds = seeds.select("node")
-    mass = _spread_mass(ties, nodes, seeds, n_steps, tolerance)
-    order = "node <> seed, round(mass / strength, 12) DESC, node"
-    favored = materialize(
-        mass.selectExpr(
-            "seed", "node", "strength", f"row_number() OVER (PARTITION BY seed ORDER BY {order}) rank"
-        ).where(f"rank <= {max_size}")
+    backed = support_graph(ranked_triangles(graph))
+    edges, totals = materialize_with_totals(
+        backed.with_degrees(backed.edges, "a", "b"), volume="2 * coalesce(sum(support), 0)"
     )
-    alone = seeds.join(nodes.table, "node", "left_anti").selectExpr(
-        "node AS seed", "node", "1", "1", "0", "0D"
-    )
-    return _best_prefixes(favored, ties, nodes).union(alone)
+    backed = Graph(edges, backed.nodes)
+    seeds = seeds.select("node").join(backed.degrees, "node", "left").fillna(0, "strength")
+    mass = _spread_mass(backed, seeds, n_steps, tolerance)
+    # The last digits of a sum depend on its order, and must not decide between equal nodes.
+    favor = ratio("mass", "strength").cast("float")
+    favored = top_per_key(mass, "seed", max_size, F.expr("node <> seed"), favor.desc(), "node")
+    favored = materialize(favored.select("seed", "node", "strength", "rank"))
+    return _best_sets(backed, favored, totals["volume"])
 
 
-def _spread_mass(
-    ties: DataFrame, nodes: KeyProfile, seeds: DataFrame, n_steps: int, tolerance: float
-) -> DataFrame:
-    """`(seed, node, strength, mass)`: all that has reached a node; a seed starts at its strength."""
-    state = nodes.table.join(seeds, "node", "left_semi").selectExpr(
+def _spread_mass(backed: Graph, seeds: DataFrame, n_steps: int, tolerance: float) -> DataFrame:
+    """`(seed, node, strength, mass, fresh)`: what has reached a node, and what it has yet to pass."""
+    ties = backed.edges.selectExpr(
+        "stack(2, a, b, b_strength, b, a, a_strength) AS (node, neighbor, neighbor_strength)",
+        "support",
+    )
+    state = seeds.selectExpr(
         "node AS seed", "node", "strength", "double(strength) AS mass", "double(strength) AS fresh"
     )
-    is_ready = f"fresh >= {tolerance}D * strength"
+    is_ready = F.col("fresh") >= F.col("strength") * tolerance
+    share = F.expr("fresh * support / strength") * (1 - RESTART)
     for _ in range(n_steps):
         state = materialize(state)
-        share = f"{1 - RESTART}D * fresh * support / strength"
-        passed = nodes.hot.join(ties, state.where(is_ready), "node").selectExpr(
-            "seed", "neighbor", "neighbor_strength", share, share
-        )
-        state = (
-            state.withColumn("fresh", F.expr(f"if({is_ready}, 0D, fresh)"))
-            .union(passed)
-            .groupBy("seed", "node", "strength")
-            .agg(F.expr("sum(mass) AS mass"), F.expr("sum(fresh) AS fresh"))
+        passed = backed.hubs.join(ties, state.where(is_ready), "node")
+        state = add_up(
+            ["seed", "node", "strength"],
+            state.withColumn("fresh", F.when(~is_ready, F.col("fresh"))),
+            passed.select("seed", "neighbor", "neighbor_strength", share, share).toDF(*state.columns),
         )
     return state
 
 
-def _best_prefixes(favored: DataFrame, ties: DataFrame, nodes: KeyProfile) -> DataFrame:
-    """Keep, of each seed's ranked nodes, the shortest prefix with the least conductance."""
-    # Each tie is followed from its end with fewer ties, so a favored hub lists next to none.
-    upwards = ties.where(
-        "node_n_ties < neighbor_n_ties OR (node_n_ties = neighbor_n_ties AND node < neighbor)"
-    ).select("node", "neighbor", "support")
+def _best_sets(backed: Graph, favored: DataFrame, total_volume: int) -> DataFrame:
+    """Keep, of each seed's ranked nodes, the fewest from the top that have the least conductance."""
+    # Each edge is followed from its end with fewer edges, so a favored hub lists next to none.
+    upwards = backed.edges.selectExpr(
+        "if(a_degree <= b_degree, a, b) AS node", "if(a_degree <= b_degree, b, a) AS other", "support"
+    )
     inner = (
-        nodes.hot.join(favored, upwards, "node")
-        .join(favored.selectExpr("seed", "node AS neighbor", "rank AS other"), ["seed", "neighbor"])
-        .groupBy("seed", F.expr("greatest(rank, other) AS rank"))
-        .agg(F.expr("sum(support) AS inner"))
+        backed.hubs.join(favored, upwards, "node")
+        .join(favored.selectExpr("seed", "node AS other", "rank AS other_rank"), ["seed", "other"])
+        .groupBy("seed", F.expr("greatest(rank, other_rank) AS rank"))
+        .agg(F.sum("support").alias("inner"))
     )
-    total = nodes.table.selectExpr("coalesce(sum(strength), 0)").first()[0]
-    so_far = "OVER (PARTITION BY seed ORDER BY rank)"
-    best = "OVER (PARTITION BY seed ORDER BY ratio, rank)"
+    so_far = Window.partitionBy("seed").orderBy("rank")
+    best = Window.partitionBy("seed").orderBy("ratio", "rank")
+    volume = F.sum("strength").over(so_far)
+    # A triangle that is cut has two sides across the border.
+    cut = F.sum(F.expr("strength - 2 * coalesce(inner, 0)")).over(so_far)
     return (
         favored.join(inner, ["seed", "rank"], "left")
-        .selectExpr(
-            "seed",
-            "node",
-            "rank",
-            f"sum(strength) {so_far} AS volume",
-            f"sum(strength - 2 * coalesce(inner, 0)) {so_far} AS cut",
-        )
-        .selectExpr("*", f"if(cut = 0, 0D, cut / least(volume, {total}L - volume)) AS ratio")
-        .selectExpr(
+        .withColumns({"cut": cut, "volume": volume})
+        .withColumn("ratio", ratio("cut", F.least("volume", total_volume - F.col("volume"))))
+        .select(
             "seed",
             "node",
             "rank",
-            f"first(rank) {best} AS n_members",
-            f"first(cut) {best} div 2 AS n_cut",
-            f"first(ratio) {best} AS conductance",
+            F.first("rank").over(best).alias("n_members"),
+            F.first(F.expr("cut div 2")).over(best).alias("n_cut"),
+            F.first("ratio").over(best).alias("conductance"),
         )
         .where("rank <= n_members")
     )

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.analytics.clustering import embedded_edges
 from wedgework.analytics.links import with_pair_evidence
-from wedgework.functions.formulas import ratio
 from wedgework.operators.graph import Graph
+from wedgework.plans.aggregates import add_up
 from wedgework.plans.scratch import materialize_with_totals
 
 # Every feature of an offer is the same when its two nodes are swapped.
@@ -25,17 +25,21 @@ OFFER_FEATURES = {
     "lower_degree": "log1p(least(a_degree, b_degree))",
     "higher_degree": "log1p(greatest(a_degree, b_degree))",
 }
+# A feature that is null, as all are for a node without edges, counts as 0.
 NODE_FEATURES = {
     "has_edges": "degree > 0",
     "degree": "log1p(degree)",
     "degree_squared": "pow(log1p(degree), 2)",
     "triangles": "log1p(n_triangles)",
-    "clustering": f"sqrt({ratio('2 * n_triangles', 'double(degree) * (degree - 1)')})",
-    "backed_share": ratio("n_backed", "degree"),
-    "well_backed_share": ratio("n_well_backed", "degree"),
-    "neighbor_degree": ratio("log_neighbor_degrees", "degree"),
+    "clustering": "sqrt(try_divide(2 * n_triangles, double(degree) * (degree - 1)))",
+    "backed_share": "n_backed / degree",
+    "well_backed_share": "n_well_backed / degree",
+    "neighbor_degree": "log_neighbor_degrees / 1e6 / degree",
 }
 
+# Labeled rows whose key is a multiple of this are held out.
+TEST_ONE_IN = 5
+
 
 def link_acceptance_scores(graph: Graph, candidates: DataFrame, model_path: str) -> DataFrame:
     """`(pair_id, split, score)` for the offers among `(pair_id, node_a, node_b, accepted)` rows."""
@@ -48,19 +52,20 @@ def link_acceptance_scores(graph: Graph, candidates: DataFrame, model_path: str)
 
 def spam_scores(graph: Graph, nodes: DataFrame, model_path: str) -> DataFrame:
     """`(node_id, split, score)` for every `(node_id, is_spam)` row, with or without edges."""
-    structure = (
+    ties = (
         embedded_edges(graph)
         .selectExpr("support", "stack(2, a, b_degree, b, a_degree) AS (node_id, neighbor_degree)")
-        .groupBy("node_id")
-        .agg(
-            F.expr("count(*) AS degree"),
-            F.expr("sum(support) div 2 AS n_triangles"),
-            F.expr("count_if(support > 0) AS n_backed"),
-            F.expr("count_if(support > 1) AS n_well_backed"),
-            F.expr("sum(CAST(ln(neighbor_degree) AS decimal(8, 6))) AS log_neighbor_degrees"),
+        .selectExpr(
+            "node_id",
+            "1 AS degree",
+            "support / 2 AS n_triangles",
+            "int(support > 0) AS n_backed",
+            "int(support > 1) AS n_well_backed",
+            # In millionths, because whole numbers add up alike in any order.
+            "bigint(1e6 * ln(neighbor_degree)) AS log_neighbor_degrees",
         )
     )
-    rows = nodes.join(structure, "node_id", "left").fillna(0, structure.columns[1:])
+    rows = nodes.join(add_up(["node_id"], ties), "node_id", "left")
     return fit_and_score(rows, "node_id", "is_spam", NODE_FEATURES, model_path)
 
 
@@ -69,24 +74,27 @@ def fit_and_score(
 ) -> DataFrame:
     """Fit a logistic regression, save it at the new `model_path` and score all rows with it.
 
-    Rows without a label are `open`. Of the others, those whose key is divisible by 5 are held out
-    as `test` and the rest are `train`. Unless both labels occur in `train`, every score is 0.5.
+    Rows without a label are `open`. Of the others, a fixed share is held out as `test` and the rest
+    are `train`. Unless both labels occur in `train`, nothing is fitted and every score is 0.5.
     """
-    split = f"CASE WHEN {label} IS NULL THEN 'open' WHEN {key} % 5 = 0 THEN 'test' ELSE 'train' END"
+    is_held_out = F.col(key) % TEST_ONE_IN == 0
+    split = F.when(F.isnull(label), "open").when(is_held_out, "test").otherwise("train")
     examples, labels = materialize_with_totals(
-        rows.selectExpr(
+        rows.select(
             key,
-            f"{split} AS split",
-            f"if({split} = 'train', double({label}), NULL) AS label",
-            *(f"double({formula}) AS feature_{name}" for name, formula in features.items()),
+            split.alias("split"),
+            F.when(~is_held_out, F.col(label).cast("double")).alias("label"),
+            *(F.expr(f"coalesce(double({value}), 0) AS {name}") for name, value in features.items()),
         ),
         has_both="coalesce(min(label) < max(label), false)",
     )
     if not labels["has_both"]:
-        return examples.selectExpr(key, "split", "0.5D AS score")
-    vector = array_to_vector(F.array(*(f"feature_{name}" for name in features)))
-    examples = examples.withColumn("features", vector)
-    learner = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-5)
+        return examples.select(key, "split", F.lit(0.5).alias("score"))
+    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
+    # With so few features, Newton steps need far fewer passes over the rows than gradient steps.
+    learner = GeneralizedLinearRegression(
+        family="binomial", regParam=0.001, tol=1e-3, predictionCol="score"
+    )
     learner.fit(examples.where("split = 'train'")).save(model_path)
-    scored = LogisticRegressionModel.load(model_path).transform(examples)
-    return scored.select(key, "split", vector_to_array(F.col("probability"))[1].alias("score"))
+    saved = GeneralizedLinearRegressionModel.load(model_path)
+    return saved.transform(examples).select(key, "split", "score")

@@ -1,114 +1,142 @@
-"""Patterns of four nodes: the six connected shapes, and butterflies in a two-sided graph."""
+"""Patterns of four nodes: the six connected shapes, squares, and butterflies in two-sided graphs.
 
-from __future__ import annotations
+A square is two paths of two edges with the same ends. Only the paths that start at their node of
+highest rank are listed. That finds every square once, and an edge takes part as often as the degree
+of its lower end, so hubs are cheap (Chiba and Nishizeki, 1985).
+"""
 
-from functools import reduce
+from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.analytics.cliques import four_clique_fans
-from wedgework.functions.formulas import pairs_among
+from wedgework.functions.formulas import Expression, as_column, pairs_among
 from wedgework.operators.edges import half_edges
 from wedgework.operators.graph import Graph
-from wedgework.operators.triangles import edge_support
+from wedgework.operators.triangles import (
+    edge_support,
+    extend_fans,
+    out_lists,
+    triangle_fans,
+    unfold_fans,
+)
+from wedgework.plans.aggregates import add_up, totals_as_rows
+from wedgework.plans.joins import tiled_join
 from wedgework.plans.scratch import materialize
+from wedgework.plans.skew import profile_keys
 
 # Node sets with exactly a shape's edges, from the counts that allow further edges among the four.
 EXACT_SHAPES = {
-    "path": {"path": 1, "square": -4, "tailed_triangle": -2, "diamond": 6, "clique": -12},
-    "star": {"star": 1, "tailed_triangle": -1, "diamond": 2, "clique": -4},
-    "square": {"square": 1, "diamond": -1, "clique": 3},
-    "tailed_triangle": {"tailed_triangle": 1, "diamond": -4, "clique": 12},
-    "diamond": {"diamond": 1, "clique": -6},
-    "clique": {"clique": 1},
+    "path": "path - 4 * square - 2 * tailed_triangle + 6 * diamond - 12 * clique",
+    "star": "star - tailed_triangle + 2 * diamond - 4 * clique",
+    "square": "square - diamond + 3 * clique",
+    "tailed_triangle": "tailed_triangle - 4 * diamond + 12 * clique",
+    "diamond": "diamond - 6 * clique",
+    "clique": "clique",
 }
 
-
-def _wide(number: str) -> str:
-    return f"CAST({number} AS decimal(38, 0))"
-
-
-def descending_wedges(graph: Graph) -> DataFrame:
-    """`(top, middle, far)`: the paths of two edges whose first node has the highest rank.
-
-    Two of them with the same ends make a ring of four, and every ring is made once. An edge takes
-    part as often as the degree of its lower end, so hubs are cheap (Chiba and Nishizeki, 1985).
-    """
-    upwards = graph.arcs.selectExpr("src AS node", "dst AS top", "dst_degree AS top_degree")
-    onwards = graph.ranked_half_edges.select("node", "neighbor", "neighbor_degree")
-    return (
-        graph.hubs.join(onwards, upwards, "node")
-        .where("neighbor_degree < top_degree OR (neighbor_degree = top_degree AND neighbor < top)")
-        .selectExpr("top", "node AS middle", "neighbor AS far")
-    )
+_NEIGHBOR_OUTRANKS = "neighbor_degree > degree OR (neighbor_degree = degree AND neighbor > node)"
 
 
 def four_node_motifs(graph: Graph) -> DataFrame:
     """`(motif, n_sets)` for the six connected shapes, as decimals because stars pass 64 bits.
 
-    Only rings and cliques are searched for. The other shapes follow from degrees and triangle
+    Only squares and cliques are searched for. The other shapes follow from degrees and triangle
     counts (Pinar, Seshadhri and Vishal, WWW 2017).
     """
     graph = graph.with_stored_arcs()
-    support = materialize(edge_support(graph))
-    corners = half_edges(support).groupBy("node").agg(F.expr("sum(support) div 2 AS n_triangles"))
-    rings = descending_wedges(graph).groupBy("top", "far").count()
-    loose = [
-        (graph.arcs, "path", f"sum({_wide('src_degree - 1')} * (dst_degree - 1))"),
-        (support, "path", "-sum(support)"),
-        (graph.degrees, "star", f"sum({_wide('degree')} * (degree - 1) * (degree - 2)) / 6"),
-        (rings.where("count > 1"), "square", f"sum({_wide(pairs_among('count'))})"),
-        (
-            corners.join(graph.degrees, "node"),
-            "tailed_triangle",
-            f"sum({_wide('n_triangles')} * (degree - 2))",
+    lists = materialize(out_lists(graph))
+    fans = triangle_fans(graph, lists)
+    support = materialize(edge_support(unfold_fans(fans)))
+    nodes = add_up(["node"], graph.degrees, half_edges(support).select("node", "support"))
+    paths = _descending_paths(graph.ranked_half_edges, _NEIGHBOR_OUTRANKS, 2 * graph.n_edges)
+
+    def total(*factors: Expression) -> Column:
+        product = as_column(factors[0]).cast("decimal(38, 0)")
+        for factor in factors[1:]:
+            product = product * as_column(factor)
+        return F.sum(product)
+
+    loose = add_up(
+        [],
+        graph.arcs.agg(total("src_degree - 1", "dst_degree - 1").alias("path")),
+        support.agg(
+            (-F.sum("support")).alias("path"), total(pairs_among("support")).alias("diamond")
         ),
-        (support, "diamond", f"sum({_wide(pairs_among('support'))})"),
-        (four_clique_fans(graph), "clique", "sum(size(candidates))"),
-    ]
-    counts = reduce(
-        DataFrame.union,
-        (
-            rows.selectExpr(f"'{shape}' AS shape", f"{_wide(f'coalesce({total}, 0)')} AS n")
-            for rows, shape, total in loose
+        nodes.agg(
+            (total(pairs_among("degree"), "degree - 2") / 3).cast("decimal(38, 0)").alias("star"),
+            total("support div 2", "degree - 2").alias("tailed_triangle"),
         ),
+        _diagonals(paths).agg(total(pairs_among("count")).alias("square")),
+        extend_fans(graph, fans.select("ws"), lists, "w").selectExpr("sum(size(ws)) AS clique"),
     )
-    sums = ", ".join(
-        f"'{motif}', sum(n * CASE shape "
-        + " ".join(f"WHEN '{shape}' THEN {factor}" for shape, factor in factors.items())
-        + " END)"
-        for motif, factors in EXACT_SHAPES.items()
-    )
-    return counts.selectExpr(f"map({sums}) AS sums").selectExpr("explode(sums) AS (motif, n_sets)")
+    exact = {motif: F.sum(F.expr(formula)) for motif, formula in EXACT_SHAPES.items()}
+    return totals_as_rows(loose, exact, "motif", "n_sets")
+
+
+def node_square_counts(graph: Graph) -> DataFrame:
+    """`(node, n_squares)`: the rings of four edges through each node that lies on any.
+
+    A ring counts whether or not its diagonals are edges too.
+    """
+    graph = graph.with_stored_arcs()
+    paths = _descending_paths(graph.ranked_half_edges, _NEIGHBOR_OUTRANKS, 2 * graph.n_edges)
+    as_middles, diagonals = _squares_of_middles(paths)
+    return add_up(["node"], as_middles, _squares_of_ends(diagonals))
 
 
 def membership_butterflies(members: DataFrame) -> DataFrame:
     """`(group_id, n_members, n_butterflies)`: pairs of members that meet in another group too.
 
-    A butterfly is a ring of four in the graph of groups and members. Going by rank keeps the work
-    low for very large groups and for members of very many groups alike.
+    A butterfly is a square in the graph of groups and members. Going by rank keeps the work low for
+    very large groups and for members of very many groups alike. At equal degree a group ranks higher.
     """
-    memberships = members.where("node_id IS NOT NULL").select("group_id", "node_id").distinct()
-    graph = Graph(
-        materialize(memberships).selectExpr(
-            "struct(false AS is_group, node_id AS id) AS a",
-            "struct(true AS is_group, group_id AS id) AS b",
-        )
-    ).with_stored_arcs()
-    wedges = descending_wedges(graph)
-    rings = materialize(wedges.groupBy("top", "far").count().where("count > 1"))
-    as_ends = rings.where("top.is_group").selectExpr(
-        "explode(array(top.id, far.id))", "0", pairs_among("count")
+    seats = materialize(members.where("node_id IS NOT NULL").select("group_id", "node_id").distinct())
+    groups, people = (
+        profile_keys(seats.groupBy(side).agg(F.count("*").alias("degree")), side, "degree")
+        for side in seats.columns
     )
-    as_middles = graph.hubs.join(wedges.where("middle.is_group"), rings, ["top", "far"]).selectExpr(
-        "middle.id", "0", "count - 1"
+    seats = people.attach(groups.attach(seats, groups.table, "group_id"), people.table, "node_id")
+    seats = materialize(seats)
+
+    def paths_through(middle: str, end: str, end_outranks: str) -> DataFrame:
+        ties = seats.select(middle, f"{middle}_degree", end, f"{end}_degree")
+        ties = ties.toDF("node", "degree", "neighbor", "neighbor_degree")
+        return _descending_paths(ties, end_outranks, groups.n_rows)
+
+    between_groups = paths_through("node_id", "group_id", "neighbor_degree >= degree")
+    between_members = paths_through("group_id", "node_id", "neighbor_degree > degree")
+    as_middles, _ = _squares_of_middles(between_members)
+    as_ends = _squares_of_ends(_diagonals(between_groups))
+    totals = add_up(["node"], groups.table.toDF("node", "n_members"), as_ends, as_middles)
+    return totals.toDF("group_id", "n_members", "n_butterflies")
+
+
+def _descending_paths(ties: DataFrame, neighbor_outranks: str, n_ties: int) -> DataFrame:
+    """`(top, middle, far)`: the paths through each `node` of `ties` on which `top` ranks highest."""
+    ties = ties.where("degree > 1 AND neighbor_degree > 1")
+    upwards = ties.where(neighbor_outranks).selectExpr(
+        "node", "degree", "neighbor AS top", "neighbor_degree AS top_degree"
     )
     return (
-        graph.degrees.where("node.is_group")
-        .selectExpr("node.id AS group_id", "degree AS n_members", "0L AS n")
-        .union(as_ends)
-        .union(as_middles)
-        .groupBy("group_id")
-        .agg(F.expr("sum(n_members) AS n_members"), F.expr("sum(n) AS n_butterflies"))
+        tiled_join(ties, upwards, "node", "degree", n_ties)
+        .where("neighbor_degree < top_degree OR (neighbor_degree = top_degree AND neighbor < top)")
+        .selectExpr("top", "node AS middle", "neighbor AS far")
     )
+
+
+def _diagonals(paths: DataFrame) -> DataFrame:
+    """`(top, far, count)` for the ends that several paths share."""
+    return paths.groupBy("top", "far").count().where("count > 1")
+
+
+def _squares_of_ends(diagonals: DataFrame) -> DataFrame:
+    ends = F.explode(F.array("top", "far"))
+    return diagonals.select(ends.alias("node"), pairs_among("count").alias("n_squares"))
+
+
+def _squares_of_middles(paths: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`(node, n_squares)` for the middle of each path, and the stored diagonals."""
+    diagonals = profile_keys(_diagonals(paths), ["top", "far"], "count")
+    middles = diagonals.join(paths, diagonals.table, ["top", "far"])
+    return middles.selectExpr("middle AS node", "count - 1 AS n_squares"), diagonals.table

@@ -1,125 +1,114 @@
 """Disjoint, tight communities that keep triangles inside.
 
 Putting everyone together would keep all triangles inside, so a community must also be small for the
-ties it holds. The measure for both is weighted community clustering, WCC (Prat-Pérez and others,
-WWW 2014). It is pursued on the stored ties alone, by nodes that move and by communities that merge,
-and is computed exactly from the triangles at the end.
+ties it holds. Weighted community clustering (Prat-Pérez and others, WWW 2014) measures both, and
+the steps here pursue it on the graph of triangle-backed edges: nodes gather around a well-clustered
+neighbor and move to where they fit best, and fragments of one community merge.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.analytics.ranking import triangle_ties
-from wedgework.functions.formulas import ratio, uniform
+from wedgework.functions.formulas import Expression, as_column, uniform
 from wedgework.operators.components import with_component_totals
+from wedgework.operators.edges import half_edges
 from wedgework.operators.graph import Graph
-from wedgework.operators.triangles import ranked_triangles
+from wedgework.operators.triangles import ranked_triangles, support_graph
+from wedgework.plans.aggregates import add_up
 from wedgework.plans.scratch import materialize
-from wedgework.plans.skew import HotKeys
+from wedgework.plans.skew import profile_keys
 
-# If all nodes moved at once, pairs of them would swap places forever.
-MOVING_SHARE = 0.8
-# Two communities merge only if this share of their ties' pull runs between them.
-MIN_BOND = 0.1
 
+def cohesive_partition(graph: Graph, min_bond: float = 0.1, n_merges: int = 1) -> DataFrame:
+    """`(node, community, n_members, n_triangles, n_inside)` for every node.
 
-def cohesive_partition(graph: Graph, n_cycles: int = 4) -> DataFrame:
-    """`(node, community, n_members, n_triangles, n_inside, cohesion)` for every node.
-
-    `community` is its lowest node id, `n_inside` counts the node's triangles within it and
-    `cohesion` is the node's WCC, from 0 to 1. A node in no triangle is a community of its own.
+    `community` is its lowest node id, and `n_inside` counts the node's triangles within it. A node
+    in no triangle is a community of its own. A community joins a larger one if about `min_bond` of
+    their ties run between them; a lower bond or more merges give larger communities.
     """
-    ties, nodes = triangle_ties(graph)
-    # Dividing by the strengths keeps a hub from outbidding the close ties of its many neighbors.
+    triangles = materialize(ranked_triangles(graph))
+    ties = _with_pull(support_graph(triangles))
+    labels = _move_nodes(ties, _follow_leaders(ties))
+    for _ in range(n_merges):
+        labels = _move_nodes(ties, _merge_fragments(ties, labels, min_bond))
+    return _describe(graph, triangles, labels)
+
+
+def _with_pull(backed: Graph) -> Graph:
+    """Weigh each edge by its share of both ends' triangles, so a hub cannot outbid close ties."""
     # Whole numbers add up alike in any order, which makes the result repeatable.
-    pull = "ceil(1e6 * support / sqrt(double(node_strength) * neighbor_strength)) AS pull"
-    ties = materialize(
-        nodes.hot.attach(ties, nodes.table, "node", "neighbor").selectExpr(
-            "node", "node_n_ties AS n_ties", "neighbor", pull
-        )
-    )
-    closest = _best(ties, "node", "pull DESC, neighbor")
-    labels = materialize(closest.selectExpr("node", "neighbor AS label"))
-    for cycle in range(n_cycles):
-        labels = materialize(_merge_communities(ties, labels, nodes.hot))
-        labels = materialize(_move_nodes(ties, labels, nodes.hot, seed=cycle))
-    return _describe(graph, ties, labels)
-
-
-def _best(rows: DataFrame, per: str, order: str) -> DataFrame:
-    place = F.expr(f"row_number() OVER (PARTITION BY {per} ORDER BY {order})")
-    return rows.withColumn("place", place).where("place = 1").drop("place")
-
-
-def _move_nodes(ties: DataFrame, labels: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
-    """Let nodes join the neighboring community in which their estimated WCC is highest."""
-    sizes = labels.groupBy("label").agg(F.expr("count(*) AS n_members"))
-    offers = (
-        hubs.attach(ties.where(f"{uniform(seed, 'node')} < {MOVING_SHARE}D"), labels, "node", "neighbor")
-        .groupBy("node", "n_ties", "node_label", F.expr("neighbor_label AS label"))
-        .agg(F.expr("sum(pull) AS pull"), F.expr("count(*) AS n_known"))
-        .selectExpr("*", "int(label = node_label) AS is_own")
+    pull = "ceil(1e6 * support / sqrt(double(a_strength) * b_strength)) AS pull"
+    edges = backed.with_degrees(backed.edges, "a", "b").selectExpr("a", "b", pull)
+    return Graph(materialize(edges), backed.nodes)
+
+
+def _best(label: str, merit: Expression) -> Column:
+    """The `label` with the greatest `merit`; a tie goes the same way in every group and run."""
+    return F.max_by(label, as_column(merit) * (1 + 1e-6 * uniform(0, label)))
+
+
+def _follow_leaders(ties: Graph) -> DataFrame:
+    """`(node, label)`: each node picks the best-clustered among itself and its neighbors."""
+    appeals = ties.degrees.selectExpr("node AS neighbor", "strength / pow(degree, 1.5) AS appeal")
+    offers = ties.nodes.join(ties.half_edges.drop("pull"), appeals, "neighbor")
+    offers = offers.unionByName(appeals.withColumn("node", F.col("neighbor")))
+    return materialize(offers.groupBy("node").agg(_best("neighbor", "appeal").alias("label")))
+
+
+def _move_nodes(ties: Graph, labels: DataFrame) -> DataFrame:
+    """Let every node join the community that holds most of its pull among the fewest strangers."""
+    sizes = labels.groupBy("label").agg(F.count("*").alias("n_members"))
+    homes = ties.nodes.join(labels, sizes, "label").select("node", "label", "n_members")
+    known = ties.nodes.join(ties.half_edges, homes.withColumnRenamed("node", "neighbor"), "neighbor")
+    offers = add_up(
+        homes.columns,
+        known.selectExpr(*homes.columns, "pull", "1 AS n_known"),
+        homes.selectExpr("*", "1 AS n_known"),
     )
     # The share of triangles kept falls faster than the share of ties kept, hence the power.
-    fit = "pow(pull, 3) / (n_ties + n_members - is_own - n_known)"
-    moved = _best(hubs.join(offers, sizes, "label"), "node", f"{fit} DESC, is_own DESC, label")
-    resting = labels.where(f"{uniform(seed, 'node')} >= {MOVING_SHARE}D")
-    return moved.select("node", "label").union(resting)
-
-
-def _merge_communities(ties: DataFrame, labels: DataFrame, hubs: HotKeys) -> DataFrame:
-    """Merge the pairs of communities that are each other's strongest bond."""
-    between = (
-        hubs.attach(ties, labels, "node", "neighbor")
-        .groupBy(F.expr("node_label AS x"), F.expr("neighbor_label AS y"))
-        .agg(F.expr("sum(pull) AS pull"))
-    )
-    between = materialize(between)
-    volumes = between.groupBy("x").agg(F.expr("double(sum(pull)) AS volume"))
-    bonds = (
-        hubs.attach(between.where("x <> y"), volumes, "x", "y")
-        .selectExpr("x", "y", "pull / sqrt(x_volume * y_volume) AS bond")
-        .where(f"bond >= {MIN_BOND}D")
+    fit = "pow(pull, 3) / (degree + n_members - n_known)"
+    offers = ties.nodes.join(offers, ties.degrees, "node")
+    return materialize(offers.groupBy("node").agg(_best("label", fit).alias("label")))
+
+
+def _merge_fragments(ties: Graph, labels: DataFrame, min_bond: float) -> DataFrame:
+    """Let every community join the larger one to which it is bound most, if firmly enough."""
+    between = ties.nodes.attach(ties.edges, labels, "a", "b").selectExpr(
+        "least(a_label, b_label) AS a", "greatest(a_label, b_label) AS b", "pull"
     )
+    between = materialize(add_up(["a", "b"], between))
+    volumes = half_edges(between).groupBy("node").agg(F.expr("sum(pull) volume"), F.expr("count(*) n"))
+    communities = profile_keys(volumes, "node", "n")
     mergers = (
-        _best(bonds, "x", "bond DESC, y")
-        .groupBy(F.expr("greatest(x, y) AS label"), F.expr("least(x, y) AS merged"))
-        .count()
-        .where("count = 2")
-    )
-    return hubs.join(labels, mergers, "label", "left").selectExpr(
-        "node", "coalesce(merged, label) AS label"
+        communities.attach(between.where("a < b"), communities.table, "a", "b")
+        .selectExpr(
+            "if(a_volume < b_volume, a, b) AS label",
+            "if(a_volume < b_volume, b, a) AS larger",
+            "pull / sqrt(double(a_volume) * b_volume) AS bond",
+        )
+        .where(F.col("bond") >= min_bond)
+        .groupBy("label")
+        .agg(_best("larger", "bond").alias("larger"))
     )
+    merged = communities.join(labels, mergers, "label", "left")
+    return materialize(merged.selectExpr("node", "coalesce(larger, label) AS label"))
 
 
-def _describe(graph: Graph, ties: DataFrame, labels: DataFrame) -> DataFrame:
-    """Name the communities and measure how well each node fits its own."""
-    members = with_component_totals(labels.toDF("node", "component"), community="min(node)")
-    triangles = (
-        graph.hubs.attach(ranked_triangles(graph), labels, "u", "v", "w")
-        .selectExpr("explode(array(u, v, w)) AS node", "u_label = v_label AND v_label = w_label kept")
-        .groupBy("node")
-        .agg(F.expr("count(*) AS n_triangles"), F.expr("count_if(kept) AS n_inside"))
-    )
-    partners = (
-        graph.hubs.attach(ties, labels, "node", "neighbor")
-        .groupBy("node")
-        .agg(F.expr("count(*) AS n_ties"), F.expr("count_if(node_label <> neighbor_label) n_outside"))
+def _describe(graph: Graph, triangles: DataFrame, labels: DataFrame) -> DataFrame:
+    """Name the communities and count each node's triangles inside its own."""
+    members = with_component_totals(labels.toDF("node", "component"), community=F.min("node"))
+    corners = graph.nodes.attach(triangles, labels, "u", "v", "w").selectExpr(
+        "explode(array(u, v, w)) AS node",
+        "1 AS n_triangles",
+        "int(u_label = v_label AND v_label = w_label) AS n_inside",
     )
-    cohesion = ratio("double(n_inside) * n_ties", "double(n_triangles) * (n_members - 1 + n_outside)")
-    return (
-        graph.degrees.join(members, "node", "left")
-        .join(triangles, "node", "left")
-        .join(partners, "node", "left")
-        .fillna({"n_members": 1, "n_triangles": 0, "n_inside": 0})
-        .selectExpr(
-            "node",
-            "coalesce(community, node) AS community",
-            "n_members",
-            "n_triangles",
-            "n_inside",
-            f"{cohesion} AS cohesion",
-        )
+    nodes = add_up(["node"], graph.degrees.select("node"), members.drop("component"), corners)
+    return nodes.selectExpr(
+        "node",
+        "if(n_members = 0, node, community) AS community",
+        "greatest(n_members, 1) AS n_members",
+        "n_triangles",
+        "n_inside",
     )

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wedgework.functions.formulas import ratio
 from wedgework.operators.edges import half_edges
-from wedgework.operators.graph import Graph
-from wedgework.operators.triangles import edge_support, node_triangle_counts, triangle_listing
+from wedgework.operators.graph import Graph, neighbor_chunks
+from wedgework.operators.triangles import (
+    node_triangle_counts,
+    ranked_triangles,
+    support_graph,
+    triangle_listing,
+    triangle_sides,
+)
+from wedgework.plans.aggregates import add_up, top_rows
+from wedgework.plans.joins import sized
 from wedgework.plans.scratch import materialize, materialize_with_totals
-from wedgework.plans.skew import KeyProfile, profile_keys
 
-STEPS_PER_TABLE = 5
-
-
-def top_rows(rows: DataFrame, n: int, *order: Column | str) -> DataFrame:
-    """The first `n` rows in `order` with their `rank`; each task passes on at most `n`."""
-    rank = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(n).select(rank.alias("rank"), "*")
+# The steps of one plan share a single shuffle of the links; a longer plan takes longer to optimize.
+STEPS_PER_PLAN = 7
 
 
 def top_triangle_nodes(graph: Graph, nodes: DataFrame, n: int = 100) -> DataFrame:
@@ -26,41 +29,58 @@ def top_triangle_nodes(graph: Graph, nodes: DataFrame, n: int = 100) -> DataFram
         node_triangle_counts(triangle_listing(graph)), total="coalesce(sum(n_triangles), 0) div 3"
     )
     top = top_rows(counts, n, F.desc("n_triangles"), "node")
-    districts = nodes.selectExpr("node_id AS node", "district").join(
-        F.broadcast(top), "node", "left_semi"
-    )
-    return top.join(districts, "node", "left").selectExpr(
-        "rank", "node", "n_triangles", f"n_triangles / {totals['total']} AS share", "district"
+    districts = nodes.selectExpr("node_id AS node", "district")
+    districts = districts.join(sized(top, n), "node", "left_semi")
+    share = ratio("n_triangles", F.lit(totals["total"])).alias("share")
+    return top.join(sized(districts, n), "node", "left").select(
+        "rank", "node", "n_triangles", share, "district"
     )
 
 
-def triangle_ties(graph: Graph) -> tuple[DataFrame, KeyProfile]:
-    """The graph reweighted by triangles, stored; edges in no triangle are left out.
+def triangle_centrality(graph: Graph) -> DataFrame:
+    """`(node, centrality)`: the share of all triangles that lie at a node or next to it.
 
-    Returns `(node, neighbor, support)` ties and the profile of `(node, n_ties, strength)`, where
-    the strength, the sum of a node's supports, is twice its number of triangles.
+    The triangles of the node and of its triangle partners count a third each, as they may be the
+    same ones; those of its other neighbors count in full. So a node in no triangle is still central
+    if it speaks to the well-embedded (Burkhardt, ACM TKDD 2024).
     """
-    ties = half_edges(materialize(edge_support(graph)))
-    totals = ties.groupBy("node").agg(
-        F.expr("count(*) AS n_ties"), F.expr("sum(support) AS strength")
+    edges, totals = materialize_with_totals(
+        add_up(["a", "b"], graph.edges.select("a", "b"), triangle_sides(ranked_triangles(graph))),
+        n_corners="coalesce(sum(support), 0)",
+    )
+    ties = half_edges(edges)
+    own = materialize(ties.groupBy("node").agg(F.expr("sum(support) div 2 AS thirds")))
+    nearby = graph.nodes.attach(ties, own, "neighbor").selectExpr(
+        "node", "neighbor_thirds * if(support > 0, 1, 3) AS thirds"
     )
-    return ties, profile_keys(totals, "node", "n_ties")
+    centrality = ratio("thirds", F.lit(totals["n_corners"]))
+    return add_up(["node"], own, nearby).select("node", centrality.alias("centrality"))
 
 
 def triangle_weighted_rank(graph: Graph, steps: int = 20, damping: float = 0.85) -> DataFrame:
-    """`(node, score)`: PageRank that flows along edges in proportion to their triangles."""
-    ties, nodes = triangle_ties(graph)
-    flows = materialize(
-        nodes.hot.join(ties, nodes.table, "node", "left").selectExpr(
-            "node", "neighbor", "support / strength AS share"
+    """`(node, score)`: PageRank that flows along edges in proportion to their triangles.
+
+    The links are packed into bounded lists, so a step joins about one row per node and shuffles
+    only partial sums.
+    """
+    backed = support_graph(ranked_triangles(graph))
+    links = materialize(
+        neighbor_chunks(backed, "struct(neighbor, support / strength AS share)").selectExpr(
+            "node", "entries.neighbor AS targets", "entries.share AS shares"
         )
     )
-    even = 1 / max(nodes.n_keys, 1)
-    scores = nodes.table.selectExpr("node", f"{even}D AS score")
-    new_score = F.expr(f"{(1 - damping) * even}D + {damping}D * sum(score * share) AS score")
+    even = 1 / max(backed.n_nodes, 1)
+    new_score = ((1 - damping) * even + damping * F.sum("flow")).alias("score")
+    scores = backed.degrees.select("node", F.lit(even).alias("score"))
     for step in range(1, steps + 1):
-        received = nodes.hot.join(flows, scores, "node", "left")
-        scores = received.groupBy("neighbor").agg(new_score).toDF("node", "score")
-        if step % STEPS_PER_TABLE == 0 and step < steps:
+        # The scores leave a step partitioned by node, so merging needs no broadcast in between.
+        scores = (
+            backed.hubs.join(links, scores.hint("merge"), "node", "left")
+            .selectExpr("score", "shares", "posexplode_outer(targets) AS (i, target)")
+            .selectExpr("target AS node", "score * shares[i] AS flow")
+            .groupBy("node")
+            .agg(new_score)
+        )
+        if step % STEPS_PER_PLAN == 0 and step < steps:
             scores = materialize(scores)
     return scores

@@ -1,13 +1,14 @@
 """Structural roles: k-means over each node's degree, triangles and clustering.
 
-Nodes with the same degree and triangles are one weighted point. Starting centers come from many
-restarts on a priority sample of fixed size, and Lloyd steps over all points then refine them.
+Nodes with the same degree and triangles are one weighted point. Lloyd steps run over all points as
+Spark aggregations. They start from the best of many restarts on a sample of fixed size: MLlib's own
+seeding ignores weights, and hubs lie so far out that they would each get a role to themselves.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.analytics.clustering import local_clustering
@@ -18,6 +19,8 @@ from wedgework.plans.scratch import materialize, materialize_with_totals
 AXES = {"x": "log1p(degree)", "y": "log1p(n_triangles)", "z": "clustering"}
 N_RESTARTS = 20
 MAX_STEPS = 30
+# Centers that move less than this, in standard deviations, have settled.
+TOLERANCE = 1e-3
 
 
 def node_role_clusters(graph: Graph, n_roles: int = 5, sample_size: int = 4096) -> DataFrame:
@@ -26,23 +29,11 @@ def node_role_clusters(graph: Graph, n_roles: int = 5, sample_size: int = 4096)
     There are fewer than `n_roles` roles only if there are fewer distinct points.
     """
     nodes = _standardized(local_clustering(graph))
-    points = materialize(nodes.groupBy("degree", "n_triangles", *AXES).count())
-    centers = _starting_centers(points, n_roles, sample_size)
-    if not len(centers):
-        return nodes.selectExpr("node", "degree", "n_triangles", "0 AS role")
-
-    clusters = _summarize(points, centers)
-    for _ in range(MAX_STEPS):
-        means = np.array([[cluster[axis] for axis in AXES] for cluster in clusters])
-        if np.abs(means - centers).max() < 1e-3:
-            break
-        moved = _summarize(points, means)
-        if len(moved) < len(centers):
-            break
-        centers, clusters = means, moved
-    roles = np.argsort(np.argsort([cluster.degree for cluster in clusters], kind="stable"))
-    role = f"array({', '.join(map(str, roles))})[{_nearest(centers)}] AS role"
-    return nodes.selectExpr("node", "degree", "n_triangles", role)
+    role = F.lit(0)
+    if graph.n_nodes:
+        points = materialize(nodes.groupBy("degree", "n_triangles", *AXES).count())
+        role = _nearest(_refined(points, _starting_centers(points, n_roles, sample_size)))
+    return nodes.select("node", "degree", "n_triangles", role.alias("role"))
 
 
 def _standardized(nodes: DataFrame) -> DataFrame:
@@ -52,32 +43,49 @@ def _standardized(nodes: DataFrame) -> DataFrame:
         moments[f"{axis}_mean"] = f"coalesce(avg({value}), 0D)"
         moments[f"{axis}_scale"] = f"if(min({value}) < max({value}), 1 / stddev_pop({value}), 0D)"
     nodes, totals = materialize_with_totals(nodes, **moments)
-    scaled = (
-        f"({value} - {totals[f'{axis}_mean']}D) * {totals[f'{axis}_scale']}D AS {axis}"
-        for axis, value in AXES.items()
+    return nodes.withColumns(
+        {
+            axis: (F.expr(value) - totals[f"{axis}_mean"]) * totals[f"{axis}_scale"]
+            for axis, value in AXES.items()
+        }
     )
-    return nodes.selectExpr("*", *scaled)
 
 
-def _nearest(centers: np.ndarray) -> str:
-    distances = ", ".join(
-        " + ".join(f"pow({axis} - ({value}D), 2)" for axis, value in zip(AXES, center))
-        for center in centers.tolist()
+def _nearest(centers: np.ndarray) -> Column:
+    """The index of the center that is closest to a row's point."""
+    distances = F.array(
+        *(
+            sum((F.col(axis) - value) ** 2 for axis, value in zip(AXES, center))
+            for center in centers.tolist()
+        )
     )
-    return f"int(array_position(array({distances}), array_min(array({distances}))) - 1)"
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
 
+def _refined(points: DataFrame, centers: np.ndarray) -> np.ndarray:
+    """The centers after Lloyd steps that leave none of them empty, by their nodes' mean degree."""
 
-def _summarize(points: DataFrame, centers: np.ndarray) -> list[Row]:
-    """The mean point and mean degree of the nodes nearest to each center that has any."""
-    means = (F.expr(f"sum(double({name}) * count) / sum(count) {name}") for name in [*AXES, "degree"])
-    return sorted(points.groupBy(F.expr(f"{_nearest(centers)} AS center")).agg(*means).collect())
+    def cluster_means(centers: np.ndarray) -> np.ndarray:
+        means = (F.expr(f"sum(double({name}) * count) / sum(count)") for name in [*AXES, "degree"])
+        return np.array(sorted(points.groupBy(_nearest(centers)).agg(*means).collect()))[:, 1:]
+
+    means = cluster_means(centers)
+    for _ in range(MAX_STEPS):
+        moved = means[:, :-1]
+        if np.abs(moved - centers).max() < TOLERANCE:
+            break
+        next_means = cluster_means(moved)
+        if len(next_means) < len(centers):
+            break
+        centers, means = moved, next_means
+    return centers[np.argsort(means[:, -1], kind="stable")]
 
 
 def _starting_centers(points: DataFrame, n_roles: int, sample_size: int) -> np.ndarray:
     """The best of several k-means++ runs on a priority sample (Duffield, Lund, Thorup, 2007)."""
-    priority = f"count / (1 - {uniform('degree', 'n_triangles')}) AS priority"
-    ranked = points.selectExpr(*AXES, "count", priority).orderBy(F.desc("priority"))
-    sample = np.array(ranked.limit(sample_size + 1).collect()).reshape(-1, len(AXES) + 2)
+    priority = F.col("count") / (1 - uniform(0, "degree", "n_triangles"))
+    ranked = points.select(*AXES, "count", priority.alias("priority")).orderBy(F.desc("priority"))
+    sample = np.array(ranked.limit(sample_size + 1).collect())
     threshold = sample[sample_size, -1] if len(sample) > sample_size else 0.0
     places, weights = sample[:sample_size, :-2], np.maximum(sample[:sample_size, -2], threshold)
     if len(places) <= n_roles:
@@ -86,7 +94,9 @@ def _starting_centers(points: DataFrame, n_roles: int, sample_size: int) -> np.n
     return min(runs, key=lambda run: run[0])[1]
 
 
-def _k_means(places: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[float, np.ndarray]:
+def _k_means(
+    places: np.ndarray, weights: np.ndarray, k: int, seed: int
+) -> tuple[float, np.ndarray]:
     """The cost and centers of one weighted k-means++ run, in which no cluster is empty."""
 
     def distances(centers: np.ndarray) -> np.ndarray:

@@ -1,13 +1,23 @@
-"""Triangles by the times at which their sides first appeared."""
+"""Triangles over time: when their sides appeared, and whether they hold edges in place."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wedgework.functions.formulas import MICROS_PER_DAY, middle_of, pairs_among, ratio, utc_month
+from wedgework.functions.formulas import (
+    MICROS_PER_DAY,
+    floor_div,
+    middle_of,
+    pairs_among,
+    power_of_two_below,
+    ratio,
+    utc_month,
+)
+from wedgework.operators.changes import deciding_events
 from wedgework.operators.graph import Graph
-from wedgework.operators.triangles import ranked_triangles
+from wedgework.operators.triangles import ranked_triangles, triangle_sides, valued_triangles
+from wedgework.plans.aggregates import add_up
 
 
 def dated_graph(edges: DataFrame) -> Graph:
@@ -22,43 +32,63 @@ def monthly_triangle_growth(graph: Graph) -> DataFrame:
     running totals are taken over one row per month.
     """
     month = utc_month("birth")
-    triangles = (
-        ranked_triangles(graph, month)
-        .groupBy(F.expr("greatest(uv, uw, vw) AS month_start"))
-        .agg(F.expr("count(*) AS n_new_triangles"))
+    triangles = valued_triangles(graph, month).selectExpr(
+        "greatest(uv, uw, vw) AS month_start", "1 AS n_new_triangles"
     )
-    new_wedges = f"{pairs_among('degree')} - {pairs_among('degree - count')}"
-    edges = (
-        graph.edges.selectExpr(f"{month} AS month_start", "explode(array(a, b)) AS node")
+    degree = F.sum("n_new_ends").over(Window.partitionBy("node").orderBy("month_start"))
+    new_wedges = pairs_among("degree") - pairs_among("degree - n_new_ends")
+    nodes = (
+        graph.edges.select(month.alias("month_start"), "a", "b")
+        .selectExpr("month_start", "explode(array(a, b)) AS node")
         .groupBy("node", "month_start")
-        .count()
-        .selectExpr("*", "sum(count) OVER (PARTITION BY node ORDER BY month_start) AS degree")
-        .groupBy("month_start")
-        .agg(F.expr("sum(count) div 2 AS n_new_edges"), F.expr(f"sum({new_wedges}) AS new_wedges"))
+        .agg(F.count("*").alias("n_new_ends"))
+        .withColumn("degree", degree)
+        .select("month_start", "n_new_ends", new_wedges.alias("n_new_wedges"))
+    )
+    n_edges, n_triangles, n_wedges = (
+        F.sum(name).over(Window.orderBy("month_start"))
+        for name in ("n_new_edges", "n_new_triangles", "n_new_wedges")
     )
-    so_far = "OVER (ORDER BY month_start)"
-    transitivity = ratio(f"3 * sum(n_new_triangles) {so_far}", f"sum(new_wedges) {so_far}")
     return (
-        edges.join(triangles, "month_start", "left")
-        .fillna(0, "n_new_triangles")
-        .selectExpr(
+        add_up(["month_start"], nodes, triangles)
+        .withColumn("n_new_edges", F.expr("n_new_ends div 2"))
+        .select(
             "month_start",
             "n_new_edges",
             "n_new_triangles",
-            f"sum(n_new_edges) {so_far} AS n_edges",
-            f"sum(n_new_triangles) {so_far} AS n_triangles",
-            f"{transitivity} AS transitivity",
+            n_edges.alias("n_edges"),
+            n_triangles.alias("n_triangles"),
+            ratio(3 * n_triangles, n_wedges).alias("transitivity"),
         )
     )
 
 
 def closure_delays(graph: Graph) -> DataFrame:
-    """`(delay_days, n_triangles, cumulative_share)`: the wait for a triangle's third side."""
-    wait = f"greatest(uv, uw, vw) - {middle_of('uv', 'uw', 'vw')}"
-    share = "sum(n_triangles) OVER (ORDER BY delay_days) / sum(n_triangles) OVER ()"
+    """`(delay_days, n_triangles, cumulative_share)`: the wait for a triangle's third side.
+
+    The running share is taken over one row per day of the time that the graph spans.
+    """
+    wait = F.greatest("uv", "uw", "vw") - middle_of("uv", "uw", "vw")
+    share = F.expr("sum(n_triangles) OVER (ORDER BY delay_days) / sum(n_triangles) OVER ()")
     return (
-        ranked_triangles(graph, "unix_micros(birth)")
-        .groupBy(F.expr(f"({wait}) div {MICROS_PER_DAY} AS delay_days"))
-        .agg(F.expr("count(*) AS n_triangles"))
-        .selectExpr("*", f"{share} AS cumulative_share")
+        valued_triangles(graph, "unix_micros(birth)")
+        .groupBy(floor_div(wait, MICROS_PER_DAY).alias("delay_days"))
+        .agg(F.count("*").alias("n_triangles"))
+        .withColumn("cumulative_share", share)
+    )
+
+
+def edge_removal_by_support(graph: Graph, events: DataFrame) -> DataFrame:
+    """`(min_support, n_edges, n_removed, removed_share)`: which edges a feed of `events` removes.
+
+    Edges are banded by their triangles before the feed: none, 1, 2 to 3, 4 to 7 and so on.
+    """
+    edges = add_up(
+        ["a", "b"],
+        graph.edges.selectExpr("a", "b", "1 AS n_edges"),
+        triangle_sides(ranked_triangles(graph)),
+        deciding_events(events).where("NOT live").selectExpr("a", "b", "1 AS n_removed"),
     )
+    per_support = add_up(["support"], edges.where("n_edges = 1").drop("a", "b"))
+    banded = per_support.withColumn("min_support", power_of_two_below("support")).drop("support")
+    return add_up(["min_support"], banded).withColumn("removed_share", ratio("n_removed", "n_edges"))

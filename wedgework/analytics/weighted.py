@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.analytics.ranking import top_rows
 from wedgework.functions.formulas import ratio
 from wedgework.operators.graph import Graph
-from wedgework.operators.triangles import in_id_order, ranked_triangles
+from wedgework.operators.triangles import in_id_order, valued_triangles
+from wedgework.plans.aggregates import add_up, top_rows
+from wedgework.plans.scratch import materialize_counted
+
+# After a search among the heaviest rows falls short, the next takes at least this many times more.
+_WIDENING = 4
 
 
 def weighted_graph(edges: DataFrame) -> Graph:
@@ -18,26 +24,46 @@ def weighted_graph(edges: DataFrame) -> Graph:
 
 def weighted_clustering(graph: Graph) -> DataFrame:
     """`(node, strength, clustering)` after Barrat and others (PNAS, 2004)."""
-    closing = (
-        ranked_triangles(graph, "weight")
-        .selectExpr("stack(3, u, uv + uw, v, uv + vw, w, uw + vw) AS (node, weight)")
-        .groupBy("node")
-        .agg(F.expr("sum(double(weight)) AS closing"))
-    )
-    clustering = ratio("closing", "double(strength) * (degree - 1)")
-    return (
-        graph.half_edges.groupBy("node")
-        .agg(F.expr("count(*) AS degree"), F.expr("sum(weight) AS strength"))
-        .join(closing, "node", "left")
-        .selectExpr("node", "strength", f"{clustering} AS clustering")
+    ties = graph.half_edges.selectExpr("node", "1 AS degree", "weight AS strength")
+    closing = valued_triangles(graph, "double(weight)").selectExpr(
+        "stack(3, u, uv + uw, v, uv + vw, w, uw + vw) AS (node, closing)"
     )
+    clustering = ratio("closing", "double(strength) * (degree - 1)").alias("clustering")
+    return add_up(["node"], ties, closing).select("node", "strength", clustering)
+
 
+def heaviest_triangles(edges: DataFrame, n: int = 100) -> DataFrame:
+    """`(rank, a, b, c, min_weight, total_weight)`: the `n` triangles with the best weakest side.
 
-def heaviest_triangles(graph: Graph, n: int = 100) -> DataFrame:
-    """`(rank, a, b, c, min_weight, total_weight)`: the `n` triangles with the best weakest side."""
+    If the raw `(src, dst, weight)` rows from some weight upwards already make `n` triangles, no
+    other triangle can beat those. So the heaviest rows are searched first, and the whole graph only
+    if they fall short. The result is exact either way.
+    """
+    for weight in _promising_weights(edges, n):
+        top, n_found = materialize_counted(_heaviest(edges.where(F.col("weight") >= weight), n))
+        if n_found == n:
+            return top
+    return _heaviest(edges, n)
+
+
+def _heaviest(edges: DataFrame, n: int) -> DataFrame:
     triangles = in_id_order(
-        ranked_triangles(graph, "weight"),
-        "least(uv, uw, vw) AS min_weight",
-        "uv + uw + vw AS total_weight",
+        valued_triangles(weighted_graph(edges), "weight"),
+        F.expr("least(uv, uw, vw) AS min_weight"),
+        F.expr("uv + uw + vw AS total_weight"),
     )
     return top_rows(triangles, n, F.desc("min_weight"), F.desc("total_weight"), "a", "b", "c")
+
+
+def _promising_weights(edges: DataFrame, n: int) -> Iterator[int]:
+    """Falling powers of two that leave at most half of the rows, yet enough for `n` triangles."""
+    exponent = F.expr("floor(log2(greatest(weight, 1)))")
+    histogram = sorted(edges.groupBy(exponent).count().collect(), reverse=True)
+    n_rows = sum(count for _, count in histogram)
+    # A share p of the edges keeps about p^3 of the triangles, of which there is about one per row.
+    n_needed, n_kept = n ** (1 / 3) * n_rows ** (2 / 3), 0
+    for power, count in histogram:
+        n_kept += count
+        if power > 0 and n_needed <= n_kept <= n_rows / 2:
+            yield 2**power
+            n_needed = _WIDENING * n_kept

@@ -1,36 +1,69 @@
-"""Small SQL expressions shared by the analyses, for use in `selectExpr`, `where` and `expr`."""
+"""Small column expressions that the analyses share. Their arguments are columns or SQL text."""
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+Expression = Column | str
+
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
-def pairs_among(n: str) -> str:
+def as_column(value: Expression) -> Column:
+    """A column as it is, or the column that a SQL expression describes."""
+    return F.expr(value) if isinstance(value, str) else value
+
+
+def computed_once(**values: Column) -> Column:
+    """A generator of one row with the given columns.
+
+    The optimizer copies an ordinary column's expression into every filter on it, and drops it when
+    nothing reads it. It does neither to a generator.
+    """
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))
+
+
+def pairs_among(n: Expression) -> Column:
     """The number of unordered pairs among `n` things; it overflows only if the result does."""
-    return f"(shiftright(bigint({n}), 1) * (({n}) - 1 + (({n}) & 1)))"
+    n = as_column(n).cast("bigint")
+    return F.shiftright(n, 1) * (n - 1 + n % 2)
 
 
-def middle_of(x: str, y: str, z: str) -> str:
-    """The median of three values, found by comparisons, since a sum of ids could overflow."""
-    return f"greatest(least({x}, {y}), least(greatest({x}, {y}), {z}))"
+def middle_of(x: str, y: str, z: str) -> Column:
+    """The median of three columns, found by comparisons, since a sum of ids could overflow."""
+    return F.expr(f"greatest(least({x}, {y}), least(greatest({x}, {y}), {z}))")
 
 
-def ratio(numerator: str, denominator: str) -> str:
+def ratio(numerator: Expression, denominator: Expression) -> Column:
     """A quotient as a double, 0 where the denominator is 0."""
-    return f"coalesce(try_divide(double({numerator}), double({denominator})), 0D)"
+    quotient = F.try_divide(as_column(numerator).cast("double"), as_column(denominator))
+    return F.coalesce(quotient, F.lit(0.0))
+
 
+def floor_div(number: Expression, divisor: int) -> Column:
+    """Exact whole-number division that takes negative numbers down, not towards zero."""
+    number, by = as_column(number), F.lit(divisor)
+    return F.call_function("div", number - F.pmod(number, by), by)
 
-def uniform(*keys: object) -> str:
-    """A number in [0, 1) that looks random but depends only on `keys`.
+
+def uniform(seed: int, *keys: Expression) -> Column:
+    """A number in [0, 1) that looks random but depends only on `seed` and `keys`.
 
     Unlike `rand`, it is the same for every copy of a row, in any order and after a task retry.
     """
-    return f"(shiftrightunsigned(xxhash64({', '.join(map(str, keys))}), 11) / {2**53}D)"
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *map(as_column, keys)), 11) / 2.0**53
 
 
-def utc_month(timestamp: str) -> str:
+def utc_month(timestamp: Expression) -> Column:
     """The first day of a timestamp's UTC month, whatever the session's time zone."""
-    micros = f"unix_micros({timestamp})"
-    day = f"({micros} - pmod({micros}, {MICROS_PER_DAY})) div {MICROS_PER_DAY}"
-    return f"trunc(date_from_unix_date(int({day})), 'month')"
+    day = floor_div(F.unix_micros(as_column(timestamp)), MICROS_PER_DAY)
+    return F.trunc(F.date_from_unix_date(day.cast("int")), "month")
+
+
+def power_of_two_below(n: Expression) -> Column:
+    """The greatest power of two that is not above a whole number, and 0 for 0."""
+    n = as_column(n)
+    power = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.length(F.bin(n)) - 1)
+    return F.when(n > 0, power).otherwise(0)

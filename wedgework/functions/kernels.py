@@ -1,137 +1,102 @@
-"""The in-task steps that SQL cannot express. Each gets a piece of bounded size from Spark."""
+"""Array steps that follow a chain reaction to its end inside one block of rows.
+
+Spark would need a shuffle for every link of such a chain. It cuts the work into blocks of a counted
+size instead, and these functions each handle one block.
+"""
 
 from __future__ import annotations
 
-import math
-import random
 import sys
-from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Sent along with the tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn `(a, b)` links into `(node, component)` by hooking roots and halving paths."""
-    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
-    nodes, links = np.unique(np.hstack(ends), return_inverse=True)
-    links = links.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while links.size:
-        np.minimum.at(root, links.max(axis=0), links.min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-        links = root[links]
-        links = links[:, links[0] != links[1]]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+def label_components(links: pa.Table) -> pa.Table:
+    """`(node, component)` for the ends of `(a, b)` links; a component is named by a member."""
+    nodes, root = _components(links)
+    return pa.table({"node": nodes, "component": nodes.take(root)})
+
+
+def component_sizes(links: pa.Table) -> pa.Table:
+    """`(component, size)` for the components of `(a, b)` links, each named by a member."""
+    nodes, root = _components(links)
+    roots, sizes = np.unique(root, return_counts=True)
+    return pa.table({"component": nodes.take(roots), "size": sizes})
+
+
+def _components(links: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    """The distinct ends and the position of each one's root, by hooking and path halving."""
+    ends = pa.concat_arrays([*links["a"].chunks, *links["b"].chunks])
+    codes = _dense_codes(ends)
+    root = np.arange(codes.max() + 1)
+    open_links = codes.reshape(2, -1)
+    while open_links.size:
+        np.minimum.at(root, open_links.max(axis=0), open_links.min(axis=0))
+        while not np.array_equal(above := root[root], root):
+            root = above
+        open_links = root[open_links]
+        open_links = open_links[:, open_links[0] != open_links[1]]
+    position = np.empty_like(root)
+    position[codes] = np.arange(len(codes))
+    return ends.take(position), root
+
+
+def _dense_codes(values: pa.Array) -> np.ndarray:
+    """Number the distinct values from 0. A value is an id or a struct of two."""
+    if pa.types.is_struct(values.type):
+        first, second = map(_dense_codes, values.flatten())
+        values = pa.array(first * len(values) + second)
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
 def settle_levels(ties: pa.Table) -> pa.Table:
     """Lower each item of a block until it has `level` ties worth `level`; return those lowered.
 
-    A row stands for `weight` ties of `item`. They are worth the least of `cap` and the levels of
-    the items in the `partner*` columns, which all belong to the block.
+    A row stands for `weight` ties of `item`. They are worth the least of `cap` and the current
+    levels of those items in the `partner*` columns that belong to the block.
     """
-    ties = ties.sort_by("item")
-    items, first, n_rows = np.unique(ties["item"].to_numpy(), return_index=True, return_counts=True)
-    names = [name for name in ties.column_names if name.startswith("partner")]
-    partners = np.searchsorted(items, np.stack([ties[name].to_numpy() for name in names]))
+    encoded = ties["item"].combine_chunks().dictionary_encode()
+    items, owner = encoded.dictionary, encoded.indices.to_numpy()
+    partners = np.stack(
+        [
+            pc.coalesce(pc.index_in(ties[name], items), encoded.indices).to_numpy()
+            for name in ties.column_names
+            if name.startswith("partner")
+        ]
+    )
     cap, weight = ties["cap"].to_numpy(), ties["weight"].to_numpy()
-    start = ties["level"].to_numpy()[first]
-    level, active = start.copy(), np.arange(len(items))
-    while active.size:
-        lengths = n_rows[active]
-        offsets = np.cumsum(lengths) - lengths
-        owner = np.repeat(np.arange(active.size), lengths)
-        rows = np.arange(owner.size) + (first[active] - offsets)[owner]
+    start = np.empty(len(items), np.int64)
+    start[owner] = ties["level"].to_numpy()
+    by_owner, n_rows = np.argsort(owner), np.bincount(owner)
+    first_row = np.cumsum(n_rows) - n_rows
+
+    level = start.copy()
+    in_doubt = np.flatnonzero(np.bincount(owner, weight * (cap == start[owner])) < start)
+    while in_doubt.size:
+        lengths = n_rows[in_doubt]
+        shifts = first_row[in_doubt] - (np.cumsum(lengths) - lengths)
+        rows = by_owner[np.arange(lengths.sum()) + np.repeat(shifts, lengths)]
         worth = np.minimum(cap[rows], level[partners[:, rows]].min(axis=0))
-        best_first = np.argsort(owner * (worth.max() + 1) - worth, kind="stable")
-        weights = weight[rows[best_first]]
-        running = np.cumsum(weights)
-        running -= (running - weights)[offsets][owner]
-        backed = np.maximum.reduceat(np.minimum(worth[best_first], running), offsets)
-        falls = backed < level[active]
-        level[active[falls]] = backed[falls]
-        active = np.unique(partners[:, rows[falls[owner]]])
-    lowered = level < start
-    return pa.table({"item": items[lowered], "level": level[lowered]})
-
-
-def _bitsets(fans: Sequence[dict]) -> tuple[list[int], list[int]]:
-    """The nodes of one out-neighborhood and, for each, its neighbors there as a bit mask."""
-    nodes = sorted({node for fan in fans for node in (fan["v"], *fan["ws"])})
-    position = {node: index for index, node in enumerate(nodes)}
-    masks = [0] * len(nodes)
-    for fan in fans:
-        v = position[fan["v"]]
-        for w in map(position.get, fan["ws"]):
-            masks[v] |= 1 << w
-            masks[w] |= 1 << v
-    return nodes, masks
-
-
-def _bits(mask: int) -> Iterator[int]:
-    while mask:
-        lowest = mask & -mask
-        yield lowest.bit_length() - 1
-        mask ^= lowest
-
-
-def _pivot(masks: Sequence[int], choices: int, candidates: int) -> int:
-    return max(_bits(choices), key=lambda node: (masks[node] & candidates).bit_count())
-
-
-def maximal_cliques_in(fans: Sequence[dict], min_size: int) -> Iterator[list[int]]:
-    """The maximal cliques of one out-neighborhood (Tomita, Tanaka and Takahashi, 2006)."""
-    nodes, masks = _bitsets(fans)
-    pending = [([], (1 << len(nodes)) - 1, 0)]
-    while pending:
-        clique, candidates, tried = pending.pop()
-        if len(clique) + candidates.bit_count() < min_size:
-            continue
-        if not candidates | tried:
-            yield clique
-            continue
-        for node in _bits(candidates & ~masks[_pivot(masks, candidates | tried, candidates)]):
-            pending.append(([*clique, nodes[node]], candidates & masks[node], tried & masks[node]))
-            candidates ^= 1 << node
-            tried |= 1 << node
-
-
-def clique_counts_in(
-    fans: Sequence[dict], sizes: Sequence[int], width: int, seed: int
-) -> list[float]:
-    """Unbiased counts of the cliques of the given `sizes` in one out-neighborhood.
-
-    Walks the pivot tree of Jain and Seshadhri (WSDM 2020), whose leaves count cliques by binomials.
-    A level wider than `width` is thinned at random and reweighted; below that the count is exact.
-    """
-    _, masks = _bitsets(fans)
-    chance = random.Random(seed)
-    totals = [0.0] * len(sizes)
-    level = [(1.0, (1 << len(masks)) - 1, 0, 0)]
-    while level:
-        below = []
-        for weight, candidates, held, optional in level:
-            if not candidates or held == max(sizes):
-                for index, size in enumerate(sizes):
-                    totals[index] += weight * math.comb(optional, size - held) if size >= held else 0
-                continue
-            pivot = _pivot(masks, candidates, candidates)
-            below.append((weight, candidates & masks[pivot], held, optional + 1))
-            for node in _bits(candidates & ~masks[pivot] & ~(1 << pivot)):
-                below.append((weight, candidates & masks[node], held + 1, optional))
-                candidates ^= 1 << node
-        level = [step for step in below if step[1].bit_count() + sum(step[2:]) >= min(sizes)]
-        if len(level) > width:
-            promise = [weight * (1 + candidates.bit_count()) ** 2 for weight, candidates, *_ in level]
-            shares = np.minimum(1.0, np.array(promise) * width / sum(promise)).tolist()
-            kept = [(step, share) for step, share in zip(level, shares) if chance.random() < share]
-            level = [(step[0] / share, *step[1:]) for step, share in kept]
-    return totals
+        backed = _h_indexes(worth, weight[rows], lengths)
+        falls = backed < level[in_doubt]
+        level[in_doubt[falls]] = backed[falls]
+        in_doubt = np.unique(partners[:, rows[np.repeat(falls, lengths)]])
+    lowered = np.flatnonzero(level < start)
+    return pa.table({"item": items.take(lowered), "level": level[lowered]})
+
+
+def _h_indexes(worth: np.ndarray, weight: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each run of `lengths` rows, the greatest `h` with weight `h` on rows worth at least `h`."""
+    starts = np.cumsum(lengths) - lengths
+    run = np.repeat(np.arange(len(lengths)), lengths)
+    best_first = np.argsort(run * (worth.max() + 1) - worth, kind="stable")
+    worth, weight = worth[best_first], weight[best_first]
+    running = np.cumsum(weight)
+    running -= (running - weight)[starts][run]
+    return np.maximum.reduceat(np.minimum(worth, running), starts)

@@ -1,4 +1,4 @@
-"""Jobs that start from tab-separated edge files.
+"""Jobs that start from a folder of tab-separated edge files.
 
 Each job keeps its result in a `StoredTable` below `output`, where it replaces that of an earlier
 run in one step, and returns the rows as they were stored.
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wedgework.operators.edges import ENDS
 from wedgework.operators.graph import Graph, check_orientation
 from wedgework.operators.triangles import responsible_node_counts, triangle_count, triangle_listing
-from wedgework.plans.scratch import materialize_with_totals
+from wedgework.plans.scratch import materialize_with_totals, scratch_scope
 from wedgework.sources.edge_text import malformed_lines, parse_lines, read_lines
 from wedgework.sources.records import format_listing, parse_listing
 from wedgework.sources.store import StoredTable
@@ -58,7 +58,7 @@ def load_graph(
     """
     lines = parse_lines(read_lines(spark, folder), on_malformed)
     tally, totals = materialize_with_totals(
-        lines.groupBy(*map(F.expr, ENDS)).count(),
+        lines.selectExpr(*ENDS).groupBy("a", "b").count(),
         n_lines="coalesce(sum(count), 0)",
         n_malformed="coalesce(sum(if(a IS NULL, count, 0)), 0)",
         n_self_loops="coalesce(sum(if(a = b, count, 0)), 0)",
@@ -67,7 +67,7 @@ def load_graph(
     )
     account = LineAccount(**totals)
     logger.info("read %s: %s", folder, account)
-    return Graph(tally.where("a < b").select("a", "b")), account
+    return Graph.from_canonical(tally.where("a < b").select("a", "b")), account
 
 
 def ingest_edges(
@@ -76,13 +76,14 @@ def ingest_edges(
     """Store the files' well-formed lines as the typed table `edges`, without a shuffle."""
     observation = Observation()
     lines = parse_lines(read_lines(spark, folder), on_malformed).select("src", "dst")
-    counted = lines.observe(observation, F.expr("count_if(src IS NULL) AS n_malformed"))
+    counted = lines.observe(observation, F.count_if(F.isnull("src")).alias("n_malformed"))
     table = StoredTable(spark, f"{output}/edges", EDGES_SCHEMA)
     result = JobResult(table.replace(counted.where("src IS NOT NULL")), **observation.get)
     logger.info("read %s: skipped %d malformed lines", folder, result.n_malformed)
     return result
 
 
+@scratch_scope()
 def count_triangles(
     spark: SparkSession,
     folder: str,
@@ -98,6 +99,7 @@ def count_triangles(
     return JobResult(table.replace(counts), account.n_malformed)
 
 
+@scratch_scope()
 def list_triangles(
     spark: SparkSession,
     folder: str,
@@ -113,14 +115,15 @@ def list_triangles(
     return JobResult(parse_listing(written), account.n_malformed)
 
 
+@scratch_scope()
 def summarize(
     spark: SparkSession, folder: str, output: str, on_malformed: str = "drop"
 ) -> JobResult:
     """Store the one-row table `summary`: the line account and the node and triangle totals."""
     graph, account = load_graph(spark, folder, on_malformed)
     known = {**account._asdict(), "n_nodes": graph.n_nodes}
-    summary = triangle_count(triangle_listing(graph)).selectExpr(
-        *(f"{value}L AS {name}" for name, value in known.items()), "n_triangles"
+    summary = triangle_count(triangle_listing(graph)).withColumns(
+        {name: F.lit(value).cast("bigint") for name, value in known.items()}
     )
     table = StoredTable(spark, f"{output}/summary", SUMMARY_SCHEMA)
     return JobResult(table.replace(summary), account.n_malformed)

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wedgework.operators.changes import changed_triangles, deciding_events
 from wedgework.operators.edges import canonical_edges
 from wedgework.operators.graph import Graph
 from wedgework.operators.triangles import node_triangle_counts, node_triangles, triangle_listing
-from wedgework.sources.store import CounterTable, KeyedTable
+from wedgework.plans.aggregates import add_up
+from wedgework.plans.scratch import scratch_scope
+from wedgework.sources.store import KeyedTable
+
+logger = logging.getLogger(__name__)
+
+# Version 0 of a table is its initial load, if it has one; merges count from 1.
+INITIAL_VERSION = 0
 
 
 class EdgeTable:
@@ -24,7 +33,7 @@ class EdgeTable:
         self.table = KeyedTable(spark, folder, schema, key=["a", "b"])
 
     def load(self, edges: DataFrame) -> None:
-        """Store raw `(src, dst)` rows as version 0, unless the table has been written before."""
+        """Start from raw `(src, dst)` rows, unless the table has been written before."""
         rows = canonical_edges(edges).selectExpr(
             "*",
             "true AS live",
@@ -32,12 +41,22 @@ class EdgeTable:
             "bigint(NULL) AS event_id",
             "0 AS change",
         )
-        self.table.replace(rows, version=0)
+        self.table.replace(rows, INITIAL_VERSION)
 
+    @scratch_scope()
     def merge(self, events: DataFrame, version: int | None = None) -> None:
-        """Apply a batch of events. Only those newer than what is stored for their pair count."""
+        """Apply a batch of events. Only those newer than what is stored for their pair count.
+
+        Merging a batch again therefore changes nothing. Under the same `version` it is skipped.
+        """
+        latest = self.table.version
+        if version is None:
+            version = max(latest, INITIAL_VERSION) + 1
+        elif version <= latest:
+            logger.info("batch %d is already merged into %s", version, self.table.folder)
+            return
         winners = (
-            self.table.look_up(deciding_events(events), ["a", "b"], before=version)
+            self.table.look_up(deciding_events(events), ["a", "b"])
             .where(
                 "stored_changed_at IS NULL OR changed_at > stored_changed_at"
                 " OR (changed_at = stored_changed_at AND event_id > stored_event_id)"
@@ -59,39 +78,43 @@ class NodeCounts:
     """Triangles per node, and if wanted degrees, kept in step with an `EdgeTable`.
 
     The counts carry the version numbers of the edge table. A refresh therefore knows which merges
-    it has yet to apply, also after a stop between the two writes, and applies each once.
+    it has yet to apply, also after a stop between the two writes, and applies each once. It writes
+    only the counts that change, and deletes those that fall to zero.
     """
 
     def __init__(self, edges: EdgeTable, folder: str, with_degrees: bool = False):
         self.edges = edges
         self.with_degrees = with_degrees
         counters = "degree bigint, n_triangles bigint" if with_degrees else "n_triangles bigint"
-        self.table = CounterTable(edges.table.spark, folder, f"node bigint, {counters}", ["node"])
+        self.table = KeyedTable(edges.table.spark, folder, f"node bigint, {counters}", ["node"])
 
     def refresh(self) -> None:
         """Count the initial load in full, then adjust for each later merge around its changes."""
-        versions = {commit.version for commit in self.edges.table.commits()}
         applied = self.table.version
-        for version in sorted(version for version in versions if version > applied):
-            if version == 0:
-                self._count_initial_load()
-            else:
-                self._apply(version)
-
-    def _count_initial_load(self) -> None:
-        graph = Graph(self.edges.live_edges(before=1).select("a", "b"))
+        merged = {output.version for output in self.edges.table.outputs()}
+        for version in sorted(version for version in merged if version > applied):
+            with scratch_scope():
+                if version == INITIAL_VERSION:
+                    self.table.replace(self._initial_counts(), version)
+                else:
+                    self.table.add(self._increments(version), version)
+
+    def _initial_counts(self) -> DataFrame:
+        edges = self.edges.live_edges(before=INITIAL_VERSION + 1)
+        graph = Graph.from_canonical(edges.select("a", "b"))
         if self.with_degrees:
-            self.table.replace(node_triangles(graph), version=0)
-        else:
-            self.table.replace(node_triangle_counts(triangle_listing(graph)), version=0)
+            return node_triangles(graph)
+        return node_triangle_counts(triangle_listing(graph))
 
-    def _apply(self, version: int) -> None:
+    def _increments(self, version: int) -> DataFrame:
         changes = self.edges.changes(version)
-        unchanged = self.edges.live_edges(before=version).join(changes, ["a", "b"], "left_anti")
-        increments = changed_triangles(unchanged, changes).selectExpr(
-            "explode(array(a, b, c)) AS node", "change AS n_triangles"
-        )
+        removed = changes.where("change < 0")
+        unchanged = self.edges.live_edges(before=version).join(removed, ["a", "b"], "left_anti")
+        parts = [
+            changed_triangles(unchanged, changes).selectExpr(
+                "explode(array(a, b, c)) AS node", "change AS n_triangles"
+            )
+        ]
         if self.with_degrees:
-            ends = changes.selectExpr("explode(array(a, b)) AS node", "change AS degree")
-            increments = increments.unionByName(ends, allowMissingColumns=True)
-        self.table.add(increments, version)
+            parts.append(changes.selectExpr("explode(array(a, b)) AS node", "change AS degree"))
+        return add_up(["node"], *parts)

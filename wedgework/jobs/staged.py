@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,51 +11,59 @@ from pyspark.sql import functions as F
 
 from wedgework.operators.edges import adjacency_lists, canonical_edges
 from wedgework.operators.graph import Graph, oriented_edges
-from wedgework.operators.pairs import closed_pairs, neighbor_pairs
+from wedgework.operators.pairs import neighbor_pairs
 from wedgework.operators.triangles import responsible_node_counts
+from wedgework.plans.aggregates import union_all
+from wedgework.plans.scratch import scratch_scope
+from wedgework.plans.skew import profile_keys
 from wedgework.sources.store import StoredTable
 
 logger = logging.getLogger(__name__)
 
 
 class Stage(NamedTuple):
+    """How a stage's table is built from the tables of the stages in `inputs`."""
+
+    build: Callable[..., DataFrame]
+    inputs: list[str]
     schema: str
-    build: Callable[[StagedRun], DataFrame]
 
 
-# A group holds the number of its responsible nodes, not their list, which has no bound for a pair
-# of hubs. The nodes stay in `pairs`, from where `triangles` takes them.
+def _arcs(canonical: DataFrame) -> DataFrame:
+    return oriented_edges(Graph.from_canonical(canonical))
+
+
+def _groups(pairs: DataFrame) -> DataFrame:
+    """Each pair with the number of its nodes; their list would have no bound for two hubs."""
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("n_nodes"))
+
+
+def _closed(groups: DataFrame, canonical: DataFrame) -> DataFrame:
+    return groups.join(canonical, ["a", "b"], "left_semi")
+
+
+def _triangles(pairs: DataFrame, closed: DataFrame) -> DataFrame:
+    groups = profile_keys(closed, ["a", "b"], "n_nodes")
+    return groups.join(pairs, groups.table, ["a", "b"], "left_semi")
+
+
 STAGES = {
-    "canonical": Stage("a bigint, b bigint", lambda run: canonical_edges(run.edges)),
-    "arcs": Stage("src bigint, dst bigint", lambda run: oriented_edges(run.graph)),
-    "adjacency": Stage(
-        "node bigint, neighbors array<bigint>", lambda run: adjacency_lists(run.read("arcs"))
-    ),
-    "pairs": Stage(
-        "a bigint, b bigint, node bigint", lambda run: neighbor_pairs(run.read("adjacency"))
-    ),
-    "groups": Stage(
-        "a bigint, b bigint, n_nodes bigint",
-        lambda run: run.read("pairs").groupBy("a", "b").agg(F.expr("count(*) AS n_nodes")),
-    ),
-    "closed": Stage(
-        "a bigint, b bigint, n_nodes bigint",
-        lambda run: run.read("groups").join(run.read("canonical"), ["a", "b"], "left_semi"),
-    ),
-    "triangles": Stage(
-        "node bigint, a bigint, b bigint", lambda run: closed_pairs(run.read("pairs"), run.graph)
-    ),
-    "counts": Stage(
-        "node bigint, n_triangles bigint",
-        lambda run: responsible_node_counts(run.read("triangles")),
-    ),
+    "canonical": Stage(canonical_edges, ["edges"], "a bigint, b bigint"),
+    "arcs": Stage(_arcs, ["canonical"], "src bigint, dst bigint"),
+    "adjacency": Stage(adjacency_lists, ["arcs"], "node bigint, neighbors array<bigint>"),
+    "pairs": Stage(neighbor_pairs, ["adjacency"], "a bigint, b bigint, node bigint"),
+    "groups": Stage(_groups, ["pairs"], "a bigint, b bigint, n_nodes bigint"),
+    "closed": Stage(_closed, ["groups", "canonical"], "a bigint, b bigint, n_nodes bigint"),
+    "triangles": Stage(_triangles, ["pairs", "closed"], "node bigint, a bigint, b bigint"),
+    "counts": Stage(responsible_node_counts, ["triangles"], "node bigint, n_triangles bigint"),
 }
 
 
 class StagedRun:
     """One run over raw `(src, dst)` edges, with a table per stage below `output`.
 
-    The folder belongs to this input: a new run on it takes up what earlier ones finished.
+    The folder belongs to this input: a new run on it takes up what earlier ones finished, and does
+    a stage again whose output they left incomplete.
     """
 
     def __init__(self, edges: DataFrame, output: str):
@@ -66,13 +73,9 @@ class StagedRun:
             for name, stage in STAGES.items()
         }
 
-    def read(self, stage: str) -> DataFrame:
-        """The stored rows of a stage."""
-        return self.tables[stage].read()
-
-    @cached_property
-    def graph(self) -> Graph:
-        return Graph(self.read("canonical"))
+    def read(self, name: str) -> DataFrame:
+        """The stored rows of a stage, or the input `edges`."""
+        return self.edges if name == "edges" else self.tables[name].read()
 
     def run(self, stop_after: str | None = None) -> list[str]:
         """Compute, in order, the stages that have no complete output yet, and name them."""
@@ -80,10 +83,12 @@ class StagedRun:
             raise ValueError(f"stop_after must be one of {list(STAGES)}, not {stop_after!r}")
         computed = []
         for name, stage in STAGES.items():
-            if self.tables[name].commits():
+            if self.tables[name].outputs():
                 logger.info("stage %s is finished and is reused", name)
             else:
-                self.tables[name].replace(stage.build(self))
+                logger.info("stage %s is being computed", name)
+                with scratch_scope():
+                    self.tables[name].replace(stage.build(*map(self.read, stage.inputs)))
                 computed.append(name)
             if name == stop_after:
                 break
@@ -91,8 +96,9 @@ class StagedRun:
 
     def sizes(self) -> DataFrame:
         """`(stage, n_rows)`, counted in the stored tables."""
-        counts = (
-            self.read(name).selectExpr(f"'{name}' AS stage", "count(*) AS n_rows")
-            for name in STAGES
+        return union_all(
+            *(
+                self.read(name).select(F.lit(name).alias("stage"), F.count("*").alias("n_rows"))
+                for name in STAGES
+            )
         )
-        return reduce(DataFrame.union, counts)

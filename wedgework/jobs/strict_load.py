@@ -25,17 +25,22 @@ class StrictLoad:
 
         Returns `(file_name, n_lines, n_malformed, first_bad_line, status, n_stored)` per file.
         """
-        parsed = parse_lines(lines, on_malformed="drop")
-        verdicts = parsed.groupBy("file_name").agg(
-            F.expr("count(*) AS n_lines"),
-            F.expr("count_if(src IS NULL) AS n_malformed"),
-            F.expr("min(if(src IS NULL, line_no, NULL)) AS first_bad_line"),
+        is_malformed = F.isnull("src")
+        verdicts = (
+            parse_lines(lines, on_malformed="drop")
+            .groupBy("file_name")
+            .agg(
+                F.count("*").alias("n_lines"),
+                F.count_if(is_malformed).alias("n_malformed"),
+                F.min(F.when(is_malformed, F.col("line_no"))).alias("first_bad_line"),
+            )
         )
         files = profile_keys(verdicts, "file_name", "n_lines")
         clean = files.table.where("n_malformed = 0").select("file_name")
         new = clean.join(self._stored_files(), "file_name", "left_anti")
         if not new.isEmpty():
-            self.edges.append(files.hot.join(parsed.drop("line"), new, "file_name", "left_semi"))
+            accepted = files.join(lines, new, "file_name", "left_semi")
+            self.edges.append(parse_lines(accepted, on_malformed="fail"))
         return files.table.join(self._stored_files(), "file_name", "left").selectExpr(
             *verdicts.columns,
             "if(n_malformed = 0, 'loaded', 'refused') AS status",
@@ -43,7 +48,7 @@ class StrictLoad:
         )
 
     def _stored_files(self) -> DataFrame:
-        return self.edges.read().groupBy("file_name").agg(F.expr("count(*) AS n_stored"))
+        return self.edges.read().groupBy("file_name").agg(F.count("*").alias("n_stored"))
 
 
 def read_file_strictly(lines: DataFrame, file_name: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.operators.edges import canonical_edges, half_edges, node_degrees
+from wedgework.operators.edges import canonical_edges, half_edges
 from wedgework.operators.overlap import NeighborSets
 from wedgework.operators.triangles import in_id_order
 from wedgework.plans.scratch import materialize
@@ -28,14 +28,16 @@ def changed_triangles(unchanged: DataFrame, changes: DataFrame) -> DataFrame:
 
     `changes` holds the added (+1) and removed (-1) edges as `(a, b, change)` and should be a stored
     table; `unchanged` holds the edges `(a, b)` that exist before and after. The search starts from
-    the changed edges, so its cost follows the batch and not the graph.
+    the changed edges: for a small batch the graph is scanned, and none of it is shuffled.
     """
-    edges = unchanged.selectExpr("a", "b", "0 AS change").unionByName(changes)
-    touched = changes.selectExpr("explode(array(a, b)) AS node")
-    ends = profile_keys(node_degrees(edges).join(touched, "node", "left_semi"), "node", "degree")
-    sets = NeighborSets(half_edges(edges), ends.table, ends.hot, ends.hot)
+    members = half_edges(unchanged.selectExpr("a", "b", "0 AS change").unionByName(changes))
+    touched = changes.selectExpr("explode(array(a, b)) AS node").distinct()
+    # While `touched` is small enough to broadcast, Spark applies it before the count.
+    degrees = members.groupBy("node").agg(F.count("*").alias("degree"))
+    ends = profile_keys(degrees.join(touched, "node", "left_semi"), "node", "degree")
     triangles = (
-        sets.common(changes, busy=ends.hot)
+        NeighborSets(members, ends, popular=ends.hot)
+        .common(changes, busy=ends.hot)
         # With an added and a removed side, the triangle exists neither before nor after.
         .where("small_change <> -change AND big_change <> -change")
         # Of several changed sides, the one opposite the lowest corner reports the triangle.
@@ -51,13 +53,16 @@ def formed_triangles(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def triangle_changes(edges: DataFrame, events: DataFrame) -> DataFrame:
-    """`(a, b, c, change)`: triangles `formed` or `broken` when `events` hit canonical `edges`."""
-    existing = edges.selectExpr("a", "b", "true AS existed")
-    changes = materialize(
-        deciding_events(events)
-        .join(existing, ["a", "b"], "left")
-        .where("live <> coalesce(existed, false)")
-        .selectExpr("a", "b", "if(live, 1, -1) AS change")
+    """`(a, b, c, change)`: triangles `formed` or `broken` when `events` hit raw `edges`."""
+    before = edges.selectExpr("src", "dst", "1 AS existed")
+    after = deciding_events(events).selectExpr("a AS src", "b AS dst", "int(live) AS lives")
+    pairs = canonical_edges(
+        before.unionByName(after, allowMissingColumns=True),
+        existed="coalesce(max(existed), 0)",
+        lives="coalesce(max(lives), 1)",
     )
-    triangles = changed_triangles(edges.join(changes, ["a", "b"], "left_anti"), changes)
+    merged = materialize(
+        pairs.where("existed + lives > 0").selectExpr("a", "b", "lives - existed AS change")
+    )
+    triangles = changed_triangles(merged.where("change = 0"), merged.where("change <> 0"))
     return triangles.selectExpr("a", "b", "c", "if(change > 0, 'formed', 'broken') AS change")

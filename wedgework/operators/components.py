@@ -6,41 +6,42 @@ constant factor, so the number of steps is logarithmic in its size, whatever its
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.kernels import label_components
-from wedgework.operators.edges import canonical_edges, half_edges
+from wedgework.operators.edges import half_edges
 from wedgework.plans import settings
 from wedgework.plans.scratch import discard, materialize, materialize_counted
 from wedgework.plans.skew import KeyProfile, profile_keys
 
+# One task labels this many links in less time than another step takes to start.
+MAX_REMAINDER = 500_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """`(node, component)` for the `bigint` ends of stored `(a, b)` links, which may repeat.
+    """`(node, component)` for the ends of stored `(a, b)` links, which may repeat or be loops.
 
-    A component is named by one of its nodes, in no particular order. Contraction goes on until
-    what is left has been counted to fit one task, which then finishes it.
+    A node is an id or a struct of two. A component is named by one of its nodes, in no particular
+    order. Contraction goes on until what is left has been counted to be small, and one task then
+    finishes that remainder.
     """
-    remainder_limit = settings.task_rows(links.sparkSession)
+    max_remainder = min(MAX_REMAINDER, settings.task_rows(links.sparkSession))
     links = links.select("a", "b")
     steps: list[KeyProfile] = []
     while True:
-        step = _choose_parents(links, seed=len(steps))
-        steps.append(step)
-        merged = step.hot.attach(links, step.table.select("node", "parent"), "a", "b")
-        contracted, n_links = materialize_counted(
-            canonical_edges(merged.selectExpr("a_parent AS src", "b_parent AS dst"))
-        )
+        steps.append(_choose_parents(links, seed=len(steps)))
+        contracted, n_links = materialize_counted(_contract(links, steps[-1]))
         discard(links)
         links = contracted
-        if n_links <= remainder_limit:
+        if n_links <= max_remainder:
             break
 
-    labels = links.coalesce(1).mapInArrow(label_components, "node bigint, component bigint")
+    schema = links.toDF("node", "component").schema
+    labels = links.coalesce(1).groupBy().applyInArrow(label_components, schema)
     for step in reversed(steps):
         # A node has no more children than neighbors, so the step's hot keys cover this join too.
-        labels = step.hot.attach(step.table, materialize(labels), "parent").selectExpr(
+        labels = step.attach(step.table, labels, "parent").selectExpr(
             "node", "coalesce(parent_component, parent) AS component"
         )
     return labels
@@ -48,24 +49,38 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _choose_parents(links: DataFrame, seed: int) -> KeyProfile:
     """`(node, degree, parent)`: the parent is the node or neighbor with the least hash."""
+
+    def lot(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
     choices = (
         half_edges(links)
         .groupBy("node")
-        .agg(
-            F.expr("count(*) AS degree"),
-            F.expr(f"min_by(neighbor, xxhash64({seed}, neighbor)) AS best"),
-        )
+        .agg(F.count("*").alias("degree"), F.min_by("neighbor", lot("neighbor")).alias("best"))
     )
-    parent = f"if(xxhash64({seed}, best) < xxhash64({seed}, node), best, node) AS parent"
-    return profile_keys(choices.selectExpr("node", "degree", parent), "node", "degree")
+    parent = F.when(lot("best") < lot("node"), F.col("best")).otherwise(F.col("node"))
+    return profile_keys(choices.select("node", "degree", parent.alias("parent")), "node", "degree")
 
 
-def with_component_totals(members: DataFrame, **aggregates: str) -> DataFrame:
-    """Add `n_members` and the given SQL aggregates of its `component` to every row."""
+def _contract(links: DataFrame, parents: KeyProfile) -> DataFrame:
+    """The distinct links between different parents."""
+    return (
+        parents.attach(links, parents.table.select("node", "parent"), "a", "b")
+        .where("a_parent <> b_parent")
+        .selectExpr("least(a_parent, b_parent) AS a", "greatest(a_parent, b_parent) AS b")
+        .distinct()
+    )
+
+
+def with_component_totals(members: DataFrame, **aggregates: Column) -> DataFrame:
+    """Add `n_members` and the given aggregates of its `component` to every row.
+
+    A window would do the same, but would put a giant component into one task.
+    """
     members = materialize(members)
     totals = members.groupBy("component").agg(
-        F.expr("count(*) AS n_members"),
-        *(F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()),
+        F.count("*").alias("n_members"),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
     components = profile_keys(totals, "component", "n_members")
-    return components.hot.join(members, components.table, "component")
+    return components.join(members, components.table, "component")

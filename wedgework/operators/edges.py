@@ -5,20 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ENDS = ("least(src, dst) AS a", "greatest(src, dst) AS b")
+from wedgework.functions.formulas import Expression, as_column
 
+# The ends of a `(src, dst)` row in id order.
+ENDS = ("least(bigint(src), bigint(dst)) AS a", "greatest(bigint(src), bigint(dst)) AS b")
 
-def canonical_edges(edges: DataFrame, **attributes: str) -> DataFrame:
+
+def links_only(edges: DataFrame) -> DataFrame:
+    """The `(src, dst, ...)` rows that name two different nodes: no self-loops, no null ends."""
+    return edges.where("bigint(src) <> bigint(dst)")
+
+
+def canonical_edges(edges: DataFrame, **attributes: Expression) -> DataFrame:
     """One row `(a, b)` with `a < b` per undirected edge among `(src, dst)` rows.
 
-    Self-loops and rows with a null end are dropped. Each keyword adds a column: a SQL aggregate
-    over the edge's rows in both directions, such as `weight="max(weight)"`.
+    Self-loops and rows with a null end are dropped. Each keyword adds a column: an aggregate over
+    the edge's rows in both directions, such as `weight="max(weight)"`.
     """
-    links = edges.where("src <> dst")
+    links = links_only(edges)
     if not attributes:
         return links.selectExpr(*ENDS).distinct()
     return links.groupBy(*map(F.expr, ENDS)).agg(
-        *(F.expr(f"{aggregate} AS {name}") for name, aggregate in attributes.items())
+        *(as_column(aggregate).alias(name) for name, aggregate in attributes.items())
     )
 
 
@@ -37,7 +45,7 @@ def half_edges(edges: DataFrame) -> DataFrame:
 def node_degrees(edges: DataFrame) -> DataFrame:
     """`(node, degree)` for every end of the canonical `edges`."""
     ends = edges.selectExpr("explode(array(a, b)) AS node")
-    return ends.groupBy("node").agg(F.expr("count(*) AS degree"))
+    return ends.groupBy("node").agg(F.count("*").alias("degree"))
 
 
 def adjacency_lists(arcs: DataFrame) -> DataFrame:
@@ -46,6 +54,6 @@ def adjacency_lists(arcs: DataFrame) -> DataFrame:
     Pass arcs oriented by degree on any graph with hubs: then no list of a graph with `m` edges is
     longer than `sqrt(2m)`.
     """
-    return arcs.groupBy(F.expr("src AS node")).agg(
-        F.expr("sort_array(collect_list(dst)) AS neighbors")
+    return arcs.groupBy(F.col("src").alias("node")).agg(
+        F.sort_array(F.collect_list("dst")).alias("neighbors")
     )

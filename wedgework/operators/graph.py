@@ -5,7 +5,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wedgework.functions.formulas import Expression
 from wedgework.operators.edges import canonical_edges, half_edges, node_degrees, other_columns
 from wedgework.plans.scratch import materialize
 from wedgework.plans.skew import HotKeys, KeyProfile, profile_keys
@@ -14,56 +16,52 @@ ORIENTATIONS = ("degree", "id", "both")
 
 
 class Graph:
-    """A simple undirected graph whose `edges` are distinct rows `(a, b, ...)` with `a < b`.
+    """A simple undirected graph, held in two stored tables.
 
-    `edges` is read several times, so it should be a stored table; `from_edges` sees to that.
-    Degrees are computed and stored on first use. A node's *rank* is its `(degree, id)`.
+    `edges` has distinct rows `(a, b, ...)` with `a < b`, and `nodes.table` has `(node, degree)` for
+    every end. A node's *rank* is its `(degree, id)`, and its *hubs* are the nodes with more edges
+    than one task should handle. Joins by node go through `nodes` or `hubs`, which split them.
     """
 
-    def __init__(self, edges: DataFrame):
+    def __init__(self, edges: DataFrame, nodes: KeyProfile):
         self.edges = edges
+        self.nodes = nodes
 
     @classmethod
-    def from_edges(cls, edges: DataFrame, **attributes: str) -> Graph:
+    def from_edges(cls, edges: DataFrame, **attributes: Expression) -> Graph:
         """Clean and store raw `(src, dst)` rows; see `canonical_edges` for `attributes`."""
-        return cls(materialize(canonical_edges(edges, **attributes)))
+        return cls.from_canonical(materialize(canonical_edges(edges, **attributes)))
+
+    @classmethod
+    def from_canonical(cls, edges: DataFrame) -> Graph:
+        """The graph of a table that is already clean and stored."""
+        return cls(edges, profile_keys(node_degrees(edges), "node", "degree"))
 
     @property
     def spark(self) -> SparkSession:
         return self.edges.sparkSession
 
-    @cached_property
-    def profile(self) -> KeyProfile:
-        """The stored degrees together with their totals and hubs."""
-        return profile_keys(node_degrees(self.edges), "node", "degree")
-
     @property
     def degrees(self) -> DataFrame:
-        """`(node, degree)` for every node with an edge."""
-        return self.profile.table
+        return self.nodes.table
 
     @property
     def hubs(self) -> HotKeys:
-        """The nodes with more edges than one task should handle."""
-        return self.profile.hot
+        return self.nodes.hot
 
     @property
     def n_nodes(self) -> int:
-        return self.profile.n_keys
+        return self.nodes.n_keys
 
     @property
     def n_edges(self) -> int:
-        return self.profile.n_rows // 2
+        return self.nodes.n_rows // 2
 
     @cached_property
     def half_edges(self) -> DataFrame:
         """`(node, neighbor, ...)`: every edge from both of its ends."""
         return half_edges(self.edges)
 
-    def with_degrees(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add `<column>_degree` for each of the node columns of `rows`."""
-        return self.hubs.attach(rows, self.degrees, *columns)
-
     @cached_property
     def arcs(self) -> DataFrame:
         """`(src, dst, src_degree, dst_degree, ...)`: every edge, pointing to its higher rank."""
@@ -83,17 +81,20 @@ class Graph:
             " AS (node, degree, neighbor, neighbor_degree)"
         )
 
+    def with_degrees(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add `<column>_degree` for each of the node columns of `rows`."""
+        return self.nodes.attach(rows, self.degrees, *columns)
+
     def with_stored_arcs(self) -> Graph:
         """The same graph with `arcs` stored, for an analysis that reads them several times."""
-        graph = Graph(self.edges)
-        graph.profile, graph.arcs = self.profile, materialize(self.arcs)
+        graph = Graph(self.edges, self.nodes)
+        graph.arcs = materialize(self.arcs)
         return graph
 
     def with_edge_ids(self) -> Graph:
         """The same graph with a unique `bigint` in the column `edge`, fixed by being stored."""
-        graph = Graph(materialize(self.edges.selectExpr("*", "monotonically_increasing_id() edge")))
-        graph.profile = self.profile
-        return graph
+        numbered = self.edges.withColumn("edge", F.monotonically_increasing_id())
+        return Graph(materialize(numbered), self.nodes)
 
 
 def check_orientation(by: str) -> None:
@@ -110,3 +111,17 @@ def oriented_edges(graph: Graph, by: str = "degree") -> DataFrame:
     if by == "id":
         return graph.edges.selectExpr("a AS src", "b AS dst")
     return graph.half_edges.selectExpr("node AS src", "neighbor AS dst")
+
+
+def neighbor_chunks(graph: Graph, entry: str = "neighbor", chunk_size: int = 4096) -> DataFrame:
+    """`(node, entries)`: all of each node's neighbors, in rows of about `chunk_size` or fewer.
+
+    `entry` is a SQL expression over a half-edge and its node's columns.
+    """
+    chunk = F.pmod(F.xxhash64("neighbor"), F.ceil(F.col("degree") / chunk_size))
+    return (
+        graph.nodes.join(graph.half_edges, graph.degrees, "node", "left")
+        .groupBy("node", chunk)
+        .agg(F.collect_list(F.expr(entry)).alias("entries"))
+        .select("node", "entries")
+    )

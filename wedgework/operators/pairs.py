@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.operators.graph import Graph
-from wedgework.plans.skew import NO_HOT_KEYS, HotKeys, spread, with_shard_count
+from wedgework.plans.joins import balanced_join, spread
+from wedgework.plans.skew import NO_HOT_KEYS, HotKeys
 
 TILE_SIDE = 256
 
@@ -22,56 +23,60 @@ def neighbor_pairs(adjacency: DataFrame, tile_side: int = TILE_SIDE) -> DataFram
     are shuffled before they are expanded, so no task makes more than `tile_side ** 2` rows from
     one input row, and the pairs themselves are never shuffled.
     """
-    last = f"int((size(ids) - 1) div {tile_side})"
+    row, column = F.col("row"), F.col("column")
+    last = F.ceil(F.size("ids") / tile_side).cast("int") - 1
     tiles = (
         adjacency.selectExpr("node", "sort_array(neighbors) AS ids")
         .where("size(ids) > 1")
-        .selectExpr("*", f"explode(sequence(0, {last})) AS i")
-        .selectExpr("*", f"explode(sequence(i, {last})) AS j")
-        .selectExpr(
+        .withColumn("row", F.explode(F.sequence(F.lit(0), last)))
+        .withColumn("column", F.explode(F.sequence(row, last)))
+        .select(
             "node",
-            f"slice(ids, i * {tile_side} + 1, {tile_side}) AS lows",
-            f"if(i < j, slice(ids, j * {tile_side} + 1, {tile_side}), NULL) AS highs",
+            F.slice("ids", row * tile_side + 1, tile_side).alias("lows"),
+            F.when(row < column, F.slice("ids", column * tile_side + 1, tile_side)).alias("highs"),
         )
     )
+    # A tile on the diagonal has no `highs` and pairs its `lows` with each other.
     return (
         spread(tiles)
-        .selectExpr("*", "posexplode(lows) AS (k, a)")
-        .selectExpr("a", f"explode(coalesce(highs, slice(lows, k + 2, {tile_side}))) AS b", "node")
+        .selectExpr("*", "posexplode(lows) AS (i, a)")
+        .selectExpr("a", "explode(coalesce(highs, slice(lows, i + 2, size(lows)))) AS b", "node")
         .where("a < b")
     )
 
 
-def pair_responsible_nodes(
-    pairs: DataFrame, hubs: HotKeys = NO_HOT_KEYS, one_row_per_pair: bool = True
-) -> DataFrame:
+def pair_responsible_nodes(pairs: DataFrame, hubs: HotKeys = NO_HOT_KEYS) -> DataFrame:
     """`(a, b, nodes)`: the nodes responsible for each pair, ascending.
 
-    Only a pair of two `hubs` can have more nodes than suit one task. Its list is gathered in
-    shards, and the packed shards are joined at the end. With `one_row_per_pair=False` they stay
-    separate rows, which puts a bound on every row and which `responsible_node_edges` reads alike.
+    Only a pair of two `hubs` can have more rows than suit one task. They are gathered in shards,
+    and only the packed shards meet. The list still ends up in one row; where that is too much,
+    `jobs.exchange.export_pair_records` writes it as several.
     """
-    gather = F.expr("sort_array(collect_list(node)) AS nodes")
-    if not hubs:
+    gather = F.sort_array(F.collect_list("node")).alias("nodes")
+    n_shards = hubs.n_pair_shards("a", "b")
+    if n_shards is None:
         return pairs.groupBy("a", "b").agg(gather)
-    parts = (
-        with_shard_count(pairs, {"a": hubs, "b": hubs}, "n_shards")
-        .groupBy("a", "b", "n_shards", F.expr("pmod(xxhash64(node), n_shards)"))
+    of_hubs = (
+        pairs.where(hubs.n_shards("a") > 1)
+        .where(hubs.n_shards("b") > 1)
+        .groupBy("a", "b", F.pmod(F.xxhash64("node"), n_shards))
         .agg(gather)
-    )
-    if not one_row_per_pair:
-        return parts.select("a", "b", "nodes")
-    joined = (
-        parts.where("n_shards > 1")
         .groupBy("a", "b")
-        .agg(F.expr("sort_array(flatten(collect_list(nodes))) AS nodes"))
+        .agg(F.sort_array(F.flatten(F.collect_list("nodes"))).alias("nodes"))
     )
-    return parts.where("n_shards = 1").select("a", "b", "nodes").unionByName(joined)
+    return pairs.where(n_shards == 1).groupBy("a", "b").agg(gather).unionByName(of_hubs)
 
 
 def closed_pairs(pairs: DataFrame, graph: Graph) -> DataFrame:
     """The rows of any frame with columns `a < b` whose pair is an edge of `graph`."""
-    return graph.hubs.join(pairs, graph.edges.select("a", "b"), ["a", "b"], "left_semi")
+    return balanced_join(
+        pairs,
+        graph.edges.select("a", "b"),
+        ["a", "b"],
+        "left_semi",
+        n_shards=graph.hubs.n_pair_shards("a", "b"),
+        n_few=graph.n_edges,
+    )
 
 
 def responsible_node_edges(closed: DataFrame) -> DataFrame:

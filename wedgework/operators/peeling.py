@@ -5,96 +5,164 @@ greatest `k` such that it has `k` ties whose other items all have level `k` or m
 the number of ties and only fall, in any order, until they are right (Sariyüce, Seshadhri and Pinar,
 VLDB 2018). All levels settle at once, so the number of passes does not grow with their depth.
 
-Long chain reactions run within a level. Each pass therefore gives the items of one level to the
-same task, which follows the reaction to its end. A level too large for that is hashed into blocks,
-and only its items next to a recent fall are looked at again.
+The state is the table of ties, each with the current levels of its items. A pass lowers the items
+that are *shaken*, which means that one of their ties has just dropped below their level, and then
+writes the new levels into the table. Once few items fall, it does so without shuffling the table.
+
+Long chain reactions run within a level. A level that fits into one task therefore goes there whole,
+and the task follows the reaction to its end. Of a larger level only the shaken items are sent out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.kernels import settle_levels
 from wedgework.plans import settings
 from wedgework.plans.scratch import discard, materialize, materialize_counted
-from wedgework.plans.skew import HotKeys, profile_keys, spread
+from wedgework.plans.skew import KeyProfile, count_values, profile_keys
+
+logger = logging.getLogger(__name__)
+
+# Work is planned for bands of levels: one per level up to 32, then one per doubling.
+_SINGLE_LEVELS = 32
 
 
 def peel_levels(ties: DataFrame) -> DataFrame:
     """`(item, level)` for a stored table with one row per tie and one `bigint` column per item."""
-    incidences = _incidences(ties)
-    counts = incidences.groupBy("item").agg(F.expr("count(*) AS n_ties"))
-    profile = profile_keys(counts, "item", "n_ties")
-    block_rows = settings.task_rows(ties.sparkSession)
-    levels = profile.table.selectExpr("*", "n_ties AS level", "true AS shaken")
-    stored = profile.table
+    names = ties.columns
+    items = profile_keys(count_values(ties, *names).toDF("item", "level"), "item", "level")
+    state = materialize(
+        items.attach(ties, items.table, *names).withColumn("last_worth", F.lit(items.largest))
+    )
     while True:
-        previous, stored = stored, materialize(_assign_blocks(levels, block_rows))
-        if previous is not profile.table:
-            discard(previous)
-        fallen, n_fallen = materialize_counted(_settle_blocks(incidences, stored, profile.hot))
+        views = _views(state, names)
+        blocks = _plan_blocks(views)
+        if not blocks.n_blocks:
+            break
+        fallen, n_fallen = materialize_counted(_settle(views, blocks, items))
+        logger.info("%d of %d items fell to a lower level", n_fallen, items.n_keys)
         if not n_fallen:
-            return stored.select("item", "level")
-        levels = stored.join(fallen.toDF("item", "lower"), "item", "left").selectExpr(
-            "item", "n_ties", "coalesce(lower, level) AS level"
-        )
-        if profile.n_rows <= block_rows:
-            levels = levels.withColumn("shaken", F.lit(True))
-        else:
-            levels = levels.join(_next_to(fallen, incidences, profile.hot), "item", "left")
+            break
+        found = items.hot.attach(state, fallen.toDF("item", "lower"), *names, n_values=n_fallen)
+        previous, state = state, materialize(_lowered(found, names))
+        discard(previous, fallen)
+    return views.groupBy("item").agg(F.min("level").alias("level"))
 
 
-def _incidences(ties: DataFrame) -> DataFrame:
-    """`(item, partner1, ...)`: each tie as seen from each of its items."""
-    names = ties.columns
-    rotations = ", ".join(name for i in range(len(names)) for name in names[i:] + names[:i])
-    partners = ", ".join(f"partner{i}" for i in range(1, len(names)))
-    return ties.selectExpr(f"stack({len(names)}, {rotations}) AS (item, {partners})")
+def _views(state: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each tie as seen from each of its items.
 
+    The columns are `item`, `level`, `worth` (the least level in the tie), `shaken`, and for each
+    of the other items `partner<i>` and `level<i>`.
+    """
+    columns = [("item", "level")] + [(f"partner{i}", f"level{i}") for i in range(1, len(names))]
+    rotations = [name for i in range(len(names)) for name in [*names[i:], *names[:i]]]
+    stacked = F.stack(F.lit(len(names)), *(x for name in rotations for x in (name, f"{name}_level")))
+    return state.select(
+        stacked.alias(*(name for pair in columns for name in pair)),
+        F.least(*(f"{name}_level" for name in names)).alias("worth"),
+        "last_worth",
+    ).withColumn("shaken", F.expr("worth < level AND level <= last_worth"))
 
-def _next_to(fallen: DataFrame, incidences: DataFrame, hot: HotKeys) -> DataFrame:
-    """`(item, shaken)` for the items that share a tie with a fallen one."""
-    partners = ", ".join(incidences.columns[1:])
-    return (
-        hot.join(incidences, fallen.select("item"), "item", "left_semi")
-        .selectExpr(f"explode(array({partners})) AS item", "true AS shaken")
-        .distinct()
+
+def _lowered(found: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The next state, from the current one with `<name>_lower` for the items that fell."""
+    return found.select(
+        *names,
+        *(F.coalesce(f"{name}_lower", f"{name}_level").alias(f"{name}_level") for name in names),
+        F.least(*(f"{name}_level" for name in names)).alias("last_worth"),
     )
 
 
-def _assign_blocks(levels: DataFrame, block_rows: int) -> DataFrame:
-    """Give each item its `block` within its level, or null if this pass can leave it alone."""
-    # Level k needs k ties, so t ties allow fewer than sqrt(2t) distinct levels to broadcast.
-    splits = levels.groupBy("level").agg(F.expr(f"ceil(sum(n_ties) / {block_rows}) AS n_blocks"))
-    return levels.join(F.broadcast(splits), "level").selectExpr(
-        "item",
-        "n_ties",
-        "level",
-        "if(level > 1 AND (n_blocks = 1 OR shaken), pmod(xxhash64(item), n_blocks), NULL) AS block",
+def _band(level: str) -> str:
+    """SQL for a level's band. There are fewer than a hundred bands, however deep the levels go."""
+    doublings = f"ceil(log2({level} / {_SINGLE_LEVELS}))"
+    return f"if({level} <= {_SINGLE_LEVELS}, {level}, {_SINGLE_LEVELS} + {doublings})"
+
+
+class _Blocks:
+    """The blocks of one pass. A band that has none rests."""
+
+    def __init__(self, capacity: int):
+        self.capacity = capacity
+        self.n_blocks = 0
+        self.by_band: dict[int, range] = {}
+        self._room = 0
+
+    def add(self, band: int, n_rows: int) -> None:
+        """Put a band into the last block if it fits there, or else into as many new as it needs."""
+        if n_rows <= self._room:
+            first = self.n_blocks - 1
+        else:
+            first, self._room = self.n_blocks, self.capacity
+            self.n_blocks += math.ceil(n_rows / self.capacity)
+        self._room -= n_rows
+        self.by_band[band] = range(first, self.n_blocks)
+
+    def of(self, item: str, level: str) -> Column:
+        """An item's block, or null."""
+        cases = " ".join(
+            f"WHEN {band} THEN {blocks.start} + pmod(hash({item}), {len(blocks)})"
+            for band, blocks in self.by_band.items()
+        )
+        return F.expr(f"CASE {_band(level)} {cases} END")
+
+    def shared(self) -> list[int]:
+        """The bands that are divided among several blocks."""
+        return [band for band, blocks in self.by_band.items() if len(blocks) > 1]
+
+
+def _plan_blocks(views: DataFrame) -> _Blocks:
+    """Pack the bands with a shaken item, in order, into blocks that one task can hold."""
+    spark = views.sparkSession
+    sizes = (
+        views.groupBy(F.expr(_band("level")).alias("band"))
+        .agg(F.count("*").alias("n_rows"), F.bool_or("shaken").alias("shaken"))
+        .where("shaken")
+        .select("band", "n_rows")
+        .collect()
     )
+    # A pass lasts as long as its largest band, so small bands may fill blocks up to that size.
+    largest = max([settings.min_shard_rows(spark), *(size.n_rows for size in sizes)])
+    blocks = _Blocks(capacity=min(largest, settings.task_rows(spark)))
+    for band, n_rows in sorted(sizes):
+        blocks.add(band, n_rows)
+    return blocks
 
 
-def _settle_blocks(incidences: DataFrame, levels: DataFrame, hot: HotKeys) -> DataFrame:
+def _settle(views: DataFrame, blocks: _Blocks, items: KeyProfile) -> DataFrame:
     """`(item, level)` for the items that fall while everything outside their block stands still."""
-    partners = incidences.columns[1:]
-    places = levels.select("item", "level", "block")
-    rows = hot.join(incidences, places.where("block IS NOT NULL"), "item")
-    # A partner in another block only caps the tie's worth. Such ties then look alike and are
-    # counted before the shuffle, so that a hub brings its block few rows.
-    ties = hot.attach(rows, places, *partners).selectExpr(
-        "level",
-        "block",
-        "item",
-        f"least(level, {', '.join(f'{name}_level' for name in partners)}) AS cap",
-        *(
-            f"if({name}_level = level AND {name}_block = block, {name}, item) AS {name}"
-            for name in partners
-        ),
+    rows = views.withColumn("block", blocks.of("item", "level")).where("block IS NOT NULL")
+    if blocks.shared():
+        shared = F.expr(_band("level")).isin(blocks.shared())
+        shaken, n_shaken = materialize_counted(
+            rows.where(F.col("shaken") & shared).selectExpr("item", "true AS chosen").distinct()
+        )
+        rows = items.hot.join(rows, shaken, "item", "left", n_few=n_shaken)
+        rows = rows.where(F.col("chosen") | ~shared)
+
+    # A partner in another block only caps the tie's worth, so it need not be named.
+    partners = [
+        F.when(blocks.of(name, name.replace("partner", "level")) == F.col("block"), F.col(name))
+        .otherwise(F.col("item"))
+        .alias(name)
+        for name in views.columns
+        if name.startswith("partner")
+    ]
+    ties = rows.select("block", "item", "level", F.col("worth").alias("cap"), *partners)
+    weighted = ties.selectExpr("*", "1L AS weight")
+    if items.hot:
+        # Most of a hub's ties now look alike. Counted first, they bring its block few rows.
+        is_hot = items.hot.n_shards("item") > 1
+        weighted = weighted.where(~is_hot).union(ties.where(is_hot).groupBy(ties.columns).count())
+    return (
+        weighted.repartitionById(blocks.n_blocks, "block")
+        .groupBy("block")
+        .applyInArrow(settle_levels, "item bigint, level bigint")
     )
-    if hot:
-        ties = ties.groupBy(ties.columns).agg(F.expr("count(*) AS weight"))
-    else:
-        ties = ties.selectExpr("*", "1L AS weight")
-    blocks = spread(ties, "level", "block").groupBy("level", "block")
-    return blocks.applyInArrow(settle_levels, "item bigint, level bigint")

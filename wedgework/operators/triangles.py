@@ -8,72 +8,104 @@ Intersecting lists shuffles one row per edge rather than one per pair of neighbo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.formulas import middle_of
+from wedgework.functions.formulas import Expression, as_column, middle_of
+from wedgework.operators.edges import half_edges
 from wedgework.operators.graph import ORIENTATIONS, Graph, check_orientation
-from wedgework.plans.skew import spread
+from wedgework.plans.aggregates import add_up
+from wedgework.plans.joins import spread
+from wedgework.plans.scratch import materialize
+from wedgework.plans.skew import profile_keys
 
 # The corners that are responsible for a triangle (u, v, w) under each orientation.
 _RESPONSIBLE = {"degree": ["u"], "id": ["least(u, v, w)"], "both": ["u", "v", "w"]}
 
 
-def out_lists(graph: Graph, value: str | None = None) -> DataFrame:
+def out_lists(
+    graph: Graph, value: Expression | None = None, n_parts: int = 1, seed: int = 0
+) -> DataFrame:
     """`(node, heads)`: the neighbors of higher rank, in rank order.
 
-    With `value`, a SQL expression over `Graph.arcs`, a parallel array `head_values` is added.
+    With `value`, an expression over `Graph.arcs`, a parallel array `head_values` is added. With
+    `n_parts`, each list is dealt at random into that many rows.
     """
-    entry = f"dst_degree, dst, {value} AS value" if value else "dst_degree, dst"
+    fields = ["dst_degree", "dst"]
+    arrays = ["entries.dst AS heads"]
+    if value is not None:
+        fields.append(as_column(value).alias("value"))
+        arrays.append("entries.value AS head_values")
+    keys = ["src"]
+    if n_parts > 1:
+        keys.append(F.pmod(F.xxhash64(F.lit(seed), "src", "entry.dst"), n_parts))
     # A join on `node` would add this filter for one reader only, and the shuffle would run twice.
-    arcs = graph.arcs.where("src IS NOT NULL").selectExpr("src", f"struct({entry}) AS entry")
-    lists = (
-        spread(arcs, "src").groupBy("src").agg(F.expr("sort_array(collect_list(entry)) AS entries"))
+    arcs = graph.arcs.where("src IS NOT NULL").select("src", F.struct(*fields).alias("entry"))
+    return (
+        spread(arcs, "src", n_rows=graph.n_edges)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        .selectExpr("src AS node", *arrays)
     )
-    values = ["entries.value AS head_values"] if value else []
-    return lists.selectExpr("src AS node", "entries.dst AS heads", *values)
 
 
-def triangle_fans(graph: Graph, value: str | None = None, keep: str | None = None) -> DataFrame:
+def triangle_fans(graph: Graph, lists: DataFrame) -> DataFrame:
     """`(u, v, ws)`: for an arc `u -> v`, the nodes of higher rank that close a triangle with it.
 
-    `ws` is in rank order and may be empty. `value` and `keep` are as in `ranked_triangles`.
+    `lists` are the graph's `out_lists`. `ws` is in rank order and may be empty.
     """
-    lists = out_lists(graph, value)
-    later = "slice(heads, i + 2, size(heads))"
-    own = ["u", "v", f"filter({later}, w -> {keep}) AS u_heads" if keep else f"{later} AS u_heads"]
-    other = ["node AS v", "heads AS v_heads"]
-    carried = []
-    if value:
-        own += ["head_values[i] AS uv", "slice(head_values, i + 2, size(heads)) AS u_values"]
-        other += ["head_values AS v_values"]
-        carried = ["uv", "u_heads", "u_values", "v_heads", "v_values"]
-    spokes = (
-        lists.selectExpr("*", "node AS u", "posexplode(heads) AS (i, v)")
-        .where("i + 1 < size(heads)")
-        .selectExpr(*own)
+    return extend_fans(graph, lists.toDF("u", "ws"), lists, "v")
+
+
+def extend_fans(graph: Graph, fans: DataFrame, lists: DataFrame, member: str) -> DataFrame:
+    """Take each of a row's `ws` as a new `member`; the later ones linked to it remain as `ws`."""
+    others = [name for name in fans.columns if name != "ws"]
+    grown = (
+        fans.selectExpr("*", f"posexplode_outer(ws) AS (i, {member})")
+        .where("i + 1 < size(ws)")
+        .selectExpr(*others, member, "slice(ws, i + 2, size(ws)) AS later")
     )
-    return graph.hubs.join(spokes, lists.selectExpr(*other), "v").selectExpr(
-        "u", "v", "array_intersect(u_heads, v_heads) AS ws", *carried
+    return graph.hubs.join(grown, lists.toDF(member, "heads"), member).selectExpr(
+        *others, member, "array_intersect(heads, later) AS ws"
     )
 
 
-def ranked_triangles(graph: Graph, value: str | None = None, keep: str | None = None) -> DataFrame:
-    """`(u, v, w)`: every triangle once, its corners in rank order.
+def ranked_triangles(graph: Graph) -> DataFrame:
+    """`(u, v, w)`: every triangle once, its corners in rank order."""
+    return unfold_fans(triangle_fans(graph, out_lists(graph)))
+
+
+def sampled_triangles(graph: Graph, one_in: int, seed: int = 0) -> DataFrame:
+    """`(u, v, w)`: each triangle with chance `1 / one_in`, any two of them independently.
 
-    With `value`, a SQL expression over `Graph.arcs`, the columns `uv`, `uw` and `vw` hold its
-    result for the three sides. They travel with the out-lists, which spares three joins.
-    `keep`, a SQL condition on `u`, `v` and `w`, lets an estimator choose the triples to test.
+    Each node deals its out-list into `one_in` parts and tests only the pairs within a part.
     """
-    # A plain explode would make the optimizer intersect twice, once to test for emptiness.
-    triangles = (
-        triangle_fans(graph, value, keep)
-        .selectExpr("*", "explode_outer(ws) AS w")
-        .where("w IS NOT NULL")
+    parts = out_lists(graph, n_parts=one_in, seed=seed).toDF("u", "ws")
+    return unfold_fans(extend_fans(graph, parts, out_lists(graph), "v"))
+
+
+def valued_triangles(graph: Graph, value: Expression) -> DataFrame:
+    """`(u, v, w, uv, uw, vw)`: every triangle once, with a `value` for each of its sides.
+
+    `value` is an expression over `Graph.arcs`. It travels with the out-lists, which spares three
+    joins of the triangles with the edges.
+    """
+    lists = out_lists(graph, value)
+    spokes = (
+        lists.selectExpr("*", "posexplode(heads) AS (i, v)")
+        .where("i + 1 < size(heads)")
+        .selectExpr(
+            "node AS u",
+            "v",
+            "head_values[i] AS uv",
+            "slice(heads, i + 2, size(heads)) AS u_heads",
+            "slice(head_values, i + 2, size(heads)) AS u_values",
+        )
     )
-    if not value:
-        return triangles.select("u", "v", "w")
-    return triangles.selectExpr(
+    fans = graph.hubs.join(spokes, lists.toDF("v", "v_heads", "v_values"), "v").selectExpr(
+        "*", "array_intersect(v_heads, u_heads) AS ws"
+    )
+    return unfold_fans(fans).selectExpr(
         "u",
         "v",
         "w",
@@ -83,16 +115,27 @@ def ranked_triangles(graph: Graph, value: str | None = None, keep: str | None =
     )
 
 
-def in_id_order(triangles: DataFrame, *columns: str) -> DataFrame:
+def unfold_fans(fans: DataFrame) -> DataFrame:
+    """One row for each `w` in a fan's `ws`."""
+    # A plain explode would make the optimizer intersect twice, once to test for emptiness.
+    return fans.selectExpr("*", "explode_outer(ws) AS w").where("w IS NOT NULL").drop("ws")
+
+
+def in_id_order(triangles: DataFrame, *columns: Column | str) -> DataFrame:
     """Rename the corners `(u, v, w)` to `a < b < c` and keep the given other `columns`."""
-    return triangles.selectExpr(
-        "least(u, v, w) AS a",
-        f"{middle_of('u', 'v', 'w')} AS b",
-        "greatest(u, v, w) AS c",
+    return triangles.select(
+        F.expr("least(u, v, w) AS a"),
+        middle_of("u", "v", "w").alias("b"),
+        F.expr("greatest(u, v, w) AS c"),
         *columns,
     )
 
 
+def triangle_sides(triangles: DataFrame) -> DataFrame:
+    """`(a, b, support)`: the three edges of each `(u, v, w)` triangle, each with a support of 1."""
+    return in_id_order(triangles).selectExpr("stack(3, a, b, a, c, b, c) AS (a, b)", "1 AS support")
+
+
 def triangle_listing(graph: Graph, by: str = "degree") -> DataFrame:
     """`(node, a, b)`: each triangle under its responsible node, with the pair `a < b` it closes.
 
@@ -111,23 +154,23 @@ def triangle_listing(graph: Graph, by: str = "degree") -> DataFrame:
 
 def responsible_node_counts(listing: DataFrame) -> DataFrame:
     """`(node, n_triangles)`: the rows of a listing that each node is responsible for."""
-    return listing.groupBy("node").agg(F.expr("count(*) AS n_triangles"))
+    return listing.groupBy("node").agg(F.count("*").alias("n_triangles"))
 
 
 def counts_by_orientation(graph: Graph) -> DataFrame:
     """`(orientation, node, n_triangles)` under all orientations, from one pass over triangles."""
-    shares = ", ".join(
-        f"struct({index} AS choice, {corner} AS node)"
-        for index, by in enumerate(ORIENTATIONS, 1)
+    shares = [
+        F.struct(F.lit(index).alias("choice"), F.expr(corner).alias("node"))
+        for index, by in enumerate(ORIENTATIONS)
         for corner in _RESPONSIBLE[by]
-    )
-    names = ", ".join(map(repr, ORIENTATIONS))
+    ]
+    orientation = F.lit(list(ORIENTATIONS))[F.col("choice")]
     return (
         ranked_triangles(graph)
-        .selectExpr(f"inline(array({shares}))")
+        .select(F.inline(F.array(*shares)))
         .groupBy("choice", "node")
-        .count()
-        .selectExpr(f"elt(choice, {names}) AS orientation", "node", "count AS n_triangles")
+        .agg(F.count("*").alias("n_triangles"))
+        .select(orientation.alias("orientation"), "node", "n_triangles")
     )
 
 
@@ -138,18 +181,33 @@ def node_triangle_counts(listing: DataFrame) -> DataFrame:
 
 def triangle_count(listing: DataFrame) -> DataFrame:
     """One row `(n_triangles)`, from a listing that holds each triangle once."""
-    return listing.agg(F.expr("count(*) AS n_triangles"))
+    return listing.agg(F.count("*").alias("n_triangles"))
+
+
+def triangle_corners(triangles: DataFrame) -> DataFrame:
+    """`(node, n_triangles)`: the three corners of each `(u, v, w)` triangle, each with a 1."""
+    return triangles.selectExpr("explode(array(u, v, w)) AS node", "1 AS n_triangles")
 
 
 def node_triangles(graph: Graph) -> DataFrame:
     """`(node, degree, n_triangles)` for every node, those in no triangle included."""
-    counts = node_triangle_counts(triangle_listing(graph))
-    return graph.degrees.join(counts, "node", "left").selectExpr(
-        "node", "degree", "coalesce(n_triangles, 0) AS n_triangles"
-    )
+    return add_up(["node"], graph.degrees, triangle_corners(ranked_triangles(graph)))
+
+
+def edge_support(triangles: DataFrame) -> DataFrame:
+    """`(a, b, support)`: how many of the `(u, v, w)` triangles lie on each of their edges."""
+    return add_up(["a", "b"], triangle_sides(triangles))
 
 
-def edge_support(graph: Graph) -> DataFrame:
-    """`(a, b, support)`: the number of triangles on each edge that lies in at least one."""
-    sides = in_id_order(ranked_triangles(graph)).selectExpr("stack(3, a, b, a, c, b, c) AS (a, b)")
-    return sides.groupBy("a", "b").agg(F.expr("count(*) AS support"))
+def support_graph(triangles: DataFrame) -> Graph:
+    """The graph of the edges of `(u, v, w)` triangles, weighted by their `support`.
+
+    Beside its degree, each node has a `strength`: the sum of its supports, or twice its triangles.
+    """
+    edges = materialize(edge_support(triangles))
+    nodes = (
+        half_edges(edges)
+        .groupBy("node")
+        .agg(F.count("*").alias("degree"), F.sum("support").alias("strength"))
+    )
+    return Graph(edges, profile_keys(nodes, "node", "degree"))

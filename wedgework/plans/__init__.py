@@ -1 +1 @@
-"""Helpers that shape a job's plan: stored intermediate results and hot-key handling."""
+"""Helpers that shape a job's plan: stored intermediate results, balanced joins and aggregates."""

@@ -1,7 +1,8 @@
-"""Intermediate tables in the cluster's shared checkpoint folder.
+"""Intermediate tables in the shared folder that `spark.checkpoint.dir` names.
 
 A written table survives the loss of any executor, ends the lineage of an iterative job and gives
-the optimizer a true size to choose joins by, which neither a cache nor an RDD checkpoint does.
+the optimizer a true size to choose joins by. Totals are gathered during the write, so a job learns
+how large a table is without reading it again.
 """
 
 from __future__ import annotations
@@ -9,26 +10,25 @@ from __future__ import annotations
 import tempfile
 import uuid
 import weakref
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
+from wedgework.functions.formulas import Expression, as_column
 from wedgework.sources.files import hadoop_path
 
-_RUN_FOLDER = f"wedgework-{uuid.uuid4().hex}"
-_written: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
-
+# Scratch tables hold ids that seldom repeat, and only their writer looks for them.
+_WRITE_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
-def _checkpoint_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wedgework-"))
-    return context.getCheckpointDir()
+_RUN_FOLDER = f"wedgework-{uuid.uuid4().hex}"
+_folder_of: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame] | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
@@ -44,17 +44,21 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and return a frame that reads it."""
     spark = rows.sparkSession
-    path = scratch_dir(spark, "table")
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
-    table = spark.read.schema(rows.schema).parquet(path)
-    _written[table] = path
+    folder = scratch_dir(spark, "table")
+    rows.write.options(**_WRITE_OPTIONS).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of[table] = folder
+    if (scope := _scope.get()) is not None:
+        scope.append(table)
     return table
 
 
-def materialize_with_totals(rows: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize `rows` and evaluate SQL aggregates over them during the same write."""
+def materialize_with_totals(
+    rows: DataFrame, **totals: Expression
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize `rows` and evaluate aggregates over them during the same write."""
     observation = Observation()
-    aggregates = [F.expr(f"{expression} AS {name}") for name, expression in totals.items()]
+    aggregates = [as_column(total).alias(name) for name, total in totals.items()]
     table = materialize(rows.observe(observation, *aggregates))
     return table, observation.get
 
@@ -65,9 +69,35 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, totals["n_rows"]
 
 
-def discard(table: DataFrame) -> None:
-    """Free a table that `materialize` returned in this run. Any other frame is left alone."""
-    folder = _written.pop(table, None)
-    if folder:
-        file_system, path = hadoop_path(table.sparkSession, folder)
-        file_system.delete(path, True)
+def discard(*tables: DataFrame) -> None:
+    """Free tables that `materialize` returned in this run. Any other frame is left alone."""
+    for table in tables:
+        if folder := _folder_of.pop(table, None):
+            file_system, path = hadoop_path(table.sparkSession, folder)
+            file_system.delete(path, True)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free, on leaving the block, every table that was materialized inside it.
+
+    A long-lived application wraps each piece of work that ends in a write of its own.
+    """
+    tables: list[DataFrame] = []
+    token = _scope.set(tables)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        discard(*tables)
+
+
+def _checkpoint_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(f"file:{tempfile.mkdtemp(prefix='wedgework-')}")
+    return context.getCheckpointDir()

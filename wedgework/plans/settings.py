@@ -1,4 +1,4 @@
-"""Session settings that size the library's tasks. None of them changes a result."""
+"""Session settings that size the library's tasks. None of them changes an exact result."""
 
 from __future__ import annotations
 
@@ -8,6 +8,9 @@ MIN_SHARD_ROWS = "spark.wedgework.minShardRows"
 BROADCAST_ROWS = "spark.wedgework.broadcastRows"
 TASK_ROWS = "spark.wedgework.taskRows"
 
+# A hot key is cut into shards of a quarter of an even partition, so that they pack well.
+SHARDS_PER_PARTITION = 4
+
 
 def min_shard_rows(spark: SparkSession) -> int:
     """A key with at most this many rows is never split over several tasks."""
@@ -15,15 +18,20 @@ def min_shard_rows(spark: SparkSession) -> int:
 
 
 def broadcast_rows(spark: SparkSession) -> int:
-    """The most narrow rows that are broadcast once they have been counted."""
-    return int(spark.conf.get(BROADCAST_ROWS, "300000"))
+    """The most rows of a few numbers each that are broadcast, once they have been counted."""
+    return int(spark.conf.get(BROADCAST_ROWS, "750000"))
 
 
 def task_rows(spark: SparkSession) -> int:
-    """How many narrow rows an array kernel may hold in one task's memory."""
-    return int(spark.conf.get(TASK_ROWS, "2000000"))
+    """The most rows of a few numbers each that one task keeps in memory."""
+    return int(spark.conf.get(TASK_ROWS, "3000000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions a shuffle starts with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def max_shards(spark: SparkSession) -> int:
+    """The number of shards that spreads one key evenly over the whole cluster."""
+    return SHARDS_PER_PARTITION * shuffle_partitions(spark)

@@ -1,150 +1,147 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Finding the keys that hold too many rows for one task.
 
-A key is *hot* when it has more rows than a quarter of an even shuffle partition. Its rows are
-spread over shards and the matching rows of the other side are copied to each shard. Adaptive
-execution alone does not cover this: it measures a join's input, not its fan-out, and it does not
-split a join whose other side comes straight out of an aggregation.
+A key is *hot* when it has more rows than one shard: a quarter of an even shuffle partition. Only
+so many keys can be, however large the table is, so they are written into the plan as constants.
+That costs no join, and it leaves the optimizer's size estimates intact.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from wedgework.plans import settings
+from wedgework.plans.joins import balanced_join
 from wedgework.plans.scratch import materialize_with_totals
 
-SHARDS_PER_PARTITION = 4
+# Keeps plans small on very wide clusters. Any further key has under 1/10,000 of the rows and is
+# joined whole, unless adaptive execution splits it.
+MAX_HOT_KEYS = 10_000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot keys of a table as `(key, n_shards)` rows, or `None` when it has none.
+    """The hot keys of a table: the types of the key's columns, and key hashes by shard count."""
 
-    Fewer than `SHARDS_PER_PARTITION` keys per shuffle partition can be hot, however large the
-    table is, so `shards` is always safe to broadcast.
-    """
-
-    shards: DataFrame | None = None
+    types: Sequence[DataType] = ()
+    hashes: Mapping[int, Sequence[int]] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
-        return self.shards is not None
-
-    def without(self, other: HotKeys) -> HotKeys:
-        """The keys that are hot here but not in `other`."""
-        if not (self and other):
-            return self
-        return HotKeys(self.shards.join(F.broadcast(other.shards), "key", "left_anti"))
+        return bool(self.hashes)
+
+    def n_shards(self, *key: str) -> Column | None:
+        """The number of shards of the key in the given columns, or `None` if no key is hot."""
+        if not self:
+            return None
+        # Hashes depend on types, and both sides of a join must arrive at the same number.
+        key_hash = F.xxhash64(*(F.col(name).cast(kind) for name, kind in zip(key, self.types)))
+        n_shards = F.lit(1)
+        for count, hashes in self.hashes.items():
+            n_shards = F.when(key_hash.isin(hashes), count).otherwise(n_shards)
+        return n_shards
+
+    def n_pair_shards(self, first: str, second: str) -> Column | None:
+        """The number of shards of a pair of such keys."""
+        return fewest_shards(self.n_shards(first), self.n_shards(second))
 
     def join(
-        self, many: DataFrame, few: DataFrame, on: str | Sequence[str], how: str = "inner"
+        self,
+        many: DataFrame,
+        few: DataFrame,
+        on: str | Sequence[str],
+        how: str = "inner",
+        n_few: int | None = None,
     ) -> DataFrame:
-        """`salted_join` on columns that all hold this kind of key."""
-        columns = [on] if isinstance(on, str) else on
-        return salted_join(many, few, dict.fromkeys(columns, self), how)
+        """`balanced_join` on the columns that hold these keys."""
+        on = [on] if isinstance(on, str) else on
+        return balanced_join(many, few, on, how, n_shards=self.n_shards(*on), n_few=n_few)
 
-    def attach(self, rows: DataFrame, values: DataFrame, *columns: str) -> DataFrame:
+    def attach(
+        self, rows: DataFrame, values: DataFrame, *columns: str, n_values: int | None = None
+    ) -> DataFrame:
         """Look up each of `columns` in `values`, whose first column is a unique key.
 
         A value `x` found for column `a` is added as `a_x`, null where the key is missing.
         """
         for column in columns:
             renamed = values.toDF(column, *(f"{column}_{name}" for name in values.columns[1:]))
-            rows = self.join(rows, renamed, column, "left")
+            rows = self.join(rows, renamed, column, "left", n_few=n_values)
         return rows
 
 
 NO_HOT_KEYS = HotKeys()
 
 
+def fewest_shards(*n_shards: Column | None) -> Column | None:
+    """The shards of a combination of keys, which has no more rows than any one of them."""
+    return None if any(count is None for count in n_shards) else F.least(*n_shards)
+
+
 @dataclass(frozen=True)
 class KeyProfile:
-    """A stored table with one row per key, its totals and its hot keys."""
+    """A stored `table` with one row per key of some larger table, and what was counted in it.
+
+    `n_rows` is the sum of the keys' counts and `largest` the greatest of them.
+    """
 
     table: DataFrame
     n_keys: int
     n_rows: int
+    largest: int
     hot: HotKeys
 
+    def join(
+        self, rows: DataFrame, values: DataFrame, on: str | Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        """`HotKeys.join` with `values` that have at most one narrow row for each of these keys."""
+        return self.hot.join(rows, values, on, how, n_few=self.n_keys)
 
-def profile_keys(counts: DataFrame, key: str, count: str) -> KeyProfile:
+    def attach(self, rows: DataFrame, values: DataFrame, *columns: str) -> DataFrame:
+        """`HotKeys.attach` with `values` that have at most one narrow row for each of these keys."""
+        return self.hot.attach(rows, values, *columns, n_values=self.n_keys)
+
+
+def profile_keys(counts: DataFrame, key: str | Sequence[str], count: str) -> KeyProfile:
     """Store `counts`, which has one row per `key` with its `count` of rows, and find hot keys."""
-    spark = counts.sparkSession
     table, totals = materialize_with_totals(
         counts,
         n_keys="count(*)",
         n_rows=f"coalesce(sum({count}), 0)",
         largest=f"coalesce(max({count}), 0)",
     )
-    n_shards = SHARDS_PER_PARTITION * settings.shuffle_partitions(spark)
-    shard_rows = max(settings.min_shard_rows(spark), totals["n_rows"] // n_shards, 1)
+    shard_rows = _shard_rows(counts.sparkSession, totals["n_rows"])
     hot = NO_HOT_KEYS
     if totals["largest"] > shard_rows:
-        hot = HotKeys(
-            table.where(f"{count} > {shard_rows}").selectExpr(
-                f"{key} AS key", f"int(ceil({count} / {shard_rows})) AS n_shards"
-            )
-        )
-    return KeyProfile(table, totals["n_keys"], totals["n_rows"], hot)
-
+        hot = _hottest(table, [key] if isinstance(key, str) else key, count, shard_rows)
+    return KeyProfile(table, hot=hot, **totals)
 
-def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
-    """The values that are hot in `columns` of `rows`, counted over all the columns together."""
-    keys = rows.selectExpr(f"explode(array({', '.join(columns)})) AS key")
-    return profile_keys(keys.groupBy("key").count(), "key", "count").hot
 
+def count_values(rows: DataFrame, *columns: str) -> DataFrame:
+    """`(key, count)`: how often each value occurs in all the given columns together."""
+    return rows.select(F.explode(F.array(*columns)).alias("key")).groupBy("key").count()
 
-def with_shard_count(rows: DataFrame, keys: Mapping[str, HotKeys], name: str) -> DataFrame:
-    """Add the number of shards of each row's key: that of its least hot column."""
-    counts = [f"_{column}_shards" for column in keys]
-    for (column, hot), count in zip(keys.items(), counts):
-        rows = rows.join(F.broadcast(hot.shards.toDF(column, count)), column, "left")
-    filled = ", ".join(f"coalesce({count}, 1)" for count in counts)
-    return rows.withColumn(name, F.expr(f"array_min(array({filled}))")).drop(*counts)
 
+def find_hot_keys(rows: DataFrame, n_rows: int, *columns: str) -> HotKeys:
+    """The values that are hot in `columns`, taken together, of at most `n_rows` rows."""
+    shard_rows = _shard_rows(rows.sparkSession, n_rows)
+    if n_rows <= shard_rows:
+        return NO_HOT_KEYS
+    return _hottest(count_values(rows, *columns), ["key"], "count", shard_rows)
 
-def shard_sides(
-    many: DataFrame, few: DataFrame, keys: Mapping[str, HotKeys], name: str
-) -> tuple[DataFrame, DataFrame]:
-    """Add a shard column to both sides of a join: `many` is spread, `few` is copied.
-
-    A row's shard is a hash of its content, so a task that is run again sends it the same way.
-    """
-    if not all(keys.values()):
-        return many.withColumn(name, F.lit(0)), few.withColumn(name, F.lit(0))
-    own_shard = F.expr(f"int(pmod(xxhash64({', '.join(many.columns)}), {name}))")
-    every_shard = F.expr(f"explode(sequence(0, {name} - 1))")
-    return (
-        with_shard_count(many, keys, name).withColumn(name, own_shard),
-        with_shard_count(few, keys, name).withColumn(name, every_shard),
-    )
 
+def _shard_rows(spark: SparkSession, n_rows: int) -> int:
+    return max(settings.min_shard_rows(spark), n_rows // settings.max_shards(spark))
 
-def salted_join(
-    many: DataFrame,
-    few: DataFrame,
-    keys: Mapping[str, HotKeys],
-    how: str = "inner",
-    also_on: Sequence[str] = (),
-) -> DataFrame:
-    """Equi-join on `keys` and `also_on`, splitting the hot keys of `many` over several tasks.
 
-    `few` must have few rows per key. `how` is `inner`, `left`, `left_semi` or `left_anti`.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would return the copies made for each shard")
-    if not all(keys.values()):
-        return many.join(few, [*keys, *also_on], how)
-    many, few = shard_sides(many, few, keys, "_shard")
-    return many.join(few, [*keys, *also_on, "_shard"], how).drop("_shard")
-
-
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Hash rows over a fixed number of partitions ahead of a step that multiplies them.
-
-    Left alone, adaptive execution would merge the partitions because their input is small.
-    """
-    return rows.repartition(settings.shuffle_partitions(rows.sparkSession), *columns)
+def _hottest(counts: DataFrame, key: Sequence[str], count: str, shard_rows: int) -> HotKeys:
+    too_large = counts.where(F.col(count) > shard_rows).select(F.xxhash64(*key), count)
+    hashes = defaultdict(list)
+    for key_hash, n_rows in too_large.orderBy(F.desc(count)).limit(MAX_HOT_KEYS).collect():
+        hashes[2 ** math.ceil(math.log2(n_rows / shard_rows))].append(key_hash)
+    return HotKeys([counts.schema[name].dataType for name in key], dict(hashes))

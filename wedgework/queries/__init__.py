@@ -1 +1,5 @@
-"""Ready-made queries. Each takes a session and the folder that holds the input tables."""
+"""Ready-made queries: functions of a session and a folder of input tables.
+
+Unless a query says otherwise, *the graph* is the table `graph_edges` read as undirected, with
+repeated and reversed rows merged and with self-loops and null ends left out.
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wedgework.analytics import cycles, directed, temporal, weighted
-from wedgework.queries.common import GRAPH
+from wedgework.queries.sql import GRAPH
 from wedgework.sources.tables import read_table
 
 _DIRECTED = f"""{GRAPH},
@@ -44,7 +44,11 @@ _WEIGHTS = _sides("greatest(coalesce(max(weight), 1), 1)::BIGINT")
 
 
 def own_direction_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Closed pairs per node when the lists follow the data's own FROM and TO directions."""
+    """Closed pairs per node when the lists follow the data's own FROM and TO directions.
+
+    Returns `(node, n_pairs, n_closed)` for the nodes with any. An arc in either direction closes a
+    pair.
+    """
     graph = directed.directed_graph(read_table(spark, sf_dir, "graph_edges"))
     return directed.own_direction_counts(graph)
 
@@ -57,7 +61,11 @@ OWN_DIRECTION_COUNTS_SQL = f"""
 
 
 def directed_triad_census(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The number of each of the 13 connected three-node patterns in the directed graph."""
+    """The number of each of the 13 connected three-node patterns in the directed graph.
+
+    Returns `(triad, n_triads)` under the usual codes, from `021D` to `300`, also where the count is
+    0.
+    """
     graph = directed.directed_graph(read_table(spark, sf_dir, "graph_edges"))
     return directed.directed_triad_census(graph)
 
@@ -81,7 +89,11 @@ DIRECTED_TRIAD_CENSUS_SQL = f"""
 
 
 def directed_clustering(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each node's triangles by its role in their directions, and its directed clustering."""
+    """Each node's triangles by its role in their directions, and its directed clustering.
+
+    Returns `(node, n_cycle, n_middle, n_in, n_out, clustering)`: the node lies on a cycle, passes a
+    link on, receives from both others or sends to both.
+    """
     graph = directed.directed_graph(read_table(spark, sf_dir, "graph_edges"))
     return directed.directed_clustering(graph)
 
@@ -103,7 +115,11 @@ DIRECTED_CLUSTERING_SQL = f"""
 
 
 def timed_cycles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rings of three links that follow each other in time and close within a week."""
+    """Rings of three links that follow each other in time and close within a week.
+
+    Returns `(x, y, z, n_loops, first_start)` for the rings that start at `x`. A loop is three
+    sightings at strictly rising times.
+    """
     return cycles.timed_cycles(read_table(spark, sf_dir, "graph_edges"))
 
 
@@ -119,7 +135,11 @@ TIMED_CYCLES_SQL = """
 
 
 def weighted_clustering(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of each node's interaction weight goes into ties that close triangles."""
+    """How much of each node's interaction weight goes into ties that close triangles.
+
+    An edge has the greatest weight among its rows, at least 1. Returns
+    `(node, strength, clustering)`.
+    """
     graph = weighted.weighted_graph(read_table(spark, sf_dir, "graph_edges"))
     return weighted.weighted_clustering(graph)
 
@@ -138,9 +158,12 @@ WEIGHTED_CLUSTERING_SQL = f"""
 
 
 def heaviest_triangles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The 100 triangles whose weakest tie is strongest."""
-    graph = weighted.weighted_graph(read_table(spark, sf_dir, "graph_edges"))
-    return weighted.heaviest_triangles(graph)
+    """The 100 triangles whose weakest tie is strongest.
+
+    Returns `(rank, a, b, c, min_weight, total_weight)`. At a tie the total weight decides, then the
+    ids.
+    """
+    return weighted.heaviest_triangles(read_table(spark, sf_dir, "graph_edges"))
 
 
 HEAVIEST_TRIANGLES_SQL = f"""
@@ -151,7 +174,11 @@ HEAVIEST_TRIANGLES_SQL = f"""
 
 
 def monthly_triangle_growth(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How edges, triangles and transitivity grew month by month."""
+    """How edges, triangles and transitivity grew month by month.
+
+    An edge dates from its first sighting and a triangle from its last edge. Returns the new and the
+    total counts for each UTC month with a new edge.
+    """
     graph = temporal.dated_graph(read_table(spark, sf_dir, "graph_edges"))
     return temporal.monthly_triangle_growth(graph)
 
@@ -177,7 +204,11 @@ MONTHLY_TRIANGLE_GROWTH_SQL = f"""
 
 
 def closure_delays(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many days open pairs waited before they closed into triangles."""
+    """How many days open pairs waited before they closed into triangles.
+
+    The wait runs from a triangle's second edge to its third. Returns
+    `(delay_days, n_triangles, cumulative_share)`.
+    """
     return temporal.closure_delays(temporal.dated_graph(read_table(spark, sf_dir, "graph_edges")))
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wedgework.analytics import temporal
 from wedgework.jobs.maintenance import EdgeTable, NodeCounts
 from wedgework.operators import changes
 from wedgework.plans.scratch import scratch_dir
-from wedgework.queries.common import DECISIONS, GRAPH, graph_clauses, read_graph
+from wedgework.queries.inputs import read_graph
+from wedgework.queries.sql import DECISIONS, GRAPH, graph_clauses
 from wedgework.sources.replay import in_batches
 from wedgework.sources.tables import read_table
 
@@ -28,10 +30,16 @@ def _loaded_edges(spark: SparkSession, sf_dir: str) -> EdgeTable:
 
 
 def edge_table_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The live edges of a stored table after the feed has been merged into it batch by batch."""
+    """The live edges of a stored table after the feed has been merged into it batch by batch.
+
+    For each pair the latest event by `(event_at, event_id)` decides, however late or often events
+    arrive, and a batch that is replayed changes nothing. Returns `(a, b, changed_at)`, with a null
+    time for edges that no event touched.
+    """
     edges = _loaded_edges(spark, sf_dir)
-    for batch in in_batches(read_table(spark, sf_dir, "edge_events"), "unix_micros(logged_at)"):
-        edges.merge(batch)
+    batches = in_batches(read_table(spark, sf_dir, "edge_events"), "unix_micros(logged_at)")
+    for version, batch in enumerate(batches, start=1):
+        edges.merge(batch, version)
     return edges.live_edges()
 
 
@@ -39,12 +47,16 @@ EDGE_TABLE_MERGE_SQL = f"WITH {_BOTH_GRAPHS} SELECT src AS a, dst AS b, changed_
 
 
 def triangle_counts_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stored triangle counts per node before and after they are adjusted for the feed."""
+    """Stored triangle counts per node before and after they are adjusted for the feed.
+
+    Only the triangles at changed edges are searched for, and only the counts that change are
+    written. Returns `(node, n_before, n_after)` for the nodes in a triangle at either time.
+    """
     edges = _loaded_edges(spark, sf_dir)
     counts = NodeCounts(edges, scratch_dir(spark, "counts"))
     counts.refresh()
     before = counts.table.read().toDF("node", "n_before")
-    edges.merge(read_table(spark, sf_dir, "edge_events"))
+    edges.merge(read_table(spark, sf_dir, "edge_events"), version=1)
     counts.refresh()
     return before.join(counts.table.read().toDF("node", "n_after"), "node", "full").fillna(0)
 
@@ -60,12 +72,35 @@ TRIANGLE_COUNTS_REFRESH_SQL = f"""
 
 
 def triangle_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The triangles that the feed formed and those that it broke."""
-    events = read_table(spark, sf_dir, "edge_events")
-    return changes.triangle_changes(read_graph(spark, sf_dir).edges, events)
+    """The triangles that the feed formed and those that it broke.
+
+    Returns `(a, b, c, change)` with `a < b < c`. Only the states before and after the whole feed
+    are compared.
+    """
+    edges, events = (read_table(spark, sf_dir, name) for name in ("graph_edges", "edge_events"))
+    return changes.triangle_changes(edges, events)
 
 
 TRIANGLE_CHANGES_SQL = f"""
     WITH {_BOTH_GRAPHS}
     SELECT *, 'formed' AS change FROM (FROM new_triangles EXCEPT FROM old_triangles)
     UNION ALL SELECT *, 'broken' FROM (FROM old_triangles EXCEPT FROM new_triangles)"""
+
+
+def edge_removal_by_support(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often the feed removes an edge, by the number of triangles that the edge lay in.
+
+    Tests whether embedded ties last longer. Returns
+    `(min_support, n_edges, n_removed, removed_share)` for bands that start at 0 and at powers of
+    two.
+    """
+    events = read_table(spark, sf_dir, "edge_events")
+    return temporal.edge_removal_by_support(read_graph(spark, sf_dir), events)
+
+
+EDGE_REMOVAL_BY_SUPPORT_SQL = f"""
+    WITH {GRAPH}, {DECISIONS}
+    SELECT if(support = 0, 0, 1::BIGINT << (length(bin(support)) - 1)) AS min_support,
+           count(*) AS n_edges, count(*) FILTER (op = 'remove') AS n_removed,
+           n_removed / n_edges AS removed_share
+    FROM supports LEFT JOIN decisions USING (a, b) GROUP BY min_support"""

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wedgework.analytics import clustering, groups, ranking
-from wedgework.queries.common import GRAPH, read_graph
+from wedgework.analytics import clustering, costs, groups, ranking
+from wedgework.queries.inputs import read_graph
+from wedgework.queries.sql import GRAPH
 from wedgework.sources.tables import read_table
 
 
 def orientation_costs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many neighbor pairs each orientation would produce: the graph's skew at a glance."""
-    return clustering.orientation_costs(read_graph(spark, sf_dir))
+    """How many neighbor pairs each orientation would produce: the graph's skew at a glance.
+
+    Returns `(orientation, n_arcs, n_lists, longest_list, n_pairs)`, without forming any pair.
+    """
+    return costs.orientation_costs(read_graph(spark, sf_dir))
 
 
 ORIENTATION_COSTS_SQL = f"""
@@ -27,8 +31,38 @@ ORIENTATION_COSTS_SQL = f"""
     FROM lists GROUP BY orientation"""
 
 
+def degree_cap_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What would be left of the graph if the nodes above a given degree were left out.
+
+    Tells what a tool that caps degrees would miss. Returns
+    `(max_degree, n_nodes, n_edges, n_triangles, triangle_share)` for each power of two that admits
+    further nodes.
+    """
+    return costs.degree_cap_coverage(read_graph(spark, sf_dir))
+
+
+DEGREE_CAP_COVERAGE_SQL = f"""
+    WITH {GRAPH},
+    caps AS (SELECT DISTINCT pow(2, ceil(log2(degree)))::BIGINT AS max_degree FROM degrees),
+    shapes AS (
+        SELECT len(ids) AS size, max(degree) AS degree
+        FROM (
+            SELECT ids, unnest(ids) AS node
+            FROM (SELECT [node] AS ids FROM degrees UNION ALL SELECT [a, b] FROM edges
+                  UNION ALL SELECT [a, b, c] FROM triangles)
+        ) JOIN degrees USING (node) GROUP BY ids
+    )
+    SELECT max_degree, count(*) FILTER (size = 1) AS n_nodes, count(*) FILTER (size = 2) AS n_edges,
+           count(*) FILTER (size = 3) AS n_triangles,
+           coalesce(n_triangles / nullif((SELECT count(*) FROM triangles), 0), 0) AS triangle_share
+    FROM caps JOIN shapes ON degree <= max_degree GROUP BY max_degree"""
+
+
 def local_clustering(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every node's clustering coefficient."""
+    """Every node's clustering coefficient: the share of its neighbor pairs that are linked.
+
+    Returns `(node, degree, n_triangles, clustering)`; a node with one neighbor has 0.
+    """
     return clustering.local_clustering(read_graph(spark, sf_dir))
 
 
@@ -38,8 +72,30 @@ LOCAL_CLUSTERING_SQL = f"""
     FROM nodes"""
 
 
+def closure_coefficients(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every node's closure coefficient: the share of its two-edge paths that lead to a neighbor.
+
+    Unlike clustering it does not fall merely because a node is popular. Returns
+    `(node, n_paths, n_triangles, closure)`.
+    """
+    return clustering.closure_coefficients(read_graph(spark, sf_dir))
+
+
+CLOSURE_COEFFICIENTS_SQL = f"""
+    WITH {GRAPH}
+    SELECT x.node, count(y.neighbor) AS n_paths, count(z.node) // 2 AS n_triangles,
+           coalesce(count(z.node) / nullif(n_paths, 0), 0) AS closure
+    FROM ties x LEFT JOIN ties y ON y.node = x.neighbor AND y.neighbor <> x.node
+                LEFT JOIN ties z ON z.node = x.node AND z.neighbor = y.neighbor
+    GROUP BY x.node"""
+
+
 def graph_transitivity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The whole graph's transitivity and average clustering coefficient."""
+    """The whole graph's transitivity and average clustering coefficient.
+
+    Returns one row with the numbers of nodes, edges, wedges and triangles and the two ratios.
+    Transitivity weighs every wedge alike, so hubs dominate it; the average weighs every node alike.
+    """
     return clustering.graph_transitivity(read_graph(spark, sf_dir))
 
 
@@ -54,7 +110,10 @@ GRAPH_TRANSITIVITY_SQL = f"""
 
 
 def clustering_by_degree(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The degree distribution, with the mean clustering at each degree."""
+    """The degree distribution, with the mean clustering at each degree.
+
+    Returns `(degree, n_nodes, n_corners, avg_clustering)`; `n_corners` sums those nodes' triangles.
+    """
     return clustering.clustering_by_degree(read_graph(spark, sf_dir))
 
 
@@ -65,7 +124,11 @@ CLUSTERING_BY_DEGREE_SQL = f"""
 
 
 def edge_triangle_support(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each edge's triangles and neighborhood overlap, which tell strong ties from bridges."""
+    """Each edge's triangles and neighborhood overlap, which tell strong ties from bridges.
+
+    Returns `(a, b, support, overlap)` for every edge. The overlap is the share of the ends' other
+    neighbors that both have.
+    """
     return clustering.edge_triangle_support(read_graph(spark, sf_dir))
 
 
@@ -77,7 +140,11 @@ EDGE_TRIANGLE_SUPPORT_SQL = f"""
 
 
 def triangle_backbone(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The graph thinned to each node's three most embedded edges."""
+    """The graph thinned to each node's three most embedded edges.
+
+    Returns `(a, b, support, mutual)` for the edges that either end picked. Edges in no triangle are
+    never picked.
+    """
     return clustering.triangle_backbone(read_graph(spark, sf_dir))
 
 
@@ -92,7 +159,10 @@ TRIANGLE_BACKBONE_SQL = f"""
 
 
 def top_triangle_nodes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The 100 nodes in the most triangles, with their share of all triangles and their district."""
+    """The 100 nodes in the most triangles, with their share of all triangles and their district.
+
+    Returns `(rank, node, n_triangles, share, district)`. At a tie the lower id comes first.
+    """
     nodes = read_table(spark, sf_dir, "graph_nodes")
     return ranking.top_triangle_nodes(read_graph(spark, sf_dir), nodes)
 
@@ -105,8 +175,33 @@ TOP_TRIANGLE_NODES_SQL = f"""
     WHERE n_triangles > 0 QUALIFY rank <= 100"""
 
 
+def triangle_centrality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every node's triangle centrality: the share of all triangles at it or at a neighbor.
+
+    Finds influential nodes that triangle counts alone miss. Returns `(node, centrality)`, from 0 to
+    1.
+    """
+    return ranking.triangle_centrality(read_graph(spark, sf_dir))
+
+
+TRIANGLE_CENTRALITY_SQL = f"""
+    WITH {GRAPH},
+    near AS (
+        SELECT unnest([a, b]) AS center, unnest([b, a]) AS node, support > 0 AS partner FROM supports
+        UNION ALL SELECT node, node, true FROM nodes
+    )
+    SELECT center AS node,
+           coalesce(sum(n_triangles / if(partner, 3, 1))
+                    / nullif((SELECT count(*) FROM triangles), 0), 0) AS centrality
+    FROM near JOIN nodes USING (node) GROUP BY center"""
+
+
 def triangle_weighted_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Influence after 20 PageRank steps that follow only triangle-backed ties."""
+    """Influence after 20 PageRank steps that follow only triangle-backed ties.
+
+    Links to strangers earn nothing. Returns `(node, score)` for the nodes in a triangle; the scores
+    add up to 1.
+    """
     return ranking.triangle_weighted_rank(read_graph(spark, sf_dir))
 
 
@@ -128,7 +223,11 @@ TRIANGLE_WEIGHTED_RANK_SQL = f"""
 
 
 def district_triangle_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each district, its triangles by how many of their corners lie in it."""
+    """For each district, its triangles by how many of their corners lie in it.
+
+    Shows whether a district keeps to itself. Returns `(district, n_one, n_two, n_three)`. Names are
+    compared exactly, and the nodes without one form the district null.
+    """
     nodes = read_table(spark, sf_dir, "graph_nodes")
     return groups.district_triangle_mix(read_graph(spark, sf_dir), nodes)
 
@@ -147,7 +246,11 @@ DISTRICT_TRIANGLE_MIX_SQL = f"""
 
 
 def group_cohesion(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Edges and triangles inside each group, which tell real communities from loose lists."""
+    """Edges and triangles inside each group, which tell real communities from loose lists.
+
+    Returns `(group_id, n_members, n_edges, n_triangles, participation)` for every group of
+    `group_members`. Participation is the share of members in a triangle within the group.
+    """
     members = read_table(spark, sf_dir, "group_members")
     return groups.group_cohesion(read_graph(spark, sf_dir), members)
 

@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wedgework.analytics import cohesion, communities, local_clusters, partition
-from wedgework.queries.common import GRAPH, read_flagged_nodes, read_graph
+from wedgework.operators.edges import canonical_edges
+from wedgework.plans.scratch import materialize
+from wedgework.queries.inputs import read_flagged_nodes, read_graph
+from wedgework.queries.sql import GRAPH
+from wedgework.sources.tables import read_table
 
 
 def k_truss_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The 4-truss: the largest subgraph in which every edge lies in two triangles."""
+    """The 4-truss: the largest subgraph in which every edge lies in two triangles.
+
+    Returns `(a, b, support)`, counting only the triangles within the truss.
+    """
     return cohesion.k_truss_edges(read_graph(spark, sf_dir), k=4)
 
 
@@ -35,41 +42,72 @@ K_TRUSS_EDGES_SQL = f"""
 
 
 def truss_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every edge's truss number."""
+    """Every edge's truss number: how deep in the triangle-backed part of the graph it lies.
+
+    Returns `(a, b, truss)`. An edge in no triangle has 2, and one in a clique of `n` has at least
+    `n`.
+    """
     return cohesion.truss_numbers(read_graph(spark, sf_dir))
 
 
 def core_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every node's core number."""
-    return cohesion.core_numbers(read_graph(spark, sf_dir))
+    """Every node's core number, which bounds the size of the cliques it can be in.
+
+    Returns `(node, core)`: the greatest `k` for which the node is in a set whose members each have
+    `k` neighbors within it.
+    """
+    edges = canonical_edges(read_table(spark, sf_dir, "graph_edges"))
+    return cohesion.core_numbers(materialize(edges))
 
 
 def triangle_densest_subgraph(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A node set with at least 0.3 times the best possible number of triangles per node."""
+    """A node set with at least 0.3 times the best possible number of triangles per node.
+
+    Returns `(node, n_triangles)`, counting only the triangles within the set.
+    """
     return cohesion.triangle_densest_subgraph(read_graph(spark, sf_dir))
 
 
 def component_triangles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The nodes, edges and triangles of each connected component."""
+    """The nodes, edges and triangles of each connected component.
+
+    Returns `(component, n_nodes, n_edges, n_triangles)`; a component is named by its lowest id.
+    """
     return communities.component_triangles(read_graph(spark, sf_dir))
 
 
 def triangle_communities(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Overlapping communities made of triangles that share edges."""
+    """Overlapping communities made of triangles that share edges.
+
+    Returns `(a, b, community_a, community_b, n_edges)` for every edge in a triangle. A community is
+    named by its least edge, and a node may touch several.
+    """
     return communities.triangle_communities(read_graph(spark, sf_dir))
 
 
 def structural_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Clusters by shared neighbors, with the other nodes told apart as bridges and outliers."""
+    """Clusters by shared neighbors, with the other nodes told apart as bridges and outliers.
+
+    Returns `(node, role, cluster_id)`. A `core` or `border` node has a cluster; a `bridge` or
+    `outlier` has none.
+    """
     return communities.structural_clusters(read_graph(spark, sf_dir))
 
 
 def cohesive_partition(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All nodes in disjoint, tight communities that keep their triangles inside."""
+    """All nodes in disjoint, tight communities that keep their triangles inside.
+
+    Returns `(node, community, n_members, n_triangles, n_inside)`, so that each node's fit can be
+    seen.
+    """
     return partition.cohesive_partition(read_graph(spark, sf_dir))
 
 
 def local_triangle_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A small cluster that cuts few triangles around every node flagged as spam."""
+    """A small cluster that cuts few triangles around every node flagged as spam.
+
+    It uncovers the ring that the node works with. Returns
+    `(seed, node, rank, n_members, n_cut, conductance)`.
+    """
     seeds = read_flagged_nodes(spark, sf_dir)
     return local_clusters.local_triangle_clusters(read_graph(spark, sf_dir), seeds)

@@ -6,47 +6,75 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wedgework.analytics import estimates, models, roles
 from wedgework.plans.scratch import scratch_dir
-from wedgework.queries.common import read_graph
+from wedgework.queries.inputs import read_graph
 from wedgework.sources.tables import read_table
 
 
 def triangle_count_estimate(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The triangle total estimated from a random quarter of the edges."""
+    """The triangle total estimated from a random quarter of the edges.
+
+    Returns one row `(n_kept, n_found, estimate)`. A triangle survives with chance 1/64.
+    """
     return estimates.triangle_count_estimate(read_table(spark, sf_dir, "graph_edges"))
 
 
 def wedge_closure_estimate(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Clustering for each band of degrees, estimated from a sample of neighbor pairs."""
+    """Clustering for each band of degrees, estimated from a sample of neighbor pairs.
+
+    Returns `(band, n_nodes, n_wedges, closed_share)`. Only the share is estimated, to within about
+    0.01.
+    """
     return estimates.wedge_closure_estimate(read_graph(spark, sf_dir))
 
 
 def node_triangle_estimates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every node's triangle count, estimated without finding all triangles."""
+    """Every node's triangle count, estimated from a third of the neighbor pairs.
+
+    Returns `(node, degree, estimate)`. A node in no triangle always gets 0.
+    """
     return estimates.node_triangle_estimates(read_graph(spark, sf_dir))
 
 
 def uniform_triangle_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """1,000 triangles drawn uniformly at random."""
+    """1,000 different triangles drawn uniformly at random, for inspection.
+
+    Returns `(a, b, c)` with `a < b < c`, the same rows for the same graph.
+    """
     return estimates.uniform_triangle_sample(read_graph(spark, sf_dir))
 
 
 def two_step_reach_estimates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The estimated number of nodes that each node meets directly or through a neighbor."""
+    """The estimated number of nodes that each node meets directly or through a neighbor.
+
+    Next to a hub the exact pairs are unaffordable. Returns `(node, degree, estimate)`, nearly
+    always within 10%.
+    """
     return estimates.two_step_reach_estimates(read_graph(spark, sf_dir))
 
 
 def link_acceptance_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The predicted chance that each offered link is accepted."""
+    """The predicted chance that each offered link is accepted.
+
+    Learns from common neighbors and degrees. Returns `(pair_id, split, score)`; only the labels of
+    the `train` split are used.
+    """
     graph, offers = read_graph(spark, sf_dir), read_table(spark, sf_dir, "candidate_pairs")
     return models.link_acceptance_scores(graph, offers, scratch_dir(spark, "model"))
 
 
 def spam_node_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The predicted chance that each registered node is a spam account."""
+    """The predicted chance that each registered node is a spam account.
+
+    Learns from degrees, triangles and clustering. Returns `(node_id, split, score)`; only the
+    labels of the `train` split are used.
+    """
     graph, nodes = read_graph(spark, sf_dir), read_table(spark, sf_dir, "graph_nodes")
     return models.spam_scores(graph, nodes, scratch_dir(spark, "model"))
 
 
 def node_role_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every node in one of five roles learned from degree, triangles and clustering."""
+    """Every node in one of five roles learned from degree, triangles and clustering.
+
+    Returns `(node, degree, n_triangles, role)`, with roles numbered by ascending mean degree.
+    """
     return roles.node_role_clusters(read_graph(spark, sf_dir))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wedgework.analytics import cliques, motifs
 from wedgework.functions.ids import format_id_list
-from wedgework.queries.common import GRAPH, read_graph
+from wedgework.queries.inputs import read_graph
+from wedgework.queries.sql import GRAPH
 from wedgework.sources.tables import read_table
 
 _FOUR_CLIQUES = f"""{GRAPH},
@@ -19,7 +20,11 @@ _FOUR_CLIQUES = f"""{GRAPH},
 
 
 def node_four_clique_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The four-cliques that each node is in, and those that it is responsible for."""
+    """The four-cliques that each node is in, and those that it is responsible for.
+
+    Returns `(node, n_cliques, n_responsible)`. As with triangles, the member with the fewest
+    neighbors is responsible.
+    """
     return cliques.node_four_clique_counts(read_graph(spark, sf_dir))
 
 
@@ -30,7 +35,10 @@ NODE_FOUR_CLIQUE_COUNTS_SQL = f"""
 
 
 def clique_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The exact numbers of cliques of three, four and five nodes."""
+    """The exact numbers of cliques of three, four and five nodes.
+
+    Returns `(k, n_cliques)`. Cliques within larger ones count too.
+    """
     return cliques.clique_totals(read_graph(spark, sf_dir))
 
 
@@ -43,24 +51,57 @@ CLIQUE_TOTALS_SQL = f"""
 
 
 def maximal_cliques(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every fully linked group of four or more nodes that no further node can join."""
+    """Every fully linked group of four or more nodes that no further node can join.
+
+    Returns `(members, n_members)`, with the ids ascending and joined by `;`.
+    """
     return cliques.maximal_cliques(read_graph(spark, sf_dir)).select(
         format_id_list(F.col("members")).alias("members"), F.size("members").alias("n_members")
     )
 
 
 def large_clique_estimates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimated numbers of cliques of six, seven and eight nodes."""
+    """Estimated numbers of cliques of six, seven and eight nodes, which are too many to list.
+
+    Returns `(k, estimate)`, the same in every run.
+    """
     return cliques.large_clique_estimates(read_graph(spark, sf_dir))
 
 
 def four_node_motifs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Exact counts of the six connected shapes of four nodes."""
+    """Exact counts of the six connected shapes of four nodes, a fingerprint of the graph.
+
+    Returns `(motif, n_sets)`. Each set of four counts once, under the shape that all its edges
+    make.
+    """
     return motifs.four_node_motifs(read_graph(spark, sf_dir))
 
 
+def node_square_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rings of four edges that pass through each node.
+
+    Many squares with few triangles mark crowds that follow the same accounts without knowing each
+    other. Returns `(node, n_squares)`.
+    """
+    return motifs.node_square_counts(read_graph(spark, sf_dir))
+
+
+NODE_SQUARE_COUNTS_SQL = f"""
+    WITH {GRAPH},
+    opposite AS (
+        SELECT x.node, y.node AS other, count(*) AS c
+        FROM ties x JOIN ties y USING (neighbor) WHERE x.node <> y.node GROUP BY ALL
+    )
+    SELECT node, sum(c * (c - 1) // 2)::BIGINT AS n_squares
+    FROM opposite WHERE c > 1 GROUP BY node"""
+
+
 def membership_butterflies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each group, how often two of its members meet in another group as well."""
+    """For each group, how often two of its members meet in another group as well.
+
+    This is the two-sided counterpart of a triangle count. Returns
+    `(group_id, n_members, n_butterflies)`.
+    """
     return motifs.membership_butterflies(read_table(spark, sf_dir, "group_members"))
 
 

@@ -1,26 +1,11 @@
-"""What the queries share: loading their inputs, and the opening clauses of their SQL.
+"""Opening clauses that the queries' SQL definitions share.
 
-Beside each query whose result SQL can state stands a `*_SQL` constant in DuckDB's dialect. It is the
-plain definition of the result, with no regard for scale, and the tests hold the query to it.
+Beside each query whose result SQL can state stands a `*_SQL` constant in DuckDB's dialect. It says
+plainly what the result is, with no regard for scale, and the tests hold the query to it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from wedgework.operators.graph import Graph
-from wedgework.sources.tables import read_table
-
-
-def read_graph(spark: SparkSession, sf_dir: str) -> Graph:
-    """The undirected graph of the table `graph_edges`."""
-    return Graph.from_edges(read_table(spark, sf_dir, "graph_edges"))
-
-
-def read_flagged_nodes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """`(node)` for the rows of the table `graph_nodes` that are flagged as spam."""
-    return read_table(spark, sf_dir, "graph_nodes").where("is_spam").selectExpr("node_id AS node")
-
 
 def graph_clauses(source: str = "graph_edges") -> str:
     """Common table expressions for the undirected graph of a relation with `src` and `dst`."""

@@ -1,11 +1,16 @@
-"""Queries that backfill a streaming job from a recorded table and return its stored result."""
+"""Queries that backfill a streaming job from a recorded table and return its stored result.
+
+The table's rows are delivered unchanged, in three batches, to a folder that the job watches. The job
+stops after each and resumes from its checkpoint. No result depends on where the batches are cut.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wedgework.plans.scratch import scratch_dir
-from wedgework.queries.common import DECISIONS, GRAPH, LINES, graph_clauses, read_graph
+from wedgework.queries.inputs import read_graph
+from wedgework.queries.sql import DECISIONS, GRAPH, LINES, graph_clauses
 from wedgework.sources.edge_text import stream_lines, write_lines
 from wedgework.sources.replay import in_batches
 from wedgework.sources.tables import read_table, stream_table
@@ -18,21 +23,25 @@ from wedgework.streaming.windows import WindowTriangles
 _ARRIVAL = {"graph_edges": "unix_micros(seen_at)", "edge_events": "unix_micros(logged_at)"}
 
 
-def _backfill(job: StreamJob, spark: SparkSession, sf_dir: str, table: str) -> None:
+def _backfill(job: StreamJob, spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
     """Deliver a table in order of arrival; for each batch the job resumes from its checkpoint."""
     inbox = scratch_dir(spark, "inbox")
     for batch in in_batches(read_table(spark, sf_dir, table), _ARRIVAL[table]):
         batch.write.mode("append").parquet(inbox)
         job.drain(stream_table(spark, inbox, table))
+    return job.result()
 
 
 def stream_edge_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Undirected edges from arriving text files, with the number of lines that named each."""
+    """Undirected edges from arriving text files, with the number of lines that named each.
+
+    Returns `(a, b, n_lines)`. Every line counts exactly once; malformed ones go to a quarantine.
+    """
     job, inbox = EdgeIngest(spark, scratch_dir(spark, "output")), scratch_dir(spark, "inbox")
     for batch in in_batches(read_table(spark, sf_dir, "edge_lines"), "line_no"):
         write_lines(batch, inbox)
         job.drain(stream_lines(spark, inbox))
-    return job.edges.read()
+    return job.result()
 
 
 STREAM_EDGE_INGEST_SQL = f"""
@@ -42,20 +51,24 @@ STREAM_EDGE_INGEST_SQL = f"""
 
 
 def stream_triangle_discovery(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every triangle, emitted once when its last edge arrives."""
+    """Every triangle, emitted once when its last edge arrives.
+
+    Streams `graph_edges` into an empty graph and returns all that was emitted, as `(a, b, c)`.
+    """
     job = TriangleDiscovery(spark, scratch_dir(spark, "output"))
-    _backfill(job, spark, sf_dir, "graph_edges")
-    return job.triangles.read()
+    return _backfill(job, spark, sf_dir, "graph_edges")
 
 
 STREAM_TRIANGLE_DISCOVERY_SQL = f"WITH {GRAPH} SELECT a, b, c FROM triangles"
 
 
 def stream_node_triangle_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Live degrees and triangle counts after a stream of adds and removes on an empty graph."""
+    """Live degrees and triangle counts after a stream of adds and removes on an empty graph.
+
+    Streams `edge_events` and returns `(node, degree, n_triangles)` for the nodes that have an edge.
+    """
     job = LiveNodeCounts(spark, scratch_dir(spark, "output"))
-    _backfill(job, spark, sf_dir, "edge_events")
-    return job.counts.table.read()
+    return _backfill(job, spark, sf_dir, "edge_events")
 
 
 STREAM_NODE_TRIANGLE_COUNTS_SQL = f"""
@@ -65,10 +78,14 @@ STREAM_NODE_TRIANGLE_COUNTS_SQL = f"""
 
 
 def stream_window_triangles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Edges, triangles and late events in 24-hour windows that slide by 12 hours."""
+    """Edges, triangles and late events in 24-hour windows that slide by 12 hours.
+
+    Shows bursts of closure among the `add` events. Returns
+    `(window_start, n_edges, n_triangles, n_late)`; an event logged over 24 hours after it happened
+    only counts as late.
+    """
     job = WindowTriangles(spark, scratch_dir(spark, "output"))
-    _backfill(job, spark, sf_dir, "edge_events")
-    return job.windows.read()
+    return _backfill(job, spark, sf_dir, "edge_events")
 
 
 STREAM_WINDOW_TRIANGLES_SQL = """
@@ -93,10 +110,13 @@ STREAM_WINDOW_TRIANGLES_SQL = """
 
 
 def stream_closure_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each arriving link, the triangles it closes in the stored graph."""
+    """For each arriving link, the triangles it closes in the stored graph.
+
+    A link that closes none joins strangers. Returns `(event_id, n_common, linked)` once per `add`
+    event, even if it is delivered again. The graph itself stays as it is.
+    """
     job = ClosureScores(read_graph(spark, sf_dir), scratch_dir(spark, "output"))
-    _backfill(job, spark, sf_dir, "edge_events")
-    return job.scores.read()
+    return _backfill(job, spark, sf_dir, "edge_events")
 
 
 STREAM_CLOSURE_SCORES_SQL = f"""
@@ -113,7 +133,10 @@ STREAM_CLOSURE_SCORES_SQL = f"""
 
 
 def stream_triangle_estimate(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The last running estimate of the triangle total, made from a quarter of the edges."""
+    """The last running estimate of the triangle total, made from a quarter of the edges.
+
+    Streams `graph_edges` and returns one row `(n_rows, n_kept, estimate)`: the rows read, the edges
+    remembered, and 64 times the triangles among those.
+    """
     job = RunningEstimate(spark, scratch_dir(spark, "output"))
-    _backfill(job, spark, sf_dir, "graph_edges")
-    return job.latest()
+    return _backfill(job, spark, sf_dir, "graph_edges")

@@ -1,35 +1,19 @@
-"""Queries on raw text: edge lines, neighbor lists and pair records."""
+"""Queries on tab-separated edge files, whose lines are in the table `edge_lines`."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wedgework.jobs import edge_files, records
+from wedgework.analytics import quality
+from wedgework.jobs import edge_files
 from wedgework.jobs.strict_load import StrictLoad
-from wedgework.operators import pairs
 from wedgework.plans.scratch import scratch_dir
-from wedgework.queries.common import LINES, graph_clauses, id_of, ids_of
+from wedgework.queries.sql import LINES, graph_clauses
 from wedgework.sources.edge_text import write_lines
-from wedgework.sources.records import parse_neighbor_lists, parse_pair_records
 from wedgework.sources.tables import read_table
 
 _LINE_GRAPH = f"{LINES}, {graph_clauses('lines')}"
 
-_LISTS = f"""
-    split AS (SELECT {id_of("node")} AS owner, {ids_of("neighbors")} AS ids FROM neighbor_lists),
-    lists AS (
-        SELECT row_number() OVER () AS record, owner, ids
-        FROM split WHERE owner IS NOT NULL AND list_count(ids) = len(ids)
-    ),
-    entries AS (SELECT record, owner AS node, unnest(ids) AS id FROM lists)"""
-
-_HANDED_PAIRS = f"""
-    split AS (SELECT {ids_of("pair_key")} AS ends, {ids_of("nodes")} AS ids FROM pair_records),
-    handed AS (
-        SELECT unnest(ids) AS node, ends[1] AS a, ends[2] AS b
-        FROM split WHERE len(ends) = 2 AND list_count(ends) = 2 AND list_count(ids) = len(ids)
-    )"""
-
 
 def _edge_folder(spark: SparkSession, sf_dir: str) -> str:
     """Unpack the table `edge_lines` into a folder of text files, the form the jobs read."""
@@ -39,7 +23,11 @@ def _edge_folder(spark: SparkSession, sf_dir: str) -> str:
 
 
 def text_to_responsible_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """From edge files to the stored number of triangles each node is responsible for."""
+    """From edge files to the stored number of triangles each node is responsible for.
+
+    Returns `(node, n_triangles)`. A triangle goes to its corner with the fewest neighbors, or at a
+    tie the lowest id, so the counts add up to the graph's triangles. Malformed lines are skipped.
+    """
     folder, output = _edge_folder(spark, sf_dir), scratch_dir(spark, "output")
     return edge_files.count_triangles(spark, folder, output, "degree", "drop").rows
 
@@ -49,7 +37,11 @@ TEXT_TO_RESPONSIBLE_COUNTS_SQL = f"""
 
 
 def text_to_triangle_listing(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """From edge files to text files that list each triangle once, as a node and its pair."""
+    """From edge files to text files that list each triangle once, as a node and its pair.
+
+    Returns the written lines as `(node, pair_key)`: the responsible corner, and the other two as
+    `a;b` with `a < b`. Malformed lines are skipped.
+    """
     folder, output = _edge_folder(spark, sf_dir), scratch_dir(spark, "output")
     return edge_files.list_triangles(spark, folder, output, "degree", "drop").rows
 
@@ -59,7 +51,12 @@ TEXT_TO_TRIANGLE_LISTING_SQL = f"""
 
 
 def text_to_run_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """From edge files to the triangle total, with an account of where every line went."""
+    """From edge files to the triangle total, with an account of where every line went.
+
+    Returns one row in which `n_lines` is the sum of `n_malformed`, `n_self_loops`, `n_edges` and
+    `n_repeats`, so that a load can be reconciled with its sender, followed by `n_nodes` and
+    `n_triangles`.
+    """
     folder, output = _edge_folder(spark, sf_dir), scratch_dir(spark, "output")
     return edge_files.summarize(spark, folder, output).rows
 
@@ -77,7 +74,10 @@ TEXT_TO_RUN_SUMMARY_SQL = f"""
 
 
 def edge_list_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Edge files as a stored, typed edge table, without their malformed lines."""
+    """Edge files as a stored, typed edge table, without their malformed lines.
+
+    Returns `(src, dst)` for every well-formed line. Direction, repeats and self-loops are kept.
+    """
     folder, output = _edge_folder(spark, sf_dir), scratch_dir(spark, "output")
     return edge_files.ingest_edges(spark, folder, output, "drop").rows
 
@@ -86,7 +86,12 @@ EDGE_LIST_INGEST_SQL = f"WITH {LINES} SELECT src, dst FROM lines WHERE NOT malfo
 
 
 def edge_list_strict_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each file's verdict and stored rows after an all-or-nothing load has run twice."""
+    """Each file's verdict and stored rows after an all-or-nothing load has run twice.
+
+    A file with any malformed line is `refused` and `first_bad_line` says where to look; the others
+    are `loaded`. The second run finds them stored and adds nothing, so `n_stored` is `n_lines` or
+    0.
+    """
     lines = read_table(spark, sf_dir, "edge_lines")
     target = StrictLoad(spark, scratch_dir(spark, "output"))
     target.load(lines)
@@ -105,7 +110,11 @@ EDGE_LIST_STRICT_LOAD_SQL = f"""
 
 
 def edge_list_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every malformed edge line with its place and the reason, as stored for the sender."""
+    """Every malformed edge line with its place and the reason, stored for the sender to repair.
+
+    Returns `(file_name, line_no, line, reason)`. The reason is the first that applies of `blank`,
+    `comment`, `missing_field`, `not_integer` and `out_of_range`.
+    """
     lines = read_table(spark, sf_dir, "edge_lines")
     return edge_files.quarantine_lines(lines, scratch_dir(spark, "output"))
 
@@ -122,47 +131,25 @@ EDGE_LIST_QUARANTINE_SQL = f"""
     FROM lines WHERE malformed"""
 
 
-def neighbor_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every accepted neighbor list expanded into its pairs, tagged with the list's owner."""
-    lists = parse_neighbor_lists(read_table(spark, sf_dir, "neighbor_lists"))
-    return pairs.neighbor_pairs(lists.accepted)
-
-
-NEIGHBOR_PAIRS_SQL = f"""
-    WITH {_LISTS}
-    SELECT x.id AS a, y.id AS b, x.node
-    FROM entries x JOIN entries y ON x.record = y.record AND x.id < y.id"""
+def edge_file_contributions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each edge file, the edges and triangles that the graph would lose without it.
 
+    Shows which deliveries matter and which only repeat others, before one is refused or withdrawn.
+    Returns `(file_name, n_lines, n_edges, n_sole_edges, n_sole_triangles)`.
+    """
+    return quality.edge_file_contributions(read_table(spark, sf_dir, "edge_lines"))
 
-def neighbor_lists_to_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """From exported neighbor lists to the stored number of closed pairs in each node's list."""
-    lists = read_table(spark, sf_dir, "neighbor_lists")
-    return records.count_from_neighbor_lists(lists, scratch_dir(spark, "output"))
 
-
-NEIGHBOR_LISTS_TO_COUNTS_SQL = f"""
-    WITH {_LISTS},
-    sets AS (SELECT DISTINCT node, id FROM entries WHERE node <> id),
-    links AS (SELECT DISTINCT least(node, id) AS a, greatest(node, id) AS b FROM sets)
-    SELECT x.node, count(*) AS n_triangles
-    FROM sets x JOIN sets y ON x.node = y.node JOIN links ON a = x.id AND b = y.id
-    GROUP BY x.node"""
-
-
-def responsible_node_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each delivered closed pair handed to every node in its list."""
-    delivered = parse_pair_records(read_table(spark, sf_dir, "pair_records"))
-    return pairs.responsible_node_edges(delivered.accepted)
-
-
-RESPONSIBLE_NODE_EDGES_SQL = f"WITH {_HANDED_PAIRS} SELECT node, a, b FROM handed"
-
-
-def pair_records_to_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """From delivered closed pairs to the stored count per responsible node."""
-    delivered = read_table(spark, sf_dir, "pair_records")
-    return records.count_from_pair_records(delivered, scratch_dir(spark, "output"))
-
-
-PAIR_RECORDS_TO_COUNTS_SQL = f"""
-    WITH {_HANDED_PAIRS} SELECT node, count(*) AS n_triangles FROM handed GROUP BY node"""
+EDGE_FILE_CONTRIBUTIONS_SQL = f"""
+    WITH {_LINE_GRAPH},
+    named AS (
+        SELECT file_name, least(src, dst) AS x, greatest(src, dst) AS y
+        FROM lines WHERE src <> dst GROUP BY ALL
+    ),
+    sole AS (FROM named QUALIFY count(*) OVER (PARTITION BY x, y) = 1),
+    lost AS (SELECT DISTINCT file_name, list_sort([node, x, y]) FROM sole JOIN corners USING (x, y))
+    SELECT file_name, n_lines,
+           (SELECT count(*) FROM named WHERE named.file_name = f.file_name) AS n_edges,
+           (SELECT count(*) FROM sole WHERE sole.file_name = f.file_name) AS n_sole_edges,
+           (SELECT count(*) FROM lost WHERE lost.file_name = f.file_name) AS n_sole_triangles
+    FROM (SELECT file_name, count(*) AS n_lines FROM lines GROUP BY file_name) f"""

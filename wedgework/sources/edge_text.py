@@ -1,16 +1,25 @@
-"""Tab-separated edge lists: FROM id, a tab, TO id and perhaps further fields, which are ignored."""
+"""Tab-separated edge lists: FROM id, a tab, TO id and perhaps further fields, which are ignored.
+
+An id is an optional sign and ASCII digits that fit 64 bits, with no white space; `007` is 7. Any
+other line is malformed, blank lines and headers included.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wedgework.functions.formulas import computed_once
 from wedgework.functions.ids import FIELD_SEPARATOR, ID_PATTERN
+from wedgework.plans.scratch import materialize
+from wedgework.plans.skew import profile_keys
 
 MALFORMED_MODES = ("fail", "drop")
 
 _TWO_IDS = rf"\A{ID_PATTERN}\t{ID_PATTERN}(?:\t|\z)"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# Spark reports a file's name with its special characters escaped as in a URL, except for `+`.
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,8 +29,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, inbox: str, **options: str) -> DataFrame:
     """`(file_name, line)` as a stream over the text files that arrive in `inbox`."""
-    files = spark.readStream.options(**options).text(inbox)
-    return files.selectExpr("_metadata.file_name AS file_name", "value AS line")
+    return spark.readStream.options(**options).text(inbox).selectExpr(_FILE_NAME, "value AS line")
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,19 +39,23 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     blocks' line counts are brought together to give the offsets.
     """
     block = ["file_name", "block_start"]
-    lines = spark.read.text(folder).selectExpr(
-        "_metadata.file_name AS file_name",
-        "_metadata.file_block_start AS block_start",
-        "monotonically_increasing_id() AS position",
-        "value AS line",
+    lines = materialize(
+        spark.read.text(folder).selectExpr(
+            _FILE_NAME,
+            "_metadata.file_block_start AS block_start",
+            "monotonically_increasing_id() AS position",
+            "value AS line",
+        )
+    )
+    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block_start"))
+    offsets = (
+        lines.groupBy(block)
+        .agg(F.count("*").alias("n_lines"), F.max("position").alias("last_position"))
+        .withColumn("shift", lines_so_far - F.col("last_position"))
     )
-    running = F.sum("count").over(Window.partitionBy("file_name").orderBy("block_start"))
-    offsets = lines.groupBy(block).count().withColumn("offset", running - F.col("count"))
-    in_block = F.row_number().over(Window.partitionBy(block).orderBy("position"))
-    return (
-        lines.withColumn("in_block", in_block)
-        .join(offsets, block)
-        .selectExpr("file_name", "offset + in_block AS line_no", "line")
+    blocks = profile_keys(offsets, block, "n_lines")
+    return blocks.join(lines, blocks.table, block).selectExpr(
+        "file_name", "position + shift AS line_no", "line"
     )
 
 
@@ -57,14 +69,6 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     lines.select(text).write.mode("append").text(folder)
 
 
-def _ends(line: Column) -> tuple[Column, Column, Column]:
-    """A line's first two fields as numbers, and whether both are well-formed ids."""
-    fields = F.substring_index(line, FIELD_SEPARATOR, 2)
-    src = F.substring_index(fields, FIELD_SEPARATOR, 1).try_cast("bigint")
-    dst = F.substring_index(fields, FIELD_SEPARATOR, -1).try_cast("bigint")
-    return src, dst, src.isNotNull() & dst.isNotNull() & line.rlike(_TWO_IDS)
-
-
 def parse_lines(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
     """Add `src` and `dst` to a frame with a `line` column.
 
@@ -73,17 +77,17 @@ def parse_lines(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
     """
     if on_malformed not in MALFORMED_MODES:
         raise ValueError(f"on_malformed must be one of {MALFORMED_MODES}, not {on_malformed!r}")
-    src, dst, well_formed = _ends(F.col("line"))
-    if on_malformed == "drop":
-        return lines.withColumns({"src": F.when(well_formed, src), "dst": F.when(well_formed, dst)})
-    error = F.raise_error(F.format_string("malformed edge line: '%s'", "line"))
-    # Both ends raise as well as the filter: later filters on them may be evaluated first.
-    return lines.where(F.when(well_formed, True).otherwise(error)).withColumns(
-        {
-            "src": F.when(well_formed, src).otherwise(error),
-            "dst": F.when(well_formed, dst).otherwise(error),
-        }
-    )
+    has_two_ids = F.col("line").rlike(_TWO_IDS)
+    head = F.substring_index("line", FIELD_SEPARATOR, 2)
+    fields = {
+        name: F.when(has_two_ids, F.substring_index(head, FIELD_SEPARATOR, side).try_cast("bigint"))
+        for name, side in (("_first", 1), ("_second", -1))
+    }
+    well_formed = F.expr("_first IS NOT NULL AND _second IS NOT NULL")
+    src, dst = (F.when(well_formed, F.col(name)) for name in fields)
+    if on_malformed == "fail":
+        src = src.otherwise(F.raise_error(F.format_string("malformed edge line: '%s'", "line")))
+    return lines.withColumns(fields).select(*lines.columns, computed_once(src=src, dst=dst))
 
 
 def edge_list_ingest(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
@@ -94,12 +98,12 @@ def edge_list_ingest(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The rows of `lines` that hold no edge, with the first `reason` that applies."""
     line = F.col("line")
-    _, _, well_formed = _ends(line)
     reason = (
-        F.when(line.rlike(r"\A[ \t]*\z"), "blank")
+        F.when(line.isNull() | line.rlike(r"\A[ \t]*\z"), "blank")
         .when(line.startswith("#"), "comment")
         .when(~line.rlike(r"\A[^\t]+\t[^\t]"), "missing_field")
         .when(~line.rlike(_TWO_IDS), "not_integer")
         .otherwise("out_of_range")
     )
-    return lines.where(~well_formed).withColumn("reason", reason)
+    rejected = parse_lines(lines, on_malformed="drop").where("src IS NULL")
+    return rejected.select(*lines.columns, reason.alias("reason"))

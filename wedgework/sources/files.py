@@ -12,21 +12,15 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    file_system, path = hadoop_path(spark, location)
+    return file_system.exists(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     file_system, path = hadoop_path(spark, folder)
     if not file_system.exists(path):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(path)]
-
-
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder and its parents if they are missing."""
-    file_system, path = hadoop_path(spark, folder)
-    file_system.mkdirs(path)
-
-
-def create_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file; fails if it exists."""
-    file_system, path = hadoop_path(spark, location)
-    file_system.create(path, False).close()

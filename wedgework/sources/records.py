@@ -3,6 +3,8 @@
 * neighbor list: `node`, `neighbors` as `n1;n2;...`
 * pair record: `pair_key` as `a;b`, `nodes` as `u1;u2;...` and an edge `marker`
 * listing line: a responsible node, a tab and a `pair_key`
+
+A record with any field that is not an id is rejected whole.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wedgework.functions.formulas import computed_once
 from wedgework.functions.ids import (
     FIELD_SEPARATOR,
     LIST_SEPARATOR,
@@ -31,24 +34,11 @@ class Validated(NamedTuple):
     rejected: DataFrame
 
 
-def _with_parsed(records: DataFrame, **fields: Column) -> DataFrame:
-    """Add `fields` through a generator, so that filters on them do not parse the text again."""
-    parsed = F.struct(*(value.alias(name) for name, value in fields.items()))
-    return records.select("*", F.inline(F.array(parsed)))
-
-
 def parse_neighbor_lists(records: DataFrame) -> Validated:
     """Accept the records whose owner and entries are all ids, as `(node, neighbors)`."""
-    checked = _with_parsed(
-        records, owner=parse_id(F.col("node")), entries=parse_id_list(F.col("neighbors"))
-    ).selectExpr(
-        "*",
-        "CASE WHEN owner IS NULL THEN 'bad_node' WHEN entries IS NULL THEN 'bad_entry' END reason",
-    )
-    return Validated(
-        checked.where("reason IS NULL").selectExpr("owner AS node", "entries AS neighbors"),
-        checked.where("reason IS NOT NULL").select(*records.columns, "reason"),
-    )
+    parsed = computed_once(owner=parse_id(F.col("node")), ids=parse_id_list(F.col("neighbors")))
+    reason = F.when(F.isnull("owner"), "bad_node").when(F.isnull("ids"), "bad_entry")
+    return _validated(records, parsed, reason, "owner AS node", "ids AS neighbors")
 
 
 def parse_pair_records(records: DataFrame) -> Validated:
@@ -56,18 +46,25 @@ def parse_pair_records(records: DataFrame) -> Validated:
 
     The key keeps the order in which it was written, and the marker is not looked at.
     """
-    checked = _with_parsed(
-        records, ends=parse_id_list(F.col("pair_key")), entries=parse_id_list(F.col("nodes"))
-    ).selectExpr(
-        "*",
-        "CASE WHEN NOT array_size(ends) <=> 2 THEN 'bad_key'"
-        " WHEN entries IS NULL THEN 'bad_entry' END AS reason",
-    )
+    parsed = computed_once(ends=parse_id_list(F.col("pair_key")), ids=parse_id_list(F.col("nodes")))
+    is_pair = F.array_size("ends").eqNullSafe(2)
+    reason = F.when(~is_pair, "bad_key").when(F.isnull("ids"), "bad_entry")
+    typed = ("get(ends, 0) AS a", "get(ends, 1) AS b", "ids AS nodes")
+    return _validated(records, parsed, reason, *typed)
+
+
+def _validated(records: DataFrame, parsed: Column, reason: Column, *typed: str) -> Validated:
+    checked = records.select("*", parsed).withColumn("reason", reason)
     return Validated(
-        checked.where("reason IS NULL").selectExpr(
-            "get(ends, 0) AS a", "get(ends, 1) AS b", "entries AS nodes"
-        ),
-        checked.where("reason IS NOT NULL").select(*records.columns, "reason"),
+        accepted=checked.where("reason IS NULL").selectExpr(*typed),
+        rejected=checked.where("reason IS NOT NULL").select(*records.columns, "reason"),
+    )
+
+
+def format_neighbor_lists(lists: DataFrame) -> DataFrame:
+    """`(node, neighbors)` lists of ids as neighbor-list records."""
+    return lists.select(
+        F.col("node").cast("string"), format_id_list(F.col("neighbors")).alias("neighbors")
     )
 
 

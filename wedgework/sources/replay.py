@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from wedgework.functions.formulas import Expression, as_column
 
-def in_batches(rows: DataFrame, position: str, n_batches: int = 3) -> list[DataFrame]:
-    """Split `rows` into batches of about equal size, in order of the integer SQL `position`.
+
+def in_batches(rows: DataFrame, position: Expression, n_batches: int = 3) -> list[DataFrame]:
+    """Split `rows` into batches of about equal size, in order of the number `position`.
 
     Every row is in exactly one batch. Rows without a position are in the first.
     """
     if n_batches < 2:
         return [rows]
-    shares = ", ".join(str(index / n_batches) for index in range(1, n_batches))
-    cuts = rows.selectExpr(f"approx_percentile({position}, array({shares}), 100)").first()[0]
-    batch = " + ".join(f"if({position} > {cut}L, 1, 0)" for cut in cuts or []) or "0"
-    return [rows.where(f"{batch} = {index}") for index in range(n_batches)]
+    position = as_column(position)
+    shares = [index / n_batches for index in range(1, n_batches)]
+    cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01)
+    batch = sum((F.when(position > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    return [rows.where(batch == index) for index in range(n_batches)]

@@ -1,16 +1,18 @@
 """Result tables that a job can write again after a failure without losing or doubling rows.
 
-A table is a folder of ordinary Spark outputs, one per numbered version:
+A table is a folder of ordinary Spark outputs, one for each numbered version:
 
-    <table>/data/<version>-<kind>-<attempt>/part-*
-    <table>/commits/<version>-<kind>-<attempt>      empty marker, made once the data is complete
+    <table>/<version>-<kind>-<attempt>/part-*, _SUCCESS
 
-Readers see committed outputs only, so a write appears whole or not at all, and writing a version
-that is already committed does nothing. Nothing is overwritten or deleted. A table has one writer.
+Only outputs with Spark's `_SUCCESS` marker count, so a write appears whole or not at all, and
+writing a version that is already there does nothing. Nothing is overwritten or deleted, which keeps
+the last result readable while the next is made. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import logging
+import re
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -19,19 +21,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wedgework.plans import settings
+from wedgework.plans.joins import can_broadcast, sized
 from wedgework.plans.scratch import materialize_counted
-from wedgework.sources.files import create_marker, list_names
+from wedgework.sources.files import exists, hadoop_path, list_names
+
+logger = logging.getLogger(__name__)
 
 # A delta adds to the versions before it; a snapshot replaces them and a delta of its own version.
 DELTA, SNAPSHOT = "delta", "snapshot"
 MAX_DELTAS = 32
 
+_OUTPUT_NAME = re.compile(rf"([0-9]+)-({DELTA}|{SNAPSHOT})-[0-9a-f]+")
+# About the least that a row of ids takes in a file.
+_BYTES_PER_ROW = 8
+
+
+class Output(NamedTuple):
+    """One complete write to a table."""
 
-class Commit(NamedTuple):
     version: int
     kind: str
-    name: str
+    folder: str
 
 
 class StoredTable:
@@ -43,49 +53,58 @@ class StoredTable:
         self.schema = schema
         self.file_format = file_format
         self.columns = StructType.fromDDL(schema).names
+        self._complete: set[str] = set()
 
-    def commits(self) -> list[Commit]:
+    def outputs(self) -> list[Output]:
         """All complete writes, oldest first."""
-        names = list_names(self.spark, f"{self.folder}/commits")
-        return sorted(Commit(int(name.split("-")[0]), name.split("-")[1], name) for name in names)
+        found = []
+        for name in filter(None, map(_OUTPUT_NAME.fullmatch, list_names(self.spark, self.folder))):
+            folder = f"{self.folder}/{name[0]}"
+            if folder in self._complete or exists(self.spark, f"{folder}/_SUCCESS"):
+                self._complete.add(folder)
+                found.append(Output(int(name[1]), name[2], folder))
+        return sorted(found)
 
     @property
     def version(self) -> int:
-        """The latest committed version; -1 for a table that was never written."""
-        return max((commit.version for commit in self.commits()), default=-1)
+        """The latest complete version; -1 for a table that was never written."""
+        return max((output.version for output in self.outputs()), default=-1)
 
     def folders(self) -> list[str]:
         """The folders that make up the current content, for tools that read the files directly."""
-        return [self._location(commit.name) for commit in self._current()]
+        return [output.folder for output in self._current()]
 
     def superseded(self) -> list[str]:
-        """The folders of replaced versions and broken attempts, for a retention job to remove."""
-        needed = {commit.name for commit in self._current() + self._current(before=self.version)}
-        names = list_names(self.spark, f"{self.folder}/data")
-        return [self._location(name) for name in sorted(names) if name not in needed]
+        """The folders that neither readers nor a replay need, for a retention job to remove."""
+        latest = self.version
+        needed = {output.folder for output in self._current() + self._current(before=latest)}
+        names = map(_OUTPUT_NAME.fullmatch, sorted(list_names(self.spark, self.folder)))
+        past = [f"{self.folder}/{name[0]}" for name in names if name and int(name[1]) <= latest]
+        return [folder for folder in past if folder not in needed]
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that the table held before the given version."""
-        return self._scan(self._current(before), self.schema)
+        return self._content(self._current(before))
 
     def read_delta(self, version: int) -> DataFrame:
         """The rows that one version added."""
-        added = [commit for commit in self.commits() if commit[:2] == (version, DELTA)]
+        added = [output for output in self.outputs() if output[:2] == (version, DELTA)]
         return self._scan(added, self.schema)
 
     def look_up(self, rows: DataFrame, key: Sequence[str], before: int | None = None) -> DataFrame:
         """Add to `rows` the flag `is_stored` and each stored column `x` of its key as `stored_x`.
 
-        The keys of a small batch are broadcast, so the table is scanned but not shuffled.
+        The table must hold each key once at most. When a small batch meets a large table, its keys
+        are broadcast, so the table is scanned but not shuffled.
         """
-        key = list(key)
-        values = [f"{name} AS stored_{name}" for name in self.columns if name not in key]
-        stored = self.read(before).selectExpr(*key, *values, "true AS is_stored")
-        if self._current(before):
+        outputs, wanted = self._current(before), None
+        if not can_broadcast(self.spark, self._n_bytes(outputs) // _BYTES_PER_ROW):
             rows, n_rows = materialize_counted(rows)
-            if n_rows <= settings.broadcast_rows(self.spark):
-                stored = stored.join(F.broadcast(rows.select(key)), key, "left_semi")
-        return rows.join(stored, key, "left").fillna(False, "is_stored")
+            if can_broadcast(self.spark, n_rows):
+                wanted = sized(rows.select(*key), n_rows)
+        values = [f"{name} AS stored_{name}" for name in self.columns if name not in key]
+        stored = self._content(outputs, wanted).selectExpr(*key, *values, "true AS is_stored")
+        return rows.join(stored, list(key), "left").fillna(False, "is_stored")
 
     def unseen(self, rows: DataFrame, key: Sequence[str], before: int | None = None) -> DataFrame:
         """Those of `rows` whose key the table does not hold."""
@@ -104,35 +123,45 @@ class StoredTable:
         """Rewrite the current content as one snapshot, so that readers open fewer files."""
         current = self._current()
         if len(current) > 1:
-            self._write(self.read(), current[-1].version, SNAPSHOT)
+            self._write(self._content(current), current[-1].version, SNAPSHOT)
 
-    def _location(self, name: str) -> str:
-        return f"{self.folder}/data/{name}"
-
-    def _current(self, before: int | None = None) -> list[Commit]:
+    def _current(self, before: int | None = None) -> list[Output]:
         """The latest snapshot, if there is one, followed by the deltas after it."""
-        commits = [c for c in self.commits() if before is None or c.version < before]
-        snapshots = [index for index, commit in enumerate(commits) if commit.kind == SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
-
-    def _scan(self, commits: Sequence[Commit], schema: str) -> DataFrame:
-        if not commits:
+        outputs = [output for output in self.outputs() if before is None or output.version < before]
+        snapshots = [index for index, output in enumerate(outputs) if output.kind == SNAPSHOT]
+        return outputs[max(snapshots, default=0) :]
+
+    def _content(self, outputs: Sequence[Output], keys: DataFrame | None = None) -> DataFrame:
+        """The rows that `outputs` amount to, all of them or those with one of the `keys`."""
+        return self._scan(outputs, self.schema, keys)
+
+    def _scan(
+        self, outputs: Sequence[Output], schema: str, keys: DataFrame | None = None
+    ) -> DataFrame:
+        if not outputs:
+            # The limit tells the optimizer that there are no rows, so joins with them vanish.
             return self.spark.createDataFrame([], schema).limit(0)
-        folders = [self._location(commit.name) for commit in commits]
-        return self.spark.read.load(folders, self.file_format, schema)
+        rows = self.spark.read.load([output.folder for output in outputs], self.file_format, schema)
+        return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
+
+    def _n_bytes(self, outputs: Sequence[Output]) -> int:
+        places = (hadoop_path(self.spark, output.folder) for output in outputs)
+        return sum(file_system.getContentSummary(path).getLength() for file_system, path in places)
 
     def _write_once(self, rows: DataFrame, version: int | None, kind: str) -> None:
-        latest = self.version
+        current = self._current()
+        latest = current[-1].version if current else -1
         if version is not None and version <= latest:
             return
-        if kind == DELTA and len(self._current()) > MAX_DELTAS:
+        if kind == DELTA and len(current) > MAX_DELTAS:
             self.compact()
         self._write(rows, latest + 1 if version is None else version, kind)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        name = f"{version:010d}-{kind}-{uuid.uuid4().hex[:12]}"
-        rows.write.save(self._location(name), self.file_format)
-        create_marker(self.spark, f"{self.folder}/commits/{name}")
+        folder = f"{self.folder}/{version:010d}-{kind}-{uuid.uuid4().hex[:12]}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(folder, self.file_format)
+        logger.info("wrote %s", folder)
 
 
 class KeyedTable(StoredTable):
@@ -143,20 +172,6 @@ class KeyedTable(StoredTable):
         self.key = list(key)
         self.values = [name for name in self.columns if name not in self.key]
 
-    def read(self, before: int | None = None) -> DataFrame:
-        current = self._current(before)
-        base = self._scan([commit for commit in current if commit.kind == SNAPSHOT], self.schema)
-        deltas = [commit for commit in current if commit.kind == DELTA]
-        if not deltas:
-            return base
-        changes = latest = self._scan(deltas, f"{self.schema}, _version bigint, _deleted boolean")
-        if len(deltas) > 1:
-            latest = changes.groupBy(self.key).agg(
-                *(F.max_by(name, "_version").alias(name) for name in [*self.values, "_deleted"])
-            )
-        unchanged = base.join(changes, self.key, "left_anti").select(self.columns)
-        return unchanged.union(latest.where("NOT _deleted").select(self.columns))
-
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         self.upsert(rows, version)
 
@@ -166,19 +181,24 @@ class KeyedTable(StoredTable):
         marked = rows.selectExpr(*self.columns, f"{version}L AS _version", f"{delete} AS _deleted")
         self._write_once(marked, version, DELTA)
 
-
-class CounterTable(KeyedTable):
-    """A keyed table of counters. A key whose counters are all zero has no row."""
-
     def add(self, increments: DataFrame, version: int) -> None:
-        """Add `increments`, any number of rows per key, to the stored counters."""
+        """Add `increments`, one row per key, to the values. A key left with zeros is deleted."""
         all_zero = " AND ".join(f"{name} = 0" for name in self.values)
-        totals = (
-            increments.groupBy(self.key)
-            .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in self.values))
-            .where(f"NOT ({all_zero})")
-        )
-        updated = self.look_up(totals, self.key, before=version).selectExpr(
-            *self.key, *(f"{name} + coalesce(stored_{name}, 0) AS {name}" for name in self.values)
-        )
-        self.upsert(updated, version, delete=all_zero)
+        changed = self.look_up(increments.where(f"NOT ({all_zero})"), self.key, before=version)
+        sums = (f"{name} + coalesce(stored_{name}, 0) AS {name}" for name in self.values)
+        self.upsert(changed.selectExpr(*self.key, *sums), version, delete=all_zero)
+
+    def _content(self, outputs: Sequence[Output], keys: DataFrame | None = None) -> DataFrame:
+        snapshots = [output for output in outputs if output.kind == SNAPSHOT]
+        deltas = outputs[len(snapshots) :]
+        base = self._scan(snapshots, self.schema, keys)
+        if not deltas:
+            return base
+        changes = self._scan(deltas, f"{self.schema}, _version bigint, _deleted boolean", keys)
+        latest = changes
+        if len(deltas) > 1:
+            latest = changes.groupBy(self.key).agg(
+                *(F.max_by(name, "_version").alias(name) for name in [*self.values, "_deleted"])
+            )
+        unchanged = base.join(changes, self.key, "left_anti").select(self.columns)
+        return unchanged.union(latest.where("NOT _deleted").select(self.columns))

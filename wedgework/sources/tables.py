@@ -25,6 +25,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, inbox: str, name: str, **options: str) -> DataFrame:
     """Read Parquet files that arrive in `inbox` as a stream with the schema of table `name`."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(inbox)
+    return spark.readStream.options(**options).schema(SCHEMAS[name]).parquet(inbox)

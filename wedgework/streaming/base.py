@@ -13,6 +13,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wedgework.plans.scratch import scratch_scope
+
 
 class StreamJob(ABC):
     """A streaming job whose checkpoint and tables lie together below `output`."""
@@ -24,13 +26,21 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, version: int) -> None:
         """Apply one micro-batch. Versions start at 1, leaving 0 for an initial load."""
 
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """What the job has stored so far."""
+
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, for example with `processingTime="1 minute"`."""
         writer = stream.writeStream.option("checkpointLocation", f"{self.output}/checkpoint")
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.foreachBatch(lambda batch, index: self.process(batch, index + 1)).start()
+        return writer.foreachBatch(self._on_batch).start()
 
     def drain(self, stream: DataFrame) -> None:
         """Resume the job, process all that has arrived and stop."""
         self.start(stream, availableNow=True).awaitTermination()
+
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.process(batch, version=batch_id + 1)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wedgework.operators.edges import ENDS
+from wedgework.operators.edges import canonical_edges
 from wedgework.sources.edge_text import edge_list_ingest, malformed_lines
-from wedgework.sources.store import CounterTable, StoredTable
+from wedgework.sources.store import KeyedTable, StoredTable
 from wedgework.streaming.base import StreamJob
 
 
@@ -18,7 +18,7 @@ class EdgeIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(output)
-        self.edges = CounterTable(
+        self.edges = KeyedTable(
             spark, f"{output}/edges", "a bigint, b bigint, n_lines bigint", key=["a", "b"]
         )
         self.quarantine = StoredTable(
@@ -27,5 +27,8 @@ class EdgeIngest(StreamJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         self.quarantine.append(malformed_lines(batch), version)
-        links = edge_list_ingest(batch, on_malformed="drop").where("src <> dst")
-        self.edges.add(links.selectExpr(*ENDS, "1 AS n_lines"), version)
+        links = edge_list_ingest(batch, on_malformed="drop")
+        self.edges.add(canonical_edges(links, n_lines="count(*)"), version)
+
+    def result(self) -> DataFrame:
+        return self.edges.read()

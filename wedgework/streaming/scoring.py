@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wedgework.analytics.links import with_pair_evidence
-from wedgework.operators.edges import ENDS
+from wedgework.operators.edges import ENDS, links_only
 from wedgework.operators.graph import Graph
-from wedgework.plans.scratch import materialize
 from wedgework.sources.store import StoredTable
 from wedgework.streaming.base import StreamJob
 
@@ -23,6 +22,9 @@ class ClosureScores(StreamJob):
         )
 
     def process(self, batch: DataFrame, version: int) -> None:
-        adds = batch.where("op = 'add' AND src <> dst").selectExpr("event_id", *ENDS).distinct()
-        new = materialize(self.scores.unseen(adds, ["event_id"], before=version))
-        self.scores.append(with_pair_evidence(self.graph, new), version)
+        adds = links_only(batch.where("op = 'add'")).selectExpr("event_id", *ENDS).distinct()
+        new = self.scores.unseen(adds, ["event_id"], before=version)
+        self.scores.append(with_pair_evidence(self.graph, new, weighted=False), version)
+
+    def result(self) -> DataFrame:
+        return self.scores.read()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from wedgework.analytics.estimates import sample_edges
 from wedgework.jobs.maintenance import EdgeTable, NodeCounts
 from wedgework.operators.changes import formed_triangles
 from wedgework.operators.edges import canonical_edges
+from wedgework.plans.aggregates import add_up
 from wedgework.sources.store import StoredTable
 from wedgework.streaming.base import StreamJob
 
@@ -32,6 +31,9 @@ class TriangleDiscovery(StreamJob):
     def process(self, batch: DataFrame, version: int) -> None:
         self.triangles.append(_insert(self.edges, batch, version), version)
 
+    def result(self) -> DataFrame:
+        return self.triangles.read()
+
 
 class LiveNodeCounts(StreamJob):
     """Keeps each node's degree and triangles current over a stream of add and remove events."""
@@ -45,11 +47,15 @@ class LiveNodeCounts(StreamJob):
         self.edges.merge(batch, version)
         self.counts.refresh()
 
+    def result(self) -> DataFrame:
+        return self.counts.table.read()
+
 
 class RunningEstimate(StreamJob):
     """Estimates the triangle total after each batch while remembering one edge in `one_in`.
 
     An edge's hash decides whether it is remembered, so arriving often gives it no better chance.
+    `estimates` gains one row per batch, and the result is the latest: zeros before the first.
     """
 
     def __init__(self, spark: SparkSession, output: str, one_in: int = 4):
@@ -64,19 +70,17 @@ class RunningEstimate(StreamJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         found = _insert(self.kept, sample_edges(batch, self.one_in), version)
-        counters = ["n_rows", "n_kept", "n_found"]
-        parts = [
-            self.estimates.read_delta(version - 1).select(counters),
-            batch.selectExpr("count(*)", "0", "0"),
-            self.kept.read_delta(version).selectExpr("0", "count(*)", "0"),
-            found.selectExpr("0", "0", "count(*)"),
-        ]
-        totals = reduce(DataFrame.union, parts).agg(*(F.sum(name).alias(name) for name in counters))
-        estimate = f"double(n_found) * {self.one_in**3} AS estimate"
-        self.estimates.append(totals.selectExpr(f"{version}L AS batch", "*", estimate), version)
-
-    def latest(self) -> DataFrame:
-        """One row `(n_rows, n_kept, estimate)`; zeros before the first batch."""
-        names = ("n_rows", "n_kept", "estimate")
-        last = self.estimates.read_delta(self.estimates.version)
-        return last.selectExpr(*(f"coalesce(max({name}), 0) AS {name}" for name in names))
+        totals = add_up(
+            [],
+            self.estimates.read_delta(version - 1).select("n_rows", "n_kept", "n_found"),
+            batch.selectExpr("1 AS n_rows"),
+            self.kept.read_delta(version).selectExpr("1 AS n_kept"),
+            found.selectExpr("1 AS n_found"),
+        )
+        estimate = F.col("n_found") * float(self.one_in**3)
+        row = totals.withColumns({"batch": F.lit(version).cast("bigint"), "estimate": estimate})
+        self.estimates.append(row, version)
+
+    def result(self) -> DataFrame:
+        latest = self.estimates.read_delta(self.estimates.version)
+        return add_up([], latest.select("n_rows", "n_kept", "estimate"))

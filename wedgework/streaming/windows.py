@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wedgework.functions.formulas import MICROS_PER_HOUR
 from wedgework.operators.changes import formed_triangles
-from wedgework.operators.edges import ENDS
-from wedgework.sources.store import CounterTable, StoredTable
+from wedgework.operators.edges import ENDS, links_only
+from wedgework.plans.aggregates import add_up
+from wedgework.sources.store import KeyedTable, StoredTable
 from wedgework.streaming.base import StreamJob
 
 
@@ -31,11 +30,12 @@ class WindowTriangles(StreamJob):
     ):
         super().__init__(output)
         self.window = F.window("event_at", f"{window_hours} hours", f"{slide_hours} hours")
-        self.lateness = lateness_hours * MICROS_PER_HOUR
+        delay = F.unix_micros("logged_at") - F.unix_micros("event_at")
+        self.is_late = delay > lateness_hours * MICROS_PER_HOUR
         start = "window_start timestamp"
         self.edges = StoredTable(spark, f"{output}/edges", f"{start}, a bigint, b bigint")
         self.late = StoredTable(spark, f"{output}/late", f"{start}, event_id bigint")
-        self.windows = CounterTable(
+        self.windows = KeyedTable(
             spark,
             f"{output}/windows",
             f"{start}, n_edges bigint, n_triangles bigint, n_late bigint",
@@ -43,28 +43,31 @@ class WindowTriangles(StreamJob):
         )
 
     def process(self, batch: DataFrame, version: int) -> None:
-        adds = batch.where("op = 'add' AND event_at IS NOT NULL AND src <> dst").withColumn(
-            "window_start", self.window["start"]
-        )
-        is_late = f"unix_micros(logged_at) - unix_micros(event_at) > {self.lateness}"
+        adds = links_only(batch.where("op = 'add' AND event_at IS NOT NULL"))
+        adds = adds.withColumn("window_start", self.window["start"])
         for table, rows in (
-            (self.edges, adds.where(f"NOT {is_late}").selectExpr("window_start", *ENDS)),
-            (self.late, adds.where(is_late).select("window_start", "event_id")),
+            (self.edges, adds.where(~self.is_late).selectExpr("window_start", *ENDS)),
+            (self.late, adds.where(self.is_late).select("window_start", "event_id")),
         ):
             table.append(table.unseen(rows.distinct(), table.columns, before=version), version)
 
         new = self.edges.read_delta(version)
-        increments = [
-            new.selectExpr("window_start", "1 AS n_edges", "0 AS n_triangles", "0 AS n_late"),
-            self._new_triangles(new, version).selectExpr("a.window_start", "0", "1", "0"),
-            self.late.read_delta(version).selectExpr("window_start", "0", "0", "1"),
-        ]
-        self.windows.add(reduce(DataFrame.union, increments), version)
+        increments = add_up(
+            ["window_start"],
+            new.selectExpr("window_start", "1 AS n_edges"),
+            self._new_triangles(new, version).selectExpr("a.window_start", "1 AS n_triangles"),
+            self.late.read_delta(version).selectExpr("window_start", "1 AS n_late"),
+        )
+        self.windows.add(increments, version)
+
+    def result(self) -> DataFrame:
+        return self.windows.read()
 
     def _new_triangles(self, new: DataFrame, version: int) -> DataFrame:
         """The windows form one graph whose nodes are `(window_start, id)` pairs."""
-        earliest = new.selectExpr("coalesce(unix_micros(min(window_start)), 0)").first()[0]
+        earliest = new.selectExpr("unix_micros(min(window_start))").first()[0]
         # As a constant, the bound lets the scan skip the files of older windows.
-        old = self.edges.read(before=version).where(f"window_start >= timestamp_micros({earliest})")
+        is_open = F.col("window_start") >= F.timestamp_micros(F.lit(earliest).cast("bigint"))
+        old = self.edges.read(before=version).where(is_open)
         ends = [f"struct(window_start, {end} AS id) AS {end}" for end in ("a", "b")]
         return formed_triangles(old.selectExpr(*ends), new.selectExpr(*ends))
