@@ -16,7 +16,12 @@ from wedgework.queries.catalog import QUERIES
 from wedgework.session import build_session
 
 # On small inputs a query mostly waits for its next job to be planned, so several run side by side.
-N_PARALLEL_QUERIES = 6
+N_PARALLEL_QUERIES = 4
+
+
+def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
+    """Put the tests that wait for a query last, so that the others run in the meantime."""
+    items.sort(key=lambda item: "result" in item.fixturenames)
 
 
 @pytest.fixture(scope="session")
@@ -42,11 +47,6 @@ def strained(spark: SparkSession) -> SparkSession:
     return session
 
 
-@pytest.fixture(params=["spark", "strained"])
-def any_session(request: pytest.FixtureRequest) -> SparkSession:
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture(scope="session")
 def scenarios(
     spark: SparkSession, strained: SparkSession, tmp_path_factory: pytest.TempPathFactory
@@ -61,17 +61,19 @@ def scenarios(
     }
 
 
-@pytest.fixture(scope="session")
-def running_queries(
-    request: pytest.FixtureRequest, scenarios: dict[str, Scenario]
-) -> Iterator[dict[tuple[str, str], Future[pa.Table]]]:
+@pytest.fixture(scope="session", autouse=True)
+def running_queries(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
     """The queries whose `result` the selected tests need, started in the order of those tests."""
+    tests = [item for item in request.session.items if "result" in item.fixturenames]
+    needed = [(test.callspec.params["query"], test.callspec.params["case"]) for test in tests]
+    scenarios = request.getfixturevalue("scenarios") if needed else {}
 
     def run(query: str, case: str) -> pa.Table:
         return QUERIES[query].run(scenarios[case].spark, scenarios[case].folder).toArrow()
 
-    tests = [item for item in request.session.items if "result" in item.fixturenames]
-    needed = [(test.callspec.params["query"], test.callspec.params["case"]) for test in tests]
+    if any(query.startswith("stream_") for query, _ in needed):
+        # PySpark sets up its first `foreachBatch` without a lock, so that one must run alone.
+        run("stream_edge_ingest", "empty")
     pool = ThreadPoolExecutor(N_PARALLEL_QUERIES)
     yield {key: pool.submit(run, *key) for key in dict.fromkeys(needed)}
     pool.shutdown(cancel_futures=True)

@@ -60,10 +60,10 @@ class SmallGraph:
         return maximal
 
     def motifs(self) -> dict[str, int]:
-        sets = set(map(frozenset, self.edges))
+        around, sets = self.neighbors, set(map(frozenset, self.edges))
         for _ in range(2):
-            sets = {old | {new} for old in sets for node in old for new in self.neighbors[node] - old}
-        shapes = Counter(tuple(sorted(len(self.neighbors[n] & four) for n in four)) for four in sets)
+            sets = {old | {new} for old in sets for node in old for new in around[node] - old}
+        shapes = Counter(tuple(sorted(len(around[node] & four) for node in four)) for four in sets)
         return {name: shapes[degrees] for degrees, name in _MOTIFS.items()}
 
 

@@ -88,7 +88,8 @@ def odd_links(chance: random.Random) -> list[tuple[int, int]]:
     for hub, n_neighbors in zip(HUBS, (60, 45, 40)):
         links += [(hub, node) for node in chance.sample(crowd, n_neighbors)]
     for _ in range(9):
-        links += [pair for pair in combinations(chance.sample(crowd, 6), 2) if chance.random() < 0.7]
+        circle = chance.sample(crowd, 6)
+        links += [pair for pair in combinations(circle, 2) if chance.random() < 0.7]
     links += combinations([7, *range(100, 108)], 2)
     links += combinations(range(105, 111), 2)
     links += combinations(range(2**32, 2**32 + 5), 2)
@@ -115,7 +116,7 @@ def _sightings(chance: random.Random, links: list[tuple[int, int]]) -> list[tupl
 
 
 def _register(chance: random.Random, nodes: list[int]) -> list[tuple]:
-    districts = ["north", "north", "north", "North", "north ", "", None, "caf\xe9", "café"]
+    districts = ["north", "north", "north", "North", "north ", "", None, "caf\xe9", "cafe\u0301"]
     known = [node for node in nodes if node not in (7, 100, 303) and chance.random() < 0.9]
     rows = [(node, chance.choice(districts), chance.choice([None, False, True])) for node in known]
     return [*rows, (7, "north", True), (100, "", True), (303, None, True), (998, "south", True)]
@@ -148,7 +149,7 @@ def _candidates(chance: random.Random, links: list[tuple], nodes: list[int]) ->
         *[HUBS[:2], HUBS[1::-1]] * 30,
         *[(5, 5), (None, 5), (5, None), (None, None), (5, 997), (996, 997)],
     ]
-    return [(index - 9, *pair, chance.choice([None, True, False])) for index, pair in enumerate(pairs)]
+    return [(key, *pair, chance.choice([None, True, False])) for key, pair in enumerate(pairs, -9)]
 
 
 def _memberships(chance: random.Random, nodes: list[int]) -> list[tuple]:

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tests.support.brute_force import SmallGraph, components, grouped, levels
 from tests.support.compare import tuples
 from wedgework.functions.clique_search import clique_counts_in, maximal_cliques_in
-from wedgework.functions.kernels import component_sizes, label_components, settle_levels
+from wedgework.functions.kernels import circle_sizes, label_components, settle_levels
 
 repeatable = settings(deadline=None, derandomize=True, database=None)
 
@@ -34,7 +34,18 @@ def test_components(links):
     found = grouped((label, node) for node, label in tuples(label_components(table)))
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
     assert all(label in part for label, part in found.items())
-    assert dict(tuples(component_sizes(table))) == {name: len(part) for name, part in found.items()}
+
+
+@repeatable
+@given(ties_among(9, 3))
+def test_circles_of_different_nodes_stay_apart(corners):
+    expected = [
+        (node, len(part))
+        for node, links in grouped((node, link) for node, *link in corners).items()
+        for part in components({end for link in links for end in link}, links)
+    ]
+    found = circle_sizes(pa.table(list(zip(*corners)), names=["node", "a", "b"]))
+    assert sorted(tuples(found)) == sorted(expected)
 
 
 @repeatable

@@ -1,4 +1,4 @@
-"""Exact queries without SQL, against brute force or through a round trip."""
+"""Exact queries without SQL, against brute force or by reading back what they wrote."""
 
 from collections import Counter
 from itertools import combinations
@@ -64,7 +64,8 @@ def test_structural_clusters(scenario, result):
     graph = scenario.graph
 
     def is_strong(x, y):
-        return 4 * (len(graph.common(x, y)) + 2) ** 2 >= (graph.degree(x) + 1) * (graph.degree(y) + 1)
+        shared = len(graph.common(x, y)) + 2
+        return 4 * shared**2 >= (graph.degree(x) + 1) * (graph.degree(y) + 1)
 
     strong = {x: {y for y in around if is_strong(x, y)} for x, around in graph.neighbors.items()}
     cores = {node for node, partners in strong.items() if len(partners) >= 3}

@@ -2,7 +2,6 @@
 
 import math
 from collections import Counter
-from itertools import combinations
 
 import numpy as np
 import pytest
@@ -141,7 +140,8 @@ def test_local_clusters_cut_fewer_triangles_than_any_smaller_choice(scenario, re
         n_cut, conductance = cut_and_conductance(set(order))
         assert order[0] == seed
         assert all(row[2:] == [len(set(order)), n_cut, pytest.approx(conductance)] for row in rows)
-        assert all(conductance < cut_and_conductance(set(order[:n]))[1] for n in range(1, len(order)))
+        for size in range(1, len(order)):
+            assert conductance < cut_and_conductance(set(order[:size]))[1]
 
 
 @for_query("node_role_clusters", on=("odd", "odd_strained", "sf0.001", "sf0.01"))
@@ -164,7 +164,8 @@ def test_roles_are_settled_k_means_clusters_in_order_of_degree(scenario, result)
         return distances(labels).min(axis=1).sum()
 
     assert set(role) == set(range(5))
-    assert all(degree[role == x].mean() <= degree[role == y].mean() for x, y in combinations(range(5), 2))
+    mean_degrees = [degree[role == label].mean() for label in range(5)]
+    assert mean_degrees == sorted(mean_degrees)
     assert (distances(role).argmin(axis=1) == role).mean() >= 0.95
     cost = distances(role)[np.arange(len(role)), role].sum()
     assert cost <= 1.1 * min(map(cost_from_random_start, range(10)))
@@ -194,7 +195,8 @@ def test_models_score_every_row_in_its_split(query, scenario, result):
 @for_query("spam_node_model", "link_acceptance_model", on=("sf0.01", "sf0.1"))
 def test_models_rank_held_out_rows_well(query, case, scenario, result):
     labels = labels_of(query, scenario)
-    scores = grouped((labels[key], score) for key, split, score in tuples(result) if split == "test")
+    held_out = (row for row in tuples(result) if row[1] == "test")
+    scores = grouped((labels[key], score) for key, _, score in held_out)
     area_under_roc = (np.sign(np.subtract.outer(scores[True], scores[False])).mean() + 1) / 2
     needed = {
         "spam_node_model": {"sf0.01": 0.75, "sf0.1": 0.83},
@@ -209,8 +211,9 @@ def test_scores_ignore_held_out_labels_and_the_order_in_a_pair(query, spark, res
         return label if label is None or key % 5 else not label
 
     tables = odd_tables()
-    tables["graph_nodes"] = [(k, home, flipped(k, x)) for k, home, x in tables["graph_nodes"]]
-    tables["candidate_pairs"] = [(k, b, a, flipped(k, x)) for k, a, b, x in tables["candidate_pairs"]]
+    nodes, offers = tables["graph_nodes"], tables["candidate_pairs"]
+    tables["graph_nodes"] = [(key, home, flipped(key, label)) for key, home, label in nodes]
+    tables["candidate_pairs"] = [(key, b, a, flipped(key, label)) for key, a, b, label in offers]
     assert_same_table(QUERIES[query].run(spark, write_tables(tmp_path, **tables)).toArrow(), result)
 
 

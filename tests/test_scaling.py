@@ -46,7 +46,8 @@ def shuffling(spark):
 
 def skewed(session):
     """3,000 rows of which a third have the key 0 and a sixth have none."""
-    return session.range(3000).selectExpr("id", "if(id % 3 = 0, 0, if(id % 6 = 1, NULL, id)) AS key")
+    key = "if(id % 3 = 0, 0, if(id % 6 = 1, NULL, id)) AS key"
+    return session.range(3000).selectExpr("id", key)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -61,7 +62,8 @@ def test_splitting_hot_keys_changes_no_join(shuffling, how):
 def test_a_hot_key_is_spread_over_the_tasks(shuffling):
     many, few = skewed(shuffling), shuffling.range(3000).toDF("key")
     assert largest_task_share(many.join(few, "key", "left")) > 1 / 3
-    assert largest_task_share(find_hot_keys(many, 3000, "key").join(many, few, "key", "left")) < 0.15
+    hot = find_hot_keys(many, 3000, "key")
+    assert largest_task_share(hot.join(many, few, "key", "left")) < 0.15
 
 
 def test_joins_that_would_return_copies_are_refused(shuffling):

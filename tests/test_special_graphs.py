@@ -47,7 +47,8 @@ def ring_of_cliques(spark):
 @pytest.mark.parametrize("bulk_rows", [1, 4, 8])
 def test_basket_counts_do_not_depend_on_which_baskets_are_bulk(spark, bulk_rows):
     chance = random.Random(bulk_rows)
-    baskets = [chance.choices(range(45), k=chance.choice([2, 2, 3, 3, 4, 6, 12])) for _ in range(40)]
+    sizes = [2, 2, 3, 3, 4, 6, 12]
+    baskets = [chance.choices(range(45), k=chance.choice(sizes)) for _ in range(40)]
     rows = [(index, item) for index, items in enumerate(baskets) for item in items]
     expected = SmallGraph(pair for items in baskets for pair in combinations(items, 2))
     counts = basket_triangle_counts(frame(spark, rows, BASKETS), bulk_rows)
@@ -59,14 +60,16 @@ def test_a_giant_basket_is_counted_without_its_pairs(spark):
     giant = spark.range(n).selectExpr("0L AS basket", "id AS item")
     counts = basket_triangle_counts(giant.union(frame(spark, [(1, -1), (1, 0), (1, 1)], BASKETS)))
     inside = math.comb(n - 1, 2)
-    assert bag(counts.groupBy("n_triangles").count()) == bag([(1, 1), (inside + 1, 2), (inside, n - 2)])
+    n_items_with = dict(counts.groupBy("n_triangles").count().collect())
+    assert n_items_with == {1: 1, inside + 1: 2, inside: n - 2}
 
 
 @pytest.mark.parametrize("span_hours", [1, 3])
 def test_loops_among_many_close_and_equal_times(spark, span_hours):
     chance, span = random.Random(span_hours), timedelta(hours=span_hours)
     ticks = [START + timedelta(minutes=20 * index) for index in range(24)]
-    times = {arc: chance.sample(ticks, chance.choice([1, 2, 9])) for arc in permutations(range(5), 2)}
+    arcs = permutations(range(5), 2)
+    times = {arc: chance.sample(ticks, chance.choice([1, 2, 9])) for arc in arcs}
     starts = grouped(
         ((x, y, z), first)
         for x, y, z in permutations(range(5), 3)
@@ -115,7 +118,8 @@ def test_one_large_clique_is_counted_without_listing_its_subsets(spark):
     graph = Graph.from_edges(frame(spark, combinations(range(60), 2)))
     totals = cliques.clique_totals(graph, max_size=7)
     assert bag(totals) == bag((k, math.comb(60, k)) for k in range(3, 8))
-    assert bag(cliques.large_clique_estimates(graph)) == bag((k, math.comb(60, k)) for k in (6, 7, 8))
+    guesses = cliques.large_clique_estimates(graph)
+    assert bag(guesses) == bag((k, math.comb(60, k)) for k in (6, 7, 8))
     assert bag(cliques.maximal_cliques(graph)) == bag([(list(range(60)),)])
 
 
@@ -144,7 +148,8 @@ def test_heaviest_triangles_whether_or_not_the_heavy_edges_suffice(spark, heavy_
     def is_heavy(a, b):
         return b < 18 if heavy_edges_close else a < 8 <= b
 
-    weight = {(a, b): (64 if is_heavy(a, b) else 2) + a * b % 5 for a, b in combinations(range(30), 2)}
+    edges = combinations(range(30), 2)
+    weight = {(a, b): (64 if is_heavy(a, b) else 2) + a * b % 5 for a, b in edges}
 
     def order(triangle):
         sides = [weight[side] for side in combinations(triangle, 2)]
@@ -163,7 +168,8 @@ def test_rare_triangles_are_counted_rather_than_guessed(spark):
 
 
 def test_partition_recovers_planted_communities(ring_of_cliques):
-    assert all(row.community == row.node // 10 * 10 for row in cohesive_partition(ring_of_cliques).collect())
+    homes = cohesive_partition(ring_of_cliques).select("node", "community")
+    assert bag(homes) == bag((first + i, first) for first in range(0, 50, 10) for i in range(6))
 
 
 def test_local_clusters_recover_the_community_of_each_seed(spark, ring_of_cliques):
@@ -174,7 +180,8 @@ def test_local_clusters_recover_the_community_of_each_seed(spark, ring_of_clique
 
 def test_fewer_distinct_points_than_roles_get_one_role_each(spark):
     graph = Graph.from_edges(frame(spark, [(0, 1), (0, 2), (0, 3)]))
-    assert bag(node_role_clusters(graph).select("node", "role")) == bag([(0, 1), (1, 0), (2, 0), (3, 0)])
+    roles = node_role_clusters(graph).select("node", "role")
+    assert bag(roles) == bag([(0, 1), (1, 0), (2, 0), (3, 0)])
 
 
 def test_roles_from_a_small_sample_still_cover_all_nodes(small, graph):

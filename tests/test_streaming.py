@@ -93,6 +93,7 @@ def test_malformed_lines_of_arriving_files_are_kept_with_their_file(spark, tmp_p
 
 def test_batches_of_a_replay_are_in_order_and_hold_every_row(spark):
     rows = spark.range(90).selectExpr("id", "if(id % 30 = 0, NULL, id) AS position")
-    batches = [[row.position or 0 for row in part.collect()] for part in in_batches(rows, "position")]
+    parts = in_batches(rows, "position")
+    batches = [[row.position or 0 for row in part.collect()] for part in parts]
     assert sum(map(len, batches)) == 90 and min(map(len, batches)) > 20
     assert max(batches[0]) < min(batches[1]) and max(batches[1]) < min(batches[2])

@@ -57,8 +57,9 @@ def step_by_step_listing(graph, by):
 def test_counts_of_known_graphs(spark, name):
     edges, *expected = KNOWN_GRAPHS[name]
     graph = ww.Graph.from_edges(frame(spark, edges))
+    per_orientation = zip(("degree", "id", "both"), expected)
     assert bag(counts_by_orientation(graph)) == bag(
-        (by, *count) for by, counts in zip(("degree", "id", "both"), expected) for count in counts.items()
+        (by, *count) for by, counts in per_orientation for count in counts.items()
     )
     listing = ww.triangle_listing(graph)
     assert bag(ww.node_triangle_counts(listing)) == bag(expected[-1].items())
@@ -134,6 +135,7 @@ def test_tiles_cover_every_pair_once(spark, tile_side):
 
 def test_a_closed_pair_goes_to_every_entry_of_its_list(spark):
     rows = [(8, 9, [1, 2, 3]), (8, 9, [1, 1]), (5, 6, [])]
-    handed = ww.responsible_node_edges(frame(spark, rows, "a bigint, b bigint, nodes array<bigint>"))
+    closed = frame(spark, rows, "a bigint, b bigint, nodes array<bigint>")
+    handed = ww.responsible_node_edges(closed)
     assert bag(handed) == bag((node, 8, 9) for node in (1, 1, 1, 2, 3))
     assert bag(ww.responsible_node_counts(handed)) == bag([(1, 3), (2, 1), (3, 1)])

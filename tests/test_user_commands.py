@@ -9,6 +9,7 @@ from wedgework.jobs.maintenance import EdgeTable, NodeCounts
 from wedgework.queries.catalog import QUERIES
 
 DIAMOND = [(1, 2), (1, 3), (2, 3), (2, 4), (3, 4)]
+DIAMOND_COUNTS = [(1, 1), (2, 2), (3, 2), (4, 1)]
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -49,7 +50,7 @@ def stored(spark, output, capsys):
     ("command", "table", "expected"),
     [
         ("count --on-malformed drop", "counts", [(1, 1), (2, 1)]),
-        ("count --on-malformed drop --orientation both", "counts", [(1, 1), (2, 2), (3, 2), (4, 1)]),
+        ("count --on-malformed drop --orientation both", "counts", DIAMOND_COUNTS),
         ("ingest --on-malformed drop", "edges", [*DIAMOND, (4, 5)]),
         ("summary", "summary", [(7, 1, 0, 6, 0, 5, 2)]),
         ("quarantine", "quarantine", [("cut.txt", 2, "6", "missing_field")]),

@@ -74,7 +74,9 @@ def k_truss_edges(graph: Graph, k: int = 4) -> DataFrame:
         state = _add_to_sides(triangles.where(~is_weak), losses, 2 * totals["n_weak"], edges.hot)
 
 
-def _add_to_sides(triangles: DataFrame, amounts: DataFrame, n_amounts: int, hot: HotKeys) -> DataFrame:
+def _add_to_sides(
+    triangles: DataFrame, amounts: DataFrame, n_amounts: int, hot: HotKeys
+) -> DataFrame:
     """Add the third column of at most `n_amounts` edges to the triangles' sides that they are."""
     columns = triangles.columns
     for side in _SIDES:

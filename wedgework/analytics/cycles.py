@@ -4,11 +4,12 @@ A ring `(x, y, z)` has three *legs*, numbered 0 to 2. The first and last sightin
 most rings at once: either no combination of sightings is a loop, or all are.
 
 For the other rings combinations are still never listed, and the leg with the most sightings, the
-*heavy* one, is never expanded, because it may lie in very many rings. Each sighting of the other two
-legs is an *anchor*. It allows each other leg a range of times: the span after it for a later leg,
-the span before it for an earlier one. Given sightings of both light legs, the heavy leg fits between
-the start of one's range and the end of the other's. The number of loops is thus a sum of
-differences of ranks among the heavy leg's sightings, and each anchor adds its rank once per partner.
+*heavy* one, is never expanded, because it may lie in very many rings. Each sighting of the other
+two legs is an *anchor*. It allows each other leg a range of times: the span after it for a later
+leg, the span before it for an earlier one. Given sightings of both light legs, the heavy leg fits
+between the start of one's range and the end of the other's. The number of loops is thus a sum of
+differences of ranks among the heavy leg's sightings, to which each anchor adds its rank once for
+every partner on the other light leg.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from wedgework.functions.formulas import MICROS_PER_HOUR, floor_div
 from wedgework.operators.edges import links_only
 from wedgework.operators.graph import Graph
 from wedgework.operators.triangles import valued_triangles
+from wedgework.plans.aggregates import union_all
 from wedgework.plans.scratch import materialize, materialize_with_totals
 from wedgework.plans.skew import profile_keys
 
@@ -122,7 +124,7 @@ def _locate(probes: DataFrame, sightings: DataFrame) -> DataFrame:
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
     arc_hour = [*_ARC, "hour"]
-    timeline = sightings.selectExpr("*", "time AS seen").unionByName(probes, True)
+    timeline = union_all(sightings.selectExpr("*", "time AS seen"), probes)
     timeline = timeline.withColumn("hour", floor_div("time", MICROS_PER_HOUR))
 
     earlier, later = rows_before(_ARC, F.asc("hour")), rows_before(_ARC, F.desc("hour"))
@@ -165,7 +167,8 @@ def _sum_ranks(located: DataFrame) -> DataFrame:
         F.max(F.when(~is_earlier & is_end, F.col("previous"))).alias("later_last"),
     )
     # An anchor on the first or last leg is in a loop if the other two legs can come in order.
-    start = F.expr("if(leg <> 1 AND earlier_first < later_last, least(anchor, earlier_first), NULL)")
+    is_in_loop = F.expr("leg <> 1 AND earlier_first < later_last")
+    start = F.when(is_in_loop, F.least("anchor", "earlier_first"))
     return (
         per_anchor.groupBy(_RING)
         .agg(F.expr("sum(n_partners * heavy_rank) AS n_loops"), F.min(start).alias("first_start"))

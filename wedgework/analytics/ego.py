@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.kernels import component_sizes
+from wedgework.functions.kernels import circle_sizes
 from wedgework.operators.components import connected_components
 from wedgework.operators.graph import Graph
 from wedgework.operators.overlap import NeighborSets
@@ -21,7 +19,7 @@ from wedgework.plans import settings
 from wedgework.plans.aggregates import add_up, union_all
 from wedgework.plans.joins import spread
 from wedgework.plans.scratch import materialize, materialize_with_totals
-from wedgework.plans.skew import count_values, profile_keys
+from wedgework.plans.skew import count_values, profile_keys, rows_per_shard
 
 
 def ego_network_features(graph: Graph) -> DataFrame:
@@ -29,7 +27,9 @@ def ego_network_features(graph: Graph) -> DataFrame:
 
     Everything follows from degrees and triangle counts, so no ego network is ever built.
     """
-    ties = graph.ranked_half_edges.selectExpr("node", "1 AS degree", "neighbor_degree + 1 AS volume")
+    ties = graph.ranked_half_edges.selectExpr(
+        "node", "1 AS degree", "neighbor_degree + 1 AS volume"
+    )
     volume, n_inner = F.col("volume"), F.expr("degree + n_triangles")
     n_leaving = volume - 2 * n_inner
     return add_up(["node"], ties, triangle_corners(ranked_triangles(graph))).select(
@@ -76,10 +76,10 @@ def ego_networks(graph: Graph, centers: DataFrame) -> DataFrame:
 
 def neighborhood_circles(graph: Graph) -> DataFrame:
     """`(node, n_circles, n_singles, largest_circle)`: components among each node's neighbors."""
-    circles = _circle_sizes(materialize(ranked_triangles(graph)))
+    circles = _circles(materialize(ranked_triangles(graph)))
     n_singles = F.expr("sum(degree) - coalesce(sum(size), 0)")
     return (
-        union_all(graph.degrees, circles.select("component.node", "size"))
+        union_all(graph.degrees, *circles)
         .groupBy("node")
         .agg(
             (n_singles + F.count("size")).alias("n_circles"),
@@ -89,35 +89,46 @@ def neighborhood_circles(graph: Graph) -> DataFrame:
     )
 
 
-def _circle_sizes(triangles: DataFrame) -> DataFrame:
-    """`(component, size)` for the circles of two or more; `component.node` is their center.
+def _circles(triangles: DataFrame) -> list[DataFrame]:
+    """Parts of `(node, size)`, with a row for each circle of two or more.
 
     Each corner of a triangle links two of its node's neighbors. Ordinary neighborhoods are solved
-    whole, many to a task. Those of hubs are spread over all tasks as one components problem.
+    whole, many to a block. Those of hubs are spread over all tasks as one components problem.
     """
     spark = triangles.sparkSession
     nodes = profile_keys(count_values(triangles, "u", "v", "w"), "key", "count")
-    links = triangles.selectExpr("stack(3, u, v, w, v, u, w, w, u, v) AS (node, x, y)")
-    ends = ("struct(node, x AS neighbor) AS a", "struct(node, y AS neighbor) AS b")
-    block_rows = settings.min_shard_rows(spark)
+    corners = triangles.selectExpr("stack(3, u, v, w, v, u, w, w, u, v) AS (node, a, b)")
+    block_rows = min(rows_per_shard(spark, nodes.n_rows), settings.task_rows(spark))
 
     parts = []
     if nodes.largest > block_rows:
         hubs = nodes.table.where(F.col("count") > block_rows).selectExpr("key AS node")
         n_hubs = nodes.n_rows // block_rows
-        around_hubs = materialize(nodes.hot.join(links, hubs, "node", "left_semi", n_hubs))
-        components = connected_components(around_hubs.selectExpr(*ends))
-        parts.append(components.groupBy("component").agg(F.count("*").alias("size")))
-        links = nodes.hot.join(links, hubs, "node", "left_anti", n_hubs)
-
-    block = F.pmod(F.xxhash64("node"), max(1, math.ceil(nodes.n_rows / block_rows)))
-    solved = (
-        spread(links.withColumn("block", block), "block", n_rows=nodes.n_rows)
-        .selectExpr("block", *ends)
-        .groupBy("block")
-        .applyInArrow(component_sizes, "component struct<node:bigint,neighbor:bigint>, size bigint")
+        parts.append(_circles_of_hubs(nodes.hot.join(corners, hubs, "node", "left_semi", n_hubs)))
+        corners = nodes.hot.join(corners, hubs, "node", "left_anti", n_hubs)
+
+    block = F.pmod(F.xxhash64("node"), 1 + nodes.n_rows // block_rows)
+    blocks = spread(corners.withColumn("block", block), "block", n_rows=nodes.n_rows)
+    return [*parts, blocks.groupBy("block").applyInArrow(circle_sizes, "node bigint, size bigint")]
+
+
+def _circles_of_hubs(corners: DataFrame) -> DataFrame:
+    """Number the *spokes* from each hub to its neighbors, and find the components among those."""
+    corners = materialize(corners)
+    spokes = profile_keys(
+        corners.selectExpr("node", "explode(array(a, b)) AS neighbor")
+        .groupBy("node", "neighbor")
+        .count()
+        .withColumn("spoke", F.monotonically_increasing_id()),
+        ["node", "neighbor"],
+        "count",
     )
-    return union_all(solved, *parts)
+    for end in ("a", "b"):
+        numbers = spokes.table.selectExpr("node", f"neighbor AS {end}", f"spoke AS {end}_spoke")
+        corners = spokes.join(corners, numbers, ["node", end])
+    links = materialize(corners.selectExpr("a_spoke AS a", "b_spoke AS b"))
+    sizes = connected_components(links).groupBy("component").count().toDF("spoke", "size")
+    return sizes.join(spokes.table, "spoke").select("node", "size")
 
 
 def ego_anomaly_scores(graph: Graph) -> DataFrame:

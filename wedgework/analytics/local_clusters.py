@@ -45,7 +45,7 @@ def local_triangle_clusters(
 
 
 def _spread_mass(backed: Graph, seeds: DataFrame, n_steps: int, tolerance: float) -> DataFrame:
-    """`(seed, node, strength, mass, fresh)`: what has reached a node, and what it has yet to pass."""
+    """`(seed, node, strength, mass, fresh)`: what reached a node, and what it has yet to pass."""
     ties = backed.edges.selectExpr(
         "stack(2, a, b, b_strength, b, a, a_strength) AS (node, neighbor, neighbor_strength)",
         "support",
@@ -57,20 +57,21 @@ def _spread_mass(backed: Graph, seeds: DataFrame, n_steps: int, tolerance: float
     share = F.expr("fresh * support / strength") * (1 - RESTART)
     for _ in range(n_steps):
         state = materialize(state)
-        passed = backed.hubs.join(ties, state.where(is_ready), "node")
-        state = add_up(
-            ["seed", "node", "strength"],
-            state.withColumn("fresh", F.when(~is_ready, F.col("fresh"))),
-            passed.select("seed", "neighbor", "neighbor_strength", share, share).toDF(*state.columns),
+        kept = state.withColumn("fresh", F.when(~is_ready, F.col("fresh")))
+        passed = backed.hubs.join(ties, state.where(is_ready), "node").select(
+            "seed", "neighbor", "neighbor_strength", share, share
         )
+        state = add_up(["seed", "node", "strength"], kept.union(passed))
     return state
 
 
 def _best_sets(backed: Graph, favored: DataFrame, total_volume: int) -> DataFrame:
-    """Keep, of each seed's ranked nodes, the fewest from the top that have the least conductance."""
+    """Keep, of each seed's ranked nodes, the fewest from the top with the least conductance."""
     # Each edge is followed from its end with fewer edges, so a favored hub lists next to none.
     upwards = backed.edges.selectExpr(
-        "if(a_degree <= b_degree, a, b) AS node", "if(a_degree <= b_degree, b, a) AS other", "support"
+        "if(a_degree <= b_degree, a, b) AS node",
+        "if(a_degree <= b_degree, b, a) AS other",
+        "support",
     )
     inner = (
         backed.hubs.join(favored, upwards, "node")

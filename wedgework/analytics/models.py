@@ -84,7 +84,7 @@ def fit_and_score(
             key,
             split.alias("split"),
             F.when(~is_held_out, F.col(label).cast("double")).alias("label"),
-            *(F.expr(f"coalesce(double({value}), 0) AS {name}") for name, value in features.items()),
+            *(F.expr(f"coalesce(double({sql}), 0) AS {name}") for name, sql in features.items()),
         ),
         has_both="coalesce(min(label) < max(label), false)",
     )

@@ -89,9 +89,10 @@ def membership_butterflies(members: DataFrame) -> DataFrame:
     """`(group_id, n_members, n_butterflies)`: pairs of members that meet in another group too.
 
     A butterfly is a square in the graph of groups and members. Going by rank keeps the work low for
-    very large groups and for members of very many groups alike. At equal degree a group ranks higher.
+    very large groups and for members of very many groups alike. Of a group and a member with equal
+    degrees, the group ranks higher.
     """
-    seats = materialize(members.where("node_id IS NOT NULL").select("group_id", "node_id").distinct())
+    seats = materialize(members.select("group_id", "node_id").dropna().distinct())
     groups, people = (
         profile_keys(seats.groupBy(side).agg(F.count("*").alias("degree")), side, "degree")
         for side in seats.columns
@@ -113,7 +114,7 @@ def membership_butterflies(members: DataFrame) -> DataFrame:
 
 
 def _descending_paths(ties: DataFrame, neighbor_outranks: str, n_ties: int) -> DataFrame:
-    """`(top, middle, far)`: the paths through each `node` of `ties` on which `top` ranks highest."""
+    """`(top, middle, far)`: the paths through each `node` on which `top` ranks highest."""
     ties = ties.where("degree > 1 AND neighbor_degree > 1")
     upwards = ties.where(neighbor_outranks).selectExpr(
         "node", "degree", "neighbor AS top", "neighbor_degree AS top_degree"

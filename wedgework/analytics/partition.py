@@ -61,7 +61,8 @@ def _move_nodes(ties: Graph, labels: DataFrame) -> DataFrame:
     """Let every node join the community that holds most of its pull among the fewest strangers."""
     sizes = labels.groupBy("label").agg(F.count("*").alias("n_members"))
     homes = ties.nodes.join(labels, sizes, "label").select("node", "label", "n_members")
-    known = ties.nodes.join(ties.half_edges, homes.withColumnRenamed("node", "neighbor"), "neighbor")
+    next_door = homes.withColumnRenamed("node", "neighbor")
+    known = ties.nodes.join(ties.half_edges, next_door, "neighbor")
     offers = add_up(
         homes.columns,
         known.selectExpr(*homes.columns, "pull", "1 AS n_known"),
@@ -79,8 +80,8 @@ def _merge_fragments(ties: Graph, labels: DataFrame, min_bond: float) -> DataFra
         "least(a_label, b_label) AS a", "greatest(a_label, b_label) AS b", "pull"
     )
     between = materialize(add_up(["a", "b"], between))
-    volumes = half_edges(between).groupBy("node").agg(F.expr("sum(pull) volume"), F.expr("count(*) n"))
-    communities = profile_keys(volumes, "node", "n")
+    bonds = half_edges(between).selectExpr("node AS label", "pull AS volume", "1 AS n_bonds")
+    communities = profile_keys(add_up(["label"], bonds), "label", "n_bonds")
     mergers = (
         communities.attach(between.where("a < b"), communities.table, "a", "b")
         .selectExpr(

@@ -16,11 +16,11 @@ from wedgework.operators.triangles import (
     triangle_sides,
 )
 from wedgework.plans.aggregates import add_up, top_rows
-from wedgework.plans.joins import sized
+from wedgework.plans.joins import hashed, sized
 from wedgework.plans.scratch import materialize, materialize_with_totals
 
 # The steps of one plan share a single shuffle of the links; a longer plan takes longer to optimize.
-STEPS_PER_PLAN = 7
+STEPS_PER_PLAN = 4
 
 
 def top_triangle_nodes(graph: Graph, nodes: DataFrame, n: int = 100) -> DataFrame:
@@ -73,9 +73,9 @@ def triangle_weighted_rank(graph: Graph, steps: int = 20, damping: float = 0.85)
     new_score = ((1 - damping) * even + damping * F.sum("flow")).alias("score")
     scores = backed.degrees.select("node", F.lit(even).alias("score"))
     for step in range(1, steps + 1):
-        # The scores leave a step partitioned by node, so merging needs no broadcast in between.
+        # The scores leave a step partitioned by node, so a broadcast would only add a job.
         scores = (
-            backed.hubs.join(links, scores.hint("merge"), "node", "left")
+            backed.hubs.join(links, hashed(scores, backed.n_nodes), "node", "left")
             .selectExpr("score", "shares", "posexplode_outer(targets) AS (i, target)")
             .selectExpr("target AS node", "score * shares[i] AS flow")
             .groupBy("node")

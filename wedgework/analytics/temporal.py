@@ -91,4 +91,5 @@ def edge_removal_by_support(graph: Graph, events: DataFrame) -> DataFrame:
     )
     per_support = add_up(["support"], edges.where("n_edges = 1").drop("a", "b"))
     banded = per_support.withColumn("min_support", power_of_two_below("support")).drop("support")
-    return add_up(["min_support"], banded).withColumn("removed_share", ratio("n_removed", "n_edges"))
+    bands = add_up(["min_support"], banded)
+    return bands.withColumn("removed_share", ratio("n_removed", "n_edges"))

@@ -69,7 +69,7 @@ def clique_counts_in(
 
 
 def _thinned(branches: list[Branch], width: int, chance: random.Random) -> list[Branch]:
-    """About `width` of the branches, the promising ones more likely, reweighted to stand for all."""
+    """About `width` branches, the promising ones more likely, reweighted to stand for all."""
     promises = [weight * (1 + candidates.bit_count()) ** 2 for weight, candidates, *_ in branches]
     scale = width / sum(promises)
     shares = (min(1.0, promise * scale) for promise in promises)

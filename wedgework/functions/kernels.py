@@ -19,40 +19,35 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def label_components(links: pa.Table) -> pa.Table:
     """`(node, component)` for the ends of `(a, b)` links; a component is named by a member."""
-    nodes, root = _components(links)
-    return pa.table({"node": nodes, "component": nodes.take(root)})
+    nodes, ends = _numbered(np.concatenate([links["a"], links["b"]]))
+    return pa.table({"node": nodes, "component": nodes[_roots(ends.reshape(2, -1))]})
 
 
-def component_sizes(links: pa.Table) -> pa.Table:
-    """`(component, size)` for the components of `(a, b)` links, each named by a member."""
-    nodes, root = _components(links)
-    roots, sizes = np.unique(root, return_counts=True)
-    return pa.table({"component": nodes.take(roots), "size": sizes})
+def circle_sizes(corners: pa.Table) -> pa.Table:
+    """`(node, size)` for each component that the `(node, a, b)` links of one node make."""
+    nodes, owners = _numbered(corners["node"].to_numpy())
+    neighbors, ends = _numbered(np.concatenate([corners["a"], corners["b"]]))
+    spokes, links = _numbered(np.tile(owners, 2) * len(neighbors) + ends)
+    roots, sizes = np.unique(_roots(links.reshape(2, -1)), return_counts=True)
+    return pa.table({"node": nodes[spokes[roots] // len(neighbors)], "size": sizes})
 
 
-def _components(links: pa.Table) -> tuple[pa.Array, np.ndarray]:
-    """The distinct ends and the position of each one's root, by hooking and path halving."""
-    ends = pa.concat_arrays([*links["a"].chunks, *links["b"].chunks])
-    codes = _dense_codes(ends)
-    root = np.arange(codes.max() + 1)
-    open_links = codes.reshape(2, -1)
-    while open_links.size:
-        np.minimum.at(root, open_links.max(axis=0), open_links.min(axis=0))
-        while not np.array_equal(above := root[root], root):
-            root = above
-        open_links = root[open_links]
-        open_links = open_links[:, open_links[0] != open_links[1]]
-    position = np.empty_like(root)
-    position[codes] = np.arange(len(codes))
-    return ends.take(position), root
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, and for each of `values` its position among them."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
 
 
-def _dense_codes(values: pa.Array) -> np.ndarray:
-    """Number the distinct values from 0. A value is an id or a struct of two."""
-    if pa.types.is_struct(values.type):
-        first, second = map(_dense_codes, values.flatten())
-        values = pa.array(first * len(values) + second)
-    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+def _roots(links: np.ndarray) -> np.ndarray:
+    """The least number in each number's component, by hooking roots and halving paths."""
+    root = np.arange(links.max() + 1)
+    while links.size:
+        np.minimum.at(root, links.max(axis=0), links.min(axis=0))
+        while not np.array_equal(above := root[root], root):
+            root = above
+        links = root[links]
+        links = links[:, links[0] != links[1]]
+    return root
 
 
 def settle_levels(ties: pa.Table) -> pa.Table:
@@ -61,38 +56,39 @@ def settle_levels(ties: pa.Table) -> pa.Table:
     A row stands for `weight` ties of `item`. They are worth the least of `cap` and the current
     levels of those items in the `partner*` columns that belong to the block.
     """
-    encoded = ties["item"].combine_chunks().dictionary_encode()
-    items, owner = encoded.dictionary, encoded.indices.to_numpy()
-    partners = np.stack(
+    ties = ties.take(np.argsort(ties["item"].to_numpy()))
+    items, owner = _numbered(ties["item"].to_numpy())
+    n_rows = np.bincount(owner)
+    first_row = np.cumsum(n_rows) - n_rows
+    partners = np.column_stack(
         [
-            pc.coalesce(pc.index_in(ties[name], items), encoded.indices).to_numpy()
+            pc.coalesce(pc.index_in(ties[name], pa.array(items)), owner).to_numpy()
             for name in ties.column_names
             if name.startswith("partner")
         ]
     )
     cap, weight = ties["cap"].to_numpy(), ties["weight"].to_numpy()
-    start = np.empty(len(items), np.int64)
-    start[owner] = ties["level"].to_numpy()
-    by_owner, n_rows = np.argsort(owner), np.bincount(owner)
-    first_row = np.cumsum(n_rows) - n_rows
+    start = ties["level"].to_numpy()[first_row]
 
     level = start.copy()
-    in_doubt = np.flatnonzero(np.bincount(owner, weight * (cap == start[owner])) < start)
-    while in_doubt.size:
+    is_in_doubt = np.add.reduceat(weight * (cap == start[owner]), first_row) < start
+    while (in_doubt := np.flatnonzero(is_in_doubt)).size:
         lengths = n_rows[in_doubt]
         shifts = first_row[in_doubt] - (np.cumsum(lengths) - lengths)
-        rows = by_owner[np.arange(lengths.sum()) + np.repeat(shifts, lengths)]
-        worth = np.minimum(cap[rows], level[partners[:, rows]].min(axis=0))
-        backed = _h_indexes(worth, weight[rows], lengths)
-        falls = backed < level[in_doubt]
-        level[in_doubt[falls]] = backed[falls]
-        in_doubt = np.unique(partners[:, rows[np.repeat(falls, lengths)]])
-    lowered = np.flatnonzero(level < start)
-    return pa.table({"item": items.take(lowered), "level": level[lowered]})
+        rows = np.arange(lengths.sum()) + np.repeat(shifts, lengths)
+        worth = np.minimum.reduce([cap[rows], level[owner[rows]], *level[partners[rows]].T])
+        level[in_doubt] = _h_indexes(worth, weight[rows], lengths)
+        # A tie that was worth more than its item now is has lost value for its other items.
+        devalued = rows[worth > level[owner[rows]]]
+        others = partners[devalued]
+        is_in_doubt[in_doubt] = False
+        is_in_doubt[others[others != owner[devalued, None]]] = True
+    lowered = level < start
+    return pa.table({"item": items[lowered], "level": level[lowered]})
 
 
 def _h_indexes(worth: np.ndarray, weight: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """For each run of `lengths` rows, the greatest `h` with weight `h` on rows worth at least `h`."""
+    """For each run of `lengths` rows, the greatest `h` with weight `h` on rows worth `h`."""
     starts = np.cumsum(lengths) - lengths
     run = np.repeat(np.arange(len(lengths)), lengths)
     best_first = np.argsort(run * (worth.max() + 1) - worth, kind="stable")

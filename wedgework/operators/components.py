@@ -22,9 +22,8 @@ MAX_REMAINDER = 500_000
 def connected_components(links: DataFrame) -> DataFrame:
     """`(node, component)` for the ends of stored `(a, b)` links, which may repeat or be loops.
 
-    A node is an id or a struct of two. A component is named by one of its nodes, in no particular
-    order. Contraction goes on until what is left has been counted to be small, and one task then
-    finishes that remainder.
+    A component is named by one of its nodes, in no particular order. Contraction goes on until
+    what is left has been counted to be small, and one task then finishes that remainder.
     """
     max_remainder = min(MAX_REMAINDER, settings.task_rows(links.sparkSession))
     links = links.select("a", "b")
@@ -37,8 +36,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         if n_links <= max_remainder:
             break
 
-    schema = links.toDF("node", "component").schema
-    labels = links.coalesce(1).groupBy().applyInArrow(label_components, schema)
+    remainder = links.coalesce(1).groupBy()
+    labels = remainder.applyInArrow(label_components, "node bigint, component bigint")
     for step in reversed(steps):
         # A node has no more children than neighbors, so the step's hot keys cover this join too.
         labels = step.attach(step.table, labels, "parent").selectExpr(

@@ -31,6 +31,7 @@ logger = logging.getLogger(__name__)
 
 # Work is planned for bands of levels: one per level up to 32, then one per doubling.
 _SINGLE_LEVELS = 32
+_N_BANDS = _SINGLE_LEVELS + 64
 
 
 def peel_levels(ties: DataFrame) -> DataFrame:
@@ -61,11 +62,13 @@ def _views(state: DataFrame, names: Sequence[str]) -> DataFrame:
     The columns are `item`, `level`, `worth` (the least level in the tie), `shaken`, and for each
     of the other items `partner<i>` and `level<i>`.
     """
-    columns = [("item", "level")] + [(f"partner{i}", f"level{i}") for i in range(1, len(names))]
+    columns = ["item", "level"]
+    for i in range(1, len(names)):
+        columns += [f"partner{i}", f"level{i}"]
     rotations = [name for i in range(len(names)) for name in [*names[i:], *names[:i]]]
-    stacked = F.stack(F.lit(len(names)), *(x for name in rotations for x in (name, f"{name}_level")))
+    values = [value for name in rotations for value in (name, f"{name}_level")]
     return state.select(
-        stacked.alias(*(name for pair in columns for name in pair)),
+        F.stack(F.lit(len(names)), *values).alias(*columns),
         F.least(*(f"{name}_level" for name in names)).alias("worth"),
         "last_worth",
     ).withColumn("shaken", F.expr("worth < level AND level <= last_worth"))
@@ -81,9 +84,9 @@ def _lowered(found: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _band(level: str) -> str:
-    """SQL for a level's band. There are fewer than a hundred bands, however deep the levels go."""
+    """SQL for the band of the level in the given column."""
     doublings = f"ceil(log2({level} / {_SINGLE_LEVELS}))"
-    return f"if({level} <= {_SINGLE_LEVELS}, {level}, {_SINGLE_LEVELS} + {doublings})"
+    return f"int(if({level} <= {_SINGLE_LEVELS}, {level}, {_SINGLE_LEVELS} + {doublings}))"
 
 
 class _Blocks:
@@ -106,12 +109,14 @@ class _Blocks:
         self.by_band[band] = range(first, self.n_blocks)
 
     def of(self, item: str, level: str) -> Column:
-        """An item's block, or null."""
-        cases = " ".join(
-            f"WHEN {band} THEN {blocks.start} + pmod(hash({item}), {len(blocks)})"
-            for band, blocks in self.by_band.items()
+        """An item's block, or -1."""
+        resting = range(-1, 0)
+        spans = [self.by_band.get(band, resting) for band in range(_N_BANDS)]
+        first, count = (
+            f"array({', '.join(map(str, values))})[{_band(level)}]"
+            for values in zip(*((span.start, len(span)) for span in spans))
         )
-        return F.expr(f"CASE {_band(level)} {cases} END")
+        return F.expr(f"{first} + pmod(hash({item}), {count})")
 
     def shared(self) -> list[int]:
         """The bands that are divided among several blocks."""
@@ -138,7 +143,9 @@ def _plan_blocks(views: DataFrame) -> _Blocks:
 
 def _settle(views: DataFrame, blocks: _Blocks, items: KeyProfile) -> DataFrame:
     """`(item, level)` for the items that fall while everything outside their block stands still."""
-    rows = views.withColumn("block", blocks.of("item", "level")).where("block IS NOT NULL")
+    # A tie worth 1 holds nothing up. It is only sent to make an item that it has shaken fall.
+    rows = views.where("worth > 1 OR shaken").withColumn("block", blocks.of("item", "level"))
+    rows = rows.where("block >= 0")
     if blocks.shared():
         shared = F.expr(_band("level")).isin(blocks.shared())
         shaken, n_shaken = materialize_counted(

@@ -27,15 +27,19 @@ def can_broadcast(spark: SparkSession, n_rows: int) -> bool:
 def sized(rows: DataFrame, n_rows: int) -> DataFrame:
     """Choose how to join narrow `rows` that are known to number at most `n_rows`.
 
-    Few rows are broadcast. More are hashed partition by partition while a partition fits in
-    memory, and beyond that the join is left to Spark, which sorts and spills.
+    Few rows are broadcast; more are shuffled as in `hashed`.
+    """
+    return F.broadcast(rows) if can_broadcast(rows.sparkSession, n_rows) else hashed(rows, n_rows)
+
+
+def hashed(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Join at most `n_rows` narrow `rows` through a hash table for each shuffle partition.
+
+    If a partition would not fit in memory, the join is left to Spark, which sorts and spills.
     """
     spark = rows.sparkSession
-    if can_broadcast(spark, n_rows):
-        return F.broadcast(rows)
-    if n_rows <= settings.task_rows(spark) * settings.shuffle_partitions(spark):
-        return rows.hint("shuffle_hash")
-    return rows
+    fits = n_rows <= settings.task_rows(spark) * settings.shuffle_partitions(spark)
+    return rows.hint("shuffle_hash") if fits else rows
 
 
 def balanced_join(
@@ -85,6 +89,7 @@ def with_shards(
     """Add the shard column `name` to both sides of a join.
 
     A row is dealt by a hash of its content, so a task that is run again sends it the same way.
+    That content must not depend on the order of earlier rows: sort any list gathered into it.
     """
     return (
         dealt.withColumn(name, F.pmod(F.xxhash64(*dealt.columns), n_shards).cast("int")),

@@ -99,11 +99,11 @@ class KeyProfile:
     def join(
         self, rows: DataFrame, values: DataFrame, on: str | Sequence[str], how: str = "inner"
     ) -> DataFrame:
-        """`HotKeys.join` with `values` that have at most one narrow row for each of these keys."""
+        """`HotKeys.join` with `values` that have at most one narrow row per key."""
         return self.hot.join(rows, values, on, how, n_few=self.n_keys)
 
     def attach(self, rows: DataFrame, values: DataFrame, *columns: str) -> DataFrame:
-        """`HotKeys.attach` with `values` that have at most one narrow row for each of these keys."""
+        """`HotKeys.attach` with `values` that have at most one narrow row per key."""
         return self.hot.attach(rows, values, *columns, n_values=self.n_keys)
 
 
@@ -115,7 +115,7 @@ def profile_keys(counts: DataFrame, key: str | Sequence[str], count: str) -> Key
         n_rows=f"coalesce(sum({count}), 0)",
         largest=f"coalesce(max({count}), 0)",
     )
-    shard_rows = _shard_rows(counts.sparkSession, totals["n_rows"])
+    shard_rows = rows_per_shard(counts.sparkSession, totals["n_rows"])
     hot = NO_HOT_KEYS
     if totals["largest"] > shard_rows:
         hot = _hottest(table, [key] if isinstance(key, str) else key, count, shard_rows)
@@ -129,13 +129,14 @@ def count_values(rows: DataFrame, *columns: str) -> DataFrame:
 
 def find_hot_keys(rows: DataFrame, n_rows: int, *columns: str) -> HotKeys:
     """The values that are hot in `columns`, taken together, of at most `n_rows` rows."""
-    shard_rows = _shard_rows(rows.sparkSession, n_rows)
+    shard_rows = rows_per_shard(rows.sparkSession, n_rows)
     if n_rows <= shard_rows:
         return NO_HOT_KEYS
     return _hottest(count_values(rows, *columns), ["key"], "count", shard_rows)
 
 
-def _shard_rows(spark: SparkSession, n_rows: int) -> int:
+def rows_per_shard(spark: SparkSession, n_rows: int) -> int:
+    """The most rows that a key may have, in a table of `n_rows`, without being hot."""
     return max(settings.min_shard_rows(spark), n_rows // settings.max_shards(spark))
 
 

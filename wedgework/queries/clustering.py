@@ -187,8 +187,8 @@ def triangle_centrality(spark: SparkSession, sf_dir: str) -> DataFrame:
 TRIANGLE_CENTRALITY_SQL = f"""
     WITH {GRAPH},
     near AS (
-        SELECT unnest([a, b]) AS center, unnest([b, a]) AS node, support > 0 AS partner FROM supports
-        UNION ALL SELECT node, node, true FROM nodes
+        SELECT unnest([a, b]) AS center, unnest([b, a]) AS node, support > 0 AS partner
+        FROM supports UNION ALL SELECT node, node, true FROM nodes
     )
     SELECT center AS node,
            coalesce(sum(n_triangles / if(partner, 3, 1))

@@ -1,7 +1,7 @@
 """Queries that backfill a streaming job from a recorded table and return its stored result.
 
-The table's rows are delivered unchanged, in three batches, to a folder that the job watches. The job
-stops after each and resumes from its checkpoint. No result depends on where the batches are cut.
+The table's rows are delivered unchanged, in three batches, to a folder that the job watches. The
+job stops after each and resumes from its checkpoint. No result depends on where batches are cut.
 """
 
 from __future__ import annotations

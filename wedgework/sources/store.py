@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wedgework.plans.joins import can_broadcast, sized
+from wedgework.plans.joins import can_broadcast, hashed, sized
 from wedgework.plans.scratch import materialize_counted
 from wedgework.sources.files import exists, hadoop_path, list_names
 
@@ -102,6 +102,7 @@ class StoredTable:
             rows, n_rows = materialize_counted(rows)
             if can_broadcast(self.spark, n_rows):
                 wanted = sized(rows.select(*key), n_rows)
+            rows = hashed(rows, n_rows)
         values = [f"{name} AS stored_{name}" for name in self.columns if name not in key]
         stored = self._content(outputs, wanted).selectExpr(*key, *values, "true AS is_stored")
         return rows.join(stored, list(key), "left").fillna(False, "is_stored")
