@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 import duckdb
 import numpy as np
@@ -38,6 +38,15 @@ def bag(rows: DataFrame | pa.Table | Iterable[tuple]) -> Counter[tuple]:
     return Counter(tuple(tuple(x) if isinstance(x, list) else x for x in row) for row in rows)
 
 
+def area_under_roc(scores: list[tuple], labels: Mapping[int, bool | None]) -> float:
+    """The chance that, of held-out `(key, split, score)` rows, a true one beats a false one."""
+    true, false = (
+        [score for key, split, score in scores if split == "test" and labels[key] is label]
+        for label in (True, False)
+    )
+    return (np.sign(np.subtract.outer(true, false)).mean() + 1) / 2
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of `sql` over the input tables in `folder`."""
     with duckdb.connect() as connection:

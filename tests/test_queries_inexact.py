@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.support.brute_force import grouped, levels
-from tests.support.compare import assert_same_table, bag, tuples
+from tests.support.compare import area_under_roc, assert_same_table, bag, tuples
 from tests.support.scenarios import ALL, BUILT, for_query
 from tests.support.tables import odd_tables, write_tables
 from wedgework.queries.catalog import QUERIES
@@ -194,15 +194,11 @@ def test_models_score_every_row_in_its_split(query, scenario, result):
 
 @for_query("spam_node_model", "link_acceptance_model", on=("sf0.01", "sf0.1"))
 def test_models_rank_held_out_rows_well(query, case, scenario, result):
-    labels = labels_of(query, scenario)
-    held_out = (row for row in tuples(result) if row[1] == "test")
-    scores = grouped((labels[key], score) for key, _, score in held_out)
-    area_under_roc = (np.sign(np.subtract.outer(scores[True], scores[False])).mean() + 1) / 2
     needed = {
         "spam_node_model": {"sf0.01": 0.75, "sf0.1": 0.83},
         "link_acceptance_model": {"sf0.01": 0.7, "sf0.1": 0.78},
     }
-    assert area_under_roc >= needed[query][case]
+    assert area_under_roc(tuples(result), labels_of(query, scenario)) >= needed[query][case]
 
 
 @for_query("spam_node_model", "link_acceptance_model", on=("odd",))

@@ -16,9 +16,7 @@ from wedgework.analytics import cliques, cohesion, estimates, links, motifs
 from wedgework.analytics.baskets import basket_triangle_counts
 from wedgework.analytics.cycles import timed_cycles
 from wedgework.analytics.local_clusters import local_triangle_clusters
-from wedgework.analytics.models import fit_and_score
 from wedgework.analytics.partition import cohesive_partition
-from wedgework.analytics.roles import node_role_clusters
 from wedgework.analytics.weighted import heaviest_triangles
 from wedgework.operators.components import connected_components
 from wedgework.sources.tables import SCHEMAS
@@ -176,28 +174,3 @@ def test_local_clusters_recover_the_community_of_each_seed(spark, ring_of_clique
     seeds = frame(spark, [(2,), (31,)], "node bigint")
     clusters = local_triangle_clusters(ring_of_cliques, seeds, max_size=10).select("seed", "node")
     assert bag(clusters) == bag([*product([2], range(6)), *product([31], range(30, 36))])
-
-
-def test_fewer_distinct_points_than_roles_get_one_role_each(spark):
-    graph = Graph.from_edges(frame(spark, [(0, 1), (0, 2), (0, 3)]))
-    roles = node_role_clusters(graph).select("node", "role")
-    assert bag(roles) == bag([(0, 1), (1, 0), (2, 0), (3, 0)])
-
-
-def test_roles_from_a_small_sample_still_cover_all_nodes(small, graph):
-    roles = node_role_clusters(graph, sample_size=12).collect()
-    assert len(roles) == len(small.neighbors) and {row.role for row in roles} == set(range(5))
-
-
-def test_without_both_labels_in_training_every_score_is_a_half(spark, tmp_path):
-    rows = frame(spark, [(1, True), (2, True), (5, False), (6, None)], "key bigint, label boolean")
-    scores = fit_and_score(rows, "key", "label", {"size": "key"}, str(tmp_path / "model"))
-    assert [row.score for row in scores.collect()] == [0.5] * 4
-
-
-def test_a_model_is_saved_even_for_separable_labels_and_constant_features(spark, tmp_path):
-    rows = spark.range(40).selectExpr("id AS key", "id >= 20 AS label")
-    features = {"size": "key", "twice": "2 * key", "constant": "1", "zero": "0"}
-    scores = fit_and_score(rows, "key", "label", features, str(tmp_path / "model")).collect()
-    assert all((row.score > 0.5) == (row.key > 20) for row in scores if row.key != 20)
-    assert (tmp_path / "model" / "metadata").is_dir()

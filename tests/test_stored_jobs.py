@@ -111,11 +111,12 @@ def test_counts_catch_up_with_several_merges_and_apply_each_once(spark, tmp_path
     edges = EdgeTable(spark, str(tmp_path / "edges"))
     untouched = list(combinations([20, 21, 22], 2))
     edges.load(frame(spark, BOWTIE + untouched))
+    counts = NodeCounts(edges, str(tmp_path / "counts"))
+    counts.refresh()
     adds = [("add", *pair, 1 + index) for index, pair in enumerate(combinations([3, 6, 7], 2))]
     edges.merge(events(spark, *adds, ("remove", 1, 4, 5), ("remove", 1, 5, 6)))
     edges.merge(events(spark, ("add", 2, 6, 7), ("remove", 2, 3, 8), ("add", 1, 6, 9)))
 
-    counts = NodeCounts(edges, str(tmp_path / "counts"))
     counts.refresh()
     counts.refresh()
     expected = SmallGraph(edges.live_edges().collect()).node_triangles
@@ -123,6 +124,21 @@ def test_counts_catch_up_with_several_merges_and_apply_each_once(spark, tmp_path
     assert {row.node for row in counts.table.read_delta(1).collect()} == {1, 3, 4, 5, 6, 7}
 
 
+def test_counts_start_over_when_the_merges_they_missed_are_gone(spark, tmp_path):
+    edges = EdgeTable(spark, str(tmp_path / "edges"))
+    edges.load(frame(spark, BOWTIE))
+    NodeCounts(edges, str(tmp_path / "counts")).refresh()
+    edges.merge(events(spark, ("remove", 4, 5, 1)))
+    edges.table.compact()
+    edges.merge(events(spark, ("add", 2, 4, 2)))
+    for folder in edges.table.superseded():
+        Path(folder, "_SUCCESS").unlink()
+
+    counts = NodeCounts(EdgeTable(spark, str(tmp_path / "edges")), str(tmp_path / "counts"))
+    counts.refresh()
+    assert bag(counts.table.read()) == bag([(1, 2), (2, 2), (3, 1), (4, 1)])
+
+
 def test_exports_split_hubs_into_short_records_that_count_back_exactly(spark, scenarios, tmp_path):
     small = scenarios["odd"].graph
     graph = ww.Graph.from_edges(frame(spark, small.edges))

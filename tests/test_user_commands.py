@@ -88,6 +88,13 @@ def test_a_merge_keeps_edges_and_counts_in_step(spark, tables, output):
     assert bag(counts.table.read()) == bag((node, 3) for node in range(1, 5))
 
 
+def test_a_stream_of_events_is_scored_against_a_graph(spark, tables, output, stored, tmp_path):
+    inbox, graph = str(tmp_path / "inbox"), f"{tables}/graph_edges.parquet"
+    spark.read.parquet(f"{tables}/edge_events.parquet").write.parquet(inbox)
+    main(["stream", inbox, output, "--job", "scores", "--graph", graph])
+    assert bag(stored("scores")) == bag([(1, 2, False)])
+
+
 def test_a_query_is_written_as_plain_parquet(spark, tables, output):
     main(["query", tables, output, "--name", "triangle_count"])
     assert bag(spark.read.parquet(output)) == bag([(2,)])

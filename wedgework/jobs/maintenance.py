@@ -89,19 +89,24 @@ class NodeCounts:
         self.table = KeyedTable(edges.table.spark, folder, f"node bigint, {counters}", ["node"])
 
     def refresh(self) -> None:
-        """Count the initial load in full, then adjust for each later merge around its changes."""
+        """Adjust the counts for each merge since the last refresh, around the edges it changed.
+
+        The whole graph is counted only the first time, or if the counts have fallen so far behind
+        that the edge table no longer holds their version.
+        """
         applied = self.table.version
-        merged = {output.version for output in self.edges.table.outputs()}
-        for version in sorted(version for version in merged if version > applied):
-            with scratch_scope():
-                if version == INITIAL_VERSION:
-                    self.table.replace(self._initial_counts(), version)
-                else:
+        versions = sorted({output.version for output in self.edges.table.outputs()})
+        if applied in versions:
+            for version in versions[versions.index(applied) + 1 :]:
+                with scratch_scope():
                     self.table.add(self._increments(version), version)
+        elif versions:
+            logger.info("counting all triangles of %s", self.edges.table.folder)
+            with scratch_scope():
+                self.table.replace(self._full_counts(), versions[-1])
 
-    def _initial_counts(self) -> DataFrame:
-        edges = self.edges.live_edges(before=INITIAL_VERSION + 1)
-        graph = Graph.from_canonical(edges.select("a", "b"))
+    def _full_counts(self) -> DataFrame:
+        graph = Graph.from_canonical(self.edges.live_edges().select("a", "b"))
         if self.with_degrees:
             return node_triangles(graph)
         return node_triangle_counts(triangle_listing(graph))

@@ -8,7 +8,7 @@ MIN_SHARD_ROWS = "spark.wedgework.minShardRows"
 BROADCAST_ROWS = "spark.wedgework.broadcastRows"
 TASK_ROWS = "spark.wedgework.taskRows"
 
-# A hot key is cut into shards of a quarter of an even partition, so that they pack well.
+# No key should take more than a quarter of an even partition, so that keys pack well.
 SHARDS_PER_PARTITION = 4
 
 

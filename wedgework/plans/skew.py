@@ -1,8 +1,8 @@
 """Finding the keys that hold too many rows for one task.
 
-A key is *hot* when it has more rows than one shard: a quarter of an even shuffle partition. Only
-so many keys can be, however large the table is, so they are written into the plan as constants.
-That costs no join, and it leaves the optimizer's size estimates intact.
+A key is *hot* when it has more rows than a quarter of an even shuffle partition. Only so many keys
+can be, however large the table is, so they are written into the plan as constants. That costs no
+join, and it leaves the optimizer's size estimates intact.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from wedgework.plans.scratch import materialize_with_totals
 # Keeps plans small on very wide clusters. Any further key has under 1/10,000 of the rows and is
 # joined whole, unless adaptive execution splits it.
 MAX_HOT_KEYS = 10_000
+# Shards are hashed to partitions, where several may meet, so they are cut finer than needed.
+_OVERSPLIT = 4
 
 
 @dataclass(frozen=True)
@@ -144,5 +146,5 @@ def _hottest(counts: DataFrame, key: Sequence[str], count: str, shard_rows: int)
     too_large = counts.where(F.col(count) > shard_rows).select(F.xxhash64(*key), count)
     hashes = defaultdict(list)
     for key_hash, n_rows in too_large.orderBy(F.desc(count)).limit(MAX_HOT_KEYS).collect():
-        hashes[2 ** math.ceil(math.log2(n_rows / shard_rows))].append(key_hash)
+        hashes[2 ** math.ceil(math.log2(_OVERSPLIT * n_rows / shard_rows))].append(key_hash)
     return HotKeys([counts.schema[name].dataType for name in key], dict(hashes))

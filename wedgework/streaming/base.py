@@ -15,6 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wedgework.plans.scratch import scratch_scope
 
+# The version of a job's first batch; 0 is left for an initial load.
+FIRST_VERSION = 1
+
 
 class StreamJob(ABC):
     """A streaming job whose checkpoint and tables lie together below `output`."""
@@ -24,7 +27,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, batch: DataFrame, version: int) -> None:
-        """Apply one micro-batch. Versions start at 1, leaving 0 for an initial load."""
+        """Apply one micro-batch, writing to each table under `version`."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -43,4 +46,4 @@ class StreamJob(ABC):
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            self.process(batch, version=batch_id + 1)
+            self.process(batch, version=FIRST_VERSION + batch_id)

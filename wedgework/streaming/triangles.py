@@ -9,15 +9,21 @@ from wedgework.analytics.estimates import sample_edges
 from wedgework.jobs.maintenance import EdgeTable, NodeCounts
 from wedgework.operators.changes import formed_triangles
 from wedgework.operators.edges import canonical_edges
+from wedgework.operators.graph import Graph
+from wedgework.operators.triangles import in_id_order, ranked_triangles
 from wedgework.plans.aggregates import add_up
 from wedgework.sources.store import StoredTable
-from wedgework.streaming.base import StreamJob
+from wedgework.streaming.base import FIRST_VERSION, StreamJob
 
 
 def _insert(edges: StoredTable, rows: DataFrame, version: int) -> DataFrame:
     """Store the new edges among raw `(src, dst)` rows and return the triangles they complete."""
     edges.append(edges.unseen(canonical_edges(rows), ["a", "b"], before=version), version)
-    return formed_triangles(edges.read(before=version), edges.read_delta(version))
+    new = edges.read_delta(version)
+    if version == FIRST_VERSION:
+        # The first batch is often a large backlog, and all of its triangles are new.
+        return in_id_order(ranked_triangles(Graph.from_canonical(new)))
+    return formed_triangles(edges.read(before=version), new)
 
 
 class TriangleDiscovery(StreamJob):
