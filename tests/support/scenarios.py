@@ -17,7 +17,7 @@ from wedgework.plans import settings
 # broadcast, and no level or component fits one task. The zone is far from UTC, by a half hour too.
 STRAINED_SETTINGS = {
     settings.MIN_SHARD_ROWS: "8",
-    settings.BROADCAST_ROWS: "0",
+    settings.BROADCAST_BYTES: "0",
     settings.TASK_ROWS: "40",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "8",

@@ -42,10 +42,10 @@ def test_a_failed_write_leaves_the_last_result_in_place(spark, tmp_path):
     assert bag(table.replace(rows(spark, (2, 2)))) == bag([(2, 2)])
 
 
-@pytest.mark.parametrize("broadcast_rows", ["0", "5", "1000000"])
-def test_counters_are_upserted_and_vanish_at_zero(spark, tmp_path, broadcast_rows):
+@pytest.mark.parametrize("broadcast_bytes", ["0", "100", "1000000"])
+def test_counters_are_upserted_and_vanish_at_zero(spark, tmp_path, broadcast_bytes):
     session = spark.newSession()
-    session.conf.set(settings.BROADCAST_ROWS, broadcast_rows)
+    session.conf.set(settings.BROADCAST_BYTES, broadcast_bytes)
     table = KeyedTable(session, str(tmp_path), SCHEMA, key=["key"])
     table.replace(rows(session, (1, 5), (2, 5), (3, 5)))
     table.add(rows(session, (1, -5), (2, 1), (3, 0), (4, 2)), version=1)

@@ -7,22 +7,18 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wedgework.operators.edges import canonical_edges
 from wedgework.operators.graph import Graph
 from wedgework.operators.peeling import peel_levels
-from wedgework.operators.triangles import (
-    edge_support,
-    in_id_order,
-    ranked_triangles,
-    valued_triangles,
-)
+from wedgework.operators.triangles import ranked_triangles, valued_triangles
 from wedgework.plans import settings
 from wedgework.plans.scratch import discard, materialize, materialize_with_totals
 from wedgework.plans.skew import HotKeys, KeyProfile, count_values, profile_keys
 
 logger = logging.getLogger(__name__)
 
-# The sides of a triangle a < b < c, each named by its two corners.
-_SIDES = ("ab", "ac", "bc")
+# The sides of a triangle (u, v, w), each named by its two corners.
+_SIDES = ("uv", "uw", "vw")
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
@@ -36,7 +32,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 def truss_numbers(graph: Graph) -> DataFrame:
     """`(a, b, truss)`: the greatest `k` whose `k`-truss holds the edge; 2 outside all triangles."""
     graph = graph.with_edge_ids()
-    levels = peel_levels(materialize(valued_triangles(graph, "edge").select("uv", "uw", "vw")))
+    levels = peel_levels(materialize(valued_triangles(graph, "edge").select(*_SIDES)))
     return graph.edges.join(levels.toDF("edge", "level"), "edge", "left").selectExpr(
         "a", "b", "int(coalesce(level, 0) + 2) AS truss"
     )
@@ -50,39 +46,39 @@ def k_truss_edges(graph: Graph, k: int = 4) -> DataFrame:
     """
     if k < 3:
         raise ValueError("k must be at least 3")
-    triangles = materialize(ranked_triangles(graph))
-    edges = profile_keys(edge_support(triangles), ["a", "b"], "support")
-    state = in_id_order(triangles, *(F.lit(0).alias(side) for side in _SIDES))
-    state = _add_to_sides(state, edges.table, edges.n_keys, edges.hot)
+    stored = materialize(ranked_triangles(graph))
+    unweighed = stored.withColumns(dict.fromkeys(_SIDES, F.lit(0)))
+    arcs = profile_keys(_sides(unweighed).groupBy("src", "dst").count(), ["src", "dst"], "count")
+    remaining = _add_to_sides(unweighed, arcs.table, arcs.n_keys, arcs.hot)
 
     is_weak = F.least(*_SIDES) < k - 2
-    sides = "stack(3, a, b, ab, a, c, ac, b, c, bc) AS (a, b, support)"
     while True:
-        state, totals = materialize_with_totals(state, n_weak=F.count_if(is_weak))
-        discard(triangles)
-        triangles = state
-        logger.info("%d triangles have a side that is too weak", totals["n_weak"])
-        if not totals["n_weak"]:
-            return triangles.selectExpr(sides).distinct()
-        losses = (
-            triangles.where(is_weak)
-            .selectExpr(sides)
-            .where(F.col("support") >= k - 2)
-            .groupBy("a", "b")
-            .agg(-F.count("*"))
-        )
-        state = _add_to_sides(triangles.where(~is_weak), losses, 2 * totals["n_weak"], edges.hot)
+        triangles, totals = materialize_with_totals(remaining, n_weak=F.count_if(is_weak))
+        discard(stored)
+        stored, n_weak = triangles, totals["n_weak"]
+        logger.info("%d triangles have a side that is too weak", n_weak)
+        if not n_weak:
+            return canonical_edges(_sides(triangles), support="max(support)")
+        # A weak side loses all its triangles at once, so only the other two need to be told.
+        hit = _sides(triangles.where(is_weak)).where(F.col("support") >= k - 2)
+        losses = hit.groupBy("src", "dst").agg(-F.count("*"))
+        remaining = _add_to_sides(triangles.where(~is_weak), losses, 2 * n_weak, arcs.hot)
+
+
+def _sides(triangles: DataFrame) -> DataFrame:
+    return triangles.selectExpr("stack(3, u, v, uv, u, w, uw, v, w, vw) AS (src, dst, support)")
 
 
 def _add_to_sides(
     triangles: DataFrame, amounts: DataFrame, n_amounts: int, hot: HotKeys
 ) -> DataFrame:
-    """Add the third column of at most `n_amounts` edges to the triangles' sides that they are."""
-    columns = triangles.columns
+    """Add at most `n_amounts` rows `(src, dst, amount)` to the sides that are those arcs."""
     for side in _SIDES:
-        found = hot.join(triangles, amounts.toDF(*side, "amount"), [*side], "left", n_amounts)
-        triangles = found.withColumn(side, F.expr(f"{side} + coalesce(amount, 0)")).select(columns)
-    return triangles
+        corners = list(side)
+        named = amounts.toDF(*corners, f"{side}_amount")
+        triangles = hot.join(triangles, named, corners, "left", n_amounts)
+    sums = (f"{side} + coalesce({side}_amount, 0) AS {side}" for side in _SIDES)
+    return triangles.selectExpr("u", "v", "w", *sums)
 
 
 def triangle_densest_subgraph(graph: Graph, slack: float = 0.1) -> DataFrame:

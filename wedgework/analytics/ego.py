@@ -99,11 +99,12 @@ def _circles(triangles: DataFrame) -> list[DataFrame]:
     nodes = profile_keys(count_values(triangles, "u", "v", "w"), "key", "count")
     corners = triangles.selectExpr("stack(3, u, v, w, v, u, w, w, u, v) AS (node, a, b)")
     block_rows = min(rows_per_shard(spark, nodes.n_rows), settings.task_rows(spark))
+    hub_rows = max(block_rows, settings.min_block_rows(spark))
 
     parts = []
-    if nodes.largest > block_rows:
-        hubs = nodes.table.where(F.col("count") > block_rows).selectExpr("key AS node")
-        n_hubs = nodes.n_rows // block_rows
+    if nodes.largest > hub_rows:
+        hubs = nodes.table.where(F.col("count") > hub_rows).selectExpr("key AS node")
+        n_hubs = nodes.n_rows // hub_rows
         parts.append(_circles_of_hubs(nodes.hot.join(corners, hubs, "node", "left_semi", n_hubs)))
         corners = nodes.hot.join(corners, hubs, "node", "left_anti", n_hubs)
 

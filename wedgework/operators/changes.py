@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.operators.edges import canonical_edges, half_edges, node_degrees
+from wedgework.operators.edges import canonical_edges, half_edges
 from wedgework.operators.overlap import NeighborSets
 from wedgework.operators.triangles import in_id_order
 from wedgework.plans.joins import can_broadcast
@@ -32,15 +32,14 @@ def changed_triangles(unchanged: DataFrame, changes: DataFrame) -> DataFrame:
     the changed edges: for a small batch the graph is scanned, and none of it is shuffled.
     """
     members = half_edges(unchanged.selectExpr("a", "b", "0 AS change").unionByName(changes))
-    touched = profile_keys(node_degrees(changes), "node", "degree")
-    counted = members
-    if can_broadcast(changes.sparkSession, touched.n_keys):
-        counted = touched.join(members, touched.table, "node", "left_semi")
+    counted, ends = members, changes.selectExpr("explode(array(a, b)) AS node")
+    if can_broadcast(ends, 2 * changes.count()):
+        counted = members.join(F.broadcast(ends), "node", "left_semi")
     degrees = counted.groupBy("node").agg(F.count("*").alias("degree"))
     nodes = profile_keys(degrees, "node", "degree")
     triangles = (
         NeighborSets(members, nodes, popular=nodes.hot)
-        .common(changes, busy=touched.hot)
+        .common(changes, busy=nodes.hot)
         # With an added and a removed side, the triangle exists neither before nor after.
         .where("small_change <> -change AND big_change <> -change")
         # Of several changed sides, the one opposite the lowest corner reports the triangle.

@@ -5,9 +5,10 @@ greatest `k` such that it has `k` ties whose other items all have level `k` or m
 the number of ties and only fall, in any order, until they are right (Sariyüce, Seshadhri and Pinar,
 VLDB 2018). All levels settle at once, so the number of passes does not grow with their depth.
 
-The state is the table of ties, each with the current levels of its items. A pass lowers the items
-that are *shaken*, which means that one of their ties has just dropped below their level, and then
-writes the new levels into the table. Once few items fall, it does so without shuffling the table.
+The state is the table of ties, each with the current levels of its items. A tie is *worth* the
+least of those. A pass lowers the items that are *shaken*, which means that the worth of one of
+their ties has just dropped below their level, and then writes the new levels into the table. Once
+few items fall, it does so without shuffling the table.
 
 Long chain reactions run within a level. A level that fits into one task therefore goes there whole,
 and the task follows the reaction to its end. Of a larger level only the shaken items are sent out.
@@ -109,14 +110,12 @@ class _Blocks:
         self.by_band[band] = range(first, self.n_blocks)
 
     def of(self, item: str, level: str) -> Column:
-        """An item's block, or -1."""
-        resting = range(-1, 0)
-        spans = [self.by_band.get(band, resting) for band in range(_N_BANDS)]
-        first, count = (
-            f"array({', '.join(map(str, values))})[{_band(level)}]"
-            for values in zip(*((span.start, len(span)) for span in spans))
-        )
-        return F.expr(f"{first} + pmod(hash({item}), {count})")
+        """The block of the item and level in the given columns, or -1 if its band rests."""
+        spans = [self.by_band.get(band, range(-1, 0)) for band in range(_N_BANDS)]
+        firsts = ", ".join(str(span.start) for span in spans)
+        counts = ", ".join(str(len(span)) for span in spans)
+        band = _band(level)
+        return F.expr(f"array({firsts})[{band}] + pmod(hash({item}), array({counts})[{band}])")
 
     def shared(self) -> list[int]:
         """The bands that are divided among several blocks."""
@@ -134,7 +133,7 @@ def _plan_blocks(views: DataFrame) -> _Blocks:
         .collect()
     )
     # A pass lasts as long as its largest band, so small bands may fill blocks up to that size.
-    largest = max([settings.min_shard_rows(spark), *(size.n_rows for size in sizes)])
+    largest = max([settings.min_block_rows(spark), *(size.n_rows for size in sizes)])
     blocks = _Blocks(capacity=min(largest, settings.task_rows(spark)))
     for band, n_rows in sorted(sizes):
         blocks.add(band, n_rows)
@@ -168,8 +167,9 @@ def _settle(views: DataFrame, blocks: _Blocks, items: KeyProfile) -> DataFrame:
         # Most of a hub's ties now look alike. Counted first, they bring its block few rows.
         is_hot = items.hot.n_shards("item") > 1
         weighted = weighted.where(~is_hot).union(ties.where(is_hot).groupBy(ties.columns).count())
+    n_tasks = min(blocks.n_blocks, settings.max_shards(views.sparkSession))
     return (
-        weighted.repartitionById(blocks.n_blocks, "block")
+        weighted.repartitionById(n_tasks, "block")
         .groupBy("block")
         .applyInArrow(settle_levels, "item bigint, level bigint")
     )

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from wedgework.plans import settings
 
@@ -19,9 +20,16 @@ _JOINS_THAT_KEEP_COPIES_OUT = ("inner", "left", "left_semi", "left_anti")
 _TILE_ROWS = 1024
 
 
-def can_broadcast(spark: SparkSession, n_rows: int) -> bool:
-    """Whether this many narrow rows may be sent to every executor."""
-    return n_rows <= settings.broadcast_rows(spark)
+def can_broadcast(rows: DataFrame, n_rows: int) -> bool:
+    """Whether `n_rows` of these rows may be sent to every executor."""
+    return n_rows * _width(rows.schema) <= settings.broadcast_bytes(rows.sparkSession)
+
+
+def _width(kind: DataType) -> int:
+    """The bytes that a value takes in a row, if any text or list in it is short."""
+    if isinstance(kind, StructType):
+        return 8 + sum(_width(field.dataType) for field in kind)
+    return 64 if isinstance(kind, ArrayType | StringType) else 8
 
 
 def sized(rows: DataFrame, n_rows: int) -> DataFrame:
@@ -29,7 +37,7 @@ def sized(rows: DataFrame, n_rows: int) -> DataFrame:
 
     Few rows are broadcast; more are shuffled as in `hashed`.
     """
-    return F.broadcast(rows) if can_broadcast(rows.sparkSession, n_rows) else hashed(rows, n_rows)
+    return F.broadcast(rows) if can_broadcast(rows, n_rows) else hashed(rows, n_rows)
 
 
 def hashed(rows: DataFrame, n_rows: int) -> DataFrame:
@@ -54,14 +62,14 @@ def balanced_join(
     """Equi-join `many`, which may have hot keys, with `few`, which has few rows per key.
 
     `n_shards` gives each key's number of shards, or is `None` if no key is hot. `n_few` is an upper
-    bound on the rows of `few` for `sized`; leave it out if they are wide or were not counted.
+    bound on the rows of `few`, used as in `sized`; leave it out if they are wide or uncounted.
     """
     if how not in _JOINS_THAT_KEEP_COPIES_OUT:
         raise ValueError(f"a {how} join would return the copies made for each shard")
     if n_few is not None:
-        few = sized(few, n_few)
-        if can_broadcast(few.sparkSession, n_few):
-            n_shards = None
+        if can_broadcast(few, n_few):
+            return many.join(F.broadcast(few), list(on), how)
+        few = hashed(few, n_few)
     if n_shards is None:
         return many.join(few, list(on), how)
     many, few = with_shards(many, few, n_shards, "_shard")

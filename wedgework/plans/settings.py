@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 MIN_SHARD_ROWS = "spark.wedgework.minShardRows"
-BROADCAST_ROWS = "spark.wedgework.broadcastRows"
+BROADCAST_BYTES = "spark.wedgework.broadcastBytes"
 TASK_ROWS = "spark.wedgework.taskRows"
 
 # No key should take more than a quarter of an even partition, so that keys pack well.
@@ -17,9 +17,14 @@ def min_shard_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SHARD_ROWS, "50000"))
 
 
-def broadcast_rows(spark: SparkSession) -> int:
-    """The most rows of a few numbers each that are broadcast, once they have been counted."""
-    return int(spark.conf.get(BROADCAST_ROWS, "750000"))
+def min_block_rows(spark: SparkSession) -> int:
+    """A Python worker handles this many rows in less time than it takes to start another job."""
+    return 5 * min_shard_rows(spark)
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The most bytes of rows that are broadcast, once the rows have been counted."""
+    return int(spark.conf.get(BROADCAST_BYTES, "20000000"))
 
 
 def task_rows(spark: SparkSession) -> int:

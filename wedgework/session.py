@@ -22,6 +22,8 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Rows of a few ids compress so well that a megabyte of them is already worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wedgework.plans.joins import can_broadcast, hashed, sized
+from wedgework.plans import settings
+from wedgework.plans.joins import can_broadcast, hashed
 from wedgework.plans.scratch import materialize_counted
 from wedgework.sources.files import exists, hadoop_path, list_names
 
@@ -32,8 +33,8 @@ DELTA, SNAPSHOT = "delta", "snapshot"
 MAX_DELTAS = 32
 
 _OUTPUT_NAME = re.compile(rf"([0-9]+)-({DELTA}|{SNAPSHOT})-[0-9a-f]+")
-# About the least that a row of ids takes in a file.
-_BYTES_PER_ROW = 8
+# Rows of ids are about this many times smaller in a file than in memory.
+_COMPRESSION = 3
 
 
 class Output(NamedTuple):
@@ -98,10 +99,10 @@ class StoredTable:
         are broadcast, so the table is scanned but not shuffled.
         """
         outputs, wanted = self._current(before), None
-        if not can_broadcast(self.spark, self._n_bytes(outputs) // _BYTES_PER_ROW):
+        if self._n_bytes(outputs) > settings.broadcast_bytes(self.spark) // _COMPRESSION:
             rows, n_rows = materialize_counted(rows)
-            if can_broadcast(self.spark, n_rows):
-                wanted = sized(rows.select(*key), n_rows)
+            if can_broadcast(keys := rows.select(*key), n_rows):
+                wanted = F.broadcast(keys)
             rows = hashed(rows, n_rows)
         values = [f"{name} AS stored_{name}" for name in self.columns if name not in key]
         stored = self._content(outputs, wanted).selectExpr(*key, *values, "true AS is_stored")
