@@ -112,6 +112,14 @@ def test_other_trusses(small, graph, k):
     assert bag(cohesion.k_truss_edges(graph, k)) == bag(expected)
 
 
+def test_a_long_tube_unravels_down_to_the_clique_at_its_end(spark):
+    around = [(node, node // 4 * 4 + (node + 1) % 4) for node in range(2000)]
+    along = [(node + 4, end) for node, beside in around[:-4] for end in (node, beside)]
+    clique = list(combinations([0, -1, -2, -3], 2))
+    graph = Graph.from_edges(frame(spark, around + along + clique))
+    assert bag(cohesion.k_truss_edges(graph)) == bag((b, a, 2) for a, b in clique)
+
+
 def test_one_large_clique_is_counted_without_listing_its_subsets(spark):
     graph = Graph.from_edges(frame(spark, combinations(range(60), 2)))
     totals = cliques.clique_totals(graph, max_size=7)

@@ -16,14 +16,14 @@ from wedgework.streaming.scoring import ClosureScores
 from wedgework.streaming.triangles import LiveNodeCounts, RunningEstimate, TriangleDiscovery
 from wedgework.streaming.windows import WindowTriangles
 
-# For each query: its job, the table that it streams, and the table that a batch writes last.
+# For each query: its job and the table that it streams.
 JOBS = {
-    "stream_edge_ingest": (EdgeIngest, "edge_lines", lambda job: job.edges),
-    "stream_triangle_discovery": (TriangleDiscovery, "graph_edges", lambda job: job.triangles),
-    "stream_triangle_estimate": (RunningEstimate, "graph_edges", lambda job: job.estimates),
-    "stream_node_triangle_counts": (LiveNodeCounts, "edge_events", lambda job: job.counts.table),
-    "stream_window_triangles": (WindowTriangles, "edge_events", lambda job: job.windows),
-    "stream_closure_scores": (ClosureScores, "edge_events", lambda job: job.scores),
+    "stream_edge_ingest": (EdgeIngest, "edge_lines"),
+    "stream_triangle_discovery": (TriangleDiscovery, "graph_edges"),
+    "stream_triangle_estimate": (RunningEstimate, "graph_edges"),
+    "stream_node_triangle_counts": (LiveNodeCounts, "edge_events"),
+    "stream_window_triangles": (WindowTriangles, "edge_events"),
+    "stream_closure_scores": (ClosureScores, "edge_events"),
 }
 
 
@@ -42,7 +42,7 @@ def stop_at_write(table, completed):
 @for_query(*JOBS, on=("odd",))
 def test_stops_and_another_order_of_arrival_change_nothing(query, scenario, result, tmp_path):
     spark, inbox = scenario.spark, str(tmp_path / "inbox")
-    job_class, table, written_last = JOBS[query]
+    job_class, table = JOBS[query]
     context = read_graph(spark, scenario.folder) if job_class is ClosureScores else spark
 
     def new_job():
@@ -60,7 +60,7 @@ def test_stops_and_another_order_of_arrival_change_nothing(query, scenario, resu
     random.Random(1).shuffle(rows)
     for part, completed in ((rows[::2], True), (rows[1::2], False)):
         stream, doomed = deliver(part), new_job()
-        stop_at_write(written_last(doomed), completed)
+        stop_at_write(doomed.result_table, completed)
         with pytest.raises(StreamingQueryException, match="stopped for the test"):
             doomed.drain(stream)
         new_job().drain(stream)
@@ -79,6 +79,13 @@ def test_a_triangle_is_emitted_by_the_batch_that_completes_it(spark, tmp_path):
     ]
 
 
+def test_results_without_their_checkpoint_are_not_resumed(spark, tmp_path):
+    job = TriangleDiscovery(spark, str(tmp_path / "out"))
+    job.process(frame(spark, [(1, 2)]), version=1)
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        job.drain(stream_table(spark, str(tmp_path), "graph_edges"))
+
+
 def test_malformed_lines_of_arriving_files_are_kept_with_their_file(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wedgework.operators.edges import canonical_edges
 from wedgework.operators.graph import Graph
 from wedgework.operators.peeling import peel_levels
-from wedgework.operators.triangles import ranked_triangles, valued_triangles
+from wedgework.operators.triangles import edge_support, ranked_triangles, valued_triangles
 from wedgework.plans import settings
 from wedgework.plans.scratch import discard, materialize, materialize_with_totals
 from wedgework.plans.skew import HotKeys, KeyProfile, count_values, profile_keys
@@ -19,6 +19,8 @@ logger = logging.getLogger(__name__)
 
 # The sides of a triangle (u, v, w), each named by its two corners.
 _SIDES = ("uv", "uw", "vw")
+# A truss that is still crumbling after this many passes is caught in a long chain reaction.
+_MAX_STRIKE_PASSES = 16
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
@@ -43,6 +45,8 @@ def k_truss_edges(graph: Graph, k: int = 4) -> DataFrame:
 
     Triangles are listed once, each with the supports of its sides. A pass strikes those with a weak
     side and subtracts them from the others; when few are struck, that takes no shuffle of the rest.
+    If that drags on, the truss numbers of what is left finish the job, since they follow a chain
+    reaction within a task.
     """
     if k < 3:
         raise ValueError("k must be at least 3")
@@ -52,7 +56,7 @@ def k_truss_edges(graph: Graph, k: int = 4) -> DataFrame:
     remaining = _add_to_sides(unweighed, arcs.table, arcs.n_keys, arcs.hot)
 
     is_weak = F.least(*_SIDES) < k - 2
-    while True:
+    for _ in range(_MAX_STRIKE_PASSES):
         triangles, totals = materialize_with_totals(remaining, n_weak=F.count_if(is_weak))
         discard(stored)
         stored, n_weak = triangles, totals["n_weak"]
@@ -64,6 +68,9 @@ def k_truss_edges(graph: Graph, k: int = 4) -> DataFrame:
         losses = hit.groupBy("src", "dst").agg(-F.count("*"))
         remaining = _add_to_sides(triangles.where(~is_weak), losses, 2 * n_weak, arcs.hot)
 
+    deep = truss_numbers(Graph.from_edges(_sides(stored))).where(F.col("truss") >= k)
+    return edge_support(ranked_triangles(Graph.from_canonical(materialize(deep.select("a", "b")))))
+
 
 def _sides(triangles: DataFrame) -> DataFrame:
     return triangles.selectExpr("stack(3, u, v, uv, u, w, uw, v, w, vw) AS (src, dst, support)")

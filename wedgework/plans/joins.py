@@ -15,7 +15,8 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from wedgework.plans import settings
 
-_JOINS_THAT_KEEP_COPIES_OUT = ("inner", "left", "left_semi", "left_anti")
+# The joins that return no unmatched row of their right side.
+_LEFT_DRIVEN_JOINS = ("inner", "left", "left_semi", "left_anti")
 # The rows of one key that a task of `tiled_join` combines with all of the other side's.
 _TILE_ROWS = 1024
 
@@ -64,7 +65,7 @@ def balanced_join(
     `n_shards` gives each key's number of shards, or is `None` if no key is hot. `n_few` is an upper
     bound on the rows of `few`, used as in `sized`; leave it out if they are wide or uncounted.
     """
-    if how not in _JOINS_THAT_KEEP_COPIES_OUT:
+    if how not in _LEFT_DRIVEN_JOINS:
         raise ValueError(f"a {how} join would return the copies made for each shard")
     if n_few is not None:
         if can_broadcast(few, n_few):

@@ -14,28 +14,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wedgework.plans.scratch import scratch_scope
+from wedgework.sources.files import exists
+from wedgework.sources.store import StoredTable
 
 # The version of a job's first batch; 0 is left for an initial load.
 FIRST_VERSION = 1
 
 
 class StreamJob(ABC):
-    """A streaming job whose checkpoint and tables lie together below `output`."""
+    """A streaming job whose checkpoint and tables lie together below `output`.
 
-    def __init__(self, output: str):
-        self.output = output
+    `result_table` is the table that a batch writes last.
+    """
+
+    def __init__(self, output: str, result_table: StoredTable):
+        self.checkpoint = f"{output}/checkpoint"
+        self.result_table = result_table
 
     @abstractmethod
     def process(self, batch: DataFrame, version: int) -> None:
         """Apply one micro-batch, writing to each table under `version`."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
         """What the job has stored so far."""
+        return self.result_table.read()
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, for example with `processingTime="1 minute"`."""
-        writer = stream.writeStream.option("checkpointLocation", f"{self.output}/checkpoint")
+        has_run = self.result_table.version >= FIRST_VERSION
+        if has_run and not exists(stream.sparkSession, self.checkpoint):
+            # Batches would be numbered from the start again, and be skipped as replays.
+            raise RuntimeError(f"there are results, but no checkpoint at {self.checkpoint}")
+        writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.foreachBatch(self._on_batch).start()

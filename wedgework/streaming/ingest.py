@@ -17,18 +17,15 @@ class EdgeIngest(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(output)
         self.edges = KeyedTable(
             spark, f"{output}/edges", "a bigint, b bigint, n_lines bigint", key=["a", "b"]
         )
         self.quarantine = StoredTable(
             spark, f"{output}/quarantine", "file_name string, line string, reason string"
         )
+        super().__init__(output, self.edges)
 
     def process(self, batch: DataFrame, version: int) -> None:
         self.quarantine.append(malformed_lines(batch), version)
         links = edge_list_ingest(batch, on_malformed="drop")
         self.edges.add(canonical_edges(links, n_lines="count(*)"), version)
-
-    def result(self) -> DataFrame:
-        return self.edges.read()

@@ -15,16 +15,13 @@ class ClosureScores(StreamJob):
     """Gives each `add` event, once, the triangles it closes in `graph` and whether it is known."""
 
     def __init__(self, graph: Graph, output: str):
-        super().__init__(output)
         self.graph = graph
         self.scores = StoredTable(
             graph.spark, f"{output}/scores", "event_id bigint, n_common bigint, linked boolean"
         )
+        super().__init__(output, self.scores)
 
     def process(self, batch: DataFrame, version: int) -> None:
         adds = links_only(batch.where("op = 'add'")).selectExpr("event_id", *ENDS).distinct()
         new = self.scores.unseen(adds, ["event_id"], before=version)
         self.scores.append(with_pair_evidence(self.graph, new, weighted=False), version)
-
-    def result(self) -> DataFrame:
-        return self.scores.read()

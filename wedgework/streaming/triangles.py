@@ -30,32 +30,26 @@ class TriangleDiscovery(StreamJob):
     """Appends each triangle `a < b < c` to `triangles` in the batch that brings its last edge."""
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(output)
         self.edges = StoredTable(spark, f"{output}/edges", "a bigint, b bigint")
         self.triangles = StoredTable(spark, f"{output}/triangles", "a bigint, b bigint, c bigint")
+        super().__init__(output, self.triangles)
 
     def process(self, batch: DataFrame, version: int) -> None:
         self.triangles.append(_insert(self.edges, batch, version), version)
 
-    def result(self) -> DataFrame:
-        return self.triangles.read()
-
 
 class LiveNodeCounts(StreamJob):
     """Keeps each node's degree and triangles current over a stream of add and remove events."""
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(output)
         self.edges = EdgeTable(spark, f"{output}/edges")
         self.counts = NodeCounts(self.edges, f"{output}/counts", with_degrees=True)
+        super().__init__(output, self.counts.table)
 
     def process(self, batch: DataFrame, version: int) -> None:
         self.edges.merge(batch, version)
         self.counts.refresh()
 
-    def result(self) -> DataFrame:
-        return self.counts.table.read()
-
 
 class RunningEstimate(StreamJob):
     """Estimates the triangle total after each batch while remembering one edge in `one_in`.
@@ -65,7 +59,6 @@ class RunningEstimate(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, output: str, one_in: int = 4):
-        super().__init__(output)
         self.one_in = one_in
         self.kept = StoredTable(spark, f"{output}/kept", "a bigint, b bigint")
         self.estimates = StoredTable(
@@ -73,6 +66,7 @@ class RunningEstimate(StreamJob):
             f"{output}/estimates",
             "batch bigint, n_rows bigint, n_kept bigint, n_found bigint, estimate double",
         )
+        super().__init__(output, self.estimates)
 
     def process(self, batch: DataFrame, version: int) -> None:
         found = _insert(self.kept, sample_edges(batch, self.one_in), version)

@@ -28,7 +28,6 @@ class WindowTriangles(StreamJob):
         slide_hours: int = 12,
         lateness_hours: int = 24,
     ):
-        super().__init__(output)
         self.window = F.window("event_at", f"{window_hours} hours", f"{slide_hours} hours")
         delay = F.unix_micros("logged_at") - F.unix_micros("event_at")
         self.is_late = delay > lateness_hours * MICROS_PER_HOUR
@@ -41,6 +40,7 @@ class WindowTriangles(StreamJob):
             f"{start}, n_edges bigint, n_triangles bigint, n_late bigint",
             key=["window_start"],
         )
+        super().__init__(output, self.windows)
 
     def process(self, batch: DataFrame, version: int) -> None:
         adds = links_only(batch.where("op = 'add' AND event_at IS NOT NULL"))
@@ -60,9 +60,6 @@ class WindowTriangles(StreamJob):
         )
         self.windows.add(increments, version)
 
-    def result(self) -> DataFrame:
-        return self.windows.read()
-
     def _new_triangles(self, new: DataFrame, version: int) -> DataFrame:
         """The windows form one graph whose nodes are `(window_start, id)` pairs."""
         earliest = new.selectExpr("unix_micros(min(window_start))").first()[0]
