@@ -41,9 +41,12 @@ def test_component_triangles(scenario, result):
     )
 
 
-@for_query("triangle_communities")
-def test_triangle_communities(scenario, result):
+@for_query("triangle_communities", "truss_communities")
+def test_communities_of_triangles(query, scenario, result):
     ties = [sides(triangle) for triangle in scenario.graph.triangles]
+    if query == "truss_communities":
+        depth = levels(ties)
+        ties = [tie for tie in ties if all(depth[edge] >= 3 for edge in tie)]
     parts = components({edge for tie in ties for edge in tie}, ties)
     named = [(min(part), part) for part in parts]
     assert bag(result) == bag((*edge, *name, len(part)) for name, part in named for edge in part)

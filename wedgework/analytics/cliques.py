@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.clique_search import clique_counts_in, maximal_cliques_in
 from wedgework.operators.graph import Graph
-from wedgework.operators.triangles import extend_fans, out_lists, triangle_fans
+from wedgework.operators.pairs import link_spokes
+from wedgework.operators.triangles import extend_fans, node_triangles, out_lists, triangle_fans
 from wedgework.plans.aggregates import add_up, totals_as_rows, union_all
 from wedgework.plans.joins import spread
 from wedgework.plans.scratch import materialize
@@ -34,6 +35,22 @@ def node_four_clique_counts(graph: Graph) -> DataFrame:
     return add_up(["node"], credits.where("n_cliques > 0"))
 
 
+def four_cliques_in_listing(listing: DataFrame) -> DataFrame:
+    """`(node, n_triangles, n_cliques)` from `(node, a, b)` triangles alone, without their graph.
+
+    Three of a node's pairs that form a triangle make a four-clique with it. Repeated rows count
+    once, and rows with two equal ids not at all.
+    """
+    links, spokes = link_spokes(
+        listing.where("a <> b AND node NOT IN (a, b)")
+        .selectExpr("node", "least(a, b) AS a", "greatest(a, b) AS b")
+        .distinct()
+    )
+    per_spoke = node_triangles(Graph.from_canonical(links)).toDF("spoke", "n_ends", "n_corners")
+    totals = add_up(["node"], per_spoke.join(spokes, "spoke").drop("spoke"))
+    return totals.selectExpr("node", "n_ends div 2 AS n_triangles", "n_corners div 3 AS n_cliques")
+
+
 def clique_totals(graph: Graph, max_size: int = 5) -> DataFrame:
     """`(k, n_cliques)`, exact, for `k` from 3 to `max_size`.
 

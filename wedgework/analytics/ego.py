@@ -9,6 +9,7 @@ from wedgework.functions.kernels import circle_sizes
 from wedgework.operators.components import connected_components
 from wedgework.operators.graph import Graph
 from wedgework.operators.overlap import NeighborSets
+from wedgework.operators.pairs import link_spokes
 from wedgework.operators.triangles import (
     node_triangles,
     ranked_triangles,
@@ -114,22 +115,9 @@ def _circles(triangles: DataFrame) -> list[DataFrame]:
 
 
 def _circles_of_hubs(corners: DataFrame) -> DataFrame:
-    """Number the *spokes* from each hub to its neighbors, and find the components among those."""
-    corners = materialize(corners)
-    spokes = profile_keys(
-        corners.selectExpr("node", "explode(array(a, b)) AS neighbor")
-        .groupBy("node", "neighbor")
-        .count()
-        .withColumn("spoke", F.monotonically_increasing_id()),
-        ["node", "neighbor"],
-        "count",
-    )
-    for end in ("a", "b"):
-        numbers = spokes.table.selectExpr("node", f"neighbor AS {end}", f"spoke AS {end}_spoke")
-        corners = spokes.join(corners, numbers, ["node", end])
-    links = materialize(corners.selectExpr("a_spoke AS a", "b_spoke AS b"))
+    links, spokes = link_spokes(corners)
     sizes = connected_components(links).groupBy("component").count().toDF("spoke", "size")
-    return sizes.join(spokes.table, "spoke").select("node", "size")
+    return sizes.join(spokes, "spoke").select("node", "size")
 
 
 def ego_anomaly_scores(graph: Graph) -> DataFrame:

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wedgework.operators.edges import ENDS
 from wedgework.operators.graph import Graph
 from wedgework.plans.joins import balanced_join, spread
-from wedgework.plans.skew import NO_HOT_KEYS, HotKeys
+from wedgework.plans.scratch import materialize
+from wedgework.plans.skew import NO_HOT_KEYS, HotKeys, profile_keys
 
 TILE_SIDE = 256
 
@@ -82,3 +84,25 @@ def closed_pairs(pairs: DataFrame, graph: Graph) -> DataFrame:
 def responsible_node_edges(closed: DataFrame) -> DataFrame:
     """`(node, a, b)`: each `(a, b, nodes)` pair handed to every entry of its list."""
     return closed.selectExpr("explode(nodes) AS node", "a", "b")
+
+
+def link_spokes(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Turn `(node, a, b)` rows into one graph that has a separate part for each `node`.
+
+    A *spoke* is a number for a node together with one member of its pairs, and each row links two
+    spokes. Returns the stored links `(a, b)` and spokes `(spoke, node)`. Any graph operator then
+    works on all nodes' pairs at once, however many of them a single node has.
+    """
+    listing = materialize(listing)
+    spokes = profile_keys(
+        listing.selectExpr("node", "explode(array(a, b)) AS member")
+        .groupBy("node", "member")
+        .count()
+        .withColumn("spoke", F.monotonically_increasing_id()),
+        ["node", "member"],
+        "count",
+    )
+    for end, spoke in (("a", "src"), ("b", "dst")):
+        numbers = spokes.table.selectExpr("node", f"member AS {end}", f"spoke AS {spoke}")
+        listing = spokes.join(listing, numbers, ["node", end])
+    return materialize(listing.selectExpr(*ENDS)), spokes.table.select("spoke", "node")

@@ -19,7 +19,7 @@ def min_shard_rows(spark: SparkSession) -> int:
 
 def min_block_rows(spark: SparkSession) -> int:
     """A Python worker handles this many rows in less time than it takes to start another job."""
-    return 5 * min_shard_rows(spark)
+    return min(5 * min_shard_rows(spark), task_rows(spark))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wedgework.analytics import cohesion, communities, local_clusters, partition
 from wedgework.operators.edges import canonical_edges
+from wedgework.operators.graph import Graph
 from wedgework.plans.scratch import materialize
 from wedgework.queries.inputs import read_flagged_nodes, read_graph
 from wedgework.queries.sql import GRAPH
@@ -85,6 +86,16 @@ def triangle_communities(spark: SparkSession, sf_dir: str) -> DataFrame:
     return communities.triangle_communities(read_graph(spark, sf_dir))
 
 
+def truss_communities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Overlapping communities within the 5-truss, where every edge lies in three triangles.
+
+    Stray triangles glue most of a graph into one of the `triangle_communities`; the truss has none.
+    Returns the same columns for every edge of the truss.
+    """
+    truss = cohesion.k_truss_edges(read_graph(spark, sf_dir), k=5).select("a", "b")
+    return communities.triangle_communities(Graph.from_canonical(materialize(truss)))
+
+
 def structural_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clusters by shared neighbors, with the other nodes told apart as bridges and outliers.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wedgework.analytics import quality
+from wedgework.analytics import cliques, quality
 from wedgework.jobs import exchange
 from wedgework.operators import pairs
 from wedgework.plans.scratch import scratch_dir
@@ -91,6 +91,31 @@ PAIR_RECORDS_TO_COUNTS_SQL = f"""
     WITH {_HANDED_PAIRS} SELECT node, count(*) AS n_triangles FROM handed GROUP BY node"""
 
 
+def pair_records_to_clique_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """From delivered closed pairs to the four-cliques that each node is responsible for.
+
+    Takes a run made elsewhere one step further, without its graph. Returns
+    `(node, n_triangles, n_cliques)`: a node's distinct pairs, and the triangles among those.
+    """
+    return cliques.four_cliques_in_listing(responsible_node_edges(spark, sf_dir))
+
+
+PAIR_RECORDS_TO_CLIQUE_COUNTS_SQL = f"""
+    WITH {_HANDED_PAIRS},
+    owned AS (
+        SELECT DISTINCT node, least(a, b) AS x, greatest(a, b) AS y
+        FROM handed WHERE a <> b AND node NOT IN (a, b)
+    ),
+    fours AS (
+        SELECT p.node, count(*) AS n
+        FROM owned p JOIN owned q ON q.node = p.node AND q.x = p.y
+                     JOIN owned r ON r.node = p.node AND r.x = p.x AND r.y = q.y
+        GROUP BY p.node
+    )
+    SELECT node, count(*) AS n_triangles, coalesce(max(n), 0) AS n_cliques
+    FROM owned LEFT JOIN fours USING (node) GROUP BY node"""
+
+
 def neighbor_list_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The links that one node's list has and the other's lacks.
 
