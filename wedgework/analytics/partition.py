@@ -21,7 +21,7 @@ from wedgework.plans.scratch import materialize
 from wedgework.plans.skew import profile_keys
 
 
-def cohesive_partition(graph: Graph, min_bond: float = 0.1, n_merges: int = 1) -> DataFrame:
+def cohesive_partition(graph: Graph, min_bond: float = 0.08, n_merges: int = 1) -> DataFrame:
     """`(node, community, n_members, n_triangles, n_inside)` for every node.
 
     `community` is its lowest node id, and `n_inside` counts the node's triangles within it. A node
@@ -93,8 +93,11 @@ def _merge_fragments(ties: Graph, labels: DataFrame, min_bond: float) -> DataFra
         .groupBy("label")
         .agg(_best("larger", "bond").alias("larger"))
     )
-    merged = communities.join(labels, mergers, "label", "left")
-    return materialize(merged.selectExpr("node", "coalesce(larger, label) AS label"))
+    # The larger community may be joining another in turn, so the mergers are followed twice.
+    for _ in range(2):
+        merged = communities.join(labels, mergers, "label", "left")
+        labels = merged.selectExpr("node", "coalesce(larger, label) AS label")
+    return materialize(labels)
 
 
 def _describe(graph: Graph, triangles: DataFrame, labels: DataFrame) -> DataFrame:

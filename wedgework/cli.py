@@ -134,6 +134,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _folders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the folders that hold a stored table's content."""
+    # No row is read, so any schema will do.
     table = StoredTable(spark, args.table, "value string")
     for folder in table.superseded() if args.superseded else table.folders():
         print(folder)
