@@ -41,11 +41,11 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{folder}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and return a frame that reads it."""
     spark = rows.sparkSession
     folder = scratch_dir(spark, "table")
-    rows.write.options(**_WRITE_OPTIONS).parquet(folder)
+    rows.write.options(**_WRITE_OPTIONS).parquet(folder, compression=compression)
     table = spark.read.schema(rows.schema).parquet(folder)
     _folder_of[table] = folder
     if (scope := _scope.get()) is not None:
