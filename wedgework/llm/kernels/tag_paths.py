@@ -20,7 +20,8 @@ _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies discussion disqus footer header masthead menu
     modal nav navbar navigation newsletter notice pagination popup promo related replies reply
-    respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+    respond share sharing sidebar signup social sponsor sponsored subscribe toolbar
+    widget""".split()
 )
 _CONTENT_TAGS = frozenset(["article", "main"])
 # The elements that structure a text from within, so that their parent holds the same text.
@@ -55,9 +56,9 @@ def select_content(
     elements: Sequence[Element], blocks: Sequence[Block], threshold: float
 ) -> list[str]:
     """The texts of the blocks whose path scores at least `threshold` times the page's best."""
-    paths, path_of = _aggregate(elements, blocks)
+    paths, block_paths = _aggregate(elements, blocks)
     _mark_furniture(paths)
-    prose = [path for path in paths if _is_prose(path)]
+    prose = [path for path in paths if path.n_blocks and not path.is_furniture and path.tag != "a"]
     lengths = _smooth(paths, {p: _ratio(p.n_chars - p.n_link_chars, p) for p in prose})
     marks = _smooth(paths, {p: _ratio(p.n_marks, p) for p in prose})
     fused = {path: math.sqrt((1 + lengths[path]) * (1 + marks[path])) for path in prose}
@@ -67,8 +68,7 @@ def select_content(
     cut = threshold * max(fused.values(), default=0)
 
     content, precedes_content = [], False
-    for block in reversed(blocks):
-        path = path_of[block.element]
+    for block, path in zip(reversed(blocks), reversed(block_paths)):
         if not path.is_furniture:
             is_title = precedes_content and path.tag in HEADINGS
             if precedes_content := is_title or fused.get(path, -1) >= cut:
@@ -78,21 +78,29 @@ def select_content(
 
 def _aggregate(
     elements: Sequence[Element], blocks: Sequence[Block]
-) -> tuple[list[_Path], dict[Element, _Path]]:
-    """The page's paths, parents first, and each element's. Digits in names make no difference."""
+) -> tuple[list[_Path], list[_Path]]:
+    """The page's paths, parents first, and each block's. Digits in names make no difference."""
     known: dict[tuple, _Path] = {}
+
+    def path_to(*step: object) -> _Path:
+        return known.get(step) or known.setdefault(step, _Path(*step))
+
     path_of: dict[Element, _Path] = {}
     for element in elements:
         words = frozenset(word.lower() for word in _NAME_WORD.findall(element.names))
-        step = (element.tag, words, path_of.get(element.parent))
-        path_of[element] = known.get(step) or known.setdefault(step, _Path(*step))
+        path_of[element] = path_to(element.tag, words, path_of.get(element.parent))
+    block_paths = []
     for block in blocks:
         path = path_of[block.element]
+        # An entry that is mostly a link lies on a path of its own, which is never content.
+        if 2 * block.n_link_chars > len(block.text) and path.tag not in ("h1", "p"):
+            path = path_to("a", frozenset(), path)
         path.n_blocks += 1
         path.n_chars += len(block.text)
         path.n_link_chars += block.n_link_chars
         path.n_marks += len(_PUNCTUATION.findall(block.text))
-    return list(known.values()), path_of
+        block_paths.append(path)
+    return list(known.values()), block_paths
 
 
 def _mark_furniture(paths: Sequence[_Path]) -> None:
@@ -114,11 +122,6 @@ def _mark_furniture(paths: Sequence[_Path]) -> None:
         path.in_article = path.parent.in_article or path.tag in _CONTENT_TAGS
 
 
-def _is_prose(path: _Path) -> bool:
-    is_linked = 2 * path.n_link_chars > path.n_chars and path.tag not in ("h1", "p")
-    return path.n_blocks > 0 and not path.is_furniture and not is_linked
-
-
 def _ratio(total: int, path: _Path) -> float:
     """The geometric mean of a path's total and its mean per block."""
     return total / math.sqrt(path.n_blocks)
