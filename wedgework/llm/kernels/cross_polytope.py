@@ -11,7 +11,7 @@ _MIN_WIDTH = 16
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
-    """The orthonormal fast Walsh-Hadamard transform of each column, whose length is a power of 2."""
+    """The orthonormal fast Walsh-Hadamard transform of columns whose length is a power of 2."""
     width = len(columns)
     result = np.ascontiguousarray(columns * width**-0.5)
     for level in range(width.bit_length() - 1):
@@ -52,9 +52,11 @@ class CrossPolytopeTables:
             rotated = units
             for signs in spins:
                 rotated = hadamard(rotated * signs)
-            vertices, alignment = _best(np.vstack([rotated[:n_axes], -rotated[:n_axes]]).T, n_probes)
+            along_axes = rotated[:n_axes].T
+            vertices, alignment = _best(np.hstack([along_axes, -along_axes]), n_probes)
             longer_keys = (2 * n_axes * keys[:, :, None] + vertices[:, None, :]).reshape(n, -1)
-            picks, scores = _best((scores[:, :, None] + alignment[:, None]).reshape(n, -1), n_probes)
+            longer_scores = (scores[:, :, None] + alignment[:, None, :]).reshape(n, -1)
+            picks, scores = _best(longer_scores, n_probes)
             keys = np.take_along_axis(longer_keys, picks, axis=1)
         return keys
 

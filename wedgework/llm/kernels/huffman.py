@@ -53,7 +53,9 @@ class Code:
         self._lengths, self._interval = lengths, interval
         self._width = int(lengths.max(initial=1))
 
-    def encode(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[list[bytes], list[np.ndarray]]:
+    def encode(
+        self, symbols: np.ndarray, sizes: np.ndarray
+    ) -> tuple[list[bytes], list[np.ndarray]]:
         """A stream and its checkpoints for each run of `symbols`; no run's size may be 0."""
         n_bits = self._lengths.take(symbols)
         offsets = np.cumsum(n_bits) - n_bits

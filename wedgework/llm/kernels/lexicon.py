@@ -28,7 +28,7 @@ _MAX_STROKES = 6
 _BEYOND_LATIN = re.compile(r"[^\x00-\xac\xae-\xff]")
 _INVISIBLE = re.compile(r"[\xad\u0300-\u036f\u200b-\u200f\u2060\ufeff]")
 _HAS_SUBSTITUTE = re.compile(r"[0-9@$!|]")
-_SPELLED_WITH_SIGNS = re.compile(r"(?<!\$)\$?[^\W_]+(?:(?:[@!|]|\${1,2})[^\W_]+)*(?:\${1,2}(?!\$))?")
+_WORD_WITH_SIGNS = re.compile(r"(?<!\$)\$?[^\W_]+(?:(?:[@!|]|\${1,2})[^\W_]+)*(?:\${1,2}(?!\$))?")
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -44,7 +44,7 @@ def folded_words(text: str) -> list[str]:
     text = text.casefold()
     if not _HAS_SUBSTITUTE.search(text):
         return _WORD.findall(text)
-    words = _SPELLED_WITH_SIGNS.findall(text)
+    words = _WORD_WITH_SIGNS.findall(text)
     return [w.translate(_SUBSTITUTES) if not w.isalpha() and w.islower() else w for w in words]
 
 

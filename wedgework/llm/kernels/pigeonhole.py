@@ -71,7 +71,8 @@ class Partitioning:
         """`[partition, fingerprint, t]`: the share within `t` bits, if pieces are independent."""
         at_distance = np.zeros((len(self.partitions), len(fingerprints), self.max_distance + 1))
         at_distance[..., 0] = 1
-        for (number, _), table, values in zip(self.pieces, shares, self._piece_values(fingerprints)):
+        by_piece = zip(self.pieces, shares, self._piece_values(fingerprints))
+        for (number, _), table, values in by_piece:
             so_far, piece = at_distance[number].copy(), table[values]
             for d in range(self.max_distance + 1):
                 at_distance[number, :, d] = (so_far[:, : d + 1] * piece[:, d::-1]).sum(axis=1)
@@ -87,7 +88,7 @@ class Partitioning:
     def keys(self, fingerprints: np.ndarray, number: int, threshold: int = 0) -> np.ndarray:
         """For each fingerprint, a row of all keys of a partition within `threshold` of its own."""
         bits = [1 << bit for bit in self.partitions[number]]
-        flips = [sum(some) for n in range(threshold + 1) for some in itertools.combinations(bits, n)]
+        flips = [sum(few) for n in range(threshold + 1) for few in itertools.combinations(bits, n)]
         own = fingerprints.view(np.uint64) & np.uint64(sum(bits))
         return (own[:, None] ^ np.array(flips, np.uint64)).view(np.int64)
 
@@ -97,7 +98,7 @@ class Partitioning:
 
 
 def allocate_thresholds(costs: np.ndarray) -> np.ndarray:
-    """`[partition, fingerprint]`: the cheapest thresholds that miss nothing, by dynamic programming.
+    """`[partition, fingerprint]`: the cheapest safe thresholds, by dynamic programming.
 
     `costs[partition, fingerprint, t]` is the cost of threshold `t`, up to the greatest distance.
     A partition that takes `u` of the `max_distance + 1` units to be shared has threshold `u - 1`.

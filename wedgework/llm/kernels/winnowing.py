@@ -10,7 +10,7 @@ from wedgework.llm.kernels.words import Words, gram_hashes
 
 
 class Anchors(NamedTuple):
-    """Anchor `i` starts at word `at[i]` and was chosen by the windows from `first[i]` to `last[i]`."""
+    """Anchor `i` starts at word `at[i]` and was chosen by windows `first[i]` to `last[i]`."""
 
     hashes: np.ndarray
     at: np.ndarray

@@ -85,7 +85,7 @@ def _source_targets(units: DataFrame, weight: Column, budget: float, max_copies:
     """`(source_key, n_units, source_size, target)`, with the targets filled up to a common level.
 
     Supposing that the first few sources to reach their caps are full gives a level of words per
-    weight for the others. A wrong supposition gives too low a level, so the highest is the true one.
+    weight for the others. A wrong supposition gives too low a level, so the highest is true.
     """
     everything = Window.partitionBy()
     by_headroom = Window.orderBy(F.try_divide("cap", "weight"), "source_key")

@@ -102,8 +102,8 @@ def _sampled_true_pairs(
     usable: DataFrame, dimension: int, k: int, sample_queries: int
 ) -> tuple[Block, Block]:
     """Some queries, and their exact neighbors among all rows, each under its query's id."""
-    drawn = usable.where("is_query").orderBy(F.xxhash64("vec_id", "embedding")).limit(sample_queries)
-    queries = as_block(drawn.toArrow(), dimension)
+    shuffled = usable.where("is_query").orderBy(F.xxhash64("vec_id", "embedding"))
+    queries = as_block(shuffled.limit(sample_queries).toArrow(), dimension)
 
     def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = best_pairs([], k)

@@ -64,7 +64,7 @@ def token_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The licenses in each document, and where it names the MIT, Apache or General Public License."""
+    """Each document's licenses, and where it names the MIT, Apache or General Public License."""
 
     def labels(spans: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(spans.label)), ",")

@@ -122,7 +122,7 @@ def simhash(text: bytes, shingle_words: int) -> int:
 
 
 def _classes(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: int) -> DataFrame:
-    """Each row's `doc_key`, `doc_id`, `fingerprint` and class, both as `component` and by its id."""
+    """Each row's `doc_key`, `doc_id`, `fingerprint` and class, as `component` and by its id."""
 
     def fingerprint_texts(chunk: pa.RecordBatch) -> dict:
         fingerprints = [simhash(text, shingle_words) for text in as_bytes(chunk["text"])]

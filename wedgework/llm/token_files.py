@@ -100,7 +100,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def decode_blocks(chunk: pa.RecordBatch) -> dict:
         starts, ids = [], []
         for block in chunk.to_struct_array():
-            sizes, checkpoints = (block[name].values.to_numpy() for name in ("sizes", "checkpoints"))
+            sizes, checkpoints = (block[key].values.to_numpy() for key in ("sizes", "checkpoints"))
             decoded = code.decode(block["payload"].as_py(), checkpoints, sizes).astype("<u4")
             firsts = np.cumsum(sizes) - sizes
             starts.append(block["start"].as_py() + firsts)

@@ -76,7 +76,7 @@ ENGLISH = Lexicon(
 
 
 def toxicity(text: Column, lexicon: Lexicon = ENGLISH) -> Column:
-    """A struct of a text's `score` from 0 to 1, its `n_words`, and the sorted `terms` found in it."""
+    """A struct of a text's `score` from 0 to 1, its `n_words`, and the sorted `terms` found."""
     terms, weights = list(lexicon.weights), list(lexicon.weights.values())
     matcher = Matcher(terms, lexicon.exceptions)
 
@@ -94,7 +94,7 @@ def toxicity(text: Column, lexicon: Lexicon = ENGLISH) -> Column:
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH) -> DataFrame:
-    """`docs` with the fields of `toxicity`, which depend on nothing but `text`. There is no shuffle.
+    """`docs` with the fields of `toxicity`, which depend on `text` alone. There is no shuffle.
 
     Every row is returned, and the three columns replace any of the same name. A null text is empty,
     and like any text without a hit it gets the low score of the lexicon's bias.
