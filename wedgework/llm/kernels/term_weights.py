@@ -7,14 +7,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The gain in log-likelihood that a new term must bring. Among some hundred thousand words, a few
-# fit a handful of examples by luck, and this is more than such luck gains.
-_ENTRY_PRICE = 8.0
+# Among some hundred thousand words, a few fit a handful of examples by luck. So a new term's weight
+# is held near 0 with this standard deviation, unless it gains more log-likelihood than luck does.
+_NEW_TERM_SPREAD, _GAIN_BEYOND_LUCK = 3.0, 8.0
 # The prior standard deviations of a weight and of the bias around their starting values.
 _WEIGHT_SPREAD, _BIAS_SPREAD = 16.0, 0.5
 _WEIGHT_STEPS = np.append(0, 2 ** np.arange(-1, 5.1, 0.25))
 _BIAS_STEPS = np.linspace(-4, 4, 33)
-_TOLERANCE = 1e-3
+_TOLERANCE = 1e-2
 
 
 class Term(NamedTuple):
@@ -50,9 +50,9 @@ def fit_weights(
         before = [*weights, bias]
         for number, (term, prior) in enumerate(zip(terms, prior_weights)):
             steps = np.append(weights[number], _WEIGHT_STEPS)
-            prices = _ENTRY_PRICE * ((prior == 0) & (steps > 0))
+            doubt = np.minimum((steps / _NEW_TERM_SPREAD) ** 2 / 2, _GAIN_BEYOND_LUCK)
             drift = ((steps - prior) / _WEIGHT_SPREAD) ** 2 / 2
-            weights[number] = best_step(term, steps, prices + drift)
+            weights[number] = best_step(term, steps, drift if prior else drift + doubt)
         steps = np.append(bias, prior_bias + _BIAS_STEPS)
         bias = best_step(constant, steps, ((steps - prior_bias) / _BIAS_SPREAD) ** 2 / 2)
         if before == [*weights, bias]:

@@ -26,7 +26,7 @@ from wedgework.plans.scratch import discard, materialize_with_totals
 
 _STEM_LENGTHS = range(4, 8)
 # A term may enter the lexicon if it is in this many toxic examples, and in fewer clean ones.
-_MIN_TOXIC_EXAMPLES = 3
+_MIN_TOXIC_EXAMPLES = 2
 _MAX_COUNTED_TERMS = 500_000
 
 
