@@ -157,7 +157,12 @@ def _telling_terms(examples: DataFrame, toxic_share: float, n_terms: int) -> lis
         .orderBy(F.expr(evidence).desc(), F.length("term").desc(), "term")
         .limit(n_terms)
     )
-    return [row.term for row in telling.collect()]
+    purity: dict[str, float] = {}
+    for term, n, n_toxic in telling.collect():
+        # A term says nothing new if a surer stem covers it and is toxic as often.
+        if all(purity.get(term[:size] + STEM_MARK, 0) < n_toxic / n for size in _STEM_LENGTHS):
+            purity[term] = n_toxic / n
+    return list(purity)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
