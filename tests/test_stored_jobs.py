@@ -40,15 +40,18 @@ def test_a_count_replaces_the_last_one_unless_it_fails(spark, tmp_path):
     assert bag(edge_files.count_triangles(spark, clean, output).rows) == bag([(2, 1), (4, 1)])
     with pytest.raises(PySparkException, match="malformed edge line"):
         edge_files.count_triangles(spark, dirty, output)
-    assert bag(spark.read.parquet(f"{output}/counts/*")) == bag([(2, 1), (4, 1)])
+    assert bag(spark.read.parquet(f"{output}/counts")) == bag([(2, 1), (4, 1)])
     again = edge_files.count_triangles(spark, dirty, output, "both", "drop")
     assert (bag(again.rows), again.n_malformed) == (bag([(1, 1), (2, 1), (3, 1)]), 2)
+    assert bag(spark.read.parquet(f"{output}/counts")) == bag([(1, 1), (2, 1), (3, 1)])
+    [replaced] = tmp_path.glob("out/_replaced/*")
+    assert bag(spark.read.parquet(str(replaced))) == bag([(2, 1), (4, 1)])
 
 
 def test_the_listing_is_plain_text_in_numeric_order(spark, tmp_path):
     folder = edge_folder(tmp_path / "in", [("-01", "+10"), (10, "009"), (9, -1)])
     edge_files.list_triangles(spark, folder, str(tmp_path / "out"))
-    written = "".join(file.read_text() for file in tmp_path.glob("out/listing/*/part-*"))
+    written = "".join(file.read_text() for file in tmp_path.glob("out/listing/part-*"))
     assert written == "-1\t9;10\n"
 
 
@@ -84,12 +87,15 @@ def test_a_refused_file_adds_nothing_until_it_is_repaired(spark, tmp_path):
 def test_a_staged_run_reuses_finished_stages_and_redoes_broken_ones(spark, tmp_path):
     stopped = StagedRun(frame(spark, BOWTIE), str(tmp_path))
     assert stopped.run(stop_after="pairs") == ["canonical", "arcs", "adjacency", "pairs"]
-    Path(stopped.tables["pairs"].folders()[0], "_SUCCESS").unlink()
+    (tmp_path / "pairs" / "_SUCCESS").unlink()
+    finished_files = stopped.read("canonical").inputFiles()
 
-    unreadable = spark.range(1).selectExpr("bigint(raise_error('read again')) AS src", "id AS dst")
-    resumed = StagedRun(unreadable, str(tmp_path))
+    with pytest.raises(ValueError, match="another input"):
+        StagedRun(frame(spark, [*BOWTIE[1:], (2, 4)]), str(tmp_path)).run()
+    resumed = StagedRun(frame(spark, BOWTIE[::-1]), str(tmp_path))
     assert resumed.run() == ["pairs", "groups", "closed", "triangles", "counts"]
     assert resumed.run() == []
+    assert resumed.read("canonical").inputFiles() == finished_files
     assert bag(resumed.sizes()) == bag(zip(STAGES, [6, 6, 4, 2, 2, 2, 2, 2]))
     assert bag(resumed.read("triangles")) == bag([(2, 1, 3), (4, 1, 5)])
 

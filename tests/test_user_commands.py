@@ -76,7 +76,7 @@ def test_a_staged_run_stops_and_resumes(tables, output, stored):
 
 def test_exported_records_can_be_counted(tables, output, stored):
     main(["export", f"{tables}/graph_edges.parquet", output, "--format", "pair-records"])
-    main(["count-records", f"{output}/pair_records/*", output, "--format", "pair-records"])
+    main(["count-records", f"{output}/pair_records", output, "--format", "pair-records"])
     assert bag(stored("pair_records")) == bag([("2;3", "1;4", "$")])
     assert bag(stored("counts")) == bag([(1, 1), (4, 1)])
 

@@ -16,6 +16,7 @@ from wedgework.operators.graph import ORIENTATIONS, Graph
 from wedgework.queries.catalog import QUERIES
 from wedgework.session import build_session
 from wedgework.sources.edge_text import MALFORMED_MODES, read_numbered_lines, stream_lines
+from wedgework.sources.files import exists
 from wedgework.sources.store import StoredTable
 from wedgework.sources.tables import stream_table
 from wedgework.streaming.base import StreamJob
@@ -134,6 +135,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _folders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the folders that hold a stored table's content."""
+    if exists(spark, f"{args.table}/_SUCCESS") and not args.superseded:
+        print(args.table)
     # No row is read, so any schema will do.
     table = StoredTable(spark, args.table, "value string")
     for folder in table.superseded() if args.superseded else table.folders():

@@ -1,7 +1,7 @@
 """Jobs that start from a folder of tab-separated edge files.
 
-Each job keeps its result in a `StoredTable` below `output`, where it replaces that of an earlier
-run in one step, and returns the rows as they were stored.
+Each job publishes its result as a plain folder below `output`, in place of an earlier run's, and
+returns the rows as they were stored.
 """
 
 from __future__ import annotations
@@ -18,18 +18,10 @@ from wedgework.operators.triangles import responsible_node_counts, triangle_coun
 from wedgework.plans.scratch import materialize_with_totals, scratch_scope
 from wedgework.sources.edge_text import malformed_lines, parse_lines, read_lines
 from wedgework.sources.records import format_listing, parse_listing
-from wedgework.sources.store import StoredTable
+from wedgework.sources.results import publish
 
 logger = logging.getLogger(__name__)
 
-EDGES_SCHEMA = "src bigint, dst bigint"
-COUNTS_SCHEMA = "node bigint, n_triangles bigint"
-QUARANTINE_SCHEMA = "file_name string, line_no bigint, line string, reason string"
-SUMMARY_SCHEMA = (
-    "n_lines bigint, n_malformed bigint, n_self_loops bigint, n_edges bigint, n_repeats bigint, "
-    "n_nodes bigint, n_triangles bigint"
-)
-
 
 class LineAccount(NamedTuple):
     """Where the lines of a load went: the last four numbers add up to the first."""
@@ -77,8 +69,8 @@ def ingest_edges(
     observation = Observation()
     lines = parse_lines(read_lines(spark, folder), on_malformed).select("src", "dst")
     counted = lines.observe(observation, F.count_if(F.isnull("src")).alias("n_malformed"))
-    table = StoredTable(spark, f"{output}/edges", EDGES_SCHEMA)
-    result = JobResult(table.replace(counted.where("src IS NOT NULL")), **observation.get)
+    edges = publish(counted.where("src IS NOT NULL"), output, "edges")
+    result = JobResult(edges, **observation.get)
     logger.info("read %s: skipped %d malformed lines", folder, result.n_malformed)
     return result
 
@@ -95,8 +87,7 @@ def count_triangles(
     check_orientation(orientation)
     graph, account = load_graph(spark, folder, on_malformed)
     counts = responsible_node_counts(triangle_listing(graph, orientation))
-    table = StoredTable(spark, f"{output}/counts", COUNTS_SCHEMA)
-    return JobResult(table.replace(counts), account.n_malformed)
+    return JobResult(publish(counts, output, "counts"), account.n_malformed)
 
 
 @scratch_scope()
@@ -110,9 +101,8 @@ def list_triangles(
     """Store the text table `listing`, with one line `node<TAB>a;b` per responsible node."""
     check_orientation(orientation)
     graph, account = load_graph(spark, folder, on_malformed)
-    table = StoredTable(spark, f"{output}/listing", "value string", file_format="text")
-    written = table.replace(format_listing(triangle_listing(graph, orientation)))
-    return JobResult(parse_listing(written), account.n_malformed)
+    lines = format_listing(triangle_listing(graph, orientation))
+    return JobResult(parse_listing(publish(lines, output, "listing", "text")), account.n_malformed)
 
 
 @scratch_scope()
@@ -122,14 +112,12 @@ def summarize(
     """Store the one-row table `summary`: the line account and the node and triangle totals."""
     graph, account = load_graph(spark, folder, on_malformed)
     known = {**account._asdict(), "n_nodes": graph.n_nodes}
-    summary = triangle_count(triangle_listing(graph)).withColumns(
-        {name: F.lit(value).cast("bigint") for name, value in known.items()}
+    summary = triangle_count(triangle_listing(graph)).select(
+        *(F.lit(value).cast("bigint").alias(name) for name, value in known.items()), "n_triangles"
     )
-    table = StoredTable(spark, f"{output}/summary", SUMMARY_SCHEMA)
-    return JobResult(table.replace(summary), account.n_malformed)
+    return JobResult(publish(summary, output, "summary"), account.n_malformed)
 
 
 def quarantine_lines(lines: DataFrame, output: str) -> DataFrame:
     """Store the malformed `(file_name, line_no, line)` rows with their reasons as `quarantine`."""
-    table = StoredTable(lines.sparkSession, f"{output}/quarantine", QUARANTINE_SCHEMA)
-    return table.replace(malformed_lines(lines))
+    return publish(malformed_lines(lines), output, "quarantine")

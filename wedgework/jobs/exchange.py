@@ -10,14 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.analytics.directed import closed_out_pairs, directed_graph
-from wedgework.jobs.edge_files import COUNTS_SCHEMA
 from wedgework.operators.graph import Graph, neighbor_chunks
 from wedgework.operators.pairs import responsible_node_edges
 from wedgework.operators.triangles import responsible_node_counts, valued_triangles
 from wedgework.plans.scratch import scratch_scope
 from wedgework.sources import records
-from wedgework.sources.store import StoredTable
-from wedgework.sources.tables import SCHEMAS
+from wedgework.sources.results import publish
 
 
 @scratch_scope()
@@ -28,18 +26,18 @@ def count_from_neighbor_lists(lists: DataFrame, output: str) -> DataFrame:
     are credited to their owners, so a long list is never expanded into its pairs.
     """
     accepted, rejected = records.parse_neighbor_lists(lists)
-    _store(rejected, f"{output}/quarantine", f"{SCHEMAS['neighbor_lists']}, reason string")
+    publish(rejected, output, "quarantine")
     arcs = accepted.selectExpr("node AS src", "explode(neighbors) AS dst")
     counts = responsible_node_counts(closed_out_pairs(directed_graph(arcs)))
-    return _store(counts, f"{output}/counts", COUNTS_SCHEMA)
+    return publish(counts, output, "counts")
 
 
 def count_from_pair_records(pairs: DataFrame, output: str) -> DataFrame:
     """Store how often each node is named as responsible. Every entry counts, also a repeat."""
     accepted, rejected = records.parse_pair_records(pairs)
-    _store(rejected, f"{output}/quarantine", f"{SCHEMAS['pair_records']}, reason string")
+    publish(rejected, output, "quarantine")
     counts = responsible_node_counts(responsible_node_edges(accepted))
-    return _store(counts, f"{output}/counts", COUNTS_SCHEMA)
+    return publish(counts, output, "counts")
 
 
 def export_neighbor_lists(graph: Graph, output: str, ids_per_record: int = 1000) -> DataFrame:
@@ -51,7 +49,7 @@ def export_neighbor_lists(graph: Graph, output: str, ids_per_record: int = 1000)
         "node", F.sort_array("entries").alias("neighbors")
     )
     text = records.format_neighbor_lists(lists)
-    return _store(text, f"{output}/neighbor_lists", SCHEMAS["neighbor_lists"])
+    return publish(text, output, "neighbor_lists")
 
 
 def export_pair_records(graph: Graph, output: str, ids_per_record: int = 1000) -> DataFrame:
@@ -67,8 +65,4 @@ def export_pair_records(graph: Graph, output: str, ids_per_record: int = 1000) -
         .agg(F.sort_array(F.collect_list("u")).alias("nodes"))
     )
     text = records.format_pair_records(closed)
-    return _store(text, f"{output}/pair_records", SCHEMAS["pair_records"])
-
-
-def _store(rows: DataFrame, folder: str, schema: str) -> DataFrame:
-    return StoredTable(rows.sparkSession, folder, schema).replace(rows)
+    return publish(text, output, "pair_records")

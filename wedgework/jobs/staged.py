@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wedgework.operators.edges import adjacency_lists, canonical_edges
 from wedgework.operators.graph import Graph, oriented_edges
@@ -16,7 +17,7 @@ from wedgework.operators.triangles import responsible_node_counts
 from wedgework.plans.aggregates import union_all
 from wedgework.plans.scratch import scratch_scope
 from wedgework.plans.skew import profile_keys
-from wedgework.sources.store import StoredTable
+from wedgework.sources.results import is_published, publish
 
 logger = logging.getLogger(__name__)
 
@@ -62,38 +63,53 @@ STAGES = {
 class StagedRun:
     """One run over raw `(src, dst)` edges, with a table per stage below `output`.
 
-    The folder belongs to this input: a new run on it takes up what earlier ones finished, and does
-    a stage again whose output they left incomplete.
+    The folder belongs to this input and refuses any other. A new run on it takes up what earlier
+    ones finished, and does a stage again whose output they left incomplete.
     """
 
     def __init__(self, edges: DataFrame, output: str):
+        self.spark = edges.sparkSession
         self.edges = edges
-        self.tables = {
-            name: StoredTable(edges.sparkSession, f"{output}/{name}", stage.schema)
-            for name, stage in STAGES.items()
-        }
+        self.output = output
 
     def read(self, name: str) -> DataFrame:
-        """The stored rows of a stage, or the input `edges`."""
-        return self.edges if name == "edges" else self.tables[name].read()
+        """The stored rows of a stage, or the input `edges`. A stage not yet run has none."""
+        if name == "edges":
+            return self.edges
+        if not is_published(self.spark, self.output, name):
+            return self.spark.createDataFrame([], STAGES[name].schema)
+        return self.spark.read.schema(STAGES[name].schema).parquet(f"{self.output}/{name}")
 
     def run(self, stop_after: str | None = None) -> list[str]:
         """Compute, in order, the stages that have no complete output yet, and name them."""
         if stop_after is not None and stop_after not in STAGES:
             raise ValueError(f"stop_after must be one of {list(STAGES)}, not {stop_after!r}")
+        self._claim_folder()
         computed = []
         for name, stage in STAGES.items():
-            if self.tables[name].outputs():
+            if is_published(self.spark, self.output, name):
                 logger.info("stage %s is finished and is reused", name)
             else:
                 logger.info("stage %s is being computed", name)
                 with scratch_scope():
-                    self.tables[name].replace(stage.build(*map(self.read, stage.inputs)))
+                    rows = stage.build(*map(self.read, stage.inputs))
+                    publish(rows.to(StructType.fromDDL(stage.schema)), self.output, name)
                 computed.append(name)
             if name == stop_after:
                 break
         return computed
 
+    def _claim_folder(self) -> None:
+        """Store a fingerprint of the input's rows, in any order, or compare with the stored one."""
+        row_hash = F.xxhash64(F.col("src").cast("bigint"), F.col("dst").cast("bigint"))
+        fingerprint = self.edges.agg(
+            F.count("*").alias("n_rows"), F.sum(row_hash.cast("decimal(20)")).alias("hash_sum")
+        )
+        if not is_published(self.spark, self.output, "input"):
+            publish(fingerprint, self.output, "input")
+        elif self.spark.read.parquet(f"{self.output}/input").first() != fingerprint.first():
+            raise ValueError(f"{self.output} holds the stages of another input")
+
     def sizes(self) -> DataFrame:
         """`(stage, n_rows)`, counted in the stored tables."""
         return union_all(

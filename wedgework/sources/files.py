@@ -24,3 +24,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(path):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(path)]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path on the same file system, at which nothing may be yet."""
+    file_system, path = hadoop_path(spark, target)
+    file_system.mkdirs(path.getParent())
+    if file_system.exists(path) or not file_system.rename(hadoop_path(spark, source)[1], path):
+        raise OSError(f"could not move {source} to {target}")
