@@ -114,6 +114,16 @@ def test_listing_takes_two_shuffles_and_one_more_to_split_hubs(
     assert "Python" not in plan and "Cartesian" not in plan and "NestedLoop" not in plan
 
 
+def test_closed_pairs_are_computed_once_when_several_hubs_are_split(shuffling):
+    shuffling.conf.set(settings.MIN_SHARD_ROWS, "10")
+    edges = [(hub, node) for hub in range(3) for node in range(hub + 1, 200)]
+    graph = ww.Graph.from_edges(frame(shuffling, edges))
+    closed = ww.pair_responsible_nodes(ww.triangle_listing(graph), graph.hubs)
+    assert graph.hubs and final_plan(closed).count("array_intersect") == 1
+    others = list(range(3, 200))
+    assert bag(closed) == bag([(0, 1, others), (0, 2, others), (1, 2, [0, *others])])
+
+
 def test_best_edges_per_node_are_cut_down_before_the_shuffle(shuffling, scenarios):
     graph = ww.Graph.from_edges(read_table(shuffling, scenarios["odd"].folder, "graph_edges"))
     assert "row_number(), 3, Partial" in final_plan(triangle_backbone(graph))

@@ -58,15 +58,16 @@ def pair_responsible_nodes(pairs: DataFrame, hubs: HotKeys = NO_HOT_KEYS) -> Dat
     n_shards = hubs.n_pair_shards("a", "b")
     if n_shards is None:
         return pairs.groupBy("a", "b").agg(gather)
+    # A filter on an aggregate stays above the shuffle, which both branches therefore share.
+    shards = pairs.groupBy("a", "b", F.pmod(F.xxhash64("node"), n_shards)).agg(
+        gather, F.bool_or(n_shards > 1).alias("is_split")
+    )
     of_hubs = (
-        pairs.where(hubs.n_shards("a") > 1)
-        .where(hubs.n_shards("b") > 1)
-        .groupBy("a", "b", F.pmod(F.xxhash64("node"), n_shards))
-        .agg(gather)
+        shards.where("is_split")
         .groupBy("a", "b")
         .agg(F.sort_array(F.flatten(F.collect_list("nodes"))).alias("nodes"))
     )
-    return pairs.where(n_shards == 1).groupBy("a", "b").agg(gather).unionByName(of_hubs)
+    return shards.where("NOT is_split").select("a", "b", "nodes").union(of_hubs)
 
 
 def closed_pairs(pairs: DataFrame, graph: Graph) -> DataFrame:

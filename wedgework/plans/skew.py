@@ -20,9 +20,6 @@ from wedgework.plans import settings
 from wedgework.plans.joins import balanced_join
 from wedgework.plans.scratch import materialize_with_totals
 
-# Keeps plans small on very wide clusters. Any further key has under 1/10,000 of the rows and is
-# joined whole, unless adaptive execution splits it.
-MAX_HOT_KEYS = 10_000
 # Shards are hashed to partitions, where several may meet, so they are cut finer than needed.
 _OVERSPLIT = 4
 
@@ -143,8 +140,9 @@ def rows_per_shard(spark: SparkSession, n_rows: int) -> int:
 
 
 def _hottest(counts: DataFrame, key: Sequence[str], count: str, shard_rows: int) -> HotKeys:
+    """All keys with over `shard_rows` rows: fewer than `max_shards` for each column counted."""
     too_large = counts.where(F.col(count) > shard_rows).select(F.xxhash64(*key), count)
     hashes = defaultdict(list)
-    for key_hash, n_rows in too_large.orderBy(F.desc(count)).limit(MAX_HOT_KEYS).collect():
+    for key_hash, n_rows in sorted(too_large.collect()):
         hashes[2 ** math.ceil(math.log2(_OVERSPLIT * n_rows / shard_rows))].append(key_hash)
     return HotKeys([counts.schema[name].dataType for name in key], dict(hashes))
