@@ -1,12 +1,14 @@
 """Streaming jobs lose and double nothing when they are stopped in the middle of a batch."""
 
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_same_table, bag, frame
 from tests.support.scenarios import for_query
+from tests.support.tables import FEED_START
 from wedgework.queries.inputs import read_graph
 from wedgework.sources.edge_text import stream_lines, write_lines
 from wedgework.sources.replay import in_batches
@@ -104,3 +106,31 @@ def test_batches_of_a_replay_are_in_order_and_hold_every_row(spark):
     batches = [[row.position or 0 for row in part.collect()] for part in parts]
     assert sum(map(len, batches)) == 90 and min(map(len, batches)) > 20
     assert max(batches[0]) < min(batches[1]) and max(batches[1]) < min(batches[2])
+
+
+def test_a_batch_looks_up_only_the_windows_that_it_touches(spark, tmp_path):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    job, plans = WindowTriangles(spark, str(tmp_path), slide_hours=24), []
+
+    def events(*adds):
+        rows = [
+            (event_id, "add", a, b, FEED_START + timedelta(day), FEED_START + timedelta(logged_day))
+            for event_id, a, b, day, logged_day in adds
+        ]
+        return frame(spark, rows, SCHEMAS["edge_events"])
+
+    def recording(append):
+        def record(rows, version):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            append(rows, version)
+
+        return record
+
+    first = [(1, 1, 2, 0, 0), (2, 2, 3, 0, 0), (3, 1, 2, 9, 9), (4, 5, 6, 3, 9)]
+    job.process(events(*first), 0)
+    job.edges.append, job.late.append = recording(job.edges.append), recording(job.late.append)
+    job.process(events(first[0], first[3], (5, 1, 3, 0, 0)), 1)
+    for bound in ("GreaterThanOrEqual", "LessThanOrEqual"):
+        assert [f"{bound}(window_start," in plan for plan in plans] == [True, True]
+    assert bag(job.windows.read().drop("window_start")) == bag([(3, 1, 0), (0, 0, 1), (1, 0, 0)])

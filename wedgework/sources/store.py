@@ -92,11 +92,14 @@ class StoredTable:
         added = [output for output in self.outputs() if output[:2] == (version, DELTA)]
         return self._scan(added, self.schema)
 
-    def look_up(self, rows: DataFrame, key: Sequence[str], before: int | None = None) -> DataFrame:
+    def look_up(
+        self, rows: DataFrame, key: Sequence[str], before: int | None = None, within: str = "true"
+    ) -> DataFrame:
         """Add to `rows` the flag `is_stored` and each stored column `x` of its key as `stored_x`.
 
         The table must hold each key once at most. When a small batch meets a large table, its keys
-        are broadcast, so the table is scanned but not shuffled.
+        are broadcast, so the table is scanned but not shuffled. `within` is a condition that all
+        keys of `rows` are known to meet, by which the scan can skip files.
         """
         outputs, wanted = self._current(before), None
         if self._n_bytes(outputs) > settings.broadcast_bytes(self.spark) // _COMPRESSION:
@@ -105,12 +108,15 @@ class StoredTable:
                 wanted = F.broadcast(keys)
             rows = hashed(rows, n_rows)
         values = [f"{name} AS stored_{name}" for name in self.columns if name not in key]
-        stored = self._content(outputs, wanted).selectExpr(*key, *values, "true AS is_stored")
+        stored = self._content(outputs, wanted).where(within)
+        stored = stored.selectExpr(*key, *values, "true AS is_stored")
         return rows.join(stored, list(key), "left").fillna(False, "is_stored")
 
-    def unseen(self, rows: DataFrame, key: Sequence[str], before: int | None = None) -> DataFrame:
+    def unseen(
+        self, rows: DataFrame, key: Sequence[str], before: int | None = None, within: str = "true"
+    ) -> DataFrame:
         """Those of `rows` whose key the table does not hold."""
-        return self.look_up(rows, key, before).where("NOT is_stored").select(rows.columns)
+        return self.look_up(rows, key, before, within).where("NOT is_stored").select(rows.columns)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make `rows` the table's whole content, by default as the next version, and read it."""

@@ -45,26 +45,38 @@ class WindowTriangles(StreamJob):
     def process(self, batch: DataFrame, version: int) -> None:
         adds = links_only(batch.where("op = 'add' AND event_at IS NOT NULL"))
         adds = adds.withColumn("window_start", self.window["start"])
-        for table, rows in (
-            (self.edges, adds.where(~self.is_late).selectExpr("window_start", *ENDS)),
-            (self.late, adds.where(self.is_late).select("window_start", "event_id")),
+        of_edges, of_late = self._touched_windows(adds)
+        for table, rows, within in (
+            (self.edges, adds.where(~self.is_late).selectExpr("window_start", *ENDS), of_edges),
+            (self.late, adds.where(self.is_late).select("window_start", "event_id"), of_late),
         ):
-            table.append(table.unseen(rows.distinct(), table.columns, before=version), version)
+            table.append(table.unseen(rows.distinct(), table.columns, version, within), version)
 
-        new = self.edges.read_delta(version)
+        old, new = self.edges.read(before=version).where(of_edges), self.edges.read_delta(version)
         increments = add_up(
             ["window_start"],
             new.selectExpr("window_start", "1 AS n_edges"),
-            self._new_triangles(new, version).selectExpr("a.window_start", "1 AS n_triangles"),
+            _new_triangles(old, new).selectExpr("a.window_start", "1 AS n_triangles"),
             self.late.read_delta(version).selectExpr("window_start", "1 AS n_late"),
         )
         self.windows.add(increments, version)
 
-    def _new_triangles(self, new: DataFrame, version: int) -> DataFrame:
-        """The windows form one graph whose nodes are `(window_start, id)` pairs."""
-        earliest = new.selectExpr("unix_micros(min(window_start))").first()[0]
-        # As a constant, the bound lets the scan skip the files of older windows.
-        is_open = F.col("window_start") >= F.timestamp_micros(F.lit(earliest).cast("bigint"))
-        old = self.edges.read(before=version).where(is_open)
-        ends = [f"struct(window_start, {end} AS id) AS {end}" for end in ("a", "b")]
-        return formed_triangles(old.selectExpr(*ends), new.selectExpr(*ends))
+    def _touched_windows(self, adds: DataFrame) -> list[str]:
+        """Conditions that bound the windows of the timely and of the late events.
+
+        As constants, the bounds let a scan skip the files of all other windows.
+        """
+        start = F.unix_micros("window_start")
+        starts = [F.when(~self.is_late, start), F.when(self.is_late, start)]
+        return [
+            "false"
+            if first is None
+            else f"window_start BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
+            for first, last in adds.agg(*(F.array(F.min(s), F.max(s)) for s in starts)).first()
+        ]
+
+
+def _new_triangles(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The windows form one graph whose nodes are `(window_start, id)` pairs."""
+    ends = [f"struct(window_start, {end} AS id) AS {end}" for end in ("a", "b")]
+    return formed_triangles(old.selectExpr(*ends), new.selectExpr(*ends))
