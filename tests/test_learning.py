@@ -3,12 +3,13 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tests.support.compare import area_under_roc, bag, frame
 from wedgework import Graph
 from wedgework.analytics.models import fit_and_score, link_acceptance_scores, spam_scores
-from wedgework.analytics.roles import node_role_clusters
+from wedgework.analytics.roles import best_centers, node_role_clusters
 from wedgework.sources.tables import SCHEMAS
 
 PEOPLE, SPAMMERS = range(400), range(-100, 0)
@@ -48,8 +49,17 @@ def test_fewer_distinct_points_than_roles_get_one_role_each(spark):
     assert bag(roles) == bag([(0, 1), (1, 0), (2, 0), (3, 0)])
 
 
-def test_roles_from_a_small_sample_still_cover_all_nodes(graph):
-    roles = node_role_clusters(graph, sample_size=12).collect()
+def test_a_cluster_that_runs_empty_is_seeded_again(spark):
+    places = [0.0, 1.0, 10.0, 11.0, 500.0]
+    rows = [(degree, 0, x, 0.0, 0.0, 1) for degree, x in enumerate(places)]
+    schema = "degree bigint, n_triangles bigint, x double, y double, z double, count bigint"
+    start = np.array([[0.0, 0, 0], [500, 0, 0], [-900, 0, 0]])
+    centers = best_centers(frame(spark, rows, schema), {0: start}, k=3)
+    assert centers[:, 0].tolist() == [0.5, 10.5, 500.0]
+
+
+def test_roles_cover_all_nodes(graph):
+    roles = node_role_clusters(graph).collect()
     assert len(roles) == graph.n_nodes and {row.role for row in roles} == set(range(5))
 
 

@@ -1,29 +1,42 @@
 """Structural roles: k-means over each node's degree, triangles and clustering.
 
-Nodes with the same degree and triangles are one weighted point. Lloyd steps run over all points as
-Spark aggregations. They start from the best of many restarts on a sample of fixed size: MLlib's own
-seeding ignores weights, and hubs lie so far out that they would each get a role to themselves.
+Nodes with the same degree and triangles are one weighted point. Several k-means++ runs go side by
+side, so each draw of a center and each Lloyd step is one aggregation over all points for all runs.
+MLlib's own seeding ignores weights, and hubs lie so far out that each would get a role to itself.
 """
 
 from __future__ import annotations
 
+import json
+from typing import NamedTuple
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.analytics.clustering import local_clustering
 from wedgework.functions.formulas import uniform
 from wedgework.operators.graph import Graph
-from wedgework.plans.scratch import materialize, materialize_with_totals
+from wedgework.plans.scratch import materialize_counted, materialize_with_totals
 
 AXES = {"x": "log1p(degree)", "y": "log1p(n_triangles)", "z": "clustering"}
-N_RESTARTS = 20
-MAX_STEPS = 30
-# Centers that move less than this, in standard deviations, have settled.
+N_RUNS = 16
+# A run has settled once a step lowers its cost by less than this share.
 TOLERANCE = 1e-3
 
+# The centers of each run, by its number.
+Runs = dict[int, np.ndarray]
+
+
+class _Clustering(NamedTuple):
+    """Centers that each have nodes, in the order of those nodes' mean degree, and their cost."""
+
+    cost: float
+    centers: np.ndarray
+
 
-def node_role_clusters(graph: Graph, n_roles: int = 5, sample_size: int = 4096) -> DataFrame:
+def node_role_clusters(graph: Graph, n_roles: int = 5) -> DataFrame:
     """`(node, degree, n_triangles, role)`, with roles numbered from 0 by ascending mean degree.
 
     There are fewer than `n_roles` roles only if there are fewer distinct points.
@@ -31,11 +44,37 @@ def node_role_clusters(graph: Graph, n_roles: int = 5, sample_size: int = 4096)
     nodes = _standardized(local_clustering(graph))
     role = F.lit(0)
     if graph.n_nodes:
-        points = materialize(nodes.groupBy("degree", "n_triangles", *AXES).count())
-        role = _nearest(_refined(points, _starting_centers(points, n_roles, sample_size)))
+        weighted = nodes.groupBy("degree", "n_triangles", *AXES).count()
+        points, n_points = materialize_counted(weighted)
+        no_centers = dict.fromkeys(range(N_RUNS), np.empty((0, len(AXES))))
+        centers = best_centers(points, no_centers, min(n_roles, n_points))
+        role = _nearest(_constant(centers.tolist(), "array<array<double>>")).role
     return nodes.select("node", "degree", "n_triangles", role.alias("role"))
 
 
+def best_centers(points: DataFrame, runs: Runs, k: int) -> np.ndarray:
+    """Take all `runs` to convergence with `k` centers, and return those of the cheapest.
+
+    A run with fewer, at its start or because a cluster has run empty, draws new ones.
+    """
+    latest: dict[int, _Clustering] = {}
+    while runs:
+        if short := {run: centers for run, centers in runs.items() if len(centers) < k}:
+            runs = runs | _with_drawn_center(points, short)
+            continue
+        moved = {}
+        for run, clusters in _cluster_means(points, runs).groupby("run"):
+            cost = clusters["cost"].sum()
+            if len(clusters) < k or run not in latest or cost < (1 - TOLERANCE) * latest[run].cost:
+                moved[run] = clusters[list(AXES)].to_numpy()
+            if len(clusters) == k:
+                by_degree = np.argsort(clusters["degree"].to_numpy(), kind="stable")
+                latest[run] = _Clustering(cost, runs[run][by_degree])
+        runs = moved
+    # Runs that end alike differ in the last digits of their sums, which must not decide.
+    return min(latest.values(), key=lambda clustering: np.float32(clustering.cost)).centers
+
+
 def _standardized(nodes: DataFrame) -> DataFrame:
     """Add the `AXES`, each scaled to mean 0 and variance 1, or 0 if it is constant."""
     moments = {}
@@ -51,68 +90,42 @@ def _standardized(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _nearest(centers: np.ndarray) -> Column:
-    """The index of the center that is closest to a row's point."""
-    distances = F.array(
-        *(
-            sum((F.col(axis) - value) ** 2 for axis, value in zip(AXES, center))
-            for center in centers.tolist()
-        )
-    )
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-
-def _refined(points: DataFrame, centers: np.ndarray) -> np.ndarray:
-    """The centers after Lloyd steps that leave none of them empty, by their nodes' mean degree."""
-
-    def cluster_means(centers: np.ndarray) -> np.ndarray:
-        means = (F.expr(f"sum(double({name}) * count) / sum(count)") for name in [*AXES, "degree"])
-        return np.array(sorted(points.groupBy(_nearest(centers)).agg(*means).collect()))[:, 1:]
-
-    means = cluster_means(centers)
-    for _ in range(MAX_STEPS):
-        moved = means[:, :-1]
-        if np.abs(moved - centers).max() < TOLERANCE:
-            break
-        next_means = cluster_means(moved)
-        if len(next_means) < len(centers):
-            break
-        centers, means = moved, next_means
-    return centers[np.argsort(means[:, -1], kind="stable")]
-
-
-def _starting_centers(points: DataFrame, n_roles: int, sample_size: int) -> np.ndarray:
-    """The best of several k-means++ runs on a priority sample (Duffield, Lund, Thorup, 2007)."""
-    priority = F.col("count") / (1 - uniform(0, "degree", "n_triangles"))
-    ranked = points.select(*AXES, "count", priority.alias("priority")).orderBy(F.desc("priority"))
-    sample = np.array(ranked.limit(sample_size + 1).collect())
-    threshold = sample[sample_size, -1] if len(sample) > sample_size else 0.0
-    places, weights = sample[:sample_size, :-2], np.maximum(sample[:sample_size, -2], threshold)
-    if len(places) <= n_roles:
-        return places
-    runs = (_k_means(places, weights, n_roles, seed) for seed in range(N_RESTARTS))
-    return min(runs, key=lambda run: run[0])[1]
-
-
-def _k_means(
-    places: np.ndarray, weights: np.ndarray, k: int, seed: int
-) -> tuple[float, np.ndarray]:
-    """The cost and centers of one weighted k-means++ run, in which no cluster is empty."""
-
-    def distances(centers: np.ndarray) -> np.ndarray:
-        return ((places[:, None] - centers) ** 2).sum(axis=2)
-
-    chance = np.random.default_rng(seed)
-    centers = chance.choice(places, size=1, p=weights / weights.sum())
-    while len(centers) < k:
-        need = weights * distances(centers).min(axis=1)
-        centers = np.vstack([centers, chance.choice(places, p=need / need.sum())])
-    nearest = distances(centers).argmin(axis=1)
-    for _ in range(MAX_STEPS):
-        members = (nearest == np.arange(k)[:, None]) * weights
-        means = members @ places / members.sum(axis=1, keepdims=True)
-        nearest = distances(means).argmin(axis=1)
-        if np.array_equal(means, centers) or len(np.unique(nearest)) < k:
-            break
-        centers = means
-    return float(weights @ distances(centers).min(axis=1)), centers
+def _constant(value: list, kind: str) -> Column:
+    """A nested value as one literal, so that a new value needs no newly compiled code."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def _nearest(centers: Column) -> Column:
+    """The squared `distance` from a row's point to the closest of `centers`, and its `role`."""
+
+    def measure(center: Column, role: Column) -> Column:
+        distance = sum((F.col(axis) - center[index]) ** 2 for index, axis in enumerate(AXES))
+        return F.struct(distance.alias("distance"), role.alias("role"))
+
+    return F.array_min(F.transform(centers, measure))
+
+
+def _assigned(points: DataFrame, runs: Runs) -> DataFrame:
+    """Each point once for each `run`, with its `distance` and `role`; null without any center."""
+    listed = [{"run": int(run), "centers": centers.tolist()} for run, centers in runs.items()]
+    per_run = F.inline(_constant(listed, "array<struct<run int, centers array<array<double>>>>"))
+    nearest = _nearest(F.col("centers")).alias("nearest")
+    return points.select("*", per_run).select("*", nearest).select("*", "nearest.*")
+
+
+def _with_drawn_center(points: DataFrame, runs: Runs) -> Runs:
+    """Add to each run a point drawn with odds of its nodes times its squared distance."""
+    odds = F.col("count") * F.coalesce("distance", F.lit(1.0))
+    # The first of several exponential clocks to ring is each one in proportion to its rate.
+    lot = uniform(0, "run", "size(centers)", "degree", "n_triangles")
+    rings_at = F.try_divide(-F.log1p(-lot), odds)
+    drawn = _assigned(points, runs).groupBy("run").agg(F.min_by(F.array(*AXES), rings_at))
+    return {run: np.vstack([runs[run], point]) for run, point in drawn.collect()}
+
+
+def _cluster_means(points: DataFrame, runs: Runs) -> pd.DataFrame:
+    """The mean point, mean `degree` and `cost` of each `run` and `role` with nodes, in order."""
+    means = (F.expr(f"sum(double({x}) * count) / sum(count) AS {x}") for x in [*AXES, "degree"])
+    cost = F.expr("sum(distance * count) AS cost")
+    clusters = _assigned(points, runs).groupBy("run", "role").agg(*means, cost)
+    return clusters.toPandas().sort_values(["run", "role"])
