@@ -2,25 +2,25 @@
 
 A clique belongs to its member of lowest rank and lies within that node's out-list, which holds at
 most `sqrt(2m)` nodes (Finocchi, Finocchi and Fusco, ACM JEA 2015). Small cliques grow out of
-triangles by further joins. Large ones are searched for in each out-neighborhood by a task.
+triangles by further joins. Maximal ones are searched for branch by branch.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wedgework.functions.clique_search import clique_counts_in, maximal_cliques_in
+from wedgework.functions.clique_search import BRANCH_SCHEMA, search_branches
 from wedgework.operators.graph import Graph
 from wedgework.operators.pairs import link_spokes
 from wedgework.operators.triangles import extend_fans, node_triangles, out_lists, triangle_fans
 from wedgework.plans.aggregates import add_up, totals_as_rows, union_all
 from wedgework.plans.joins import spread
-from wedgework.plans.scratch import materialize
+from wedgework.plans.scratch import materialize, materialize_with_totals
 
 
 def node_four_clique_counts(graph: Graph) -> DataFrame:
@@ -70,64 +70,64 @@ def clique_totals(graph: Graph, max_size: int = 5) -> DataFrame:
     return union_all(*totals)
 
 
-def maximal_cliques(graph: Graph, min_size: int = 4) -> DataFrame:
+def maximal_cliques(graph: Graph, min_size: int = 4, task_steps: int = 50_000) -> DataFrame:
     """`(members)`: every clique of at least `min_size` nodes that no node can join, ascending.
 
-    Tasks find the cliques that no node of higher rank than their first can join. If one of lower
+    The search starts with one branch per node. A task follows a branch for `task_steps`, streaming
+    out its cliques; the branches that are then still open are spread over all tasks again.
+
+    That finds the cliques that no node of higher rank than their first can join. If one of lower
     rank can, then the highest such node finds exactly that clique in its own out-list, so an
     anti-join settles the rest and a hub's many lower neighbors are never gathered.
     """
     if min_size < 3:
         raise ValueError("min_size must be at least 3")
 
-    @F.arrow_udf("array<array<bigint>>")
-    def cliques_in(neighborhoods: pa.Array) -> pa.Array:
-        found = [list(maximal_cliques_in(fans.as_py(), min_size - 1)) for fans in neighborhoods]
-        return pa.array(found, pa.list_(pa.list_(pa.int64())))
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return search_branches(batches, min_size, task_steps)
 
-    found = materialize(
-        _out_neighborhoods(graph, min_size).select("u", F.explode(cliques_in("fans")).alias("rest"))
+    lists = out_lists(graph)
+    fans, results = _first_fans(graph, lists, min_size), []
+    while True:
+        branches, totals = materialize_with_totals(
+            fans.mapInArrow(search, BRANCH_SCHEMA), n_open="count_if(size(candidates) > 0)"
+        )
+        results.append(branches.where("size(candidates) = 0"))
+        if not totals["n_open"]:
+            break
+        fans = _fans_of(graph, lists, branches.where("size(candidates) > 0"))
+
+    found = union_all(*results)
+    joinable = found.where(F.size("clique") > min_size).selectExpr(
+        "sort_array(slice(clique, 2, size(clique))) AS members"
     )
-    cliques = found.selectExpr("sort_array(array_prepend(rest, u)) AS members")
-    joinable = found.where(F.size("rest") >= min_size).selectExpr("sort_array(rest) AS members")
+    cliques = found.selectExpr("sort_array(clique) AS members")
     return cliques.join(joinable.distinct(), "members", "left_anti")
 
 
-def large_clique_estimates(
-    graph: Graph, sizes: Sequence[int] = (6, 7, 8), width: int = 20_000
-) -> DataFrame:
-    """`(k, estimate)`: unbiased, repeatable estimates of the number of cliques of each size.
-
-    Cliques are counted by binomials instead of being listed. A neighborhood whose search has at
-    most `width` open branches at a time is counted exactly; a harder one by a sample of them.
-    """
-    if min(sizes) < 3:
-        raise ValueError("sizes must be at least 3")
-    without_owner = [size - 1 for size in sizes]
-
-    @F.arrow_udf("array<double>")
-    def counts_in(owners: pa.Array, neighborhoods: pa.Array) -> pa.Array:
-        counts = [
-            clique_counts_in(fans.as_py(), without_owner, width, seed=owner.as_py())
-            for owner, fans in zip(owners, neighborhoods)
-        ]
-        return pa.array(counts, pa.list_(pa.float64()))
-
-    counts = _out_neighborhoods(graph, min(sizes)).select(counts_in("u", "fans").alias("n"))
-    # Whole numbers add up alike in any order.
-    totals = {size: F.sum(F.rint(F.col("n")[index])) for index, size in enumerate(sizes)}
-    return totals_as_rows(counts, totals, "k", "estimate")
-
-
-def _out_neighborhoods(graph: Graph, min_size: int) -> DataFrame:
-    """`(u, fans)`: the edges within each out-list that has enough for a clique of `min_size`."""
-    fans = triangle_fans(graph, out_lists(graph)).selectExpr(
-        "u", "explode(if(size(ws) > 0, array(struct(v, ws)), NULL)) AS fan"
+def _first_fans(graph: Graph, lists: DataFrame, min_size: int) -> DataFrame:
+    """The edges within each out-list that has enough for a clique of `min_size`, list by list."""
+    fans = triangle_fans(graph, lists).selectExpr(
+        "u", "v", "explode(if(size(ws) > 0, array(ws), NULL)) AS ws"
     )
     return (
         spread(fans, "u", n_rows=graph.n_edges)
-        .groupBy("u")
-        .agg(F.collect_list("fan").alias("fans"), F.sum(F.size("fan.ws")).alias("n_edges"))
+        .withColumn("n_edges", F.sum(F.size("ws")).over(Window.partitionBy("u")))
         .where(F.col("n_edges") >= math.comb(min_size - 1, 2))
-        .drop("n_edges")
+        .sortWithinPartitions("u")
+        .selectExpr("array(u) AS clique", "v", "false AS is_tried", "ws")
+    )
+
+
+def _fans_of(graph: Graph, lists: DataFrame, branches: DataFrame) -> DataFrame:
+    """The edges among the candidates and tried nodes of open `branches`, branch by branch."""
+    members = branches.withColumn("nodes", F.concat("candidates", "tried")).selectExpr(
+        "clique", "nodes", "size(candidates) AS n_candidates", "posexplode(nodes) AS (i, v)"
+    )
+    fans = graph.hubs.join(members, lists.toDF("v", "heads"), "v", "left").selectExpr(
+        "clique",
+        "v",
+        "i >= n_candidates AS is_tried",
+        "coalesce(array_intersect(heads, nodes), array()) AS ws",
     )
+    return spread(fans, "clique").sortWithinPartitions("clique")

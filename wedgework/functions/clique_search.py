@@ -1,100 +1,78 @@
-"""Backtracking for cliques among the out-neighbors of one node.
+"""A bounded stretch of the search for maximal cliques (Tomita, Tanaka and Takahashi, 2006).
 
-Spark finds the edges among them and hands them over as *fans*: a node `v` with the later nodes `ws`
-that it is linked to. Sets of nodes are bit masks.
+A *branch* of the search is a clique with the nodes that are linked to all of it: the *candidates*
+that may still be added, and those already *tried*. Spark finds the edges among them and hands them
+over as *fans*: a node `v` with the later nodes `ws` that it is linked to. Sets are bit masks here.
 """
 
 from __future__ import annotations
 
-import math
-import random
+import itertools
 import sys
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Sent along with the tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A branch of the counting search: how many branches it stands for, the nodes that may still be
-# added, and the numbers of nodes that its cliques must and may contain.
-Branch = tuple[float, int, int, int]
-
-
-def maximal_cliques_in(fans: Sequence[dict], min_size: int) -> Iterator[list[int]]:
-    """The maximal cliques of at least `min_size` nodes (Tomita, Tanaka and Takahashi, 2006)."""
-    nodes, masks = _neighbor_masks(fans)
-    pending = [([], (1 << len(nodes)) - 1, 0)]
-    while pending:
+Branch = tuple[list[int], list[int], list[int]]
+Fan = tuple[list[int], int, bool, list[int]]
+
+BRANCH_SCHEMA = "clique array<bigint>, candidates array<bigint>, tried array<bigint>"
+_BRANCH = pa.struct([(name, pa.list_(pa.int64())) for name in ("clique", "candidates", "tried")])
+_BATCH_ROWS = 10_000
+
+
+def search_branches(
+    batches: Iterable[pa.RecordBatch], min_size: int, max_steps: int
+) -> Iterator[pa.RecordBatch]:
+    """Turn fans `(clique, v, is_tried, ws)`, sorted by their clique, into the rows of `advance`."""
+    fans = (fan for batch in batches for fan in zip(*batch.to_pydict().values()))
+    branches = itertools.groupby(fans, key=lambda fan: fan[0])
+    rows = (row for clique, own in branches for row in advance(clique, own, min_size, max_steps))
+    while some := list(itertools.islice(rows, _BATCH_ROWS)):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, _BRANCH))
+
+
+def advance(
+    clique: list[int], fans: Iterable[Fan], min_size: int, max_steps: int
+) -> Iterator[Branch]:
+    """The maximal cliques found in `max_steps`, with no candidates, and the branches left open."""
+    nodes, masks, tried = _neighbor_masks(fans)
+    pending = [(clique, (1 << len(nodes)) - 1 & ~tried, tried)]
+    for _ in range(max_steps):
+        if not pending:
+            return
         clique, candidates, tried = pending.pop()
         if len(clique) + candidates.bit_count() < min_size:
             continue
         if not candidates | tried:
-            yield clique
+            yield clique, [], []
             continue
-        for node in _bits(candidates & ~masks[_pivot(masks, candidates | tried, candidates)]):
+        pivot = max(_bits(candidates | tried), key=lambda n: (masks[n] & candidates).bit_count())
+        for node in _bits(candidates & ~masks[pivot]):
             pending.append(([*clique, nodes[node]], candidates & masks[node], tried & masks[node]))
             candidates ^= 1 << node
             tried |= 1 << node
-
-
-def clique_counts_in(
-    fans: Sequence[dict], sizes: Sequence[int], width: int, seed: int
-) -> list[float]:
-    """Unbiased counts of the cliques of the given `sizes`.
-
-    Walks the pivot tree of Jain and Seshadhri (WSDM 2020), whose leaves count cliques by binomials.
-    A level wider than `width` is thinned at random and reweighted; below that the count is exact.
-    """
-    _, masks = _neighbor_masks(fans)
-    chance = random.Random(seed)
-    totals = dict.fromkeys(sizes, 0.0)
-    branches: list[Branch] = [(1.0, (1 << len(masks)) - 1, 0, 0)]
-    while branches:
-        below = []
-        for weight, candidates, held, optional in branches:
-            if candidates.bit_count() + held + optional < min(sizes):
-                continue
-            if not candidates or held == max(sizes):
-                for size in (size for size in totals if size >= held):
-                    totals[size] += weight * math.comb(optional, size - held)
-                continue
-            pivot = _pivot(masks, candidates, candidates)
-            below.append((weight, candidates & masks[pivot], held, optional + 1))
-            for node in _bits(candidates & ~masks[pivot] & ~(1 << pivot)):
-                below.append((weight, candidates & masks[node], held + 1, optional))
-                candidates ^= 1 << node
-        branches = _thinned(below, width, chance) if len(below) > width else below
-    return [totals[size] for size in sizes]
-
-
-def _thinned(branches: list[Branch], width: int, chance: random.Random) -> list[Branch]:
-    """About `width` branches, the promising ones more likely, reweighted to stand for all."""
-    promises = [weight * (1 + candidates.bit_count()) ** 2 for weight, candidates, *_ in branches]
-    scale = width / sum(promises)
-    shares = (min(1.0, promise * scale) for promise in promises)
-    return [
-        (weight / share, *rest)
-        for (weight, *rest), share in zip(branches, shares)
-        if chance.random() < share
-    ]
-
-
-def _neighbor_masks(fans: Sequence[dict]) -> tuple[list[int], list[int]]:
-    """The nodes in ascending order and, for each, its neighbors among them."""
-    nodes = sorted({node for fan in fans for node in (fan["v"], *fan["ws"])})
-    position = {node: index for index, node in enumerate(nodes)}
-    masks = [0] * len(nodes)
-    for fan in fans:
-        v = position[fan["v"]]
-        for w in map(position.get, fan["ws"]):
+    for clique, candidates, tried in pending:
+        if (candidates or not tried) and len(clique) + candidates.bit_count() >= min_size:
+            yield clique, [nodes[n] for n in _bits(candidates)], [nodes[n] for n in _bits(tried)]
+
+
+def _neighbor_masks(fans: Iterable[Fan]) -> tuple[list[int], dict[int, int], int]:
+    """The nodes, each one's neighbors among them, and those that were tried."""
+    position: dict[int, int] = defaultdict(lambda: len(position))
+    masks, tried = defaultdict(int), 0
+    for _, node, is_tried, ws in fans:
+        v = position[node]
+        tried |= is_tried << v
+        for w in map(position.__getitem__, ws):
             masks[v] |= 1 << w
             masks[w] |= 1 << v
-    return nodes, masks
-
-
-def _pivot(masks: Sequence[int], choices: int, candidates: int) -> int:
-    return max(_bits(choices), key=lambda node: (masks[node] & candidates).bit_count())
+    return list(position), masks, tried
 
 
 def _bits(mask: int) -> Iterator[int]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wedgework.analytics import cliques, motifs
+from wedgework.analytics import clique_estimates, cliques, motifs
 from wedgework.functions.ids import format_id_list
 from wedgework.queries.inputs import read_graph
 from wedgework.queries.sql import GRAPH
@@ -63,9 +63,9 @@ def maximal_cliques(spark: SparkSession, sf_dir: str) -> DataFrame:
 def large_clique_estimates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated numbers of cliques of six, seven and eight nodes, which are too many to list.
 
-    Returns `(k, estimate)`, the same in every run.
+    Returns `(k, estimate)`, within 10% of the true number and the same in every run.
     """
-    return cliques.large_clique_estimates(read_graph(spark, sf_dir))
+    return clique_estimates.large_clique_estimates(read_graph(spark, sf_dir))
 
 
 def four_node_motifs(spark: SparkSession, sf_dir: str) -> DataFrame:
