@@ -1,19 +1,16 @@
 """The functions that run inside tasks, on random inputs and without Spark."""
 
-import random
-import statistics
 from collections import Counter
 from itertools import combinations
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support.brute_force import SmallGraph, components, grouped, levels
 from tests.support.compare import tuples
-from wedgework.functions.clique_search import clique_counts_in, maximal_cliques_in
-from wedgework.functions.kernels import circle_sizes, label_components, settle_levels
+from wedgework.functions.clique_search import advance
+from wedgework.functions.kernels import circle_sizes, label_components, label_patches, settle_levels
 
 repeatable = settings(deadline=None, derandomize=True, database=None)
 
@@ -22,10 +19,6 @@ def ties_among(n_items, size):
     return st.sets(st.sampled_from(list(combinations(range(n_items), size))), min_size=1)
 
 
-def fans_of(edges):
-    return [{"v": v, "ws": ws} for v, ws in grouped(edges).items()]
-
-
 @repeatable
 @given(ties_among(30, 2))
 def test_components(links):
@@ -63,23 +56,31 @@ def test_one_block_settles_all_levels(ties):
         for tie in ties
         for item in tie
     ]
-    assert {**start, **dict(tuples(settle_levels(pa.Table.from_pylist(rows))))} == levels(ties)
+    fallen = settle_levels(pa.Table.from_pylist(rows)).select(["item", "level"])
+    assert {**start, **dict(tuples(fallen))} == levels(ties)
 
 
 @repeatable
-@given(ties_among(9, 2))
-def test_clique_search_in_dense_graphs(missing):
+@given(ties_among(9, 2), st.sampled_from([1, 3, 1000]))
+def test_clique_search_in_dense_graphs_however_often_it_is_interrupted(missing, max_steps):
     graph = SmallGraph(set(combinations(range(9), 2)) - missing)
-    fans = fans_of(graph.edges)
-    found = [tuple(sorted(clique)) for clique in maximal_cliques_in(fans, min_size=3)]
-    assert sorted(found) == sorted(graph.maximal_cliques(min_size=3))
-    counts = clique_counts_in(fans, [2, 3, 5], width=10**6, seed=0)
-    assert counts == [len(graph.cliques(size)) for size in (2, 3, 5)]
-
-
-def test_a_thinned_clique_count_is_right_on_average():
-    chance = random.Random(0)
-    graph = SmallGraph(pair for pair in combinations(range(32), 2) if chance.random() < 0.7)
-    guesses = [clique_counts_in(fans_of(graph.edges), [5], 200, seed)[0] for seed in range(60)]
-    assert len(set(guesses)) > 1
-    assert statistics.mean(guesses) == pytest.approx(len(graph.cliques(5)), rel=0.05)
+    branches, found = [([], list(graph.neighbors), [])], []
+    while branches:
+        clique, candidates, tried = branches.pop()
+        nodes = {*candidates, *tried}
+        fans = [(clique, v, v in tried, graph.neighbors[v] & nodes) for v in nodes]
+        for branch in advance(clique, fans, 3, max_steps):
+            (branches if branch[1] else found).append(branch)
+    assert sorted(tuple(sorted(row[0])) for row in found) == sorted(graph.maximal_cliques(3))
+
+
+@repeatable
+@given(ties_among(30, 2), st.integers(3, 40))
+def test_patches_are_connected_and_as_large_as_they_may_be(links, capacity):
+    rows = [(a, b, 1 + a % 3, 1 + b % 3) for a, b in links]
+    table = pa.table(list(zip(*rows)), names=["a", "b", "a_size", "b_size"])
+    patch = dict(tuples(label_patches(table, capacity)))
+    sizes = Counter(label for node, label in patch.items() for _ in range(1 + node % 3))
+    inner = {(a, b) for a, b in links if patch[a] == patch[b]}
+    assert len(components(set(patch), inner)) == len(sizes) and max(sizes.values()) <= capacity
+    assert all(sizes[patch[a]] + sizes[patch[b]] > capacity for a, b in links - inner)

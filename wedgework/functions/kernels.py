@@ -23,6 +23,34 @@ def label_components(links: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "component": nodes[_roots(ends.reshape(2, -1))]})
 
 
+def label_patches(links: pa.Table, capacity: int) -> pa.Table:
+    """`(node, patch)` for `(a, b, a_size, b_size)` links: connected sets of at most `capacity`.
+
+    In each sweep a random half of the patches are hosts. Every other picks a neighboring host,
+    which takes in as many as fit.
+    """
+    nodes, ends = _numbered(np.concatenate([links["a"], links["b"]]))
+    sizes = np.zeros(len(nodes), np.int64)
+    sizes[ends] = np.concatenate([links["a_size"], links["b_size"]])
+    pairs, patch = ends.reshape(2, -1), np.arange(len(nodes))
+    chance = np.random.default_rng(0)
+    while (pairs := pairs[:, (pairs[0] != pairs[1]) & (sizes[pairs].sum(axis=0) <= capacity)]).size:
+        is_host = chance.random(len(nodes)) < 0.5
+        offers = np.hstack([pairs, pairs[::-1]])
+        offers = offers[:, ~is_host[offers[0]] & is_host[offers[1]]]
+        offers = offers[:, chance.permutation(offers.shape[1])]
+        offers = offers[:, np.unique(offers[0], return_index=True)[1]]
+        guests, hosts = offers[:, np.argsort(offers[1])]
+        queued = np.cumsum(sizes[guests])
+        queued -= (queued - sizes[guests])[np.searchsorted(hosts, hosts)]
+        fits = sizes[hosts] + queued <= capacity
+        np.add.at(sizes, hosts[fits], sizes[guests[fits]])
+        target = np.arange(len(nodes))
+        target[guests[fits]] = hosts[fits]
+        pairs, patch = target[pairs], target[patch]
+    return pa.table({"node": nodes, "patch": nodes[patch]})
+
+
 def circle_sizes(corners: pa.Table) -> pa.Table:
     """`(node, size)` for each component that the `(node, a, b)` links of one node make."""
     nodes, owners = _numbered(corners["node"].to_numpy())
@@ -50,11 +78,12 @@ def _roots(links: np.ndarray) -> np.ndarray:
     return root
 
 
-def settle_levels(ties: pa.Table) -> pa.Table:
+def settle_levels(ties: pa.Table, floor: int = 1) -> pa.Table:
     """Lower each item of a block until it has `level` ties worth `level`; return those lowered.
 
     A row stands for `weight` ties of `item`. They are worth the least of `cap` and the current
-    levels of those items in the `partner*` columns that belong to the block.
+    levels of those items in the `partner*` columns that belong to the block. No level falls below
+    `floor`.
     """
     ties = ties.take(np.argsort(ties["item"].to_numpy()))
     items, owner = _numbered(ties["item"].to_numpy())
@@ -77,14 +106,14 @@ def settle_levels(ties: pa.Table) -> pa.Table:
         shifts = first_row[in_doubt] - (np.cumsum(lengths) - lengths)
         rows = np.arange(lengths.sum()) + np.repeat(shifts, lengths)
         worth = np.minimum.reduce([cap[rows], level[owner[rows]], *level[partners[rows]].T])
-        level[in_doubt] = _h_indexes(worth, weight[rows], lengths)
+        level[in_doubt] = np.maximum(_h_indexes(worth, weight[rows], lengths), floor)
         # A tie that was worth more than its item now is has lost value for its other items.
         devalued = rows[worth > level[owner[rows]]]
         others = partners[devalued]
         is_in_doubt[in_doubt] = False
         is_in_doubt[others[others != owner[devalued, None]]] = True
     lowered = level < start
-    return pa.table({"item": items[lowered], "level": level[lowered]})
+    return pa.table({"item": items[lowered], "level": level[lowered], "start": start[lowered]})
 
 
 def _h_indexes(worth: np.ndarray, weight: np.ndarray, lengths: np.ndarray) -> np.ndarray:

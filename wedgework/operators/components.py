@@ -6,14 +6,18 @@ constant factor, so the number of steps is logarithmic in its size, whatever its
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.kernels import label_components
+from wedgework.functions.kernels import label_components, label_patches
 from wedgework.operators.edges import half_edges
 from wedgework.plans import settings
+from wedgework.plans.aggregates import add_up
 from wedgework.plans.scratch import discard, materialize, materialize_counted
-from wedgework.plans.skew import KeyProfile, profile_keys
+from wedgework.plans.skew import NO_HOT_KEYS, KeyProfile, profile_keys
 
 # One task labels this many links in less time than another step takes to start.
 MAX_REMAINDER = 500_000
@@ -46,6 +50,40 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
+def connected_patches(links: DataFrame, sizes: DataFrame, capacity: int) -> DataFrame:
+    """`(node, patch)`: linked nodes gathered into sets whose `sizes` add up to `capacity` at most.
+
+    `sizes` is a stored table `(node, size)`. This is the contraction that finds components, except
+    that nodes stay apart, and take no further part, where their merger would be too large. Nodes
+    that join no patch are left out.
+    """
+    max_remainder = min(MAX_REMAINDER, settings.task_rows(links.sparkSession))
+    links, n_links = materialize_counted(links.select("a", "b"))
+    steps: list[DataFrame] = []
+    while n_links > max_remainder:
+        parents = _choose_parents(links, seed=len(steps))
+        patch = F.xxhash64(F.lit(len(steps)), "parent")
+        families = add_up(["parent"], parents.table.join(sizes, "node").select("parent", "size"))
+        families = materialize(families.where(F.col("size") <= capacity))
+        merging = parents.join(parents.table, families, "parent", "left_semi")
+        steps.append(materialize(merging.select("node", patch.alias("parent"))))
+        merged = replace(parents, table=steps[-1])
+        contracted, n_links = materialize_counted(_contract(links, merged))
+        discard(links, parents.table)
+        links, sizes = contracted, families.select(patch.alias("node"), "size")
+
+    def label(remainder: pa.Table) -> pa.Table:
+        return label_patches(remainder, capacity)
+
+    remainder = NO_HOT_KEYS.attach(links, sizes, "a", "b").groupBy()
+    labels = remainder.applyInArrow(label, "node bigint, patch bigint")
+    for step in reversed(steps):
+        labels = NO_HOT_KEYS.attach(step, labels, "parent").selectExpr(
+            "node", "coalesce(parent_patch, parent) AS patch"
+        )
+    return labels
+
+
 def _choose_parents(links: DataFrame, seed: int) -> KeyProfile:
     """`(node, degree, parent)`: the parent is the node or neighbor with the least hash."""
 

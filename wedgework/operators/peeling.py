@@ -7,25 +7,37 @@ VLDB 2018). All levels settle at once, so the number of passes does not grow wit
 
 The state is the table of ties, each with the current levels of its items. A tie is *worth* the
 least of those. A pass lowers the items that are *shaken*, which means that the worth of one of
-their ties has just dropped below their level, and then writes the new levels into the table. Once
-few items fall, it does so without shuffling the table.
+their ties has just dropped below their level, and then writes the new levels into the table. No
+later fall can start above the highest level that fell, or end below the lowest that was reached.
+Ties outside that range are settled and leave the table, so a pass costs only what can still change.
 
-Long chain reactions run within a level. A level that fits into one task therefore goes there whole,
-and the task follows the reaction to its end. Of a larger level only the shaken items are sent out.
+Long chain reactions run within a level, and a task follows them to their end within its *block*.
+A level too large for one block is hashed over several at first. If it goes on falling, its items
+are gathered into connected *patches*, so that a reaction crosses a whole patch in each pass.
 """
 
 from __future__ import annotations
 
+import itertools
 import logging
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wedgework.functions.kernels import settle_levels
+from wedgework.operators.components import connected_patches
 from wedgework.plans import settings
-from wedgework.plans.scratch import discard, materialize, materialize_counted
+from wedgework.plans.aggregates import union_all
+from wedgework.plans.scratch import (
+    discard,
+    materialize,
+    materialize_counted,
+    materialize_with_totals,
+)
 from wedgework.plans.skew import KeyProfile, count_values, profile_keys
 
 logger = logging.getLogger(__name__)
@@ -33,6 +45,17 @@ logger = logging.getLogger(__name__)
 # Work is planned for bands of levels: one per level up to 32, then one per doubling.
 _SINGLE_LEVELS = 32
 _N_BANDS = _SINGLE_LEVELS + 64
+# Levels shift too much in the first passes for patches to last, and they are renewed now and then.
+_HASHED_PASSES, _PASSES_PER_PATCHING = 2, 8
+# A patch that fills over one in this many rows of a block gets a block of its own.
+_LARGE_SHARE = 16
+
+
+class _Patches(NamedTuple):
+    """A stored table `(item, patch, is_large)` and its number of rows."""
+
+    table: DataFrame
+    n_items: int
 
 
 def peel_levels(ties: DataFrame) -> DataFrame:
@@ -42,19 +65,29 @@ def peel_levels(ties: DataFrame) -> DataFrame:
     state = materialize(
         items.attach(ties, items.table, *names).withColumn("last_worth", F.lit(items.largest))
     )
-    while True:
-        views = _views(state, names)
+    history, floor, ceiling, patches = [items.table], 1, items.largest, None
+    for n_passes in itertools.count():
+        views = _views(state, names).where(F.col("level").between(floor + 1, ceiling))
+        # A tie worth the floor holds nothing up. It is only sent to make a shaken item fall.
+        views = views.where((F.col("worth") > floor) | F.col("shaken"))
         blocks = _plan_blocks(views)
         if not blocks.n_blocks:
             break
-        fallen, n_fallen = materialize_counted(_settle(views, blocks, items))
-        logger.info("%d of %d items fell to a lower level", n_fallen, items.n_keys)
-        if not n_fallen:
+        if blocks.shared() and n_passes % _PASSES_PER_PATCHING == _HASHED_PASSES:
+            patches = _gather_patches(views, blocks)
+        fallen, totals = _settle(views, blocks, items, patches, floor)
+        logger.info("%d of %d items fell to a lower level", totals["n"], items.n_keys)
+        if not totals["n"]:
             break
-        found = items.hot.attach(state, fallen.toDF("item", "lower"), *names, n_values=n_fallen)
-        previous, state = state, materialize(_lowered(found, names))
-        discard(previous, fallen)
-    return views.groupBy("item").agg(F.min("level").alias("level"))
+        floor, ceiling = totals["floor"], totals["ceiling"]
+        history.append(fallen.select("item", "level"))
+        lower = history[-1].toDF("item", "lower")
+        lowered = _lowered(items.hot.attach(state, lower, *names, n_values=totals["n"]), names)
+        is_open = (F.col("last_worth") > floor) & (F.col("last_worth") <= ceiling)
+        previous, state = state, materialize(lowered.where(is_open))
+        discard(previous)
+    discard(state)
+    return union_all(*history).groupBy("item").agg(F.min("level").alias("level"))
 
 
 def _views(state: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -109,18 +142,28 @@ class _Blocks:
         self._room -= n_rows
         self.by_band[band] = range(first, self.n_blocks)
 
-    def of(self, item: str, level: str) -> Column:
-        """The block of the item and level in the given columns, or -1 if its band rests."""
-        spans = [self.by_band.get(band, range(-1, 0)) for band in range(_N_BANDS)]
-        firsts = ", ".join(str(span.start) for span in spans)
-        counts = ", ".join(str(len(span)) for span in spans)
-        band = _band(level)
-        return F.expr(f"array({firsts})[{band}] + pmod(hash({item}), array({counts})[{band}])")
+    def first(self, level: str) -> Column:
+        """The first block of the band of the level in the given column, or -1 if it rests."""
+        return self._by_level(level, [span.start for span in self._spans()])
+
+    def of(self, key: str, level: str) -> Column:
+        """The block that the `key` column is hashed to within its level's band."""
+        counts = self._by_level(level, [len(span) for span in self._spans()])
+        return self.first(level) + F.pmod(F.hash(key), counts)
 
     def shared(self) -> list[int]:
         """The bands that are divided among several blocks."""
         return [band for band, blocks in self.by_band.items() if len(blocks) > 1]
 
+    def is_shared(self, level: str) -> Column:
+        return F.expr(_band(level)).isin(self.shared()) if self.shared() else F.lit(False)
+
+    def _spans(self) -> list[range]:
+        return [self.by_band.get(band, range(-1, 0)) for band in range(_N_BANDS)]
+
+    def _by_level(self, level: str, values: Sequence[int]) -> Column:
+        return F.expr(f"array({', '.join(map(str, values))})[{_band(level)}]")
+
 
 def _plan_blocks(views: DataFrame) -> _Blocks:
     """Pack the bands with a shaken item, in order, into blocks that one task can hold."""
@@ -133,43 +176,79 @@ def _plan_blocks(views: DataFrame) -> _Blocks:
         .collect()
     )
     # A pass lasts as long as its largest band, so small bands may fill blocks up to that size.
-    largest = max([settings.min_block_rows(spark), *(size.n_rows for size in sizes)])
+    largest = max((size.n_rows for size in sizes), default=1)
     blocks = _Blocks(capacity=min(largest, settings.task_rows(spark)))
     for band, n_rows in sorted(sizes):
         blocks.add(band, n_rows)
     return blocks
 
 
-def _settle(views: DataFrame, blocks: _Blocks, items: KeyProfile) -> DataFrame:
-    """`(item, level)` for the items that fall while everything outside their block stands still."""
-    # A tie worth 1 holds nothing up. It is only sent to make an item that it has shaken fall.
-    rows = views.where("worth > 1 OR shaken").withColumn("block", blocks.of("item", "level"))
-    rows = rows.where("block >= 0")
+def _partners(views: DataFrame) -> list[tuple[str, str]]:
+    """The columns of each other item of a tie, and of its level."""
+    names = [name for name in views.columns if name.startswith("partner")]
+    return [(name, name.replace("partner", "level")) for name in names]
+
+
+def _gather_patches(views: DataFrame, blocks: _Blocks) -> _Patches:
+    """Gather the items of the shared bands along the ties by which they hold each other up."""
+    views = views.where(blocks.is_shared("level"))
+    sizes = materialize(views.groupBy(F.col("item").alias("node")).agg(F.count("*").alias("size")))
+    peers = [F.expr(f"if({level} = level, {name}, NULL)") for name, level in _partners(views)]
+    links = views.where("worth = level").select("item", F.explode(F.array(*peers))).toDF("a", "b")
+    members = connected_patches(links.where("a < b"), sizes, blocks.capacity).join(sizes, "node")
+    is_large = F.sum("size").over(Window.partitionBy("patch")) * _LARGE_SHARE > blocks.capacity
+    patches = members.select(F.col("node").alias("item"), "patch", is_large.alias("is_large"))
+    stored = _Patches(*materialize_counted(patches))
+    discard(sizes)
+    return stored
+
+
+def _settle(
+    views: DataFrame, blocks: _Blocks, items: KeyProfile, patches: _Patches | None, floor: int
+) -> tuple[DataFrame, dict[str, int]]:
+    """Store `(item, level, start)` for the items that fall while all other blocks stand still.
+
+    The totals are their number `n`, their lowest level `floor` and their highest start `ceiling`.
+    """
+    views, is_shared = views.where(blocks.first("level") >= 0), blocks.is_shared("level")
+    rows = shaken = views.withColumns({"patch": F.col("item"), "is_large": F.lit(False)})
     if blocks.shared():
-        shared = F.expr(_band("level")).isin(blocks.shared())
+        if patches:
+            rows = items.hot.join(views, patches.table, "item", "left", n_few=patches.n_items)
+            rows = rows.withColumn("patch", F.coalesce("patch", "item"))
+        # Of a shared band, only the patches with a shaken item are sent out.
         shaken, n_shaken = materialize_counted(
-            rows.where(F.col("shaken") & shared).selectExpr("item", "true AS chosen").distinct()
+            rows.where(F.col("shaken") & is_shared).selectExpr("patch", "true AS chosen").distinct()
         )
-        rows = items.hot.join(rows, shaken, "item", "left", n_few=n_shaken)
-        rows = rows.where(F.col("chosen") | ~shared)
-
-    # A partner in another block only caps the tie's worth, so it need not be named.
+        rows = items.hot.join(rows, shaken, "patch", "left", n_few=n_shaken)
+        rows = rows.where(F.col("chosen") | ~is_shared)
+    own_block = blocks.n_blocks + F.pmod(F.hash("patch"), F.lit(1 << 30))
+    block = F.when(is_shared & F.col("is_large"), own_block).otherwise(blocks.of("patch", "level"))
+
+    # A partner outside the block only caps the tie's worth, so it need not be named. A hub in a
+    # shared band names none. Most of its ties then look alike, and are counted first.
+    is_hot = items.hot.n_shards("item") > 1 if items.hot else F.lit(False)
     partners = [
-        F.when(blocks.of(name, name.replace("partner", "level")) == F.col("block"), F.col(name))
+        F.when((blocks.first(level) == blocks.first("level")) & ~(is_hot & is_shared), F.col(name))
         .otherwise(F.col("item"))
         .alias(name)
-        for name in views.columns
-        if name.startswith("partner")
+        for name, level in _partners(views)
     ]
-    ties = rows.select("block", "item", "level", F.col("worth").alias("cap"), *partners)
-    weighted = ties.selectExpr("*", "1L AS weight")
-    if items.hot:
-        # Most of a hub's ties now look alike. Counted first, they bring its block few rows.
-        is_hot = items.hot.n_shards("item") > 1
-        weighted = weighted.where(~is_hot).union(ties.where(is_hot).groupBy(ties.columns).count())
+    ties = rows.select(block.alias("block"), "item", "level", F.expr("worth AS cap"), *partners)
+    weighted = ties.where(~is_hot).selectExpr("*", "1L AS weight")
+    weighted = weighted.union(ties.where(is_hot).groupBy(ties.columns).count())
+
+    def settle(block: pa.Table) -> pa.Table:
+        return settle_levels(block, floor)
+
     n_tasks = min(blocks.n_blocks, settings.max_shards(views.sparkSession))
-    return (
+    fallen = materialize_with_totals(
         weighted.repartitionById(n_tasks, "block")
         .groupBy("block")
-        .applyInArrow(settle_levels, "item bigint, level bigint")
+        .applyInArrow(settle, "item bigint, level bigint, start bigint"),
+        n="count(*)",
+        floor="min(level)",
+        ceiling="max(start)",
     )
+    discard(shaken)
+    return fallen
