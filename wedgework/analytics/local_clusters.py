@@ -1,7 +1,9 @@
 """Small clusters around seed nodes that cut few triangles (Yin and others, KDD 2017).
 
-A personalized PageRank spreads from all seeds at once along edges weighted by their triangles. The
-nodes it favors are then added one by one, and the set with the least triangle conductance wins.
+A personalized PageRank spreads from all seeds at once along edges weighted by their triangles. All
+the nodes it reaches are then added one by one, most favored first, up to the first clear minimum of
+the triangle conductance (Yang and Leskovec, ICDM 2012). PageRank fades within a few hops, so a
+cluster finally takes in, however far that leads, every node that is tied to it at least by half.
 """
 
 from __future__ import annotations
@@ -12,23 +14,30 @@ from pyspark.sql import functions as F
 from wedgework.functions.formulas import ratio
 from wedgework.operators.graph import Graph
 from wedgework.operators.triangles import ranked_triangles, support_graph
-from wedgework.plans.aggregates import add_up, top_per_key
-from wedgework.plans.scratch import materialize, materialize_with_totals
+from wedgework.plans.aggregates import add_up, union_all
+from wedgework.plans.joins import sized
+from wedgework.plans.scratch import (
+    discard,
+    materialize,
+    materialize_counted,
+    materialize_with_totals,
+)
 
 # The share of its mass that a node keeps instead of passing it on.
 RESTART = 0.2
+# A minimum is clear once the share of ties that leave the set has risen to this multiple of it.
+CLEAR_RISE = 1.2
 
+_KEY = ["seed", "node", "strength"]
 
-def local_triangle_clusters(
-    graph: Graph, seeds: DataFrame, max_size: int = 50, n_steps: int = 3, tolerance: float = 0.005
-) -> DataFrame:
+
+def local_triangle_clusters(graph: Graph, seeds: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """`(seed, node, rank, n_members, n_cut, conductance)`: a cluster per distinct seed `node`.
 
-    A cluster is for a person to look through, so it has at most `max_size` nodes; the seed has rank
-    1. `n_cut` counts the triangles with corners both inside and outside, and `conductance` is that
-    over the triangle corners inside, or outside if those are fewer. A seed in no triangle stays
-    alone and cuts nothing. A node passes mass on only while it holds `tolerance` of the seed's mass
-    per triangle, which keeps a seed's work near its own neighborhood.
+    The seed has rank 1. `n_cut` counts the triangles with corners both inside and outside, and
+    `conductance` is that over the triangle corners inside, or outside if those are fewer. A seed in
+    no triangle stays alone and cuts nothing. PageRank is computed until no node has more left to
+    pass on, per triangle, than `tolerance` of what the seed began with.
     """
     backed = support_graph(ranked_triangles(graph))
     edges, totals = materialize_with_totals(
@@ -36,61 +45,91 @@ def local_triangle_clusters(
     )
     backed = Graph(edges, backed.nodes)
     seeds = seeds.select("node").join(backed.degrees, "node", "left").fillna(0, "strength")
-    mass = _spread_mass(backed, seeds, n_steps, tolerance)
     # The last digits of a sum depend on its order, and must not decide between equal nodes.
     favor = ratio("mass", "strength").cast("float")
-    favored = top_per_key(mass, "seed", max_size, F.expr("node <> seed"), favor.desc(), "node")
-    favored = materialize(favored.select("seed", "node", "strength", "rank"))
-    return _best_sets(backed, favored, totals["volume"])
+    by_favor = Window.partitionBy("seed").orderBy(F.expr("node <> seed"), favor.desc(), "node")
+    reached = _spread_mass(backed, seeds, tolerance)
+    favored = materialize(reached.select(*_KEY, F.row_number().over(by_favor).alias("rank")))
+    cores = _best_sets(backed, favored, totals["volume"]).select(*_KEY, "rank")
+    clusters = materialize(_with_dependents(backed, cores))
+    discard(reached, favored)
+    return _best_sets(backed, clusters, totals["volume"]).drop("strength")
 
 
-def _spread_mass(backed: Graph, seeds: DataFrame, n_steps: int, tolerance: float) -> DataFrame:
-    """`(seed, node, strength, mass, fresh)`: what reached a node, and what it has yet to pass."""
-    ties = backed.edges.selectExpr(
+def _ties(backed: Graph) -> DataFrame:
+    return backed.edges.selectExpr(
         "stack(2, a, b, b_strength, b, a, a_strength) AS (node, neighbor, neighbor_strength)",
         "support",
     )
-    state = seeds.selectExpr(
+
+
+def _spread_mass(backed: Graph, seeds: DataFrame, tolerance: float) -> DataFrame:
+    """`(seed, node, strength, mass, fresh)`: what reached a node, and what it has yet to pass."""
+    state = following = seeds.selectExpr(
         "node AS seed", "node", "strength", "double(strength) AS mass", "double(strength) AS fresh"
     )
-    is_ready = F.col("fresh") >= F.col("strength") * tolerance
+    is_ready = F.col("fresh") > F.col("strength") * tolerance
     share = F.expr("fresh * support / strength") * (1 - RESTART)
-    for _ in range(n_steps):
-        state = materialize(state)
+    while True:
+        earlier = state
+        state, totals = materialize_with_totals(following, n_ready=F.count_if(is_ready))
+        discard(earlier)
+        if not (n_ready := totals["n_ready"]):
+            return state
         kept = state.withColumn("fresh", F.when(~is_ready, F.col("fresh")))
-        passed = backed.hubs.join(ties, state.where(is_ready), "node").select(
-            "seed", "neighbor", "neighbor_strength", share, share
+        passed = backed.hubs.join(_ties(backed), state.where(is_ready), "node", n_few=n_ready)
+        following = add_up(
+            _KEY, kept.union(passed.select("seed", "neighbor", "neighbor_strength", share, share))
+        )
+
+
+def _with_dependents(backed: Graph, cores: DataFrame) -> DataFrame:
+    """Add, wave by wave, the nodes whose joining cuts no more triangles than it mends."""
+    wave, n_joined = materialize_counted(cores.withColumn("wave", F.lit(0)))
+    waves, border = [wave], wave.select(*_KEY).limit(0)
+    while n_joined:
+        tied = backed.hubs.join(_ties(backed), wave, "node", n_few=n_joined).selectExpr(
+            "seed", "neighbor AS node", "neighbor_strength AS strength", "support AS inner"
         )
-        state = add_up(["seed", "node", "strength"], kept.union(passed))
-    return state
+        growing = border.join(sized(wave.select("seed"), n_joined), "seed", "left_semi")
+        joined = wave.selectExpr(*_KEY, "1 AS is_member")
+        border, earlier = materialize(add_up(_KEY, growing, tied, joined)), border
+        discard(earlier)
+        joining = border.where("is_member = 0 AND 2 * inner >= strength")
+        wave, n_joined = materialize_counted(joining.selectExpr(*_KEY, f"{len(waves)} AS wave"))
+        waves.append(wave)
+    in_order = Window.partitionBy("seed").orderBy("wave", "rank", "node")
+    return union_all(*waves).select(*_KEY, F.row_number().over(in_order).alias("rank"))
 
 
-def _best_sets(backed: Graph, favored: DataFrame, total_volume: int) -> DataFrame:
-    """Keep, of each seed's ranked nodes, the fewest from the top with the least conductance."""
-    # Each edge is followed from its end with fewer edges, so a favored hub lists next to none.
+def _best_sets(backed: Graph, ranked: DataFrame, total_volume: int) -> DataFrame:
+    """Keep the fewest top nodes of each seed with the least conductance before a clear rise."""
+    # Each edge is followed from its end with fewer edges, so a ranked hub lists next to none.
     upwards = backed.edges.selectExpr(
         "if(a_degree <= b_degree, a, b) AS node",
         "if(a_degree <= b_degree, b, a) AS other",
         "support",
     )
     inner = (
-        backed.hubs.join(favored, upwards, "node")
-        .join(favored.selectExpr("seed", "node AS other", "rank AS other_rank"), ["seed", "other"])
+        backed.hubs.join(ranked, upwards, "node")
+        .join(ranked.selectExpr("seed", "node AS other", "rank AS other_rank"), ["seed", "other"])
         .groupBy("seed", F.expr("greatest(rank, other_rank) AS rank"))
         .agg(F.sum("support").alias("inner"))
     )
     so_far = Window.partitionBy("seed").orderBy("rank")
-    best = Window.partitionBy("seed").orderBy("ratio", "rank")
+    best = Window.partitionBy("seed").orderBy("is_past", "ratio", "rank")
     volume = F.sum("strength").over(so_far)
     # A triangle that is cut has two sides across the border.
     cut = F.sum(F.expr("strength - 2 * coalesce(inner, 0)")).over(so_far)
+    leaving = ratio("cut", "volume")
     return (
-        favored.join(inner, ["seed", "rank"], "left")
+        ranked.join(inner, ["seed", "rank"], "left")
         .withColumns({"cut": cut, "volume": volume})
+        .withColumn("has_risen", leaving > CLEAR_RISE * F.min(leaving).over(so_far))
+        .withColumn("is_past", F.bool_or("has_risen").over(so_far))
         .withColumn("ratio", ratio("cut", F.least("volume", total_volume - F.col("volume"))))
         .select(
-            "seed",
-            "node",
+            *_KEY,
             "rank",
             F.first("rank").over(best).alias("n_members"),
             F.first(F.expr("cut div 2")).over(best).alias("n_cut"),
