@@ -8,32 +8,45 @@ neighbor and move to where they fit best, and fragments of one community merge.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.formulas import Expression, as_column, uniform
-from wedgework.operators.components import with_component_totals
+from wedgework.operators.components import connected_components, with_component_totals
 from wedgework.operators.edges import half_edges
 from wedgework.operators.graph import Graph
 from wedgework.operators.triangles import ranked_triangles, support_graph
 from wedgework.plans.aggregates import add_up
-from wedgework.plans.scratch import materialize
+from wedgework.plans.scratch import discard, materialize
 from wedgework.plans.skew import profile_keys
 
+logger = logging.getLogger(__name__)
+
 
-def cohesive_partition(graph: Graph, min_bond: float = 0.08, n_merges: int = 1) -> DataFrame:
+def cohesive_partition(graph: Graph, min_bond: float = 0.08) -> DataFrame:
     """`(node, community, n_members, n_triangles, n_inside)` for every node.
 
     `community` is its lowest node id, and `n_inside` counts the node's triangles within it. A node
     in no triangle is a community of its own. A community joins a larger one if about `min_bond` of
-    their ties run between them; a lower bond or more merges give larger communities.
+    their ties run between them; a lower bond gives larger communities. Merging and moving go on for
+    as long as they bring more nodes to close most of their triangles inside.
     """
     triangles = materialize(ranked_triangles(graph))
     ties = _with_pull(support_graph(triangles))
     labels = _move_nodes(ties, _follow_leaders(ties))
-    for _ in range(n_merges):
-        labels = _move_nodes(ties, _merge_fragments(ties, labels, min_bond))
-    return _describe(graph, triangles, labels)
+    n_at_home = _count_at_home(graph, triangles, labels)
+    while True:
+        merged = _merge_fragments(ties, labels, min_bond)
+        moved = _move_nodes(ties, merged)
+        n_after = _count_at_home(graph, triangles, moved)
+        logger.info("%d nodes close most of their triangles inside, after %d", n_after, n_at_home)
+        if n_after <= n_at_home:
+            discard(merged, moved)
+            return _describe(graph, triangles, labels)
+        discard(merged, labels)
+        labels, n_at_home = moved, n_after
 
 
 def _with_pull(backed: Graph) -> Graph:
@@ -93,21 +106,33 @@ def _merge_fragments(ties: Graph, labels: DataFrame, min_bond: float) -> DataFra
         .groupBy("label")
         .agg(_best("larger", "bond").alias("larger"))
     )
-    # The larger community may be joining another in turn, so the mergers are followed twice.
-    for _ in range(2):
-        merged = communities.join(labels, mergers, "label", "left")
-        labels = merged.selectExpr("node", "coalesce(larger, label) AS label")
-    return materialize(labels)
+    # The larger community may be joining another in turn, to any depth.
+    unions = connected_components(materialize(mergers.toDF("a", "b"))).toDF("label", "union")
+    merged = communities.join(labels, unions, "label", "left")
+    merged = materialize(merged.selectExpr("node", "coalesce(union, label) AS label"))
+    discard(between, communities.table)
+    return merged
 
 
-def _describe(graph: Graph, triangles: DataFrame, labels: DataFrame) -> DataFrame:
-    """Name the communities and count each node's triangles inside its own."""
-    members = with_component_totals(labels.toDF("node", "component"), community=F.min("node"))
-    corners = graph.nodes.attach(triangles, labels, "u", "v", "w").selectExpr(
+def _corners(graph: Graph, triangles: DataFrame, labels: DataFrame) -> DataFrame:
+    """`(node, n_triangles, n_inside)`: a row for each corner of each triangle."""
+    return graph.nodes.attach(triangles, labels, "u", "v", "w").selectExpr(
         "explode(array(u, v, w)) AS node",
         "1 AS n_triangles",
         "int(u_label = v_label AND v_label = w_label) AS n_inside",
     )
+
+
+def _count_at_home(graph: Graph, triangles: DataFrame, labels: DataFrame) -> int:
+    """The number of nodes that close most of their triangles inside their community."""
+    nodes = add_up(["node"], _corners(graph, triangles, labels))
+    return nodes.where("2 * n_inside > n_triangles").count()
+
+
+def _describe(graph: Graph, triangles: DataFrame, labels: DataFrame) -> DataFrame:
+    """Name the communities and count each node's triangles inside its own."""
+    members = with_component_totals(labels.toDF("node", "component"), community=F.min("node"))
+    corners = _corners(graph, triangles, labels)
     nodes = add_up(["node"], graph.degrees.select("node"), members.drop("component"), corners)
     return nodes.selectExpr(
         "node",
