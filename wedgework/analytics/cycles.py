@@ -116,15 +116,17 @@ def _range_ends(anchors: DataFrame, span: int) -> DataFrame:
 def _locate(probes: DataFrame, sightings: DataFrame) -> DataFrame:
     """Each probe with its arc's sightings up to then (`n_seen`), the `previous` and the `next`.
 
-    An arc's timeline is sorted hour by hour, and only the hours' summaries are sorted per arc.
+    An arc's timeline is sorted hour by hour, and only the hours' summaries are sorted per arc. All
+    the probes of one arc and time, which many rings may send, are one entry of that timeline.
     """
 
     def rows_before(partition: list[str], *order: Column) -> WindowSpec:
         window = Window.partitionBy(partition).orderBy(*order)
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
-    arc_hour = [*_ARC, "hour"]
-    timeline = union_all(sightings.selectExpr("*", "time AS seen"), probes)
+    arc_hour, arc_time = [*_ARC, "hour"], [*_ARC, "time"]
+    moments = profile_keys(probes.groupBy(arc_time).count(), arc_time, "count")
+    timeline = union_all(sightings.selectExpr("*", "time AS seen"), moments.table.drop("count"))
     timeline = timeline.withColumn("hour", floor_div("time", MICROS_PER_HOUR))
 
     earlier, later = rows_before(_ARC, F.asc("hour")), rows_before(_ARC, F.desc("hour"))
@@ -142,16 +144,17 @@ def _locate(probes: DataFrame, sightings: DataFrame) -> DataFrame:
         F.max("seen").over(earlier).alias("last_within"),
         F.min("seen").over(later).alias("first_within"),
     )
-    return (
-        in_own_hour.where("probe IS NOT NULL")
+    located = (
+        in_own_hour.where("seen IS NULL")
         .join(in_other_hours, arc_hour)
         .selectExpr(
-            "probe.*",
+            *arc_time,
             "n_within + coalesce(n_before, 0) AS n_seen",
             "coalesce(last_within, last_before) AS previous",
             "coalesce(first_within, first_after) AS next",
         )
     )
+    return moments.join(probes, located, arc_time).select("probe.*", "n_seen", "previous", "next")
 
 
 def _sum_ranks(located: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from wedgework.operators.triangles import (
 )
 from wedgework.plans.aggregates import add_up, top_rows
 from wedgework.plans.joins import hashed, sized
-from wedgework.plans.scratch import materialize, materialize_with_totals
+from wedgework.plans.scratch import discard, materialize, materialize_with_totals
 
 # The steps of one plan share a single shuffle of the links; a longer plan takes longer to optimize.
 STEPS_PER_PLAN = 4
@@ -71,7 +71,7 @@ def triangle_weighted_rank(graph: Graph, steps: int = 20, damping: float = 0.85)
     )
     even = 1 / max(backed.n_nodes, 1)
     new_score = ((1 - damping) * even + damping * F.sum("flow")).alias("score")
-    scores = backed.degrees.select("node", F.lit(even).alias("score"))
+    scores = stored = backed.degrees.select("node", F.lit(even).alias("score"))
     for step in range(1, steps + 1):
         # The scores leave a step partitioned by node, so a broadcast would only add a job.
         scores = (
@@ -83,4 +83,6 @@ def triangle_weighted_rank(graph: Graph, steps: int = 20, damping: float = 0.85)
         )
         if step % STEPS_PER_PLAN == 0 and step < steps:
             scores = materialize(scores)
+            discard(stored)
+            stored = scores
     return scores
