@@ -1,7 +1,9 @@
 """Analyses on the shapes that are hardest for them, and with other than their usual parameters."""
 
+import logging
 import math
 import random
+import threading
 from collections import Counter
 from datetime import timedelta
 from itertools import combinations, pairwise, permutations, product
@@ -10,15 +12,17 @@ import pytest
 
 from tests.support.brute_force import SmallGraph, grouped, levels
 from tests.support.compare import bag, frame
-from tests.support.tables import START, odd_links
+from tests.support.tables import START, odd_links, write_tables
 from wedgework import Graph
-from wedgework.analytics import cliques, cohesion, estimates, links, motifs
+from wedgework.analytics import clique_estimates, cliques, cohesion, estimates, links, motifs
 from wedgework.analytics.baskets import basket_triangle_counts
 from wedgework.analytics.cycles import timed_cycles
 from wedgework.analytics.local_clusters import local_triangle_clusters
 from wedgework.analytics.partition import cohesive_partition
 from wedgework.analytics.weighted import heaviest_triangles
 from wedgework.operators.components import connected_components
+from wedgework.plans import settings
+from wedgework.queries.catalog import QUERIES
 from wedgework.sources.tables import SCHEMAS
 
 BASKETS = "basket bigint, item bigint"
@@ -42,6 +46,27 @@ def ring_of_cliques(spark):
     return Graph.from_edges(frame(spark, inner + between))
 
 
+@pytest.fixture(params=[3_000_000, 3000], ids=["in_one_block", "over_blocks"])
+def peeling(request, spark, caplog):
+    """A session with a given size of blocks, in which each pass of peeling leaves one record."""
+    caplog.set_level(logging.INFO, "wedgework.operators.peeling")
+    session = spark.newSession()
+    session.conf.set(settings.TASK_ROWS, request.param)
+    return session
+
+
+def n_passes(caplog):
+    own = ("wedgework.operators.peeling", threading.get_ident())
+    return sum((record.name, record.thread) == own for record in caplog.records)
+
+
+def multipartite(spark, n_parts, part_size):
+    """The graph that links all nodes of different parts, with the parts dealt out at random."""
+    part = random.Random(0).sample([*range(n_parts)] * part_size, n_parts * part_size)
+    edges = [(a, b) for a, b in combinations(range(len(part)), 2) if part[a] != part[b]]
+    return Graph.from_edges(frame(spark, edges))
+
+
 @pytest.mark.parametrize("bulk_rows", [1, 4, 8])
 def test_basket_counts_do_not_depend_on_which_baskets_are_bulk(spark, bulk_rows):
     chance = random.Random(bulk_rows)
@@ -62,6 +87,14 @@ def test_a_giant_basket_is_counted_without_its_pairs(spark):
     assert n_items_with == {1: 1, inside + 1: 2, inside: n - 2}
 
 
+def test_many_overlapping_bulk_baskets(spark):
+    chance = random.Random(0)
+    baskets = [chance.sample(range(150), 40) for _ in range(20)]
+    rows = [(index, item) for index, items in enumerate(baskets) for item in items]
+    in_bulk, as_pairs = (basket_triangle_counts(frame(spark, rows, BASKETS), n) for n in (39, 40))
+    assert bag(in_bulk) == bag(as_pairs)
+
+
 @pytest.mark.parametrize("span_hours", [1, 3])
 def test_loops_among_many_close_and_equal_times(spark, span_hours):
     chance, span = random.Random(span_hours), timedelta(hours=span_hours)
@@ -112,23 +145,44 @@ def test_other_trusses(small, graph, k):
     assert bag(cohesion.k_truss_edges(graph, k)) == bag(expected)
 
 
-def test_a_long_tube_unravels_down_to_the_clique_at_its_end(spark):
+def test_a_long_tube_unravels_down_to_the_clique_at_its_end(peeling, caplog):
     around = [(node, node // 4 * 4 + (node + 1) % 4) for node in range(2000)]
     along = [(node + 4, end) for node, beside in around[:-4] for end in (node, beside)]
     clique = list(combinations([0, -1, -2, -3], 2))
-    graph = Graph.from_edges(frame(spark, around + along + clique))
+    graph = Graph.from_edges(frame(peeling, around + along + clique))
     assert bag(cohesion.k_truss_edges(graph)) == bag((b, a, 2) for a, b in clique)
+    assert 0 < n_passes(caplog) <= 12
 
 
 def test_one_large_clique_is_counted_without_listing_its_subsets(spark):
     graph = Graph.from_edges(frame(spark, combinations(range(60), 2)))
     totals = cliques.clique_totals(graph, max_size=7)
     assert bag(totals) == bag((k, math.comb(60, k)) for k in range(3, 8))
-    guesses = cliques.large_clique_estimates(graph)
+    guesses = clique_estimates.large_clique_estimates(graph)
     assert bag(guesses) == bag((k, math.comb(60, k)) for k in (6, 7, 8))
     assert bag(cliques.maximal_cliques(graph)) == bag([(list(range(60)),)])
 
 
+@pytest.mark.parametrize(("n_parts", "part_size"), [(60, 2), (20, 5), (8, 12), (7, 9)])
+def test_clique_estimates_keep_their_error_in_dense_graphs(spark, n_parts, part_size):
+    guesses = clique_estimates.large_clique_estimates(multipartite(spark, n_parts, part_size))
+    truth = {k: math.comb(n_parts, k) * part_size**k for k in (6, 7, 8)}
+    assert dict(guesses.collect()) == pytest.approx(truth, rel=0.1)
+
+
+def test_a_neighborhood_with_very_many_maximal_cliques_is_searched_in_pieces(spark):
+    found = cliques.maximal_cliques(multipartite(spark, 12, 3))
+    totals = found.selectExpr("count(*)", "count(DISTINCT members)", "min(size(members))")
+    assert totals.first() == (3**12, 3**12, 12)
+
+
+def test_maximal_cliques_do_not_depend_on_where_the_search_is_cut(spark):
+    chance = random.Random(0)
+    dense = SmallGraph(pair for pair in combinations(range(24), 2) if chance.random() < 0.6)
+    found = cliques.maximal_cliques(Graph.from_edges(frame(spark, dense.edges)), task_steps=4)
+    assert sorted(tuple(row.members) for row in found.collect()) == sorted(dense.maximal_cliques(4))
+
+
 def test_stars_are_counted_beyond_64_bits(spark):
     n = 3_900_000
     graph = Graph.from_canonical(spark.range(1, n + 1).selectExpr("id - id AS a", "id AS b"))
@@ -144,9 +198,10 @@ def test_long_chains_form_one_component_each(strained):
     assert sorted(map(sorted, parts.values())) == sorted([sorted(ids[:600]), sorted(ids[600:])])
 
 
-def test_a_long_tail_is_peeled_off_a_cycle(spark):
-    edges = Graph.from_edges(frame(spark, [*pairwise(range(3000)), (0, 9)])).edges
+def test_a_long_tail_is_peeled_off_a_cycle(peeling, caplog):
+    edges = Graph.from_edges(frame(peeling, [*pairwise(range(3000)), (0, 9)])).edges
     assert bag(cohesion.core_numbers(edges)) == bag((node, 1 + (node < 10)) for node in range(3000))
+    assert 0 < n_passes(caplog) <= 8
 
 
 @pytest.mark.parametrize("heavy_edges_close", [True, False])
@@ -180,5 +235,23 @@ def test_partition_recovers_planted_communities(ring_of_cliques):
 
 def test_local_clusters_recover_the_community_of_each_seed(spark, ring_of_cliques):
     seeds = frame(spark, [(2,), (31,)], "node bigint")
-    clusters = local_triangle_clusters(ring_of_cliques, seeds, max_size=10).select("seed", "node")
+    clusters = local_triangle_clusters(ring_of_cliques, seeds).select("seed", "node")
     assert bag(clusters) == bag([*product([2], range(6)), *product([31], range(30, 36))])
+
+
+def test_local_clusters_recover_a_large_ring_and_a_long_one(spark, tmp_path):
+    chance = random.Random(0)
+
+    def dense(nodes):
+        return [pair for pair in combinations(nodes, 2) if chance.random() < 0.3]
+
+    large, long, rest = range(80), range(100, 160), range(200, 320)
+    band = [(node, 100 + (node + step - 100) % 60) for node in long for step in (1, 2, 3)]
+    bridges = [(0, 1), (0, 200), (1, 200), (130, 201), (131, 201)]
+    folder = write_tables(
+        tmp_path / "tables",
+        graph_edges=dense(large) + band + dense(rest) + bridges,
+        graph_nodes=[(40, None, True), (100, None, True)],
+    )
+    clusters = QUERIES["local_triangle_clusters"].run(spark, folder).select("seed", "node")
+    assert bag(clusters) == bag([*product([40], large), *product([100], long)])
