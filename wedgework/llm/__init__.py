@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training a language model.
 
-Each module holds one operator. Documents are rows with a `doc_id` and a `text`; neither has to be
-unique or present. The rest of the library does not depend on this package.
+Each module holds one operator. Documents are rows with an integer `doc_id` and a `text`; neither
+has to be unique or present. The rest of the library does not depend on this package.
 """
 
 import sys
