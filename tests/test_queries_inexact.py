@@ -10,7 +10,9 @@ from tests.support.brute_force import grouped, levels
 from tests.support.compare import area_under_roc, assert_same_table, bag, tuples
 from tests.support.scenarios import ALL, BUILT, for_query
 from tests.support.tables import odd_tables, write_tables
+from wedgework.analytics.cliques import clique_totals
 from wedgework.queries.catalog import QUERIES
+from wedgework.queries.inputs import read_graph
 
 WITH_LARGER = (*ALL, "sf0.01")
 
@@ -89,6 +91,12 @@ def test_clique_estimates_are_exact_for_small_neighborhoods(scenario, result):
     assert bag(result) == bag((k, len(scenario.graph.cliques(k))) for k in (6, 7, 8))
 
 
+@for_query("large_clique_estimates", on=("sf0.001", "sf0.01"))
+def test_clique_estimates_keep_their_error(scenario, result):
+    exact = clique_totals(read_graph(scenario.spark, scenario.folder), max_size=8).where("k >= 6")
+    assert dict(tuples(result)) == pytest.approx(dict(exact.collect()), rel=0.1)
+
+
 @for_query("triangle_densest_subgraph")
 def test_densest_subgraph_is_near_the_best(scenario, result):
     graph, chosen = scenario.graph, set(result["node"].to_pylist())
@@ -124,6 +132,12 @@ def test_partition_keeps_most_triangles_in_small_communities(result):
     assert max(result["n_members"].to_pylist()) < 100
 
 
+@for_query("cohesive_partition", on=("sf0.001", "sf0.01"))
+def test_most_nodes_close_most_of_their_triangles_in_their_community(result):
+    shares = [n_inside / n for *_, n, n_inside in tuples(result) if n]
+    assert sum(share > 0.5 for share in shares) > 0.55 * len(shares)
+
+
 @for_query("local_triangle_clusters")
 def test_local_clusters_cut_fewer_triangles_than_any_smaller_choice(scenario, result):
     graph = scenario.graph
