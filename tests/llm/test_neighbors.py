@@ -51,6 +51,13 @@ def test_recall_holds_for_queries_outside_the_sample(strained, shape):
     assert n_true >= 0.93 * 10 * len(results)
 
 
+def test_a_query_in_an_empty_region_still_gets_all_its_neighbors(spark):
+    rows = [(n, [1.0, 1.0, 1.0]) for n in range(200)] + [(200, [-1.0, 0.5, 0.0])]
+    found = nearest_neighbors(table(spark, rows, VECTORS), F.lit(True), k=3)
+    assert found.count() == 3 * len(rows)
+    assert sorted(row.vec_id for row in found.where("query_id = 200").collect()) == [0, 1, 2]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [(0, [1.0, 0.0])] * 2 + [(3, [1.0, 1.0]), (2, [1.0, -1.0]), (2, [9.0, 9.0]), (4, [4.0])]

@@ -21,8 +21,14 @@ from wedgework.llm.kernels.cross_polytope import CrossPolytopeTables
 from wedgework.llm.kernels.nearest import Block, as_block, as_table, best_pairs, nearest_pairs
 from wedgework.llm.kernels.words import as_lists
 from wedgework.llm.tiles import group_in_cells
-from wedgework.plans.aggregates import top_per_key
-from wedgework.plans.scratch import discard, materialize, materialize_with_totals
+from wedgework.plans.aggregates import top_per_key, union_all
+from wedgework.plans.joins import sized
+from wedgework.plans.scratch import (
+    discard,
+    materialize,
+    materialize_counted,
+    materialize_with_totals,
+)
 
 _PAIRS = "query_id bigint, score double, vec_id bigint"
 _CELL_VALUES = 1 << 21
@@ -45,8 +51,9 @@ def nearest_neighbors(
 
     `vectors` has `vec_id` and `embedding`, and all of its rows are indexed. `score` is the exact
     Euclidean distance, and ties go to the smaller id. The probes are set to reach `target_recall`
-    on at most `sample_queries` queries. Tables grow so that a bucket holds about `bucket_rows`
-    vectors; one with over `tile_rows` is split over tasks, never cut short.
+    on at most `sample_queries` queries, and a query that meets fewer than `k` vectors probes on.
+    Tables grow so that a bucket holds about `bucket_rows` vectors; one with over `tile_rows` is
+    split over tasks, never cut short.
 
     Rows take no part if the id or vector is null, or if the vector is zero or has a null or
     non-finite component. Shorter vectors are padded with zeros. Rows that share an id are one item,
@@ -58,29 +65,58 @@ def nearest_neighbors(
         n_queries="count_if(is_query)",
         dimension="coalesce(max(size(embedding)), 1)",
     )
-    dimension = totals["dimension"]
-    n_bits = max(math.ceil(totals["n_rows"] / bucket_rows).bit_length() - 1, dimension.bit_length())
+    n_rows, n_queries, dimension = totals["n_rows"], totals["n_queries"], totals["dimension"]
+    n_bits = max(math.ceil(n_rows / bucket_rows).bit_length() - 1, dimension.bit_length())
     tables = CrossPolytopeTables(dimension, n_tables, n_bits, seed)
     queries, neighbors = _sampled_true_pairs(usable, dimension, k, sample_queries)
     n_probes = _probes_for_recall(tables, queries, neighbors, target_recall)
-    hashed = materialize(_with_buckets(usable, tables, dimension, n_probes))
-    discard(usable)
+    n_wanted = len(neighbors.ids) // max(len(set(queries.ids)), 1)
+
+    results, searched = [], usable
+    while True:
+        n_entries = n_tables * (n_rows + n_probes * n_queries)
+        found = _search(searched, tables, n_probes, k, n_entries=n_entries, tile_rows=tile_rows)
+        answered = found.where(F.col("rank") == n_wanted).select("query_id")
+        asked = searched.where("is_query").selectExpr("vec_id AS query_id")
+        short, n_queries = materialize_counted(asked.subtract(answered))
+        if not n_queries or not n_wanted:
+            discard(usable, short)
+            return union_all(*results, found)
+        results.append(found.join(sized(short, n_queries), "query_id", "left_anti"))
+        again = sized(short.selectExpr("query_id AS vec_id", "true AS is_query"), n_queries)
+        searched = usable.drop("is_query").join(again, "vec_id", "left").fillna(False, "is_query")
+        n_probes *= 4
+
+
+def _search(
+    usable: DataFrame,
+    tables: CrossPolytopeTables,
+    n_probes: int,
+    k: int,
+    *,
+    n_entries: int,
+    tile_rows: int,
+) -> DataFrame:
+    """Store each query's `k` nearest among the vectors in its best `n_probes` buckets per table."""
+    hashed = materialize(_with_buckets(usable, tables, n_probes))
 
     def entries(buckets: str, is_probe: bool) -> DataFrame:
         bucket = F.explode(buckets).alias("bucket")
         return hashed.select("vec_id", "embedding", F.lit(is_probe).alias("is_probe"), bucket)
 
     def rerank(cell: pa.Table) -> pa.Table:
-        return as_table(best_pairs(_pairs_by_tile(cell, dimension, k), k))
+        return as_table(best_pairs(_pairs_by_tile(cell, tables.dimension, k), k))
 
     cells = group_in_cells(
         entries("homes", False).union(entries("probes", True)),
         "vec_id",
-        n_entries=n_tables * (totals["n_rows"] + n_probes * totals["n_queries"]),
+        n_entries=n_entries,
         tile_rows=tile_rows,
-        cell_rows=max(_CELL_VALUES // dimension, tile_rows),
+        cell_rows=max(_CELL_VALUES // tables.dimension, tile_rows),
     )
-    return _ranked(cells.applyInArrow(rerank, _PAIRS), k)
+    found = materialize(_ranked(cells.applyInArrow(rerank, _PAIRS), k))
+    discard(hashed)
+    return found
 
 
 def _usable(vectors: DataFrame, is_query: Column) -> DataFrame:
@@ -141,13 +177,11 @@ def _probes_for_recall(
     return int(n_needed)
 
 
-def _with_buckets(
-    usable: DataFrame, tables: CrossPolytopeTables, dimension: int, n_probes: int
-) -> DataFrame:
+def _with_buckets(usable: DataFrame, tables: CrossPolytopeTables, n_probes: int) -> DataFrame:
     """Add each vector's bucket in every table as `homes`, and for a query its `probes`."""
 
     def hash_vectors(chunk: pa.RecordBatch) -> dict:
-        vectors = as_block(chunk, dimension).vectors
+        vectors = as_block(chunk, tables.dimension).vectors
         is_query = chunk["is_query"].to_numpy(zero_copy_only=False)
         queries, step = vectors[is_query], max(_PROBES_PER_STEP // n_probes, 1)
         probes = [
