@@ -8,6 +8,7 @@ template. A hit takes those words along, so the texts are read once and never sh
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -24,8 +25,11 @@ from wedgework.plans.scratch import materialize
 
 # The k of two-word templates and of all others, whose word pairs would hit most prose.
 SHORT_GRAM, LONG_GRAM = 2, 3
-# Bounds the broadcast of template positions; it is room for some hundreds of whole licenses.
-MAX_TEMPLATE_WORDS = 500_000
+# These bound the broadcast of template positions, and the words that a hit takes along. A longer
+# license is known by one or more excerpts.
+MAX_TEMPLATES, MAX_TEMPLATE_WORDS = 2_000, 200
+# The share of a template's k-grams that a band needs at the least. Stock phrases stay below it.
+MIN_VOTE_SHARE = 0.2
 
 _CANDIDATE = ("doc_key", "doc_id", "template", "slack", "min_votes")
 
@@ -43,10 +47,10 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     """
     hashed = Words([one.text.encode() for one in templates], LOWER_ALPHANUMERIC).hash_lists()
     patterns = [words.values.to_numpy() for words in hashed]
-    if any(len(pattern) < SHORT_GRAM for pattern in patterns):
-        raise ValueError(f"a template needs at least {SHORT_GRAM} words")
-    if sum(map(len, patterns)) > MAX_TEMPLATE_WORDS:
-        raise ValueError(f"scan for at most {MAX_TEMPLATE_WORDS} words of templates at a time")
+    if not all(SHORT_GRAM <= len(pattern) <= MAX_TEMPLATE_WORDS for pattern in patterns):
+        raise ValueError(f"a template has at least {SHORT_GRAM} words, up to {MAX_TEMPLATE_WORDS}")
+    if len(templates) > MAX_TEMPLATES:
+        raise ValueError(f"scan for at most {MAX_TEMPLATES} templates at a time")
 
     hits = materialize(_hits(docs, _template_grams(docs.sparkSession, templates, patterns)))
     bands = _merge_neighbors(_vote(hits.where("template IS NOT NULL")))
@@ -72,14 +76,15 @@ def _template_grams(
     """`(gram, template, offset, length, slack, min_votes)` for each position of each template.
 
     `slack` is the most edits that a span can have and still reach the template's `min_score`.
-    Every edit spoils at most k grams, which leaves such a span `min_votes`.
+    Every edit spoils at most k grams, so a strict template can ask for more `min_votes`.
     """
     rows = []
     for number, (template, pattern) in enumerate(zip(templates, patterns)):
         k = min(LONG_GRAM, len(pattern))
         slack = int((1 - template.min_score) * len(pattern) * MATCH / -GAP)
         n_grams = len(pattern) - k + 1
-        rows.append((number, pattern, n_grams, slack, max(n_grams - k * slack, 1)))
+        min_votes = max(n_grams - k * slack, math.ceil(MIN_VOTE_SHARE * n_grams))
+        rows.append((number, pattern, n_grams, slack, min_votes))
     names = ("template", "words", "n_grams", "slack", "min_votes")
     kinds = [(name, pa.list_(pa.int64()) if name == "words" else pa.int32()) for name in names]
     table = pa.Table.from_struct_array(pa.array(rows, pa.struct(kinds)))
