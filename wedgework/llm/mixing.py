@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.llm.frames import store, unused_name, with_notes
@@ -82,29 +82,34 @@ def _with_decisions(
 
 
 def _source_targets(units: DataFrame, weight: Column, budget: float, max_copies: int) -> KeyProfile:
-    """`(source_key, n_units, source_size, target)`, with the targets filled up to a common level.
-
-    Supposing that the first few sources to reach their caps are full gives a level of words per
-    weight for the others. A wrong supposition gives too low a level, so the highest is true.
-    """
-    everything = Window.partitionBy()
-    by_headroom = Window.orderBy(F.try_divide("cap", "weight"), "source_key")
-    capped = F.sum("cap").over(by_headroom.rowsBetween(Window.unboundedPreceding, -1))
-    open_weight = F.sum("weight").over(
-        Window.orderBy(F.try_divide("cap", "weight").desc(), F.desc("source_key"))
-    )
-    words_left = budget * F.sum("source_size").over(everything) - F.coalesce(capped, F.lit(0))
-    level = F.coalesce(F.max("level").over(everything), F.lit(0.0))
-    targets = (
+    """`(source_key, n_units, source_size, target)` for each source."""
+    sources = materialize(
         units.groupBy("source_key", "source")
         .agg(F.sum("words").alias("source_size"), F.count("*").alias("n_units"))
         .withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-        .withColumn("cap", F.expr(f"double(if(weight > 0, {max_copies} * source_size, 0))"))
-        .withColumn("level", F.try_divide(words_left, open_weight))
-        .withColumn("target", F.least("cap", level * F.col("weight")))
+        .withColumn("cap", F.expr(f"if(weight > 0, {max_copies} * source_size, 0)"))
     )
-    columns = ("source_key", "n_units", "source_size", "target")
-    return profile_keys(targets.select(*columns), "source_key", "n_units")
+    target = F.least("cap", _words_per_weight(sources, budget) * F.col("weight"))
+    targets = sources.select("source_key", "n_units", "source_size", target.alias("target"))
+    profile = profile_keys(targets, "source_key", "n_units")
+    discard(sources)
+    return profile
+
+
+def _words_per_weight(sources: DataFrame, budget: float) -> float:
+    """Share out by weight what the full sources leave, until that fills no further source."""
+    level, n_full_before = 0.0, None
+    while True:
+        is_full = F.col("cap") <= level * F.col("weight")
+        n_full, words_left, weight_left = sources.agg(
+            F.count_if(is_full),
+            budget * F.sum("source_size") - F.sum(F.when(is_full, F.col("cap")).otherwise(0)),
+            # Decimals add up alike in any order.
+            F.sum(F.when(~is_full, F.col("weight").cast("decimal(38, 18)"))),
+        ).first()
+        if n_full == n_full_before or not weight_left:
+            return level
+        level, n_full_before = max(level, words_left / float(weight_left)), n_full
 
 
 def _hold_duels(undecided: DataFrame, most_units: int) -> list[DataFrame]:
