@@ -98,6 +98,7 @@ def _with_dependents(backed: Graph, cores: DataFrame) -> DataFrame:
         joining = border.where("is_member = 0 AND 2 * inner >= strength")
         wave, n_joined = materialize_counted(joining.selectExpr(*_KEY, f"{len(waves)} AS wave"))
         waves.append(wave)
+    discard(border)
     in_order = Window.partitionBy("seed").orderBy("wave", "rank", "node")
     return union_all(*waves).select(*_KEY, F.row_number().over(in_order).alias("rank"))
 

@@ -51,7 +51,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def connected_patches(links: DataFrame, sizes: DataFrame, capacity: int) -> DataFrame:
-    """`(node, patch)`: linked nodes gathered into sets whose `sizes` add up to `capacity` at most.
+    """Store `(node, patch)`: linked nodes in sets whose `sizes` add up to `capacity` at most.
 
     `sizes` is a stored table `(node, size)`. This is the contraction that finds components, except
     that nodes stay apart, and take no further part, where their merger would be too large. Nodes
@@ -59,7 +59,7 @@ def connected_patches(links: DataFrame, sizes: DataFrame, capacity: int) -> Data
     """
     max_remainder = min(MAX_REMAINDER, settings.task_rows(links.sparkSession))
     links, n_links = materialize_counted(links.select("a", "b"))
-    steps: list[DataFrame] = []
+    steps, spent = [], []
     while n_links > max_remainder:
         parents = _choose_parents(links, seed=len(steps))
         patch = F.xxhash64(F.lit(len(steps)), "parent")
@@ -69,7 +69,8 @@ def connected_patches(links: DataFrame, sizes: DataFrame, capacity: int) -> Data
         steps.append(materialize(merging.select("node", patch.alias("parent"))))
         merged = replace(parents, table=steps[-1])
         contracted, n_links = materialize_counted(_contract(links, merged))
-        discard(links, parents.table)
+        discard(links, parents.table, *spent)
+        spent = [families]
         links, sizes = contracted, families.select(patch.alias("node"), "size")
 
     def label(remainder: pa.Table) -> pa.Table:
@@ -81,6 +82,8 @@ def connected_patches(links: DataFrame, sizes: DataFrame, capacity: int) -> Data
         labels = NO_HOT_KEYS.attach(step, labels, "parent").selectExpr(
             "node", "coalesce(parent_patch, parent) AS patch"
         )
+    labels = materialize(labels)
+    discard(links, *steps, *spent)
     return labels
 
 

@@ -74,6 +74,8 @@ def peel_levels(ties: DataFrame) -> DataFrame:
         if not blocks.n_blocks:
             break
         if blocks.shared() and n_passes % _PASSES_PER_PATCHING == _HASHED_PASSES:
+            if patches:
+                discard(patches.table)
             patches = _gather_patches(views, blocks)
         fallen, totals = _settle(views, blocks, items, patches, floor)
         logger.info("%d of %d items fell to a lower level", totals["n"], items.n_keys)
@@ -195,11 +197,11 @@ def _gather_patches(views: DataFrame, blocks: _Blocks) -> _Patches:
     sizes = materialize(views.groupBy(F.col("item").alias("node")).agg(F.count("*").alias("size")))
     peers = [F.expr(f"if({level} = level, {name}, NULL)") for name, level in _partners(views)]
     links = views.where("worth = level").select("item", F.explode(F.array(*peers))).toDF("a", "b")
-    members = connected_patches(links.where("a < b"), sizes, blocks.capacity).join(sizes, "node")
+    members = connected_patches(links.where("a < b"), sizes, blocks.capacity)
     is_large = F.sum("size").over(Window.partitionBy("patch")) * _LARGE_SHARE > blocks.capacity
-    patches = members.select(F.col("node").alias("item"), "patch", is_large.alias("is_large"))
-    stored = _Patches(*materialize_counted(patches))
-    discard(sizes)
+    patches = members.join(sizes, "node").select("node", "patch", is_large)
+    stored = _Patches(*materialize_counted(patches.toDF("item", "patch", "is_large")))
+    discard(members, sizes)
     return stored
 
 
