@@ -29,7 +29,7 @@ LAYOUTS = {
     "flat": f"<body>{LINKS}<div>An offer, just for you.</div>{STORY}<div>Imprint</div>",
     "table": f"<table><tr><td>{LINKS}<td class=story>{STORY}<tr><td>Imprint</table>",
     "inside_a_form": f"<form><div>{STORY}</div></form><form><p>Your name, please.</p></form>",
-    "longer_comments": f"""<article>{STORY}</article>
+    "longer_comments": f"""<article class="has-comments">{STORY}</article>
         <section id="comments">{f"<article><p>{LONG}</p></article>" * 9}</section>""",
     "title_apart": f"""<article><header><h1>Title</h1></header>
         <div class="text">{STORY.removeprefix("<h1>Title</h1>")}</div></article>""",

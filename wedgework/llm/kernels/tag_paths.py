@@ -115,9 +115,8 @@ def _mark_furniture(paths: Sequence[_Path]) -> None:
         if path.parent.in_article:
             signs -= {"header"}
         # Layouts wrap a whole page in a form, or in something called "with-sidebar".
-        wraps_page = path.tag in ("html", "body", "main") or (
-            path.holds_headline and 2 * path.n_chars_below > paths[0].n_chars_below
-        )
+        is_large = path.tag == "article" or 2 * path.n_chars_below > paths[0].n_chars_below
+        wraps_page = path.tag in ("html", "body", "main") or (path.holds_headline and is_large)
         path.is_furniture = path.parent.is_furniture or (bool(signs) and not wraps_page)
         path.in_article = path.parent.in_article or path.tag in _CONTENT_TAGS
 
