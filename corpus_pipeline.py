@@ -1,11 +1,15 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of input tables. All but the
-last return rows of `docs` with their columns unchanged, so a stage's odd cases are its operator's.
+last return rows of `docs` with their columns unchanged, whatever those are called. Every stage
+reads texts of any length whole, takes null or repeated ids, and turns no rows into no rows.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,9 @@ from wedgework.llm.simhash import drop_near_duplicates
 from wedgework.llm.tables import read_table
 from wedgework.llm.toxicity import toxicity
 from wedgework.plans.scratch import discard, materialize
+from wedgework.session import build_session
+
+TOKEN_FOLDER = "spark.wedgework.tokenFolder"
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +49,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The manifest of token files with every row, repeats included; a null text is empty.
 
-    The files go to the folder that `spark.wedgework.tokenFolder` names, or else to scratch space.
+    The files go to the folder that the setting `TOKEN_FOLDER` names, or else to scratch space.
     """
-    return recipe.export_tokens(docs, spark.conf.get("spark.wedgework.tokenFolder", None))
+    return recipe.export_tokens(docs, spark.conf.get(TOKEN_FOLDER, None))
 
 
 STAGES = [
@@ -63,3 +70,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs, earlier = materialize(stage(spark, docs, sf_dir)), docs
         discard(earlier)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn a folder of input tables into `tokens` and their `manifest` below a new folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("input", help="folder with documents, labels and benchmark")
+    parser.add_argument("output", help="folder for the results")
+    args = parser.parse_args(argv)
+    spark = build_session("corpus pipeline").newSession()
+    spark.conf.set(TOKEN_FOLDER, f"{args.output}/tokens")
+    run(spark, args.input).write.parquet(f"{args.output}/manifest")
+
+
+if __name__ == "__main__":
+    main()
