@@ -1,7 +1,9 @@
 """The corpus queries on sample data, and the pipeline on planted documents."""
 
+import html
 import os
 import random
+import re
 from collections import Counter
 
 import duckdb
@@ -12,6 +14,8 @@ import pytest
 import corpus_pipeline
 from tests.llm.support import SOURCED_DOCS, prose, rows_of, table, with_clashes
 from wedgework.llm import queries
+from wedgework.llm.__main__ import main
+from wedgework.llm.token_files import read_token_files
 from wedgework.plans.scratch import materialize
 
 
@@ -89,6 +93,17 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert ids[3] == ids[4] and ids[3][0] == 3 and 50 not in ids[3]
 
 
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    main(["page_main_texts", sample("sf0.001"), str(tmp_path / "texts")])
+    pages = {row["page_id"]: row["html"] for row in sample("sf0.001", "pages").to_pylist()}
+    for row in pq.read_table(tmp_path / "texts").to_pylist():
+        article = re.search("<article>(.*)</article>", pages.pop(row["page_id"]), re.DOTALL)[1]
+        assert row["text"].split() == html.unescape(re.sub("<.*?>", " ", article)).split()
+    assert not pages
+
+
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
-    manifest = corpus_pipeline.run(spark, write_inputs(spark, tmp_path, []))
+    corpus_pipeline.main([write_inputs(spark, tmp_path, []), str(tmp_path / "out")])
+    assert read_token_files(spark, str(tmp_path / "out" / "tokens")).isEmpty()
+    manifest = spark.read.parquet(str(tmp_path / "out" / "manifest"))
     assert manifest.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and manifest.isEmpty()
