@@ -60,7 +60,8 @@ def flag_contamination(
 
     Every row is returned, repeated rows each, and the two columns replace any of the same name.
     Null texts and those shorter than a seed match nothing, on either side. Ids may be null or
-    repeated, and with an empty benchmark every document is clean.
+    repeated, and with an empty benchmark every document is clean. Texts of any length are searched
+    whole, and no documents give no rows.
     """
     docs, note = with_notes(docs, _find_copies(docs, benchmark, rule).sized())
     matches = F.coalesce(F.col(note).matches, F.array())

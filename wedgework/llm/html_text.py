@@ -25,7 +25,8 @@ def extract_main_text(pages: DataFrame, *, threshold: float = 0.4) -> DataFrame:
     within a block becomes one space, and blocks, which `<br>` also ends, are joined by line feeds.
 
     Every row is returned, and the three columns replace any of the same name. A page that is null,
-    empty or without content has an empty text. Broken markup is read as far as it goes.
+    empty or without content has an empty text. Broken markup is read as far as it goes. Pages of
+    any length or depth are read whole, repeated rows come out alike, and no pages give no rows.
     """
 
     def extract(chunk: pa.RecordBatch) -> list[tuple]:

@@ -30,7 +30,7 @@ class CrossPolytopeTables:
     """
 
     def __init__(self, dimension: int, n_tables: int, n_bits: int, seed: int) -> None:
-        self.dimension, self.n_tables, self.n_bits = dimension, n_tables, n_bits
+        self.dimension, self.n_tables = dimension, n_tables
         self._width = max(1 << (dimension - 1).bit_length(), _MIN_WIDTH)
         n_full, n_spare_bits = divmod(n_bits, self._width.bit_length())
         self._n_axes = [self._width] * n_full + [1 << n_spare_bits >> 1] * (n_spare_bits > 0)

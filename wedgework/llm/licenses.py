@@ -43,7 +43,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     Spans may overlap, and all are listed.
 
     A null text is empty, and so has no words and no spans. Repeated rows each get their row, ids
-    may be null or repeated, and other columns are ignored.
+    may be null or repeated, and other columns are ignored. Texts of any length are scanned whole,
+    and no documents give no rows.
     """
     hashed = Words([one.text.encode() for one in templates], LOWER_ALPHANUMERIC).hash_lists()
     patterns = [words.values.to_numpy() for words in hashed]

@@ -39,6 +39,7 @@ def assign_copies(
     Every row is returned, and the four columns replace any of the same name. A null source is a
     source of its own. Texts that are null or have no words get no copies. Ids may be null or
     repeated. Rows equal in id, source and text are decided together, like one longer document.
+    Documents of any length are taken whole or not at all, and no documents give no rows.
     """
     docs, note = _with_decisions(docs, weight, budget, max_copies, seed)
     names = ("size", "source_size", "target", "copies")

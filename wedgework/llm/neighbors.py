@@ -8,6 +8,7 @@ and the number is the least that finds enough of their true neighbors.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 
@@ -30,6 +31,8 @@ from wedgework.plans.scratch import (
     materialize_with_totals,
 )
 
+logger = logging.getLogger(__name__)
+
 _PAIRS = "query_id bigint, score double, vec_id bigint"
 _CELL_VALUES = 1 << 21
 _PROBES_PER_STEP = 1 << 14
@@ -57,7 +60,8 @@ def nearest_neighbors(
 
     Rows take no part if the id or vector is null, or if the vector is zero or has a null or
     non-finite component. Shorter vectors are padded with zeros. Rows that share an id are one item,
-    as near as its nearest vector, and never its own neighbor. Other columns are ignored.
+    as near as its nearest vector, and never its own neighbor. Other columns are ignored, and
+    without queries or without other vectors there are no rows.
     """
     usable, totals = materialize_with_totals(
         _usable(vectors, is_query),
@@ -70,6 +74,7 @@ def nearest_neighbors(
     tables = CrossPolytopeTables(dimension, n_tables, n_bits, seed)
     queries, neighbors = _sampled_true_pairs(usable, dimension, k, sample_queries)
     n_probes = _probes_for_recall(tables, queries, neighbors, target_recall)
+    logger.info("%d probes of %d reach the recall on the sample", n_probes, 1 << n_bits)
     n_wanted = len(neighbors.ids) // max(len(set(queries.ids)), 1)
 
     results, searched = [], usable

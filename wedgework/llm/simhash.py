@@ -54,7 +54,8 @@ def near_duplicate_classes(
 
     Texts that are null or have no words have fingerprint 0, linked like any other. Repeated rows
     each get their row. Rows with null ids link like others, but name no class: one with only such
-    rows has a null id. Other columns are ignored.
+    rows has a null id. Other columns are ignored. Texts of any length are hashed whole, and no
+    documents give no rows.
     """
     classes = _classes(docs, shingle_words, max_distance, tile_rows)
     return classes.select("doc_id", "fingerprint", "component_id")

@@ -97,7 +97,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH) -> DataFrame:
     """`docs` with the fields of `toxicity`, which depend on `text` alone. There is no shuffle.
 
     Every row is returned, and the three columns replace any of the same name. A null text is empty,
-    and like any text without a hit it gets the low score of the lexicon's bias.
+    and like any text without a hit it gets the low score of the lexicon's bias. Texts of any length
+    are read whole, repeated rows score alike, and no documents give no rows.
     """
     return with_fields(docs, toxicity(F.col("text"), lexicon))
 
