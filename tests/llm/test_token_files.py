@@ -7,6 +7,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
@@ -22,6 +23,8 @@ from wedgework.llm.token_files import CHECKPOINT_INTERVAL, read_token_files, wri
 PIECES = [*"aAsßÉéíàΣİ1'.,!<| \n\x1c\x85\xa0字😀", "\N{COMBINING ACUTE ACCENT}", "the", "'ll"]
 SPECIAL = ["<|endoftext|>", "<|ENDOFTEXT|>"]
 
+tricky_texts = st.lists(st.sampled_from(PIECES + SPECIAL + [" "] * 9), min_size=20).map("".join)
+
 
 def tokenizer_file(name="word_bpe_49k.json"):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -30,15 +33,17 @@ def tokenizer_file(name="word_bpe_49k.json"):
 @pytest.fixture(scope="module")
 def library_and_packer():
     definition = Path(tokenizer_file()).read_text(encoding="utf-8")
-    return Tokenizer.from_str(definition), IdPacker(definition, "H")
+    return Tokenizer.from_str(definition), IdPacker(definition, np.dtype("<u2"))
 
 
 @repeatable
-@given(st.lists(st.sampled_from(PIECES * 3 + SPECIAL), min_size=20).map("".join) | st.text())
-def test_encoding_word_by_word_gives_the_librarys_ids(library_and_packer, text):
+@given(st.lists(tricky_texts | st.text()))
+def test_encoding_word_by_word_gives_the_librarys_ids(library_and_packer, texts):
     library, packer = library_and_packer
-    ids = np.frombuffer(packer.pack(text.encode()), "<u2").tolist()
-    assert ids == library.encode(text, add_special_tokens=False).ids
+    packed = packer.pack(pa.array(["before", *texts]).slice(1)).to_pylist()
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in packed] == [
+        library.encode(text, add_special_tokens=False).ids for text in texts
+    ]
 
 
 @repeatable

@@ -16,12 +16,14 @@ from pyspark.sql.types import StructType
 CHUNK_BYTES = 1 << 19
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of at most `CHUNK_BYTES`; a larger row is a slice by itself."""
+def in_chunks(
+    batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of at most `max_bytes`; a larger row is a slice by itself."""
     for batch in batches:
-        if batch.num_rows > 1 and batch.nbytes > CHUNK_BYTES:
+        if batch.num_rows > 1 and batch.nbytes > max_bytes:
             half = batch.num_rows // 2
-            yield from in_chunks([batch.slice(0, half), batch.slice(half)])
+            yield from in_chunks([batch.slice(0, half), batch.slice(half)], max_bytes)
         elif batch.num_rows:
             yield batch
 

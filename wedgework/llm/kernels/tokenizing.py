@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import json
 import re
-import struct
-from collections.abc import Sequence
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
+from wedgework.llm.chunks import as_strings
+
 # The settings under which a tokenizer lower-cases, drops white space and encodes runs of letters
 # apart from all else. Such a tokenizer gives a word the same ids wherever it stands.
 _WORDWISE_SETTINGS = {
@@ -41,68 +45,82 @@ _WORDWISE_SETTINGS = {
     },
 }
 # Lower-case Latin letters, which those settings leave as they are, and any closing punctuation.
-_PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
-_MAX_REMEMBERED_BYTES = 100 << 20
-_BYTES_PER_ENTRY = 120
+_PLAIN_WORD = "^(?P<letters>[a-zß-öø-ÿ]+)(?P<marks>[[:punct:]]*)$"
+# A special token of this shape lies within one word, and never within a plain one.
+_BRACKETED = re.compile(r"<\S*[a-z]\S*>")
+_WORDS_PER_CALL = 200
 
 
 class IdPacker:
-    """Encodes texts, without special tokens added, as little-endian ids of type `kind`, H or I.
+    """Encodes texts, without special tokens added, as the bytes of their ids of type `id_type`.
 
     Most of the library's time goes into normalizing and splitting the same words again and again.
-    Where the tokenizer's settings allow it, each distinct word is therefore encoded only once.
+    Where the tokenizer's settings allow it, each distinct word of a batch is encoded only once.
     """
 
-    def __init__(self, definition: str, kind: str) -> None:
-        self._tokenizer, self._kind = Tokenizer.from_str(definition), kind
-        settings = json.loads(definition)
-        self._special = [token["content"].lower().encode() for token in settings["added_tokens"]]
-        is_wordwise = (
-            all(settings.get(key) == value for key, value in _WORDWISE_SETTINGS.items())
-            and not settings["model"].get("dropout")
-            and all(token.isascii() for token in self._special)
+    def __init__(self, definition: str, id_type: np.dtype) -> None:
+        self._tokenizer, self._id_type = Tokenizer.from_str(definition), id_type
+        self._word_ends = _word_end_ids(json.loads(definition))
+        self._of_letters = Tokenizer(self._tokenizer.model)
+        self._of_letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [
+                pre_tokenizers.CharDelimiterSplit(" "),
+                pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
+            ]
+        )
+
+    def pack(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text; null is empty."""
+        if self._word_ends is None:
+            return self._pack_each(texts)
+        words = pc.ascii_split_whitespace(texts.fill_null(""))
+        ids = _once_per_value(self._pack_words, words.values)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+    def _pack_words(self, words: pa.Array) -> pa.Array:
+        letters, marks = pc.extract_regex(pc.ascii_lower(words), _PLAIN_WORD).flatten()
+        return pc.binary_join_element_wise(
+            _once_per_value(self._pack_letters, letters).fill_null(b""),
+            _once_per_value(self._pack_each, pc.coalesce(marks, words)),
+            b"",
         )
-        self._words = _WordIds(self._tokenizer, kind) if is_wordwise else None
-
-    def pack(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text."""
-        if self._words is not None:
-            lowered = text.lower()
-            if not any(token in lowered for token in self._special):
-                return b"".join(map(self._words.__getitem__, lowered.split()))
-        return _encoded(self._tokenizer, text.decode(errors="replace"), self._kind)
-
-
-class _WordIds(dict):
-    """The packed ids of words, each found when first asked for and kept within a memory bound."""
-
-    def __init__(self, tokenizer: Tokenizer, kind: str) -> None:
-        self._tokenizer, self._model, self._kind = tokenizer, tokenizer.model, kind
-        self._n_bytes = 0
-        byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self._spelled = [byte_level.pre_tokenize_str(chr(code))[0][0] for code in range(256)]
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        if not (plain := _PLAIN_WORD.fullmatch(text)):
-            ids = _encoded(self._tokenizer, text, self._kind)
-        elif n_marks := len(plain[2]):
-            ids = self[word[:-n_marks]] + self[word[-n_marks:]]
-        else:
-            tokens = self._model.tokenize(text if text.isascii() else text.translate(self._spelled))
-            ids = packed([token.id for token in tokens], self._kind)
-        self._n_bytes += len(word) + len(ids) + _BYTES_PER_ENTRY
-        if self._n_bytes > _MAX_REMEMBERED_BYTES:
-            self.clear()
-            self._n_bytes = 0
-        self[word] = ids
-        return ids
-
-
-def packed(ids: Sequence[int], kind: str) -> bytes:
-    """`ids` as little-endian values of type `kind`."""
-    return struct.pack(f"<{len(ids)}{kind}", *ids)
-
-
-def _encoded(tokenizer: Tokenizer, text: str, kind: str) -> bytes:
-    return packed(tokenizer.encode(text, add_special_tokens=False).ids, kind)
+
+    def _pack_letters(self, words: pa.Array) -> pa.Array:
+        """Encode many runs of plain letters at once. Only the last token of each ends a word."""
+        parts = [np.empty(0, self._id_type)]
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            joined = " ".join(words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False))
+            parts.append(self._ids(self._of_letters, joined))
+        ids = np.concatenate(parts)
+        offsets = np.append(0, np.flatnonzero(np.isin(ids, self._word_ends)) + 1) * ids.itemsize
+        buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+    def _pack_each(self, texts: pa.Array) -> pa.Array:
+        packed = [self._ids(self._tokenizer, text).tobytes() for text in as_strings(texts)]
+        return pa.array(packed, pa.binary())
+
+    def _ids(self, tokenizer: Tokenizer, text: str) -> np.ndarray:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, self._id_type)
+
+
+def _once_per_value(compute: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
+    encoded = values.dictionary_encode()
+    return compute(encoded.dictionary).take(encoded.indices)
+
+
+def _word_end_ids(settings: dict) -> list[int] | None:
+    """The ids that end a word, or None if the tokenizer cannot be applied word by word."""
+    model = settings["model"]
+    suffix = model.get("end_of_word_suffix")
+    is_wordwise = (
+        suffix
+        and not model.get("dropout")
+        and not model.get("ignore_merges")
+        and all(settings.get(key) == value for key, value in _WORDWISE_SETTINGS.items())
+        and all(byte + suffix in model["vocab"] for byte in pre_tokenizers.ByteLevel.alphabet())
+        and all(_BRACKETED.fullmatch(token["content"]) for token in settings["added_tokens"])
+    )
+    if not is_wordwise:
+        return None
+    return [token_id for token, token_id in model["vocab"].items() if token.endswith(suffix)]

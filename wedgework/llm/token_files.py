@@ -17,20 +17,23 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from wedgework.llm.chunks import as_bytes, in_chunks, map_chunks, sum_chunks
+from wedgework.llm.chunks import in_chunks, map_chunks, sum_chunks
 from wedgework.llm.frames import doc_key, short_lived_shuffles
 from wedgework.llm.kernels.huffman import Code, code_lengths
-from wedgework.llm.kernels.tokenizing import IdPacker, packed
+from wedgework.llm.kernels.tokenizing import IdPacker
 from wedgework.plans.scratch import discard, materialize
 
 CHECKPOINT_INTERVAL = 128
 
+# The more text is tokenized at once, the smaller is the share of its words that are distinct.
+_TOKENIZED_BYTES = 48 << 20
 _BLOCKS = (
     "shard int, offset bigint, doc_ids array<bigint>, sizes array<bigint>, "
     "checkpoints array<bigint>, payload binary"
@@ -59,7 +62,7 @@ def write_token_files(
     spark = docs.sparkSession
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     n_ids = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
-    kind = "H" if n_ids <= 1 << 16 else "I"
+    kind = np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")
     tokenized = materialize(_tokenize(docs, definition, end_id, kind), compression="zstd")
 
     counts = _count_ids(tokenized, n_ids, kind)
@@ -126,15 +129,15 @@ def _read_blocks(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_BLOCKS).parquet(f"{folder}/blocks")
 
 
-def _tokenize(docs: DataFrame, definition: str, end_id: int, kind: str) -> DataFrame:
+def _tokenize(docs: DataFrame, definition: str, end_id: int, kind: np.dtype) -> DataFrame:
     """`(doc_id, doc_key, ids, serial)`; the serial number lets a sort split up repeated rows."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer, end = None, packed([end_id], kind)
-        for chunk in in_chunks(batches):
+        packer, end = None, np.array([end_id], kind).tobytes()
+        for chunk in in_chunks(batches, _TOKENIZED_BYTES):
             packer = packer or IdPacker(shared.value, kind)
-            ids = pa.array([packer.pack(text) + end for text in as_bytes(chunk["text"])])
+            ids = pc.binary_join_element_wise(packer.pack(chunk["text"]), end, b"")
             yield chunk.drop_columns("text").append_column("ids", ids)
 
     return (
@@ -144,21 +147,21 @@ def _tokenize(docs: DataFrame, definition: str, end_id: int, kind: str) -> DataF
     )
 
 
-def _unpacked(ids: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
+def _unpacked(ids: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """All the ids of some documents, and how many each has."""
-    parts, id_type = ids.to_pylist(), np.dtype(f"<{kind}")
-    sizes = np.fromiter(map(len, parts), np.int64) // id_type.itemsize
-    return np.frombuffer(b"".join(parts), id_type).astype(np.int64), sizes
+    parts = ids.to_pylist()
+    sizes = np.fromiter(map(len, parts), np.int64) // kind.itemsize
+    return np.frombuffer(b"".join(parts), kind).astype(np.int64), sizes
 
 
-def _count_ids(tokenized: DataFrame, n_ids: int, kind: str) -> np.ndarray:
+def _count_ids(tokenized: DataFrame, n_ids: int, kind: np.dtype) -> np.ndarray:
     def count_ids(chunk: pa.RecordBatch) -> np.ndarray:
         return np.bincount(_unpacked(chunk["ids"], kind)[0], minlength=n_ids)
 
     return sum_chunks(tokenized.select("ids"), count_ids, (n_ids,))
 
 
-def _encode(tokenized: DataFrame, code: Code, kind: str) -> DataFrame:
+def _encode(tokenized: DataFrame, code: Code, kind: np.dtype) -> DataFrame:
     def encode_documents(chunk: pa.RecordBatch) -> dict:
         ids, sizes = _unpacked(chunk["ids"], kind)
         streams, checkpoints = code.encode(ids, sizes)
