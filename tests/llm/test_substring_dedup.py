@@ -41,6 +41,14 @@ def test_exactly_the_repeated_windows_are_cut(request, session, window, anchor_w
     ) == Counter(brute_force(docs, window))
 
 
+def test_a_passage_in_every_document_stays_only_in_the_first(strained):
+    chance = random.Random(0)
+    passage = prose(chance, 15)
+    docs = [prose(chance, n % 3, 2) + passage + prose(chance, n % 4, 2) for n in range(400)]
+    cut = remove_repeats(table(strained, enumerate(map(" ".join, docs))), min_words=13)
+    assert rows_of(cut, "doc_id", "repeats") == Counter(row[::4] for row in brute_force(docs, 13))
+
+
 def test_odd_rows(spark):
     docs = [(None, "x y z"), (-5, "é b c"), (-5, "é b c"), (1, None), (2, ""), (None, "é b c")]
     docs += [(3, " x y z\né\tb  c\nÉ b c"), (4, "la " * 60_000), (5, "so la la la")]

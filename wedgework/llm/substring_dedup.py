@@ -4,7 +4,7 @@
    length always hold the same anchor at the same offset.
 2. Only the anchors that occur more than once fetch their *flanks*: the words to both sides, as far
    as the windows reach that chose the anchor. Beyond that, the next anchor takes over.
-3. Each occurrence is joined to the anchor's earliest occurrence, and the match is extended both
+3. Each occurrence is paired with the anchor's earliest occurrence, and the match is extended both
    ways. Comparing with one partner keeps the work linear however often a passage repeats.
 4. Where the extension stops short, the text may still equal some other occurrence's. Any such
    occurrence has stopped at the same word, so these windows are joined once more among themselves.
@@ -16,7 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wedgework.llm.chunks import as_bytes, computed, map_chunks
@@ -32,7 +32,7 @@ from wedgework.llm.kernels.winnowing import winnow
 from wedgework.llm.kernels.words import VERBATIM, Words, as_lists, ranges
 from wedgework.plans.joins import hashed
 from wedgework.plans.scratch import discard, materialize
-from wedgework.plans.skew import KeyProfile, profile_keys
+from wedgework.plans.skew import HotKeys, KeyProfile, profile_keys
 
 
 def remove_repeats(
@@ -57,13 +57,11 @@ def remove_repeats(
         doc_key(), F.col("doc_id").cast("bigint"), "text"
     )
     with short_lived_shuffles(docs.sparkSession):
-        seeds = _repeated_anchor_positions(texts, min_words, anchor_words)
-        occurrences = materialize(_with_flanks(texts, seeds, min_words, anchor_words))
-        discard(seeds.rows)
-        extended = _extend(occurrences, min_words, anchor_words)
-        discard(occurrences)
+        seeds, hot = _repeated_anchor_positions(texts, min_words, anchor_words)
+        occurrences = _with_flanks(texts, seeds, min_words, anchor_words)
+        extended = materialize(_extend(_with_partners(occurrences, hot), min_words, anchor_words))
         matches = _gather_matches(extended, min_words)
-        discard(extended)
+        discard(seeds.rows, extended)
 
     docs, note = with_notes(docs, matches.hashed())
     results = computed(
@@ -80,8 +78,10 @@ def _shuffled_join(keys: KeyProfile, rows: DataFrame, values: DataFrame, on: str
     return keys.hot.join(rows, hashed(values, keys.n_keys), on)
 
 
-def _repeated_anchor_positions(texts: DataFrame, window: int, anchor_words: int) -> Stored:
-    """`(doc_key, positions)` of the anchors that occur more than once in the corpus."""
+def _repeated_anchor_positions(
+    texts: DataFrame, window: int, anchor_words: int
+) -> tuple[Stored, HotKeys]:
+    """`(doc_key, positions)` of the anchors that occur more than once, and the hot ones."""
 
     def find_anchors(chunk: pa.RecordBatch) -> dict:
         words = Words(as_bytes(chunk["text"]), VERBATIM)
@@ -98,7 +98,7 @@ def _repeated_anchor_positions(texts: DataFrame, window: int, anchor_words: int)
         .agg(F.collect_set("position").alias("positions"))
     )
     discard(anchors, repeated.table)
-    return positions
+    return positions, repeated.hot
 
 
 def _with_flanks(texts: DataFrame, seeds: Stored, window: int, anchor_words: int) -> DataFrame:
@@ -131,25 +131,32 @@ def _with_flanks(texts: DataFrame, seeds: Stored, window: int, anchor_words: int
     )
 
 
-def _extend(occurrences: DataFrame, window: int, anchor_words: int) -> DataFrame:
-    """Store each occurrence's `match` with an earlier document, if any, and `unmatched` windows."""
-    earliest = profile_keys(
-        occurrences.groupBy("anchor")
-        .agg(
-            F.min_by(F.struct("doc_id", "before", "after"), "doc_id").alias("first"),
-            F.max("doc_id").alias("last_id"),
-            F.count("*").alias("count"),
-        )
-        .where("first.doc_id < last_id"),
-        "anchor",
-        "count",
+def _with_partners(occurrences: DataFrame, hot: HotKeys) -> DataFrame:
+    """Pair each occurrence with the `first` one of its anchor.
+
+    A hot anchor is dealt into shards that each have their own first. Another shard may have an
+    earlier one, so the first document of such a shard gets no partner, and leaves all its windows
+    unmatched.
+    """
+    n_shards = hot.n_shards("anchor") if hot else F.lit(1)
+    in_order = Window.partitionBy("anchor", "shard").orderBy("doc_id", "doc_key", "position")
+    first = F.first(F.struct("doc_id", "before", "after"))
+    is_partner = (n_shards == 1) | F.expr("first.doc_id < doc_id")
+    return (
+        occurrences.withColumn("shard", F.pmod(F.hash("doc_key", "position"), n_shards))
+        .withColumn("first", first.over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("first", F.when(is_partner, F.col("first")))
     )
+
+
+def _extend(paired: DataFrame, window: int, anchor_words: int) -> DataFrame:
+    """Each occurrence's `match` with an earlier document, if any, and its `unmatched` windows."""
     reach = window - anchor_words
     # A window is named by `n`, the number of its words that come before the anchor.
     unmatched = f"""transform(
         filter(
             sequence({reach} - size(after), size(before)),
-            n -> n > n_before OR {reach} - n > n_after
+            n -> first IS NULL OR n > n_before OR {reach} - n > n_after
         ),
         n -> struct(
             position - n AS start,
@@ -161,14 +168,8 @@ def _extend(occurrences: DataFrame, window: int, anchor_words: int) -> DataFrame
         struct(position - n_before AS start, position + {anchor_words} + n_after AS stop),
         NULL
     )"""
-    partners = earliest.table.select("anchor", "first").hint("merge")
-    extended = materialize(
-        earliest.hot.join(occurrences, partners, "anchor")
-        .withColumns({f"n_{side}": _n_agreeing(side) for side in ("before", "after")})
-        .selectExpr("doc_key", "doc_id", f"{match} AS match", f"{unmatched} AS unmatched")
-    )
-    discard(earliest.table)
-    return extended
+    extended = paired.withColumns({f"n_{side}": _n_agreeing(side) for side in ("before", "after")})
+    return extended.selectExpr("doc_key", "doc_id", f"{match} match", f"{unmatched} unmatched")
 
 
 def _n_agreeing(side: str) -> Column:
