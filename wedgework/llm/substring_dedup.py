@@ -1,6 +1,6 @@
 """Cutting out passages that an earlier document already has, by seed and extend.
 
-1. Winnowing picks *anchors*, about one k-gram in five, so that two equal windows of the minimum
+1. Winnowing picks *anchors*, a few of all k-grams, so that two equal windows of the minimum
    length always hold the same anchor at the same offset.
 2. Only the anchors that occur more than once fetch their *flanks*: the words to both sides, as far
    as the windows reach that chose the anchor. Beyond that, the next anchor takes over.
@@ -48,7 +48,8 @@ def remove_repeats(
 
     Every row is returned, repeated rows each, and the new columns replace any of the same name. A
     null text stays null and has no words. Rows with the same id never cut each other, and a row
-    with a null id neither cuts nor is cut.
+    with a null id neither cuts nor is cut. Texts of any length are compared whole, and no
+    documents give no rows.
     """
     anchor_words = anchor_words or max(min_words // 2, 1)
     if not 1 <= anchor_words <= min_words:

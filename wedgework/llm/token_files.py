@@ -57,7 +57,7 @@ def write_token_files(
 
     A null text is empty, and so is stored as `end_id` alone. Repeated rows are each stored. Null
     ids come first, and different texts under one id are ordered by a hash. Other columns are
-    ignored. No documents give valid files with no blocks.
+    ignored. A text of any length is stored whole, and no documents give files with no blocks.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
