@@ -41,7 +41,7 @@ def remove_boilerplate(
     )
     discard(places, boilerplate.table)
 
-    docs, note = with_notes(docs, removals.sized())
+    docs, note = with_notes(docs, removals.hashed())
     removed = F.coalesce(F.col(note).line_nos, F.array())
     name = unused_name(docs, "lines")
     lines = F.col(name)
