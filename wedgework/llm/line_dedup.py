@@ -30,7 +30,8 @@ def remove_boilerplate(
 
     Every row is returned, repeated rows each, with `n_lines` and `n_removed` added in place of any
     columns of those names. A null text stays null and has no lines, nor has an empty one. All rows
-    without a site count as one site together. Ids may be null or repeated.
+    without a site count as one site together. Ids may be null or repeated. Texts of any length are
+    read whole, and no documents give no rows.
     """
     places = materialize(_line_places(docs, site))
     boilerplate = _widespread_lines(places, min_sites, sketch_bits)
