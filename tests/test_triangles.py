@@ -1,5 +1,6 @@
 """The steps from edges to triangle counts, on graphs whose answers are known."""
 
+import random
 from collections import Counter
 from itertools import combinations, pairwise
 
@@ -94,6 +95,19 @@ def test_values_arrive_on_their_own_sides(spark):
     assert all(tuple(t[3:]) == (10 * t.u + t.v, 10 * t.u + t.w, 10 * t.v + t.w) for t in triangles)
 
 
+@pytest.mark.parametrize(("n_nodes", "density"), [(3, 1.0), (32, 1.0), (34, 1.0), (60, 0.4)])
+def test_values_are_found_anywhere_in_long_lists(spark, n_nodes, density):
+    chance = random.Random(n_nodes)
+    nodes = [-(2**63), 2**63 - 1, *chance.sample(range(-1000, 1000), n_nodes - 2)]
+    edges = [pair for pair in combinations(sorted(nodes), 2) if chance.random() < density]
+    linked = set(edges)
+    closed = [t for t in combinations(sorted(nodes), 3) if linked.issuperset(combinations(t, 2))]
+    graph = ww.Graph.from_edges(frame(spark, edges))
+    triangles = valued_triangles(graph, "struct(src, dst)").collect()
+    assert sorted(tuple(sorted(t[:3])) for t in triangles) == closed
+    assert all(t[3:] == ((t.u, t.v), (t.u, t.w), (t.v, t.w)) for t in triangles)
+
+
 def test_a_hub_never_forms_its_pairs(spark):
     n = 120_000
     fan = [*((0, node) for node in range(1, n + 1)), *pairwise(range(1, n + 1))]

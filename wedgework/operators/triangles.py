@@ -8,6 +8,8 @@ Intersecting lists shuffles one row per edge rather than one per pair of neighbo
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,7 +90,8 @@ def valued_triangles(graph: Graph, value: Expression) -> DataFrame:
     """`(u, v, w, uv, uw, vw)`: every triangle once, with a `value` for each of its sides.
 
     `value` is an expression over `Graph.arcs`. It travels with the out-lists, which spares three
-    joins of the triangles with the edges.
+    joins of the triangles with the edges. Each later head of `u` is sought among the heads of `v`
+    by bisection, which also tells where in both lists its values stand.
     """
     lists = out_lists(graph, value)
     spokes = (
@@ -102,17 +105,26 @@ def valued_triangles(graph: Graph, value: Expression) -> DataFrame:
             "slice(head_values, i + 2, size(heads)) AS u_values",
         )
     )
-    fans = graph.hubs.join(spokes, lists.toDF("v", "v_heads", "v_values"), "v").selectExpr(
-        "*", "array_intersect(v_heads, u_heads) AS ws"
-    )
-    return unfold_fans(fans).selectExpr(
-        "u",
-        "v",
-        "w",
-        "uv",
-        "element_at(u_values, int(array_position(u_heads, w))) AS uw",
-        "element_at(v_values, int(array_position(v_heads, w))) AS vw",
+    by_id = lists.selectExpr(
+        "node", "sort_array(arrays_zip(heads, head_values)) AS entries"
+    ).selectExpr("node AS v", "entries.heads AS v_heads", "entries.head_values AS v_values")
+    wedges = graph.hubs.join(spokes, by_id, "v").selectExpr(
+        "*", "posexplode_outer(u_heads) AS (i, w)"
     )
+    closed = _found_in(wedges, "w", "v_heads", max_size=math.isqrt(2 * graph.n_edges))
+    return closed.selectExpr("u", "v", "w", "uv", "u_values[i] AS uw", "v_values[place] AS vw")
+
+
+def _found_in(rows: DataFrame, item: str, ascending: str, max_size: int) -> DataFrame:
+    """The rows whose `ascending` list, of `max_size` at most, holds `item`, with its `place`."""
+    rows = rows.withColumn("low", F.lit(0))
+    for bit in reversed(range(max_size.bit_length())):
+        probe = f"low + {1 << bit}"
+        is_reached = f"get({ascending}, {probe}) <= {item}"
+        rows = rows.withColumn("low", F.expr(f"if({is_reached}, {probe}, low)"))
+    # A filter would be pushed below the steps, and its condition would triple in size with each.
+    found = f"if(get({ascending}, low) = {item}, array(low), NULL)"
+    return rows.selectExpr("*", f"explode({found}) AS place").drop("low")
 
 
 def unfold_fans(fans: DataFrame) -> DataFrame:
