@@ -2,11 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from tests.llm.support import assert_extras_untouched, prose, rows_of, table, with_clashes
 from tests.llm.test_words import best_local_score
 from wedgework.llm.decontamination import drop_contaminated, flag_contamination
+from wedgework.llm.kernels.alignment import worth_bound
 
 ITEMS = "item_id bigint, text string"
 
@@ -52,6 +54,34 @@ def test_a_widely_leaked_item_is_found_and_its_stock_phrase_is_not(strained):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(300, 600))
 
 
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_a_widely_leaked_excerpt_is_found_with_and_without_edits(request, session):
+    spark, chance = request.getfixturevalue(session), random.Random(2)
+    item, docs = prose(chance, 50), []
+    # Made-up leaks of the first 20 words, every second one with a word replaced at random.
+    for n in range(1000):
+        excerpt = item[:20]
+        if n % 2:
+            excerpt[chance.randrange(20)] = f"other{n}"
+        docs.append(prose(chance, 3) + excerpt + prose(chance, 3))
+    docs += [prose(chance, 3) + item[:12] + prose(chance, 3) for _ in range(50)]
+    flagged = flag_contamination(
+        table(spark, enumerate(map(" ".join, docs))), table(spark, [(0, " ".join(item))], ITEMS)
+    )
+    found = [row.doc_id for row in flagged.where("contaminated").collect()]
+    assert len(found) == 1000
+    assert sorted(found) == list(range(1000))
+
+
+def test_no_alignment_is_worth_more_than_its_bound():
+    chance = random.Random(3)
+    for _ in range(1000):
+        item = chance.choices(range(8), k=chance.randint(1, 10))
+        passage = chance.choices(range(12), k=chance.randint(0, 30))
+        bound = worth_bound(np.array(item), np.array(passage))
+        assert best_local_score(item, passage) / 2 <= bound <= sum(w in item for w in passage)
+
+
 def test_odd_rows(spark):
     item = "Où est la gare du nord"
     docs = [

@@ -1,11 +1,10 @@
 """Finding copies of benchmark items in training documents, even edited or reworded ones.
 
-One scan finds the word n-grams, or *seeds*, that the corpus shares with the benchmark. The rare
-ones are joined to their items and point at passages, and each such passage is aligned with its item
-by Smith-Waterman.
+One scan finds the word n-grams, or *seeds*, that the corpus shares with the benchmark. They are
+joined to their items and point at passages, which are aligned with those items by Smith-Waterman.
 
-A seed is common if it stands between many different words. Counting such contexts rather than
-places means that no number of copies of a leaked item can make its seeds look common.
+Every seed counts, however common, because a widely leaked excerpt is as common as a stock phrase.
+A passage is spared the alignment only if an upper bound shows that it cannot hold a copy.
 """
 
 from __future__ import annotations
@@ -16,17 +15,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.llm.bloom import build_filter, may_contain
 from wedgework.llm.chunks import as_bytes, map_chunks
 from wedgework.llm.frames import Stored, doc_key, store, with_notes
-from wedgework.llm.kernels.alignment import align
+from wedgework.llm.kernels.alignment import align, worth_bound
 from wedgework.llm.kernels.words import LOWER_ALPHANUMERIC, Words, as_lists, gram_hashes
 from wedgework.plans.joins import sized
-from wedgework.plans.scratch import discard, materialize
-from wedgework.plans.skew import find_hot_keys, profile_keys
+from wedgework.plans.scratch import discard
+from wedgework.plans.skew import find_hot_keys
 
 _WIDE_PUNCTUATION = re.compile(r"[\x80-\xbf\u2000-\u206f\u3000-\u303f]")
 
@@ -39,16 +38,18 @@ class CopyRule:
     out, and its score is that worth over the item's length. It shows a copy if it is worth
     `sure_words`, or if it reaches `min_score` and is worth `min_words` or the whole item.
 
-    A seed of `seed_words` is rare if its contexts, and the items that have it, number at most
-    `rare_contexts` more than twice the median of its item's seeds. So half of them always are.
+    A copy is found if it keeps any `seed_words` consecutive words of the item.
     """
 
     seed_words: int = 3
-    rare_contexts: int = 32
     min_score: float = 0.5
     min_words: int = 8
     sure_words: int = 13
 
+    def needed_worth(self, item_words: int) -> float:
+        """The least worth that shows a copy of an item of this length."""
+        return min(max(item_words * self.min_score, self.min_words), item_words, self.sure_words)
+
 
 def flag_contamination(
     docs: DataFrame, benchmark: DataFrame, rule: CopyRule = CopyRule()
@@ -78,13 +79,8 @@ def drop_contaminated(
 
 def _find_copies(docs: DataFrame, benchmark: DataFrame, rule: CopyRule) -> Stored:
     items = store(_items(benchmark, rule.seed_words))
-    passages = store(_seeded_passages(docs, items, rule.seed_words, rule.rare_contexts))
-    needed = F.least(
-        F.greatest(F.col("item_words") * rule.min_score, F.lit(rule.min_words)),
-        F.col("item_words"),
-        F.lit(rule.sure_words),
-    )
-    copies = store(_best_matches(_alignments(docs, passages).where(F.col("worth") >= needed)))
+    passages = store(_seeded_passages(docs, items, rule.seed_words))
+    copies = store(_best_matches(_alignments(docs, passages, rule)))
     discard(items.rows, passages.rows)
     return copies
 
@@ -119,64 +115,43 @@ def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
 
 
 def _seed_places(docs: DataFrame, seeds: Stored, seed_words: int) -> DataFrame:
-    """`(doc_key, position, seed, context)` for every place of a seed, and a few false alarms."""
+    """`(doc_key, position, seed)` for every place of a seed, and a few false alarms."""
     slots = build_filter(seeds.rows, "seed", seeds.n_rows)
 
     def find_seeds(chunk: pa.RecordBatch) -> dict:
         words = _words(chunk["text"])
-        hashes = words.hashes()
-        grams = gram_hashes(hashes, seed_words)
+        grams = gram_hashes(words.hashes(), seed_words)
         starts = words.run_starts(seed_words)
         starts = starts[may_contain(slots.value, grams[starts])]
         text, position = words.locate(starts)
-        stops = starts + seed_words
-        before = np.where(position > 0, hashes[starts - 1], 0)
-        after = np.where(stops < words.bounds[text + 1], hashes.take(stops, mode="clip"), 0)
-        return {
-            "doc_key": chunk["doc_key"].take(text),
-            "position": position,
-            "seed": grams[starts],
-            "context": (3 * before + after).astype(np.int32),
-        }
+        doc_keys = chunk["doc_key"].take(text)
+        return {"doc_key": doc_keys, "position": position, "seed": grams[starts]}
 
-    schema = "doc_key bigint, position int, seed bigint, context int"
+    schema = "doc_key bigint, position int, seed bigint"
     return map_chunks(docs.select(doc_key(), "text"), find_seeds, schema)
 
 
-def _seeded_passages(
-    docs: DataFrame, items: Stored, seed_words: int, rare_contexts: int
-) -> DataFrame:
-    """`(doc_key, passages)`: the `(item_id, words, start, stop)` that rare seeds point at."""
+def _seeded_passages(docs: DataFrame, items: Stored, seed_words: int) -> DataFrame:
+    """`(doc_key, passages)`: the `(item_id, words, start, stop)` that seeds point at."""
     seeds = store(
         items.rows.selectExpr(
             "item_key", "size(words) AS item_words", "posexplode(seeds) AS (offset, seed)"
         )
     )
-    places = materialize(_seed_places(docs, seeds, seed_words))
-    uses = places.select("seed", "context").union(seeds.rows.select("seed", F.hash("item_key")))
-    counts = uses.groupBy("seed").agg(
-        F.count_distinct("context").alias("n_contexts"), F.count("*").alias("n_uses")
-    )
-    spread = profile_keys(counts, "seed", "n_uses")
-    typical = F.median("n_contexts").over(Window.partitionBy("item_key"))
-    rare = (
-        spread.join(seeds.rows, spread.table.drop("n_uses"), "seed")
-        .withColumn("is_rare", F.col("n_contexts") <= rare_contexts + 2 * typical)
-        .where("is_rare")
-        .select(*seeds.rows.columns)
-    )
+    places = store(_seed_places(docs, seeds, seed_words))
+    hot_seeds = find_hot_keys(places.rows, places.n_rows, "seed")
 
     # A seed's diagonal is where the item would begin if the copy were unedited up to that seed.
     diagonal, length = F.col("position") - F.col("offset"), F.col("item_words")
     bands = store(
-        spread.hot.join(places, rare, "seed", n_few=seeds.n_rows)
+        hot_seeds.join(places.rows, seeds.rows, "seed", n_few=seeds.n_rows)
         .groupBy("doc_key", "item_key", "item_words", F.floor(diagonal / length).alias("band"))
         .agg(
             F.greatest(F.min(diagonal) - length, F.lit(0)).alias("start"),
             (F.max(diagonal) + 2 * length).alias("stop"),
         )
     )
-    discard(seeds.rows, places, spread.table)
+    discard(seeds.rows, places.rows)
     hot_items = find_hot_keys(bands.rows, bands.n_rows, "item_key")
     item_words = (items.hashed() if hot_items else items.sized()).drop("seeds")
     return (
@@ -186,14 +161,14 @@ def _seeded_passages(
     )
 
 
-def _alignments(docs: DataFrame, passages: Stored) -> DataFrame:
-    """`(doc_key, doc_id, item_id, item_words, worth, start, stop)` for each passage."""
+def _alignments(docs: DataFrame, passages: Stored, rule: CopyRule) -> DataFrame:
+    """`(doc_key, doc_id, item_id, item_words, worth, start, stop)` for each passage with a copy."""
 
     def align_passages(chunk: pa.RecordBatch) -> dict:
         found = []
         for words, seeded in zip(_words(chunk["text"]).hash_lists(), chunk["passages"]):
             words = words.values.to_numpy()
-            found.append([_align_passage(words, passage) for passage in seeded])
+            found.append([copy for passage in seeded if (copy := _copy_in(words, passage, rule))])
         return {"doc_key": chunk["doc_key"], "doc_id": chunk["doc_id"], "found": found}
 
     texts = docs.select(doc_key(), F.col("doc_id").cast("bigint"), "text")
@@ -207,10 +182,14 @@ def _alignments(docs: DataFrame, passages: Stored) -> DataFrame:
     ).select("doc_key", "doc_id", F.inline("found"))
 
 
-def _align_passage(words: np.ndarray, passage: pa.StructScalar) -> tuple:
+def _copy_in(words: np.ndarray, passage: pa.StructScalar, rule: CopyRule) -> tuple | None:
     item, first = passage["words"].values.to_numpy(), passage["start"].as_py()
-    worth, start, stop = align(item, words[first : passage["stop"].as_py()])
-    return passage["item_id"].as_py(), len(item), worth, first + start, first + stop
+    words, needed = words[first : passage["stop"].as_py()], rule.needed_worth(len(item))
+    if worth_bound(item, words) < needed:
+        return None
+    worth, start, stop = align(item, words)
+    copy = passage["item_id"].as_py(), len(item), worth, first + start, first + stop
+    return copy if worth >= needed else None
 
 
 def _best_matches(alignments: DataFrame) -> DataFrame:

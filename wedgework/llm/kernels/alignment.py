@@ -41,3 +41,11 @@ def align(pattern: np.ndarray, passage: np.ndarray) -> Alignment:
         if score > best.worth * MATCH:
             best = Alignment(score / MATCH, start, stop)
     return best
+
+
+def worth_bound(pattern: np.ndarray, passage: np.ndarray) -> float:
+    """The most that `align` can find, as if each word that the pattern has were in its place."""
+    known = np.sort(pattern)
+    is_known = known.take(known.searchsorted(passage), mode="clip") == passage
+    totals = np.where(is_known, MATCH, max(MISMATCH, GAP)).cumsum()
+    return (totals - np.minimum.accumulate(np.minimum(totals, 0))).max(initial=0) / MATCH
