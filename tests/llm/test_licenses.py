@@ -1,6 +1,7 @@
 """License scans against a search at every word, and on made-up edits of real notices."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -47,6 +48,30 @@ def test_notices_are_found_across_edits_but_not_in_scraps(spark):
     }
 
 
+def test_notices_close_together_are_each_listed_once(spark):
+    apache = re.findall(r"\w+", NOTICES[1].text)
+    n, gaps = len(apache), range(20)
+    # A made-up edit of the notice, with one word replaced.
+    edited, score = [*apache[:15], "other", *apache[16:]], (n - 1.5) / n
+    cases = [(apache + ["x"] * gap + apache, [(0, 1.0), (n + gap, 1.0)]) for gap in gaps]
+    cases += [(edited + ["x"] * gap + edited, [(0, score), (n + gap, score)]) for gap in gaps]
+    cases += [(apache[:cut] + apache, [(cut, 1.0)]) for cut in range(22)]
+    cases += [((edited + apache) * 200, [(i * n, 1.0 if i % 2 else score) for i in range(400)])]
+    docs = table(spark, enumerate(" ".join(words) for words, _ in cases))
+    found = scan_licenses(docs, NOTICES).collect()
+    assert sum(len(row.licenses) for row in found) == sum(len(spans) for _, spans in cases)
+    assert {r.doc_id: [(s.start, s.stop, s.score) for s in r.licenses] for r in found} == {
+        doc_id: [(start, start + n, score) for start, score in spans]
+        for doc_id, (_, spans) in enumerate(cases)
+    }
+
+
+def test_verbatim_spans_of_a_lenient_template_may_overlap(spark):
+    templates = [Template("refrain", "other", "a b c a b c", 0.7)]
+    [found] = scan_licenses(table(spark, [(0, "a b c " * 4)]), templates).collect()
+    assert [(span.start, span.stop) for span in found.licenses] == [(0, 6), (3, 9), (6, 12)]
+
+
 def test_odd_rows(spark):
     docs = [(1, None), (2, ""), (None, "MIT License"), *[(3, "mit license")] * 2, (3, "license")]
     docs.append((4, "word " * 300_000 + "MIT License"))

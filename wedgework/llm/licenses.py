@@ -2,12 +2,14 @@
 
 Every word k-gram of the corpus is joined to the k-grams of the templates. A hit votes for a
 *diagonal*, the word at which the template would begin. Words added to or cut from a notice shift
-its later votes, so neighboring diagonals are merged before the words there are checked against the
-template. A hit takes those words along, so the texts are read once and never shuffled.
+its later votes, so neighboring diagonals pool their votes in a *band*. In a band with enough votes,
+the words at every diagonal are checked against the template. A hit takes those words along, so the
+texts are read once and never shuffled.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections.abc import Sequence
 
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wedgework.llm.chunks import as_bytes, computed, map_chunks
 from wedgework.llm.frames import doc_key, store, with_notes
-from wedgework.llm.kernels.alignment import GAP, MATCH, align
+from wedgework.llm.kernels.alignment import GAP, MATCH, Alignment, align
 from wedgework.llm.kernels.words import LOWER_ALPHANUMERIC, Words
 from wedgework.llm.license_templates import TEMPLATES, Template
 from wedgework.plans.scratch import materialize
@@ -40,7 +42,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     `licenses` lists `(start, stop, template, label, score)`, in that order, for each span of words
     that matches a template. Words are runs of ASCII letters, digits and non-ASCII characters, with
     A to Z in lower case, counted from 0. `score` is 1 for a verbatim span and falls with each edit.
-    Spans may overlap, and all are listed.
+    Spans may overlap, and all are listed, however close. An edited span shares no word with another
+    span of the same template, so each notice is listed once, by its best alignment.
 
     A null text is empty, and so has no words and no spans. Repeated rows each get their row, ids
     may be null or repeated, and other columns are ignored. Texts of any length are scanned whole,
@@ -54,9 +57,10 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
         raise ValueError(f"scan for at most {MAX_TEMPLATES} templates at a time")
 
     hits = materialize(_hits(docs, _template_grams(docs.sparkSession, templates, patterns)))
-    bands = _merge_neighbors(_vote(hits.where("template IS NOT NULL")))
+    stretches = _stretches(_in_strong_bands(_vote(hits.where("template IS NOT NULL"))))
     spans = store(
-        bands.select("doc_key", "doc_id", _verified_span(templates, patterns).alias("span"))
+        stretches.select("doc_key", "doc_id", _verified(templates, patterns).alias("verified"))
+        .withColumn("span", F.explode("verified.spans"))
         .groupBy("doc_key", "doc_id")
         .agg(F.sort_array(F.collect_set("span")).alias("licenses"))
     )
@@ -135,31 +139,85 @@ def _vote(hits: DataFrame) -> DataFrame:
     )
 
 
-def _merge_neighbors(diagonals: DataFrame) -> DataFrame:
-    """The `passage` of the strongest diagonal in each band that has enough votes."""
+def _in_strong_bands(diagonals: DataFrame) -> DataFrame:
+    """All the diagonals of the bands that have enough votes."""
     in_order = Window.partitionBy(*_CANDIDATE).orderBy("diagonal")
     is_apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("slack")
-    strength = F.struct("votes", -F.col("diagonal"))
     return (
         diagonals.withColumn("band", F.count_if(is_apart).over(in_order))
-        .groupBy(*_CANDIDATE, "band")
-        .agg(F.sum("votes").alias("votes"), F.max_by("passage", strength).alias("passage"))
+        .withColumn("votes", F.sum("votes").over(Window.partitionBy(*_CANDIDATE, "band")))
         .where("votes >= min_votes")
     )
 
 
-def _verified_span(templates: Sequence[Template], patterns: Sequence[np.ndarray]) -> Column:
-    """The span of a band's passage that aligns with its template, or null if none does so well."""
+def _stretches(diagonals: DataFrame) -> DataFrame:
+    """Overlapping passages joined into one `stretch` of `(first, words, diagonals)`."""
+    in_order = Window.partitionBy(*_CANDIDATE).orderBy("diagonal")
+    first, length = F.col("passage.first"), F.size("passage.words")
+    n_shared = F.greatest(F.lag(first + length).over(in_order) - first, F.lit(0))
+    new_words = F.slice("passage.words", F.col("n_shared") + 1, length).alias("words")
+    return (
+        diagonals.withColumn("n_shared", n_shared)
+        .withColumn("first", F.max(F.when(F.col("n_shared") == 0, first)).over(in_order))
+        .groupBy(*_CANDIDATE, "first")
+        .agg(F.sort_array(F.collect_list(F.struct("diagonal", new_words))).alias("parts"))
+        .selectExpr(
+            *_CANDIDATE,
+            "struct(first, flatten(parts.words) AS words, parts.diagonal AS diagonals) AS stretch",
+        )
+    )
 
-    def verify(chunk: pa.RecordBatch) -> list[tuple | None]:
-        spans = []
-        for number, passage in zip(chunk["template"].to_pylist(), chunk["passage"]):
-            name, label, _, min_score = templates[number]
-            worth, start, stop = align(patterns[number], passage["words"].values.to_numpy())
-            score, first = worth / len(patterns[number]), passage["first"].as_py()
-            span = first + start, first + stop, name, label, score
-            spans.append(span if score >= min_score else None)
-        return spans
 
-    schema = "start bigint, stop bigint, template string, label string, score double"
-    return computed(verify, schema, template=F.col("template"), passage=F.col("passage"))
+def _verified(templates: Sequence[Template], patterns: Sequence[np.ndarray]) -> Column:
+    """A struct with the `spans` of a stretch that align well enough with its template."""
+
+    def verify(chunk: pa.RecordBatch) -> list[tuple]:
+        found = []
+        numbers, slacks = chunk["template"].to_pylist(), chunk["slack"].to_pylist()
+        for number, slack, stretch in zip(numbers, slacks, chunk["stretch"]):
+            (name, label, _, min_score), pattern = templates[number], patterns[number]
+            first, words = stretch["first"].as_py(), stretch["words"].values.to_numpy()
+            diagonals = [diagonal - first for diagonal in stretch["diagonals"].as_py()]
+            spans = [
+                (first + start, first + stop, name, label, worth / len(pattern))
+                for worth, start, stop in _occurrences(pattern, words, diagonals, slack, min_score)
+            ]
+            found.append((spans,))
+        return found
+
+    span = "start bigint, stop bigint, template string, label string, score double"
+    inputs = {name: F.col(name) for name in ("template", "slack", "stretch")}
+    return computed(verify, f"spans array<struct<{span}>>", **inputs)
+
+
+def _occurrences(
+    pattern: np.ndarray, words: np.ndarray, diagonals: Sequence[int], slack: int, min_score: float
+) -> list[Alignment]:
+    """Every verbatim span at the `diagonals`, then the edited ones in what is left, best first."""
+    length, is_free = len(pattern), np.ones(len(words), bool)
+    found, candidates = [], []
+
+    def take(worth: float, start: int, stop: int) -> None:
+        found.append(Alignment(worth, start, stop))
+        is_free[start:stop] = False
+
+    def search(low: int, high: int) -> None:
+        edges = low + np.flatnonzero(np.diff(is_free[low:high], prepend=False, append=False))
+        for begin, end in edges.reshape(-1, 2).tolist():
+            if (end - begin) / length >= min_score:
+                worth, start, stop = align(pattern, words[begin:end])
+                if worth and worth / length >= min_score:
+                    heapq.heappush(candidates, (-worth, stop - start, begin + start, begin, end))
+
+    for diagonal in diagonals:
+        if diagonal >= 0 and np.array_equal(words[diagonal : diagonal + length], pattern):
+            take(length, diagonal, diagonal + length)
+    for diagonal in diagonals:
+        search(max(diagonal - slack, 0), diagonal + length + slack)
+    while candidates:
+        rank, n_words, start, low, high = heapq.heappop(candidates)
+        if is_free[start : start + n_words].all():
+            take(-rank, start, start + n_words)
+        # The words that this span or a better one has left over may hold another.
+        search(low, high)
+    return found
