@@ -33,6 +33,8 @@ LAYOUTS = {
         <section id="comments">{f"<article><p>{LONG}</p></article>" * 9}</section>""",
     "title_apart": f"""<article><header><h1>Title</h1></header>
         <div class="text">{STORY.removeprefix("<h1>Title</h1>")}</div></article>""",
+    "teaser_in_an_article": f"<body><div>{STORY}</div><article><p>Read on, here.</p></article>",
+    "teaser_in_main": f"<body><main><p>Read on, here.</p></main><div>{STORY}</div>",
 }
 
 
@@ -54,7 +56,9 @@ def test_the_whole_story_and_nothing_else(layout):
         ('<p>a<span hidden>x<span>y</span>z</span><i style="display: none">x</p><p>b', ["a", "b"]),
         ('<p>See <a href="/">the long linked part</a>.', ["See the long linked part."]),
         ("<![bad[ x ]]><p>1 < 2", ["1 < 2"]),
-        (f"<div>{LONG}</div><article><p>Of</p></article>", ["Of"]),
+        (f"<div>{LONG}</div><article><p>Of</p></article>", [LONG]),
+        (f"<aside>{LONG}</aside><article><p>Of</p></article>", ["Of"]),
+        (f"<div>{LONG}</div><article><p>{LONG}</p></article>", [LONG, LONG]),
         (f"<nav>{LINKS}</nav><article></article><footer>{LONG}</footer>", []),
     ],
 )
@@ -62,6 +66,13 @@ def test_markup(html, expected):
     assert extract(html) == expected
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_a_marked_article_outweighs_a_weaker_text_that_would_pass_otherwise(tag):
+    other = LONG[: len(LONG) // 2].strip()
+    assert extract(f"<div><p>{LONG}</p></div><div>{other}</div>") == [LONG, other]
+    assert extract(f"<{tag}><p>{LONG}</p></{tag}><div>{other}</div>") == [LONG]
+
+
 @repeatable
 @given(st.lists(st.sampled_from([*"<>/&![-= a", "<p>", "</p>", "<li>", "<svg>", "</div>", "&#"])))
 def test_broken_markup_gives_trimmed_blocks(pieces):

@@ -20,9 +20,10 @@ def extract_main_text(pages: DataFrame, *, threshold: float = 0.4) -> DataFrame:
     """`pages` with the article in their `html` as `text`, and `n_blocks` and `n_kept` blocks.
 
     Text length and punctuation are totalled per tag path, smoothed over related paths and fused,
-    and the paths with `threshold` times the best score are content. Menus, adverts, comments and
-    the like that the markup names as such never are. Character references are decoded, white space
-    within a block becomes one space, and blocks, which `<br>` also ends, are joined by line feeds.
+    and the paths with `threshold` times the best score are content. Scores within `<article>` or
+    `<main>` count double. Menus, adverts, comments and the like that the markup names as such are
+    never content. Character references are decoded, white space within a block becomes one space,
+    and blocks, which `<br>` also ends, are joined by line feeds.
 
     Every row is returned, and the three columns replace any of the same name. A page that is null,
     empty or without content has an empty text. Broken markup is read as far as it goes. Pages of

@@ -33,6 +33,9 @@ _PUNCTUATION = re.compile(r"[.,;:!?。、，；：！？،؟।]")
 
 # What is left of a path's ratios one step out of a container, and one step into another.
 _OUTWARD, _INWARD = 0.15, 0.9
+# The factor on scores within <article> or <main>. Up to a threshold of its inverse, it cannot push
+# out the path with the best ratios.
+_ARTICLE_BONUS = 2
 
 
 @dataclass(eq=False, slots=True)
@@ -55,16 +58,18 @@ class _Path:
 def select_content(
     elements: Sequence[Element], blocks: Sequence[Block], threshold: float
 ) -> list[str]:
-    """The texts of the blocks whose path scores at least `threshold` times the page's best."""
+    """The texts of the blocks whose path scores at least `threshold` times the page's best.
+
+    Scores within `<article>` or `<main>` get a bonus. Furniture and lists of links are never
+    content, and any other heading right before content always is.
+    """
     paths, block_paths = _aggregate(elements, blocks)
     _mark_furniture(paths)
     prose = [path for path in paths if path.n_blocks and not path.is_furniture and path.tag != "a"]
     lengths = _smooth(paths, {p: _ratio(p.n_chars - p.n_link_chars, p) for p in prose})
     marks = _smooth(paths, {p: _ratio(p.n_marks, p) for p in prose})
     fused = {path: math.sqrt((1 + lengths[path]) * (1 + marks[path])) for path in prose}
-    # A page that marks its article is taken at its word, however short that article is.
-    if any(path.in_article for path in prose):
-        fused = {path: score for path, score in fused.items() if path.in_article}
+    fused = {p: score * (_ARTICLE_BONUS if p.in_article else 1) for p, score in fused.items()}
     cut = threshold * max(fused.values(), default=0)
 
     content, precedes_content = [], False
