@@ -4,6 +4,10 @@ A personalized PageRank spreads from all seeds at once along edges weighted by t
 the nodes it reaches are then added one by one, most favored first, up to the first clear minimum of
 the triangle conductance (Yang and Leskovec, ICDM 2012). PageRank fades within a few hops, so a
 cluster finally takes in, however far that leads, every node that is tied to it at least by half.
+
+The sweep also ends before a node with so many triangles that the PageRank could not bring it up to
+the tolerance, even from all the nodes it has filled. Such a hub was only grazed. With all that
+depends on it, it would give each seed beside it much of the whole graph as its cluster.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from wedgework.plans.scratch import (
     materialize_counted,
     materialize_with_totals,
 )
+from wedgework.plans.skew import KeyedRows
 
 # The share of its mass that a node keeps instead of passing it on.
 RESTART = 0.2
@@ -39,20 +44,17 @@ def local_triangle_clusters(graph: Graph, seeds: DataFrame, tolerance: float = 0
     no triangle stays alone and cuts nothing. PageRank is computed until no node has more left to
     pass on, per triangle, than `tolerance` of what the seed began with.
     """
-    backed = support_graph(ranked_triangles(graph))
+    backed = support_graph(ranked_triangles(graph.coarsely_ranked()))
     edges, totals = materialize_with_totals(
         backed.with_degrees(backed.edges, "a", "b"), volume="2 * coalesce(sum(support), 0)"
     )
     backed = Graph(edges, backed.nodes)
     seeds = seeds.select("node").join(backed.degrees, "node", "left").fillna(0, "strength")
-    # The last digits of a sum depend on its order, and must not decide between equal nodes.
-    favor = ratio("mass", "strength").cast("float")
-    by_favor = Window.partitionBy("seed").orderBy(F.expr("node <> seed"), favor.desc(), "node")
-    reached = _spread_mass(backed, seeds, tolerance)
-    favored = materialize(reached.select(*_KEY, F.row_number().over(by_favor).alias("rank")))
+    ties = KeyedRows(_ties(backed), "node", backed.nodes)
+    favored = _by_favor(ties, seeds, tolerance)
     cores = _best_sets(backed, favored, totals["volume"]).select(*_KEY, "rank")
-    clusters = materialize(_with_dependents(backed, cores))
-    discard(reached, favored)
+    clusters = materialize(_with_dependents(ties, cores))
+    discard(favored, ties.rows)
     return _best_sets(backed, clusters, totals["volume"]).drop("strength")
 
 
@@ -63,32 +65,64 @@ def _ties(backed: Graph) -> DataFrame:
     )
 
 
-def _spread_mass(backed: Graph, seeds: DataFrame, tolerance: float) -> DataFrame:
-    """`(seed, node, strength, mass, fresh)`: what reached a node, and what it has yet to pass."""
+def _by_favor(ties: KeyedRows, seeds: DataFrame, tolerance: float) -> DataFrame:
+    """Store `(seed, node, strength, rank)`: the nodes that each seed's sweep goes through."""
+    # The last digits of a sum depend on its order, and must not decide between equal nodes.
+    favor = ratio("mass", "strength").cast("float")
+    so_far = Window.partitionBy("seed").orderBy(F.expr("node <> seed"), favor.desc(), "node")
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    filled = F.sum(F.when(F.expr("node = seed") | (favor > tolerance), F.col("strength")))
+    parts = _spread_mass(ties, seeds, tolerance)
+    favored = materialize(
+        union_all(*parts)
+        .withColumns({"rank": F.row_number().over(so_far), "filled": filled.over(whole)})
+        .withColumn("heaviest", F.max("strength").over(Window.partitionBy("seed").orderBy("rank")))
+        .where(F.col("heaviest") * (tolerance * RESTART) <= F.col("filled"))
+        .select(*_KEY, "rank")
+    )
+    discard(*parts)
+    return favored
+
+
+def _spread_mass(ties: KeyedRows, seeds: DataFrame, tolerance: float) -> list[DataFrame]:
+    """`(seed, node, strength, mass, fresh)`: what reached a node, and what it has yet to pass.
+
+    The rows come in several stored tables, since seeds that have come to rest are set aside.
+    """
     state = following = seeds.selectExpr(
         "node AS seed", "node", "strength", "double(strength) AS mass", "double(strength) AS fresh"
     )
     is_ready = F.col("fresh") > F.col("strength") * tolerance
     share = F.expr("fresh * support / strength") * (1 - RESTART)
+    at_rest = []
     while True:
         earlier = state
-        state, totals = materialize_with_totals(following, n_ready=F.count_if(is_ready))
+        state, totals = materialize_with_totals(
+            following,
+            n_ready=F.count_if(is_ready),
+            n_seeds="count_if(node = seed)",
+            n_moving=F.approx_count_distinct(F.when(is_ready, F.col("seed"))),
+        )
         discard(earlier)
         if not (n_ready := totals["n_ready"]):
-            return state
+            return [*at_rest, state]
         kept = state.withColumn("fresh", F.when(~is_ready, F.col("fresh")))
-        passed = backed.hubs.join(_ties(backed), state.where(is_ready), "node", n_few=n_ready)
+        if 3 * totals["n_moving"] <= totals["n_seeds"]:
+            moving = sized(state.where(is_ready).select("seed").distinct(), totals["n_seeds"])
+            at_rest.append(materialize(state.join(moving, "seed", "left_anti")))
+            kept = kept.join(moving, "seed", "left_semi")
+        passed = ties.join(state.where(is_ready), n_ready)
         following = add_up(
             _KEY, kept.union(passed.select("seed", "neighbor", "neighbor_strength", share, share))
         )
 
 
-def _with_dependents(backed: Graph, cores: DataFrame) -> DataFrame:
+def _with_dependents(ties: KeyedRows, cores: DataFrame) -> DataFrame:
     """Add, wave by wave, the nodes whose joining cuts no more triangles than it mends."""
     wave, n_joined = materialize_counted(cores.withColumn("wave", F.lit(0)))
     waves, border = [wave], wave.select(*_KEY).limit(0)
     while n_joined:
-        tied = backed.hubs.join(_ties(backed), wave, "node", n_few=n_joined).selectExpr(
+        tied = ties.join(wave, n_joined).selectExpr(
             "seed", "neighbor AS node", "neighbor_strength AS strength", "support AS inner"
         )
         growing = border.join(sized(wave.select("seed"), n_joined), "seed", "left_semi")

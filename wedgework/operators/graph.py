@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.formulas import Expression
 from wedgework.operators.edges import canonical_edges, half_edges, node_degrees, other_columns
+from wedgework.plans.joins import can_broadcast
 from wedgework.plans.scratch import materialize
 from wedgework.plans.skew import HotKeys, KeyProfile, profile_keys
 
 ORIENTATIONS = ("degree", "id", "both")
+# Up to this many times the mean degree, ranking by id instead adds little to the out-lists.
+_MAX_COARSE_DEGREE = 4
 
 
 class Graph:
@@ -65,7 +68,10 @@ class Graph:
     @cached_property
     def arcs(self) -> DataFrame:
         """`(src, dst, src_degree, dst_degree, ...)`: every edge, pointing to its higher rank."""
-        return self.with_degrees(self.edges, "a", "b").selectExpr(
+        return self._upwards(self.with_degrees(self.edges, "a", "b"))
+
+    def _upwards(self, edges: DataFrame) -> DataFrame:
+        return edges.selectExpr(
             "if(a_degree <= b_degree, a, b) AS src",
             "if(a_degree <= b_degree, b, a) AS dst",
             "least(a_degree, b_degree) AS src_degree",
@@ -91,6 +97,29 @@ class Graph:
         graph.arcs = materialize(self.arcs)
         return graph
 
+    def coarsely_ranked(self) -> Graph:
+        """The same graph for listing triangles when the order of their corners does not matter.
+
+        If the degrees are too many to broadcast, `arcs` counts all low ones as equal and looks up
+        only the high ones. That spares two shuffles of the edges.
+        """
+        degrees = self.degrees.select("node", "degree")
+        if can_broadcast(degrees, self.n_nodes):
+            return self
+        n_high = self.n_nodes
+        # A graph with `m` edges has at most `2 * sqrt(m)` different degrees.
+        for low, n_nodes in sorted(degrees.groupBy("degree").count().collect()):
+            n_high -= n_nodes
+            if can_broadcast(degrees, n_high):
+                break
+        if low * self.n_nodes > _MAX_COARSE_DEGREE * 2 * self.n_edges:
+            return self
+        high = degrees.where(F.col("degree") > low)
+        edges = self.hubs.attach(self.edges, high, "a", "b", n_values=n_high)
+        graph = Graph(self.edges, self.nodes)
+        graph.arcs = self._upwards(edges.fillna(low, ["a_degree", "b_degree"]))
+        return graph
+
     def with_edge_ids(self) -> Graph:
         """The same graph with a unique `bigint` in the column `edge`, fixed by being stored."""
         numbered = self.edges.withColumn("edge", F.monotonically_increasing_id())

@@ -46,7 +46,28 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_dir(spark, "table")
     rows.write.options(**_WRITE_OPTIONS).parquet(folder, compression=compression)
-    table = spark.read.schema(rows.schema).parquet(folder)
+    return _registered(spark.read.schema(rows.schema).parquet(folder), folder)
+
+
+def materialize_bucketed(
+    rows: DataFrame, n_buckets: int, *key: str, is_dealt: bool = False
+) -> DataFrame:
+    """Materialize `rows` in buckets, so that joining or grouping by `key` does not shuffle them.
+
+    `is_dealt` tells that they already lie in `n_buckets` partitions by that key.
+    """
+    spark = rows.sparkSession
+    folder, name = scratch_dir(spark, "table"), f"wedgework_{uuid.uuid4().hex}"
+    dealt = rows if is_dealt else rows.repartition(n_buckets, *key)
+    writer = dealt.write.options(**_WRITE_OPTIONS, path=folder, compression="zstd")
+    writer.bucketBy(n_buckets, *key).saveAsTable(name, format="parquet")
+    table = spark.table(name)
+    # The frame now knows its files and buckets, and the files outlast the catalog's entry.
+    spark.sql(f"DROP TABLE {name}")
+    return _registered(table, folder)
+
+
+def _registered(table: DataFrame, folder: str) -> DataFrame:
     _folder_of[table] = folder
     if (scope := _scope.get()) is not None:
         scope.append(table)

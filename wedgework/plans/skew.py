@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from wedgework.plans import settings
-from wedgework.plans.joins import balanced_join
-from wedgework.plans.scratch import materialize_with_totals
+from wedgework.plans.joins import balanced_join, can_broadcast, hashed, with_shards
+from wedgework.plans.scratch import materialize_bucketed, materialize_with_totals
 
 # Shards are hashed to partitions, where several may meet, so they are cut finer than needed.
 _OVERSPLIT = 4
@@ -106,6 +106,32 @@ class KeyProfile:
         return self.hot.attach(rows, values, *columns, n_values=self.n_keys)
 
 
+class KeyedRows:
+    """`rows` for a job that joins them by `key`, one of the profiled `keys`, again and again.
+
+    If the keys are too many to broadcast, the rows are shuffled once and stored in buckets, with
+    those of hot keys dealt out to shards.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, keys: KeyProfile):
+        self.rows, self.key, self.hot = rows, key, keys.hot
+        self.bucket_key = []
+        if not can_broadcast(keys.table, keys.n_keys):
+            self.bucket_key = [key, "_shard"] if self.hot else [key]
+            if self.hot:
+                rows, _ = with_shards(rows, rows, self.hot.n_shards(key), "_shard")
+            n_buckets = settings.shuffle_partitions(rows.sparkSession)
+            self.rows = materialize_bucketed(rows, n_buckets, *self.bucket_key)
+
+    def join(self, few: DataFrame, n_few: int, how: str = "inner") -> DataFrame:
+        """`HotKeys.join` with at most `n_few` narrow rows."""
+        if not self.bucket_key or can_broadcast(few, n_few):
+            return self.hot.join(self.rows.drop("_shard"), few, self.key, how, n_few)
+        if self.hot:
+            _, few = with_shards(few, few, self.hot.n_shards(self.key), "_shard")
+        return self.rows.join(hashed(few, n_few), self.bucket_key, how).drop("_shard")
+
+
 def profile_keys(counts: DataFrame, key: str | Sequence[str], count: str) -> KeyProfile:
     """Store `counts`, which has one row per `key` with its `count` of rows, and find hot keys."""
     table, totals = materialize_with_totals(
