@@ -1,11 +1,15 @@
 """Jobs write and shuffle little more than what changes, and still give exact results."""
 
+import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tests.support.brute_force import SmallGraph, levels
 from tests.support.compare import bag, frame
 from wedgework import Graph
+from wedgework.analytics import cohesion
 from wedgework.analytics.local_clusters import local_triangle_clusters
 from wedgework.plans import settings
 
@@ -25,3 +29,37 @@ def test_a_seed_beside_two_hubs_does_not_take_in_their_crowd(spark):
     clusters = local_triangle_clusters(graph, frame(spark, [(0,), (100,)], "node bigint"))
     expected = [(100, 100, 1), *((0, node, 0) for node in range(25))]
     assert bag(clusters.select("seed", "node", "n_cut")) == bag(expected)
+
+
+@pytest.fixture
+def writes(large, monkeypatch):
+    """The number of rows and the plan of each Parquet folder that the `large` session writes."""
+    found, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path, **options):
+        write(writer, path, **options)
+        if writer._spark is large:
+            plan = writer._df._jdf.queryExecution().executedPlan().toString()
+            found.append((large.read.schema(writer._df.schema).parquet(path).count(), plan))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return found
+
+
+def n_written(writes):
+    return sum(n_rows for n_rows, _ in writes)
+
+
+def random_graph(n_nodes, share):
+    chance = random.Random(0)
+    nodes = [-(2**63), *range(n_nodes - 2), 2**63 - 1]
+    return SmallGraph(pair for pair in combinations(nodes, 2) if chance.random() < share)
+
+
+def test_truss_numbers_over_many_blocks_store_the_triangles_once(large, writes):
+    large.conf.set(settings.TASK_ROWS, "600")
+    small = SmallGraph([*combinations(range(100, 120), 2), *random_graph(16, 0.6).edges])
+    depth = levels(tuple(combinations(triangle, 2)) for triangle in small.triangles)
+    found = cohesion.truss_numbers(Graph.from_edges(frame(large, small.edges)))
+    assert bag(found) == bag((*edge, depth.get(edge, 0) + 2) for edge in small.edges)
+    assert sum(n_rows >= len(small.triangles) for n_rows, _ in writes) == 1

@@ -33,7 +33,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
 def truss_numbers(graph: Graph) -> DataFrame:
     """`(a, b, truss)`: the greatest `k` whose `k`-truss holds the edge; 2 outside all triangles."""
-    graph = graph.with_edge_ids()
+    graph = graph.with_edge_ids().coarsely_ranked()
     levels = peel_levels(materialize(valued_triangles(graph, "edge").select(*_SIDES)))
     return graph.edges.join(levels.toDF("edge", "level"), "edge", "left").selectExpr(
         "a", "b", "int(coalesce(level, 0) + 2) AS truss"

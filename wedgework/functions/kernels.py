@@ -106,7 +106,7 @@ def settle_levels(ties: pa.Table, floor: int = 1) -> pa.Table:
         shifts = first_row[in_doubt] - (np.cumsum(lengths) - lengths)
         rows = np.arange(lengths.sum()) + np.repeat(shifts, lengths)
         worth = np.minimum.reduce([cap[rows], level[owner[rows]], *level[partners[rows]].T])
-        level[in_doubt] = np.maximum(_h_indexes(worth, weight[rows], lengths), floor)
+        level[in_doubt] = np.maximum(h_indexes(worth, weight[rows], lengths), floor)
         # A tie that was worth more than its item now is has lost value for its other items.
         devalued = rows[worth > level[owner[rows]]]
         others = partners[devalued]
@@ -116,7 +116,7 @@ def settle_levels(ties: pa.Table, floor: int = 1) -> pa.Table:
     return pa.table({"item": items[lowered], "level": level[lowered], "start": start[lowered]})
 
 
-def _h_indexes(worth: np.ndarray, weight: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def h_indexes(worth: np.ndarray, weight: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """For each run of `lengths` rows, the greatest `h` with weight `h` on rows worth `h`."""
     starts = np.cumsum(lengths) - lengths
     run = np.repeat(np.arange(len(lengths)), lengths)

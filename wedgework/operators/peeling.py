@@ -14,6 +14,9 @@ Ties outside that range are settled and leave the table, so a pass costs only wh
 Long chain reactions run within a level, and a task follows them to their end within its *block*.
 A level too large for one block is hashed over several at first. If it goes on falling, its items
 are gathered into connected *patches*, so that a reaction crosses a whole patch in each pass.
+
+Each such pass shuffles the ties. A table of many blocks therefore goes through the far cheaper
+passes of `operators.block_peeling` first, and only what those leave open is settled here.
 """
 
 from __future__ import annotations
@@ -29,9 +32,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wedgework.functions.kernels import settle_levels
+from wedgework.operators.block_peeling import Levels, peel_in_blocks
 from wedgework.operators.components import connected_patches
 from wedgework.plans import settings
 from wedgework.plans.aggregates import union_all
+from wedgework.plans.joins import sift
 from wedgework.plans.scratch import (
     discard,
     materialize,
@@ -49,6 +54,8 @@ _N_BANDS = _SINGLE_LEVELS + 64
 _HASHED_PASSES, _PASSES_PER_PATCHING = 2, 8
 # A patch that fills over one in this many rows of a block gets a block of its own.
 _LARGE_SHARE = 16
+# Up to this many blocks in all, a single level seldom outgrows one, and a few passes suffice.
+_FEW_BLOCKS = 4
 
 
 class _Patches(NamedTuple):
@@ -60,12 +67,19 @@ class _Patches(NamedTuple):
 
 def peel_levels(ties: DataFrame) -> DataFrame:
     """`(item, level)` for a stored table with one row per tie and one `bigint` column per item."""
-    names = ties.columns
-    items = profile_keys(count_values(ties, *names).toDF("item", "level"), "item", "level")
+    names, n_ties = ties.columns, ties.count()
+    if n_ties * len(names) > _FEW_BLOCKS * settings.task_rows(ties.sparkSession):
+        items, floor, ceiling = levels = peel_in_blocks(ties, n_ties)
+        if ceiling <= floor:
+            return items.table.select("item", "level")
+        ties = _with_open_item(ties, levels)
+    else:
+        items = profile_keys(count_values(ties, *names).toDF("item", "level"), "item", "level")
+        floor, ceiling = 1, items.largest
+    history, patches = [items.table.select("item", "level")], None
     state = materialize(
-        items.attach(ties, items.table, *names).withColumn("last_worth", F.lit(items.largest))
+        items.attach(ties, history[0], *names).withColumn("last_worth", F.lit(ceiling))
     )
-    history, floor, ceiling, patches = [items.table], 1, items.largest, None
     for n_passes in itertools.count():
         views = _views(state, names).where(F.col("level").between(floor + 1, ceiling))
         # A tie worth the floor holds nothing up. It is only sent to make a shaken item fall.
@@ -92,6 +106,17 @@ def peel_levels(ties: DataFrame) -> DataFrame:
     return union_all(*history).groupBy("item").agg(F.min("level").alias("level"))
 
 
+def _with_open_item(ties: DataFrame, levels: Levels) -> DataFrame:
+    """The ties with an item that may still fall, and perhaps some others."""
+    is_open = F.col("level").between(levels.floor + 1, levels.ceiling)
+    items, n_items = materialize_counted(levels.items.table.where(is_open).select("item"))
+    parts = []
+    for name in ties.columns:
+        found, ties = sift(ties, items.toDF(name), n_items)
+        parts.append(found)
+    return union_all(*parts)
+
+
 def _views(state: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each tie as seen from each of its items.
 

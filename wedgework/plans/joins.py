@@ -19,6 +19,8 @@ from wedgework.plans import settings
 _LEFT_DRIVEN_JOINS = ("inner", "left", "left_semi", "left_anti")
 # The rows of one key that a task of `tiled_join` combines with all of the other side's.
 _TILE_ROWS = 1024
+# A row of a key bitmap takes this many bytes, and its 64 bits serve this many keys if room allows.
+_WORD_BYTES, _KEYS_PER_WORD = 24, 4
 
 
 def can_broadcast(rows: DataFrame, n_rows: int) -> bool:
@@ -51,6 +53,29 @@ def hashed(rows: DataFrame, n_rows: int) -> DataFrame:
     return rows.hint("shuffle_hash") if fits else rows
 
 
+def sift(rows: DataFrame, keys: DataFrame, n_keys: int) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, unshuffled, into those that may have one of the `keys` and those that cannot.
+
+    `keys` has at most `n_keys` rows. If they are too many to broadcast, a bitmap of their hashes is
+    sent instead. It lets some other rows pass too, so an exact join must follow.
+    """
+    n_words = min(
+        n_keys // _KEYS_PER_WORD + 1, settings.broadcast_bytes(rows.sparkSession) // _WORD_BYTES
+    )
+    if can_broadcast(keys, n_keys):
+        sieve, on = keys, keys.columns
+    elif n_keys > 64 * n_words:
+        return rows, rows.limit(0)
+    else:
+        key_hash = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in keys.schema))
+        word = F.pmod(F.shiftright(key_hash, 6), n_words)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(key_hash, 64))
+        sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        on = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    sieve = F.broadcast(sieve)
+    return rows.join(sieve, on, "left_semi"), rows.join(sieve, on, "left_anti")
+
+
 def balanced_join(
     many: DataFrame,
     few: DataFrame,
