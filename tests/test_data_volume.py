@@ -63,3 +63,15 @@ def test_truss_numbers_over_many_blocks_store_the_triangles_once(large, writes):
     found = cohesion.truss_numbers(Graph.from_edges(frame(large, small.edges)))
     assert bag(found) == bag((*edge, depth.get(edge, 0) + 2) for edge in small.edges)
     assert sum(n_rows >= len(small.triangles) for n_rows, _ in writes) == 1
+
+
+def clique_and_band(width):
+    """A clique of 30 nodes with 4,060 triangles, and a band that is too thin for the truss."""
+    band = [(a, b) for a, b in combinations(range(100, 112), 2) if b - a <= width]
+    return [*combinations(range(30), 2), *band]
+
+
+def test_striking_weak_edges_does_not_rewrite_the_other_triangles(large, writes):
+    truss = cohesion.k_truss_edges(Graph.from_edges(frame(large, clique_and_band(2))))
+    assert bag(truss) == bag((a, b, 28) for a, b in combinations(range(30), 2))
+    assert n_written(writes) < 2 * 4060

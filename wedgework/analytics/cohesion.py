@@ -7,20 +7,30 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.operators.edges import canonical_edges
+from wedgework.operators.edges import ENDS
 from wedgework.operators.graph import Graph
 from wedgework.operators.peeling import peel_levels
 from wedgework.operators.triangles import edge_support, ranked_triangles, valued_triangles
 from wedgework.plans import settings
-from wedgework.plans.scratch import discard, materialize, materialize_with_totals
-from wedgework.plans.skew import HotKeys, KeyProfile, count_values, profile_keys
+from wedgework.plans.aggregates import add_up, union_all
+from wedgework.plans.scratch import (
+    discard,
+    materialize,
+    materialize_counted,
+    materialize_with_totals,
+)
+from wedgework.plans.skew import KeyProfile, count_values, profile_keys
 
 logger = logging.getLogger(__name__)
 
 # The sides of a triangle (u, v, w), each named by its two corners.
 _SIDES = ("uv", "uw", "vw")
-# A truss that is still crumbling after this many passes is caught in a long chain reaction.
+_ARC = ["src", "dst"]
+# A truss that is still crumbling after this many passes, and as many again for each doubling of its
+# size beyond one task, is caught in a long chain reaction.
 _MAX_STRIKE_PASSES = 16
+# A table with under one in this many of all triangles is too small to be kept on its own.
+_SMALL_SHARE = 100
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
@@ -43,49 +53,61 @@ def truss_numbers(graph: Graph) -> DataFrame:
 def k_truss_edges(graph: Graph, k: int = 4) -> DataFrame:
     """`(a, b, support)`: the largest subgraph whose every edge lies in `k - 2` of its triangles.
 
-    Triangles are listed once, each with the supports of its sides. A pass strikes those with a weak
-    side and subtracts them from the others; when few are struck, that takes no shuffle of the rest.
-    If that drags on, the truss numbers of what is left finish the job, since they follow a chain
-    reaction within a task.
+    The triangles and the supports of their sides are stored once, and after that only scanned. A
+    pass strikes the triangles with a weak side and subtracts them from their other sides, so it
+    shuffles and writes only what changes. If that drags on, the truss numbers of what is left
+    finish the job, since they follow a chain reaction within a task.
     """
     if k < 3:
         raise ValueError("k must be at least 3")
-    stored = materialize(ranked_triangles(graph))
-    unweighed = stored.withColumns(dict.fromkeys(_SIDES, F.lit(0)))
-    arcs = profile_keys(_sides(unweighed).groupBy("src", "dst").count(), ["src", "dst"], "count")
-    remaining = _add_to_sides(unweighed, arcs.table, arcs.n_keys, arcs.hot)
-
-    is_weak = F.least(*_SIDES) < k - 2
-    for _ in range(_MAX_STRIKE_PASSES):
-        triangles, totals = materialize_with_totals(remaining, n_weak=F.count_if(is_weak))
-        discard(stored)
-        stored, n_weak = triangles, totals["n_weak"]
-        logger.info("%d triangles have a side that is too weak", n_weak)
+    triangles, n_triangles = materialize_counted(ranked_triangles(graph.coarsely_ranked()))
+    arcs = profile_keys(add_up(_ARC, _sides(triangles, "1 AS support")), _ARC, "support")
+    n_doublings = (arcs.n_rows // settings.task_rows(graph.spark)).bit_length()
+
+    is_strong = F.col("support") >= k - 2
+    ledger = hit = arcs.table
+    struck, carried = [], []
+    for _ in range(_MAX_STRIKE_PASSES * (1 + n_doublings)):
+        weak, n_weak = materialize_counted(hit.where(~is_strong).where("support > 0").select(_ARC))
+        logger.info("%d edges are too weak", n_weak)
         if not n_weak:
-            return canonical_edges(_sides(triangles), support="max(support)")
-        # A weak side loses all its triangles at once, so only the other two need to be told.
-        hit = _sides(triangles.where(is_weak)).where(F.col("support") >= k - 2)
-        losses = hit.groupBy("src", "dst").agg(-F.count("*"))
-        remaining = _add_to_sides(triangles.where(~is_weak), losses, 2 * n_weak, arcs.hot)
-
-    deep = truss_numbers(Graph.from_edges(_sides(stored))).where(F.col("truss") >= k)
+            return add_up(_ARC, ledger).where(is_strong).selectExpr(*ENDS, "support")
+        known = union_all(triangles.withColumn("is_new", F.lit(True)), *struck, *carried)
+        newly_struck = (
+            arcs.hot.matching(_sides(known, "u", "v", "w", "side", "is_new"), weak, n_weak)
+            .groupBy("u", "v", "w")
+            .agg(F.expr("bit_or(side) AS weak_sides"), F.expr("every(is_new <=> true) AS is_new"))
+            .where("is_new")
+        )
+        latest, totals = materialize_with_totals(
+            union_all(newly_struck, *carried), n_rows="count(*)", n_new="count(is_new)"
+        )
+        discard(weak)
+        carried = [latest.drop("is_new")]
+        if totals["n_rows"] * _SMALL_SHARE > n_triangles:
+            struck.append(carried.pop())
+        ledger = arcs.table.union(_losses(union_all(*struck, *carried)))
+        touched = _losses(latest.where("is_new")).select(_ARC)
+        hit = add_up(_ARC, arcs.hot.matching(ledger, touched, 2 * totals["n_new"]))
+
+    rest = Graph.from_edges(add_up(_ARC, ledger).where(is_strong))
+    deep = truss_numbers(rest).where(F.col("truss") >= k)
     return edge_support(ranked_triangles(Graph.from_canonical(materialize(deep.select("a", "b")))))
 
 
-def _sides(triangles: DataFrame) -> DataFrame:
-    return triangles.selectExpr("stack(3, u, v, uv, u, w, uw, v, w, vw) AS (src, dst, support)")
+def _sides(triangles: DataFrame, *columns: str) -> DataFrame:
+    """`(src, dst, ...)` for each side. `columns` may use `side`, a bit that tells which it is."""
+    sides = triangles.selectExpr("*", "explode(array(1, 2, 4)) AS side")
+    return sides.selectExpr("if(side = 4, v, u) AS src", "if(side = 1, v, w) AS dst", *columns)
 
 
-def _add_to_sides(
-    triangles: DataFrame, amounts: DataFrame, n_amounts: int, hot: HotKeys
-) -> DataFrame:
-    """Add at most `n_amounts` rows `(src, dst, amount)` to the sides that are those arcs."""
-    for side in _SIDES:
-        corners = list(side)
-        named = amounts.toDF(*corners, f"{side}_amount")
-        triangles = hot.join(triangles, named, corners, "left", n_amounts)
-    sums = (f"{side} + coalesce({side}_amount, 0) AS {side}" for side in _SIDES)
-    return triangles.selectExpr("u", "v", "w", *sums)
+def _losses(struck: DataFrame) -> DataFrame:
+    """`(src, dst, support)`: a -1 for each side of the `struck` triangles that was still strong.
+
+    A weak side loses all its triangles at once, so it need not be told.
+    """
+    sides = _sides(struck, "side & weak_sides AS is_weak")
+    return sides.where("is_weak = 0").selectExpr(*_ARC, "-1L AS support")
 
 
 def triangle_densest_subgraph(graph: Graph, slack: float = 0.1) -> DataFrame:
