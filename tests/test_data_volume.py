@@ -1,7 +1,8 @@
 """Jobs write and shuffle little more than what changes, and still give exact results."""
 
+import logging
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -75,3 +76,21 @@ def test_striking_weak_edges_does_not_rewrite_the_other_triangles(large, writes)
     truss = cohesion.k_truss_edges(Graph.from_edges(frame(large, clique_and_band(2))))
     assert bag(truss) == bag((a, b, 28) for a, b in combinations(range(30), 2))
     assert n_written(writes) < 2 * 4060
+
+
+def test_core_numbers_over_many_blocks_do_not_rewrite_the_edges(large, writes):
+    large.conf.set(settings.TASK_ROWS, "600")
+    small = random_graph(70, 0.6)
+    found = cohesion.core_numbers(frame(large, small.edges, "a bigint, b bigint"))
+    assert bag(found) == bag(levels(small.edges).items())
+    assert n_written(writes) < len(small.edges)
+
+
+def test_a_long_tail_is_handed_over_from_the_blocks(large, caplog):
+    caplog.set_level(logging.INFO, "wedgework.operators")
+    large.conf.set(settings.TASK_ROWS, "2000")
+    edges = [*combinations(range(100), 2), *pairwise(range(99, 300))]
+    found = cohesion.core_numbers(frame(large, edges, "a bigint, b bigint"))
+    assert bag(found) == bag((node, 99 if node < 100 else 1) for node in range(300))
+    passes = [record.module for record in caplog.records if record.threadName == "MainThread"]
+    assert len(passes) <= 8 and set(passes) == {"block_peeling", "peeling"}
