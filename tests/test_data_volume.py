@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from tests.support.brute_force import SmallGraph, levels
 from tests.support.compare import bag, frame
 from wedgework import Graph
-from wedgework.analytics import cohesion
+from wedgework.analytics import cohesion, partition
 from wedgework.analytics.local_clusters import local_triangle_clusters
 from wedgework.plans import settings
 
@@ -94,3 +94,15 @@ def test_a_long_tail_is_handed_over_from_the_blocks(large, caplog):
     assert bag(found) == bag((node, 99 if node < 100 else 1) for node in range(300))
     passes = [record.module for record in caplog.records if record.threadName == "MainThread"]
     assert len(passes) <= 8 and set(passes) == {"block_peeling", "peeling"}
+
+
+def separate_cliques(session):
+    """Cliques on 0 to 4, 5 to 9 and so on, 60 nodes in all."""
+    edges = [pair for first in range(0, 60, 5) for pair in combinations(range(first, first + 5), 2)]
+    return Graph.from_edges(frame(session, edges))
+
+
+def test_partitioning_joins_edges_and_triangles_where_they_are_stored(large, writes):
+    found = partition.cohesive_partition(separate_cliques(large))
+    assert bag(found) == bag((node, node // 5 * 5, 5, 6, 6) for node in range(60))
+    assert sum("Bucketed: true" in plan for _, plan in writes) >= 4

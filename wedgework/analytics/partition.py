@@ -19,8 +19,9 @@ from wedgework.operators.edges import half_edges
 from wedgework.operators.graph import Graph
 from wedgework.operators.triangles import ranked_triangles, support_graph
 from wedgework.plans.aggregates import add_up
+from wedgework.plans.joins import balanced_join
 from wedgework.plans.scratch import discard, materialize
-from wedgework.plans.skew import profile_keys
+from wedgework.plans.skew import KeyedRows, profile_keys
 
 logger = logging.getLogger(__name__)
 
@@ -33,18 +34,20 @@ def cohesive_partition(graph: Graph, min_bond: float = 0.08) -> DataFrame:
     their ties run between them; a lower bond gives larger communities. Merging and moving go on for
     as long as they bring more nodes to close most of their triangles inside.
     """
-    triangles = materialize(ranked_triangles(graph))
-    ties = _with_pull(support_graph(triangles))
-    labels = _move_nodes(ties, _follow_leaders(ties))
-    n_at_home = _count_at_home(graph, triangles, labels)
+    listed = materialize(ranked_triangles(graph.coarsely_ranked()))
+    ties = _with_pull(support_graph(listed))
+    triangles = KeyedRows(listed, "u", graph.nodes)
+    pulls = KeyedRows(ties.half_edges, "neighbor", ties.nodes)
+    labels = _move_nodes(ties, pulls, _follow_leaders(ties, pulls))
+    n_at_home = _count_at_home(graph, ties, triangles, labels)
     while True:
-        merged = _merge_fragments(ties, labels, min_bond)
-        moved = _move_nodes(ties, merged)
-        n_after = _count_at_home(graph, triangles, moved)
+        merged = _merge_fragments(ties, pulls, labels, min_bond)
+        moved = _move_nodes(ties, pulls, merged)
+        n_after = _count_at_home(graph, ties, triangles, moved)
         logger.info("%d nodes close most of their triangles inside, after %d", n_after, n_at_home)
         if n_after <= n_at_home:
             discard(merged, moved)
-            return _describe(graph, triangles, labels)
+            return _describe(graph, ties, triangles, labels)
         discard(merged, labels)
         labels, n_at_home = moved, n_after
 
@@ -62,20 +65,20 @@ def _best(label: str, merit: Expression) -> Column:
     return F.max_by(label, as_column(merit) * (1 + 1e-6 * uniform(0, label)))
 
 
-def _follow_leaders(ties: Graph) -> DataFrame:
+def _follow_leaders(ties: Graph, pulls: KeyedRows) -> DataFrame:
     """`(node, label)`: each node picks the best-clustered among itself and its neighbors."""
     appeals = ties.degrees.selectExpr("node AS neighbor", "strength / pow(degree, 1.5) AS appeal")
-    offers = ties.nodes.join(ties.half_edges.drop("pull"), appeals, "neighbor")
+    offers = pulls.join(appeals, ties.n_nodes).drop("pull")
     offers = offers.unionByName(appeals.withColumn("node", F.col("neighbor")))
     return materialize(offers.groupBy("node").agg(_best("neighbor", "appeal").alias("label")))
 
 
-def _move_nodes(ties: Graph, labels: DataFrame) -> DataFrame:
+def _move_nodes(ties: Graph, pulls: KeyedRows, labels: DataFrame) -> DataFrame:
     """Let every node join the community that holds most of its pull among the fewest strangers."""
     sizes = labels.groupBy("label").agg(F.count("*").alias("n_members"))
     homes = ties.nodes.join(labels, sizes, "label").select("node", "label", "n_members")
     next_door = homes.withColumnRenamed("node", "neighbor")
-    known = ties.nodes.join(ties.half_edges, next_door, "neighbor")
+    known = pulls.join(next_door, ties.n_nodes)
     offers = add_up(
         homes.columns,
         known.selectExpr(*homes.columns, "pull", "1 AS n_known"),
@@ -87,9 +90,12 @@ def _move_nodes(ties: Graph, labels: DataFrame) -> DataFrame:
     return materialize(offers.groupBy("node").agg(_best("label", fit).alias("label")))
 
 
-def _merge_fragments(ties: Graph, labels: DataFrame, min_bond: float) -> DataFrame:
+def _merge_fragments(
+    ties: Graph, pulls: KeyedRows, labels: DataFrame, min_bond: float
+) -> DataFrame:
     """Let every community join the larger one to which it is bound most, if firmly enough."""
-    between = ties.nodes.attach(ties.edges, labels, "a", "b").selectExpr(
+    edges = pulls.join(labels.toDF("neighbor", "b_label"), ties.n_nodes).where("node < neighbor")
+    between = ties.nodes.attach(edges.withColumnRenamed("node", "a"), labels, "a").selectExpr(
         "least(a_label, b_label) AS a", "greatest(a_label, b_label) AS b", "pull"
     )
     between = materialize(add_up(["a", "b"], between))
@@ -114,26 +120,36 @@ def _merge_fragments(ties: Graph, labels: DataFrame, min_bond: float) -> DataFra
     return merged
 
 
-def _corners(graph: Graph, triangles: DataFrame, labels: DataFrame) -> DataFrame:
-    """`(node, n_triangles, n_inside)`: a row for each corner of each triangle."""
-    return graph.nodes.attach(triangles, labels, "u", "v", "w").selectExpr(
-        "explode(array(u, v, w)) AS node",
-        "1 AS n_triangles",
-        "int(u_label = v_label AND v_label = w_label) AS n_inside",
-    )
+def _tallies(graph: Graph, ties: Graph, triangles: KeyedRows, labels: DataFrame) -> list[DataFrame]:
+    """`(node, n_triangles)`, and `(node, n_inside)` for the corners of triangles inside one."""
+    inside = triangles.join(labels.toDF("u", "label"), ties.n_nodes)
+    for corner in "vw":
+        members = labels.toDF(corner, "label")
+        inside = balanced_join(
+            inside,
+            members,
+            members.columns,
+            "left_semi",
+            n_shards=graph.hubs.n_shards(corner),
+            n_few=ties.n_nodes,
+        )
+    return [
+        ties.degrees.selectExpr("node", "strength div 2 AS n_triangles"),
+        inside.selectExpr("explode(array(u, v, w)) AS node", "1 AS n_inside"),
+    ]
 
 
-def _count_at_home(graph: Graph, triangles: DataFrame, labels: DataFrame) -> int:
+def _count_at_home(graph: Graph, ties: Graph, triangles: KeyedRows, labels: DataFrame) -> int:
     """The number of nodes that close most of their triangles inside their community."""
-    nodes = add_up(["node"], _corners(graph, triangles, labels))
+    nodes = add_up(["node"], *_tallies(graph, ties, triangles, labels))
     return nodes.where("2 * n_inside > n_triangles").count()
 
 
-def _describe(graph: Graph, triangles: DataFrame, labels: DataFrame) -> DataFrame:
+def _describe(graph: Graph, ties: Graph, triangles: KeyedRows, labels: DataFrame) -> DataFrame:
     """Name the communities and count each node's triangles inside its own."""
     members = with_component_totals(labels.toDF("node", "component"), community=F.min("node"))
-    corners = _corners(graph, triangles, labels)
-    nodes = add_up(["node"], graph.degrees.select("node"), members.drop("component"), corners)
+    tallies = _tallies(graph, ties, triangles, labels)
+    nodes = add_up(["node"], graph.degrees.select("node"), members.drop("component"), *tallies)
     return nodes.selectExpr(
         "node",
         "if(n_members = 0, node, community) AS community",
