@@ -9,10 +9,12 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support.brute_force import SmallGraph, levels
 from tests.support.compare import bag, frame
+from tests.support.tables import write_tables
 from wedgework import Graph
 from wedgework.analytics import cohesion, partition
 from wedgework.analytics.local_clusters import local_triangle_clusters
 from wedgework.plans import settings
+from wedgework.queries.catalog import QUERIES
 
 
 @pytest.fixture
@@ -106,3 +108,10 @@ def test_partitioning_joins_edges_and_triangles_where_they_are_stored(large, wri
     found = partition.cohesive_partition(separate_cliques(large))
     assert bag(found) == bag((node, node // 5 * 5, 5, 6, 6) for node in range(60))
     assert sum("Bucketed: true" in plan for _, plan in writes) >= 4
+
+
+def test_truss_communities_store_the_triangles_once(large, writes, tmp_path):
+    folder = write_tables(tmp_path / "tables", graph_edges=clique_and_band(3))
+    found = QUERIES["truss_communities"].run(large, folder)
+    assert bag(found) == bag((a, b, 0, 1, 435) for a, b in combinations(range(30), 2))
+    assert sum(n_rows >= 4060 for n_rows, _ in writes) == 1

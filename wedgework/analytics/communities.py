@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.analytics.clustering import embedded_edges
+from wedgework.functions.kernels import triangle_pieces
 from wedgework.operators.components import connected_components, with_component_totals
 from wedgework.operators.edges import half_edges, node_degrees
 from wedgework.operators.graph import Graph
-from wedgework.operators.triangles import node_triangles, valued_triangles
+from wedgework.operators.triangles import in_id_order, node_triangles, ranked_triangles
 from wedgework.plans.aggregates import union_all
-from wedgework.plans.scratch import materialize
+from wedgework.plans.joins import spread
+from wedgework.plans.scratch import discard, materialize
 
 
 def component_triangles(graph: Graph) -> DataFrame:
@@ -36,11 +38,29 @@ def triangle_communities(graph: Graph) -> DataFrame:
     """`(a, b, community_a, community_b, n_edges)` for every edge in a triangle.
 
     Edges joined by a chain of triangles that share sides form a community, named by its least edge.
+    Each batch of triangles is first joined into *pieces* where it was found, and only the pieces
+    are contracted across tasks.
     """
-    graph = graph.with_edge_ids()
-    links = valued_triangles(graph, "edge").selectExpr("vw AS a", "explode(array(uv, uw)) AS b")
-    members = connected_components(materialize(links)).toDF("edge", "component")
-    edges = graph.edges.join(members, "edge").select("a", "b", "component")
+    # Triangles are found by their middle corner. In that order, an edge lies in few batches.
+    triangles = ranked_triangles(graph.coarsely_ranked()).sortWithinPartitions("v")
+    sides = materialize(
+        in_id_order(triangles, F.monotonically_increasing_id().alias("id")).mapInArrow(
+            lambda batches: map(triangle_pieces, batches), "a bigint, b bigint, piece bigint"
+        )
+    )
+    edges = materialize(
+        spread(sides, "a", "b", n_rows=graph.n_edges)
+        .groupBy("a", "b")
+        .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+    )
+    discard(sides)
+    links = edges.selectExpr("pieces[0] AS a", "explode(pieces) AS b").where("a < b").distinct()
+    members = connected_components(materialize(links)).toDF("piece", "component")
+    edges = (
+        edges.selectExpr("a", "b", "pieces[0] AS piece")
+        .join(members, "piece", "left")
+        .selectExpr("a", "b", "coalesce(component, piece) AS component")
+    )
     return with_component_totals(edges, least_edge=F.min(F.struct("a", "b"))).selectExpr(
         "a",
         "b",

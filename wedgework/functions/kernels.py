@@ -60,6 +60,22 @@ def circle_sizes(corners: pa.Table) -> pa.Table:
     return pa.table({"node": nodes[spokes[roots] // len(neighbors)], "size": sizes})
 
 
+def triangle_pieces(triangles: pa.RecordBatch) -> pa.RecordBatch:
+    """`(a, b, piece)` for the sides of `(id, a, b, c)` triangles, whose corners are in order.
+
+    Triangles that a chain of shared sides joins form a piece, named by the `id` of one of them.
+    """
+    nodes, corners = _numbered(np.concatenate([triangles[name] for name in "abc"]))
+    a, b, c = corners.reshape(3, -1)
+    edges, sides = _numbered(np.concatenate([a, a, b]) * len(nodes) + np.concatenate([b, c, c]))
+    sides = sides.reshape(3, -1)
+    roots = _roots(np.hstack([sides[:2], sides[1:]]))
+    names = np.zeros(len(edges), np.int64)
+    names[roots[sides[0]]] = triangles["id"].to_numpy()
+    low, high = np.divmod(edges, len(nodes))
+    return pa.record_batch({"a": nodes[low], "b": nodes[high], "piece": names[roots]})
+
+
 def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values, and for each of `values` its position among them."""
     encoded = pa.array(values).dictionary_encode()
