@@ -11,7 +11,7 @@ from tests.support.brute_force import SmallGraph, levels
 from tests.support.compare import bag, frame
 from tests.support.tables import write_tables
 from wedgework import Graph
-from wedgework.analytics import cohesion, partition
+from wedgework.analytics import cohesion, links, partition
 from wedgework.analytics.local_clusters import local_triangle_clusters
 from wedgework.plans import settings
 from wedgework.queries.catalog import QUERIES
@@ -115,3 +115,10 @@ def test_truss_communities_store_the_triangles_once(large, writes, tmp_path):
     found = QUERIES["truss_communities"].run(large, folder)
     assert bag(found) == bag((a, b, 0, 1, 435) for a, b in combinations(range(30), 2))
     assert sum(n_rows >= 4060 for n_rows, _ in writes) == 1
+
+
+def test_leads_and_tails_take_one_shuffle(large, writes):
+    large.conf.unset(settings.BROADCAST_BYTES)
+    found = links.open_pair_suggestions(Graph.from_edges(frame(large, [(1, 2), (2, 3)])))
+    assert bag(found) == bag([(1, 1, 3, 500_000, 1), (3, 1, 1, 500_000, 1)])
+    assert [plan.count("- Exchange") for _, plan in writes if "tail_trust" in plan] == [1]
