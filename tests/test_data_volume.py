@@ -12,6 +12,7 @@ from tests.support.compare import bag, frame
 from tests.support.tables import write_tables
 from wedgework import Graph
 from wedgework.analytics import cohesion, links, partition
+from wedgework.analytics.baskets import basket_triangle_counts
 from wedgework.analytics.local_clusters import local_triangle_clusters
 from wedgework.plans import settings
 from wedgework.queries.catalog import QUERIES
@@ -122,3 +123,25 @@ def test_leads_and_tails_take_one_shuffle(large, writes):
     found = links.open_pair_suggestions(Graph.from_edges(frame(large, [(1, 2), (2, 3)])))
     assert bag(found) == bag([(1, 1, 3, 500_000, 1), (3, 1, 1, 500_000, 1)])
     assert [plan.count("- Exchange") for _, plan in writes if "tail_trust" in plan] == [1]
+
+
+def n_shuffled(rows):
+    """The rows that all shuffles of a frame's own plan write."""
+
+    def below(node):
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children, own = node.children(), 0
+        if node.nodeName() == "Exchange":
+            own = node.metrics().apply("shuffleRecordsWritten").value()
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def test_pairs_of_items_are_oriented_without_a_shuffle(large):
+    rows = [(item // 10, item) for item in range(200)] + [(basket, -1) for basket in range(20)]
+    counts = basket_triangle_counts(frame(large, rows, "basket bigint, item bigint"))
+    assert n_shuffled(counts) < 3 * 20 * 55
+    assert bag(counts) == bag([(-1, 20 * 45), *((item, 45) for item in range(200))])
