@@ -11,7 +11,7 @@ from tests.support.brute_force import SmallGraph, levels
 from tests.support.compare import bag, frame
 from tests.support.tables import write_tables
 from wedgework import Graph
-from wedgework.analytics import cohesion, links, partition
+from wedgework.analytics import cohesion, links, partition, ranking
 from wedgework.analytics.baskets import basket_triangle_counts
 from wedgework.analytics.local_clusters import local_triangle_clusters
 from wedgework.plans import settings
@@ -145,3 +145,10 @@ def test_pairs_of_items_are_oriented_without_a_shuffle(large):
     counts = basket_triangle_counts(frame(large, rows, "basket bigint, item bigint"))
     assert n_shuffled(counts) < 3 * 20 * 55
     assert bag(counts) == bag([(-1, 20 * 45), *((item, 45) for item in range(200))])
+
+
+def test_steps_of_the_rank_shuffle_only_scores(large):
+    scores = ranking.triangle_weighted_rank(separate_cliques(large), steps=2)
+    assert dict(scores.collect()) == pytest.approx(dict.fromkeys(range(60), 1 / 60))
+    plan = scores._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Bucketed: true") == 2 and plan.count("- Exchange") == 3

@@ -18,6 +18,7 @@ from wedgework.operators.triangles import (
 from wedgework.plans.aggregates import add_up, top_rows
 from wedgework.plans.joins import hashed, sized
 from wedgework.plans.scratch import discard, materialize, materialize_with_totals
+from wedgework.plans.skew import KeyedRows
 
 # The steps of one plan share a single shuffle of the links; a longer plan takes longer to optimize.
 STEPS_PER_PLAN = 4
@@ -61,22 +62,24 @@ def triangle_weighted_rank(graph: Graph, steps: int = 20, damping: float = 0.85)
     """`(node, score)`: PageRank that flows along edges in proportion to their triangles.
 
     The links are packed into bounded lists, so a step joins about one row per node and shuffles
-    only partial sums.
+    only partial sums. Those of a large graph are stored in buckets and never shuffled again.
     """
-    backed = support_graph(ranked_triangles(graph))
-    links = materialize(
-        neighbor_chunks(backed, "struct(neighbor, support / strength AS share)").selectExpr(
-            "node", "entries.neighbor AS targets", "entries.share AS shares"
-        )
+    backed = support_graph(ranked_triangles(graph.coarsely_ranked()))
+    links = neighbor_chunks(backed, "struct(neighbor, support / strength AS share)").selectExpr(
+        "node", "entries.neighbor AS targets", "entries.share AS shares"
     )
+    links = KeyedRows(materialize(links), "node", backed.nodes)
     even = 1 / max(backed.n_nodes, 1)
     new_score = ((1 - damping) * even + damping * F.sum("flow")).alias("score")
     scores = stored = backed.degrees.select("node", F.lit(even).alias("score"))
     for step in range(1, steps + 1):
-        # The scores leave a step partitioned by node, so a broadcast would only add a job.
+        if links.bucket_key:
+            scored = links.join(scores, backed.n_nodes, "left")
+        else:
+            # The scores leave a step partitioned by node, so a broadcast would only add a job.
+            scored = backed.hubs.join(links.rows, hashed(scores, backed.n_nodes), "node", "left")
         scores = (
-            backed.hubs.join(links, hashed(scores, backed.n_nodes), "node", "left")
-            .selectExpr("score", "shares", "posexplode_outer(targets) AS (i, target)")
+            scored.selectExpr("score", "shares", "posexplode_outer(targets) AS (i, target)")
             .selectExpr("target AS node", "score * shares[i] AS flow")
             .groupBy("node")
             .agg(new_score)
