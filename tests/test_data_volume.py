@@ -15,6 +15,7 @@ from wedgework.analytics import cohesion, links, partition, ranking
 from wedgework.analytics.baskets import basket_triangle_counts
 from wedgework.analytics.local_clusters import local_triangle_clusters
 from wedgework.plans import settings
+from wedgework.plans.scratch import materialize
 from wedgework.queries.catalog import QUERIES
 
 
@@ -152,3 +153,13 @@ def test_steps_of_the_rank_shuffle_only_scores(large):
     assert dict(scores.collect()) == pytest.approx(dict.fromkeys(range(60), 1 / 60))
     plan = scores._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("Bucketed: true") == 2 and plan.count("- Exchange") == 3
+
+
+def test_scoring_a_batch_shuffles_the_edges_about_once(large):
+    graph = Graph.from_edges(frame(large, pairwise(range(5000))))
+    pairs = [(node, node + step) for node in range(0, 4000, 100) for step in (1, 2)]
+    stored = materialize(frame(large, pairs, "a bigint, b bigint"))
+    scores = links.pair_evidence(graph, stored, len(pairs), weighted=False)
+    assert n_shuffled(scores) < 1.5 * graph.n_edges + 2 * graph.n_nodes
+    expected = [(a, b, b - a == 1, b - a - 1) for a, b in pairs]
+    assert bag(scores.select("a", "b", "linked", "n_common")) == bag(expected)
