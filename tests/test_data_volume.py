@@ -9,14 +9,16 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support.brute_force import SmallGraph, levels
 from tests.support.compare import bag, frame
-from tests.support.tables import write_tables
+from tests.support.tables import START, write_tables
 from wedgework import Graph
 from wedgework.analytics import cohesion, links, partition, ranking
 from wedgework.analytics.baskets import basket_triangle_counts
+from wedgework.analytics.cycles import timed_cycles
 from wedgework.analytics.local_clusters import local_triangle_clusters
 from wedgework.plans import settings
 from wedgework.plans.scratch import materialize
 from wedgework.queries.catalog import QUERIES
+from wedgework.sources.tables import SCHEMAS
 
 
 @pytest.fixture
@@ -163,3 +165,23 @@ def test_scoring_a_batch_shuffles_the_edges_about_once(large):
     assert n_shuffled(scores) < 1.5 * graph.n_edges + 2 * graph.n_nodes
     expected = [(a, b, b - a == 1, b - a - 1) for a, b in pairs]
     assert bag(scores.select("a", "b", "linked", "n_common")) == bag(expected)
+
+
+def test_sightings_outside_timely_rings_are_not_stored(large, writes):
+    ring = [(node, (node + 1) % 3, START.replace(hour=node)) for node in range(3)]
+    repeats = [(a, a + 1, START.replace(minute=m)) for a in range(10, 30) for m in range(50)]
+    loops = timed_cycles(frame(large, ring + repeats, SCHEMAS["graph_edges"]))
+    assert bag(loops.drop("first_start")) == bag([(0, 1, 2, 1)])
+    assert n_written(writes) < 100
+
+
+def test_loops_are_found_across_every_border_between_slots(spark):
+    hours = "id div 3 * 84 - 3000 + id % 3 * 84"
+    rings = spark.range(420).selectExpr(
+        "id AS src",
+        "id div 3 * 3 + (id + 1) % 3 AS dst",
+        f"timestamp_seconds(3600 * ({hours})) AS seen_at",
+    )
+    mirrored = rings.selectExpr("-1 - src", "-1 - dst", "seen_at")
+    starts = [(x, 1) for first in range(0, 420, 3) for x in (first, -1 - first)]
+    assert bag(timed_cycles(rings.union(mirrored)).select("x", "n_loops")) == bag(starts)

@@ -1,7 +1,8 @@
 """Loops in time: sightings of `x -> y`, `y -> z` and `z -> x`, in this order, within a span.
 
-A ring `(x, y, z)` has three *legs*, numbered 0 to 2. The first and last sighting of each leg settle
-most rings at once: either no combination of sightings is a loop, or all are.
+A ring `(x, y, z)` has three *legs*, numbered 0 to 2. Triangles are listed with a rough calendar of
+each side, which rules out most rings. The first and last sighting of each leg settle most of the
+rest at once: either no combination of sightings is a loop, or all are.
 
 For the other rings combinations are still never listed, and the leg with the most sightings, the
 *heavy* one, is never expanded, because it may lie in very many rings. Each sighting of the other
@@ -18,30 +19,32 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wedgework.functions.formulas import MICROS_PER_HOUR, floor_div
-from wedgework.operators.edges import links_only
+from wedgework.operators.edges import canonical_edges, links_only
 from wedgework.operators.graph import Graph
 from wedgework.operators.triangles import valued_triangles
 from wedgework.plans.aggregates import union_all
-from wedgework.plans.scratch import materialize, materialize_with_totals
+from wedgework.plans.joins import balanced_join, sift
+from wedgework.plans.scratch import materialize, materialize_counted, materialize_with_totals
 from wedgework.plans.skew import profile_keys
 
 _RING = ["x", "y", "z"]
 _ARC = ["src", "dst"]
-# The two directions of an edge, and what is kept of the sightings in each.
-_WAYS = {"up": "src < dst", "down": "src > dst"}
-_SUMMARY = {"n": "count", "since": "min", "until": "max"}
+_LEGS = ("xy", "yz", "zx")
+_SUMMARY = ("n", "since", "until")
+# Time is cut into slots as long as the span. Each direction of an edge marks those with a sighting
+# in half of a 64-bit word, which starts over after this many.
+_N_SLOTS = 32
 
 
 def timed_cycles(edges: DataFrame, span_hours: int = 168) -> DataFrame:
     """`(x, y, z, n_loops, first_start)` for each ring with a loop, from `(src, dst, seen_at)`."""
     span = span_hours * MICROS_PER_HOUR
-    sightings = materialize(
-        links_only(edges.where("seen_at IS NOT NULL"))
-        .selectExpr("bigint(src) AS src", "bigint(dst) AS dst", "unix_micros(seen_at) AS time")
-        .distinct()
+    sightings = links_only(edges.where("seen_at IS NOT NULL")).selectExpr(
+        "bigint(src) AS src", "bigint(dst) AS dst", "unix_micros(seen_at) AS time"
     )
+    timely, sightings = _timely_rings(sightings, span)
     rings, totals = materialize_with_totals(
-        _possible_rings(sightings, span), n_unsettled="count_if(NOT all_loop)"
+        _possible_rings(timely, span), n_unsettled="count_if(NOT all_loop)"
     )
     loops = rings.where("all_loop").selectExpr(
         *_RING, "xy.n * yz.n * zx.n AS n_loops", "xy.since AS first_start"
@@ -51,32 +54,53 @@ def timed_cycles(edges: DataFrame, span_hours: int = 168) -> DataFrame:
     return loops.withColumn("first_start", F.timestamp_micros("first_start"))
 
 
-def _possible_rings(sightings: DataFrame, span: int) -> DataFrame:
-    """`(x, y, z, xy, yz, zx, all_loop)` for the rings whose legs' summaries allow a loop."""
-    summaries = {
-        f"{name}_{way}": f"{function}(if({condition}, time, NULL))"
-        for way, condition in _WAYS.items()
-        for name, function in _SUMMARY.items()
-    }
-    triangles = valued_triangles(Graph.from_edges(sightings, **summaries), F.struct(*summaries))
+def _timely_rings(sightings: DataFrame, span: int) -> tuple[DataFrame, DataFrame]:
+    """The rings that are gone around within two adjacent slots, as any loop is, in one rotation.
 
-    def leg(side: str, tail: str, head: str) -> Column:
-        up, down = (
-            F.struct(*(F.expr(f"{side}.{name}_{way} AS {name}") for name in _SUMMARY))
-            for way in _WAYS
-        )
-        return F.when(F.col(tail) < F.col(head), up).otherwise(down)
-
-    both_ways = F.stack(
-        F.lit(2),
-        *("u", "v", "w", leg("uv", "u", "v"), leg("vw", "v", "w"), leg("uw", "w", "u")),
-        *("u", "w", "v", leg("uw", "u", "w"), leg("vw", "w", "v"), leg("uv", "v", "u")),
+    Returns `(x, y, z, xy, yz, zx)`, with `(n, since, until)` for each leg, and a stored table of
+    distinct sightings that holds all those of these legs.
+    """
+    slot = F.pmod(floor_div("time", max(span, 1)), _N_SLOTS)
+    place = 2 * slot + F.expr("int(src > dst)")
+    slots = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    pairs = profile_keys(canonical_edges(sightings, slots=slots, n="count(*)"), ["a", "b"], "n")
+
+    def recent(side: str, tail: str, head: str) -> str:
+        """SQL for the slots with a sighting from `tail` to `head` in them or right before."""
+        marks = f"(({side} >>> int({tail} > {head})) & {int('01' * _N_SLOTS, 2)})"
+        return f"({marks} | ({marks} << 2) | ({marks} >>> {2 * _N_SLOTS - 2}))"
+
+    sides = [("uv", "u", "v"), ("vw", "v", "w"), ("uw", "w", "u")]
+    forwards = " & ".join(recent(side, tail, head) for side, tail, head in sides)
+    backwards = " & ".join(recent(side, head, tail) for side, tail, head in sides)
+    graph = Graph.from_canonical(pairs.table.drop("n")).coarsely_ranked()
+    rings, n_rings = materialize_counted(
+        valued_triangles(graph, "slots")
+        .selectExpr("u AS x", f"stack(2, v, w, {forwards}, w, v, {backwards}) AS (y, z, slots)")
+        .where("slots <> 0")
+        .select(_RING)
+    )
+    legs = rings.selectExpr("*", "stack(3, x, y, y, z, z, x) AS (src, dst)")
+    sightings, _ = sift(sightings, legs.select(_ARC), 3 * n_rings)
+    sightings = materialize(sightings.distinct())
+
+    summary = F.expr("struct(count(*) AS n, min(time) AS since, max(time) AS until) AS summary")
+    summaries = sightings.groupBy(_ARC).agg(summary)
+    legs = balanced_join(legs, summaries, _ARC, n_shards=graph.hubs.n_pair_shards(*_ARC))
+    of_legs = (
+        F.struct(
+            *(F.expr(f"max(if(src = {tail}, summary.{name}, NULL)) AS {name}") for name in _SUMMARY)
+        ).alias(leg)
+        for tail, leg in zip(_RING, _LEGS)
     )
+    return legs.groupBy(_RING).agg(*of_legs), sightings
+
+
+def _possible_rings(timely: DataFrame, span: int) -> DataFrame:
+    """`(x, y, z, xy, yz, zx, all_loop)` for the rotations whose legs' summaries allow a loop."""
     in_order = F.expr("xy.until < yz.since AND yz.until < zx.since")
     return (
-        triangles.select(both_ways.alias(*_RING, "xy", "yz", "zx"))
-        .where("least(xy.n, yz.n, zx.n) > 0")
-        .selectExpr(
+        timely.selectExpr(
             "stack(3, x, y, z, xy, yz, zx, y, z, x, yz, zx, xy, z, x, y, zx, xy, yz)"
             " AS (x, y, z, xy, yz, zx)"
         )
