@@ -11,7 +11,7 @@ from tests.support.brute_force import SmallGraph, levels
 from tests.support.compare import bag, frame
 from tests.support.tables import START, write_tables
 from wedgework import Graph
-from wedgework.analytics import cohesion, links, partition, ranking
+from wedgework.analytics import cohesion, communities, links, partition, ranking
 from wedgework.analytics.baskets import basket_triangle_counts
 from wedgework.analytics.cycles import timed_cycles
 from wedgework.analytics.local_clusters import local_triangle_clusters
@@ -185,3 +185,12 @@ def test_loops_are_found_across_every_border_between_slots(spark):
     mirrored = rings.selectExpr("-1 - src", "-1 - dst", "seen_at")
     starts = [(x, 1) for first in range(0, 420, 3) for x in (first, -1 - first)]
     assert bag(timed_cycles(rings.union(mirrored)).select("x", "n_loops")) == bag(starts)
+
+
+def test_triangles_are_joined_into_pieces_before_they_are_stored(large, writes):
+    strip = [(a, a + step) for a in range(100, 160) for step in (1, 2) if a + step <= 160]
+    clique = list(combinations(range(30), 2))
+    found = communities.triangle_communities(Graph.from_edges(frame(large, clique + strip)))
+    expected = [(*edge, 0, 1, 435) for edge in clique] + [(*edge, 100, 101, 119) for edge in strip]
+    assert bag(found) == bag(expected)
+    assert n_written(writes) < 4060
