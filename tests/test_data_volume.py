@@ -11,7 +11,7 @@ from tests.support.brute_force import SmallGraph, levels
 from tests.support.compare import bag, frame
 from tests.support.tables import START, write_tables
 from wedgework import Graph
-from wedgework.analytics import cohesion, communities, links, partition, ranking
+from wedgework.analytics import cohesion, communities, links, motifs, partition, ranking
 from wedgework.analytics.baskets import basket_triangle_counts
 from wedgework.analytics.cycles import timed_cycles
 from wedgework.analytics.local_clusters import local_triangle_clusters
@@ -194,3 +194,10 @@ def test_triangles_are_joined_into_pieces_before_they_are_stored(large, writes):
     expected = [(*edge, 0, 1, 435) for edge in clique] + [(*edge, 100, 101, 119) for edge in strip]
     assert bag(found) == bag(expected)
     assert n_written(writes) < 4060
+
+
+def test_squares_are_counted_without_storing_their_diagonals(large, writes):
+    graph = Graph.from_edges(frame(large, combinations(range(12), 2)))
+    writes.clear()
+    assert bag(motifs.node_square_counts(graph)) == bag((node, 495) for node in range(12))
+    assert n_written(writes) == graph.n_edges

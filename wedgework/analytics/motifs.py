@@ -7,7 +7,7 @@ of its lower end, so hubs are cheap (Chiba and Nishizeki, 1985).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wedgework.functions.formulas import Expression, as_column, pairs_among
@@ -20,8 +20,9 @@ from wedgework.operators.triangles import (
     triangle_fans,
     unfold_fans,
 )
+from wedgework.plans import settings
 from wedgework.plans.aggregates import add_up, totals_as_rows
-from wedgework.plans.joins import tiled_join
+from wedgework.plans.joins import n_tasks, tiled_join
 from wedgework.plans.scratch import materialize
 from wedgework.plans.skew import profile_keys
 
@@ -77,12 +78,33 @@ def four_node_motifs(graph: Graph) -> DataFrame:
 def node_square_counts(graph: Graph) -> DataFrame:
     """`(node, n_squares)`: the rings of four edges through each node that lies on any.
 
-    A ring counts whether or not its diagonals are edges too.
+    A ring counts whether or not its diagonals are edges too. The paths are shuffled once, by their
+    lower end. Only those between two hubs, which may be too many for a task, are counted first.
     """
     graph = graph.with_stored_arcs()
-    paths = _descending_paths(graph.ranked_half_edges, _NEIGHBOR_OUTRANKS, 2 * graph.n_edges)
-    as_middles, diagonals = _squares_of_middles(paths)
-    return add_up(["node"], as_middles, _squares_of_ends(diagonals))
+    ties, spark = graph.ranked_half_edges, graph.spark
+    paths = _descending_paths(ties, _NEIGHBOR_OUTRANKS, 2 * graph.n_edges)
+    parts = []
+    if graph.hubs:
+        is_hub = graph.hubs.n_shards("node") > 1
+        hub_degree = graph.degrees.where(is_hub).agg(F.min("degree")).first()[0]
+        to_hubs = ties.where(F.col("neighbor_degree") >= hub_degree)
+        as_middles, diagonals = _squares_of_middles(
+            _descending_paths(to_hubs, _NEIGHBOR_OUTRANKS, 2 * graph.n_edges)
+        )
+        parts = [as_middles, _squares_of_ends(diagonals)]
+        paths = paths.where(graph.hubs.n_shards("far") == 1)
+    n_paths = graph.arcs.agg(F.sum("src_degree")).first()[0] or 0
+    n_parts = max(n_tasks(spark, n_paths), n_paths // settings.task_rows(spark))
+    # A ring has two paths, so each of them gives its ends half of it.
+    halves = (
+        paths.repartition(n_parts, "far")
+        .withColumn("others", F.count("*").over(Window.partitionBy("top", "far")) - 1)
+        .where("others > 0")
+        .selectExpr("stack(3, middle, 2 * others, top, others, far, others) AS (node, halves)")
+    )
+    parts = [part.selectExpr("node", "2 * n_squares AS halves") for part in parts]
+    return add_up(["node"], halves, *parts).selectExpr("node", "halves div 2 AS n_squares")
 
 
 def membership_butterflies(members: DataFrame) -> DataFrame:
