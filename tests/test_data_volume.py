@@ -18,6 +18,7 @@ from wedgework.analytics.local_clusters import local_triangle_clusters
 from wedgework.plans import settings
 from wedgework.plans.scratch import materialize
 from wedgework.queries.catalog import QUERIES
+from wedgework.sources.store import StoredTable
 from wedgework.sources.tables import SCHEMAS
 
 
@@ -201,3 +202,12 @@ def test_squares_are_counted_without_storing_their_diagonals(large, writes):
     writes.clear()
     assert bag(motifs.node_square_counts(graph)) == bag((node, 495) for node in range(12))
     assert n_written(writes) == graph.n_edges
+
+
+def test_a_batch_too_large_to_broadcast_shuffles_little_of_the_table(large, tmp_path):
+    table = StoredTable(large, str(tmp_path / "table"), "key bigint, value bigint")
+    table.append(large.range(5000).selectExpr("id AS key", "-id AS value"))
+    found = table.look_up(large.range(4900, 5100).selectExpr("int(id) AS key"), ["key"])
+    assert n_shuffled(found) < 1500
+    expected = [(key, -key if key < 5000 else None) for key in range(4900, 5100)]
+    assert bag(found.select("key", "stored_value")) == bag(expected)

@@ -11,6 +11,7 @@ from wedgework.operators.edges import canonical_edges
 from wedgework.operators.graph import Graph
 from wedgework.operators.triangles import node_triangle_counts, node_triangles, triangle_listing
 from wedgework.plans.aggregates import add_up
+from wedgework.plans.joins import sift
 from wedgework.plans.scratch import scratch_scope
 from wedgework.sources.store import KeyedTable
 
@@ -106,15 +107,16 @@ class NodeCounts:
                 self.table.replace(self._full_counts(), versions[-1])
 
     def _full_counts(self) -> DataFrame:
-        graph = Graph.from_canonical(self.edges.live_edges().select("a", "b"))
+        graph = Graph.from_canonical(self.edges.live_edges().select("a", "b")).coarsely_ranked()
         if self.with_degrees:
             return node_triangles(graph)
         return node_triangle_counts(triangle_listing(graph))
 
     def _increments(self, version: int) -> DataFrame:
         changes = self.edges.changes(version)
-        removed = changes.where("change < 0")
-        unchanged = self.edges.live_edges(before=version).join(removed, ["a", "b"], "left_anti")
+        removed = changes.where("change < 0").select("a", "b")
+        in_doubt, spared = sift(self.edges.live_edges(before=version), removed, removed.count())
+        unchanged = spared.unionByName(in_doubt.join(removed, ["a", "b"], "left_anti"))
         parts = [
             changed_triangles(unchanged, changes).selectExpr(
                 "explode(array(a, b, c)) AS node", "change AS n_triangles"

@@ -31,14 +31,15 @@ def changed_triangles(unchanged: DataFrame, changes: DataFrame) -> DataFrame:
     table; `unchanged` holds the edges `(a, b)` that exist before and after. The search starts from
     the changed edges: for a small batch the graph is scanned, and none of it is shuffled.
     """
-    members = half_edges(unchanged.selectExpr("a", "b", "0 AS change").unionByName(changes))
+    edges = unchanged.selectExpr("a", "b", "0 AS change").unionByName(changes)
+    members = half_edges(edges)
     counted, ends = members, changes.selectExpr("explode(array(a, b)) AS node")
     if can_broadcast(ends, 2 * changes.count()):
         counted = members.join(F.broadcast(ends), "node", "left_semi")
     degrees = counted.groupBy("node").agg(F.count("*").alias("degree"))
     nodes = profile_keys(degrees, "node", "degree")
     triangles = (
-        NeighborSets(members, nodes, popular=nodes.hot)
+        NeighborSets(members, nodes, popular=nodes.hot, edges=edges)
         .common(changes, busy=nodes.hot)
         # With an added and a removed side, the triangle exists neither before nor after.
         .where("small_change <> -change AND big_change <> -change")

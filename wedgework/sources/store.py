@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wedgework.plans import settings
-from wedgework.plans.joins import can_broadcast, hashed
+from wedgework.plans.joins import can_broadcast, hashed, sift
 from wedgework.plans.scratch import materialize_counted
 from wedgework.sources.files import exists, hadoop_path, list_names
 
@@ -101,15 +101,18 @@ class StoredTable:
         are broadcast, so the table is scanned but not shuffled. `within` is a condition that all
         keys of `rows` are known to meet, by which the scan can skip files.
         """
-        outputs, wanted = self._current(before), None
+        outputs = self._current(before)
         if self._n_bytes(outputs) > settings.broadcast_bytes(self.spark) // _COMPRESSION:
             rows, n_rows = materialize_counted(rows)
             if can_broadcast(keys := rows.select(*key), n_rows):
-                wanted = F.broadcast(keys)
+                stored = self._content(outputs, F.broadcast(keys))
+            else:
+                stored, _ = sift(self._content(outputs), keys, n_rows)
             rows = hashed(rows, n_rows)
+        else:
+            stored = self._content(outputs)
         values = [f"{name} AS stored_{name}" for name in self.columns if name not in key]
-        stored = self._content(outputs, wanted).where(within)
-        stored = stored.selectExpr(*key, *values, "true AS is_stored")
+        stored = stored.where(within).selectExpr(*key, *values, "true AS is_stored")
         return rows.join(stored, list(key), "left").fillna(False, "is_stored")
 
     def unseen(
