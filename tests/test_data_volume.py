@@ -211,3 +211,11 @@ def test_a_batch_too_large_to_broadcast_shuffles_little_of_the_table(large, tmp_
     assert n_shuffled(found) < 1500
     expected = [(key, -key if key < 5000 else None) for key in range(4900, 5100)]
     assert bag(found.select("key", "stored_value")) == bag(expected)
+
+
+def test_prefixes_and_signatures_take_one_shuffle(large, writes):
+    large.conf.unset(settings.BROADCAST_BYTES)
+    edges = [(twin, node) for twin in (-2, -1) for node in range(4)]
+    found = links.similar_neighborhoods(Graph.from_edges(frame(large, edges)))
+    assert bag(found) == bag([(-2, -1, 4, 1.0, False)])
+    assert [plan.count("- Exchange") for _, plan in writes if "bit_xor" in plan] == [1]
