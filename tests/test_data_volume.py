@@ -15,6 +15,7 @@ from wedgework.analytics import cohesion, communities, links, motifs, partition,
 from wedgework.analytics.baskets import basket_triangle_counts
 from wedgework.analytics.cycles import timed_cycles
 from wedgework.analytics.local_clusters import local_triangle_clusters
+from wedgework.operators.changes import formed_triangles
 from wedgework.plans import settings
 from wedgework.plans.scratch import materialize
 from wedgework.queries.catalog import QUERIES
@@ -219,3 +220,11 @@ def test_prefixes_and_signatures_take_one_shuffle(large, writes):
     found = links.similar_neighborhoods(Graph.from_edges(frame(large, edges)))
     assert bag(found) == bag([(-2, -1, 4, 1.0, False)])
     assert [plan.count("- Exchange") for _, plan in writes if "bit_xor" in plan] == [1]
+
+
+def test_a_large_batch_of_new_edges_shuffles_the_old_ones_about_once(large):
+    old = materialize(frame(large, pairwise(range(5000)), "a bigint, b bigint"))
+    new = [(node, node + 2) for node in range(0, 4000, 50)]
+    formed = formed_triangles(old, frame(large, new, "a bigint, b bigint"))
+    assert n_shuffled(formed) < 1.5 * 5000
+    assert bag(formed) == bag((a, a + 1, b) for a, b in new)

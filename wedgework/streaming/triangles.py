@@ -22,7 +22,7 @@ def _insert(edges: StoredTable, rows: DataFrame, version: int) -> DataFrame:
     new = edges.read_delta(version)
     if version == FIRST_VERSION:
         # The first batch is often a large backlog, and all of its triangles are new.
-        return in_id_order(ranked_triangles(Graph.from_canonical(new)))
+        return in_id_order(ranked_triangles(Graph.from_canonical(new).coarsely_ranked()))
     return formed_triangles(edges.read(before=version), new)
 
 
