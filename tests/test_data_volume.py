@@ -15,6 +15,7 @@ from wedgework.analytics import cohesion, communities, links, motifs, partition,
 from wedgework.analytics.baskets import basket_triangle_counts
 from wedgework.analytics.cycles import timed_cycles
 from wedgework.analytics.local_clusters import local_triangle_clusters
+from wedgework.operators import block_peeling
 from wedgework.operators.changes import formed_triangles
 from wedgework.plans import settings
 from wedgework.plans.scratch import materialize
@@ -104,6 +105,35 @@ def test_a_long_tail_is_handed_over_from_the_blocks(large, caplog):
     assert len(passes) <= 8 and set(passes) == {"block_peeling", "peeling"}
 
 
+def test_core_numbers_over_two_blocks_do_not_rewrite_the_edges(large, writes):
+    large.conf.set(settings.TASK_ROWS, "2000")
+    small = random_graph(70, 0.6)
+    found = cohesion.core_numbers(frame(large, small.edges, "a bigint, b bigint"))
+    assert bag(found) == bag(levels(small.edges).items())
+    assert n_written(writes) < len(small.edges)
+
+
+def test_late_passes_send_little_more_than_the_levels_that_fell(large, monkeypatch):
+    large.conf.set(settings.TASK_ROWS, "20000")
+    sizes, store = [], block_peeling.materialize_with_totals
+
+    def measured(rows, **totals):
+        table, found = store(rows, n_bytes="sum(length(numbers))", **totals)
+        if rows.sparkSession is large:
+            sizes.append(found["n_bytes"])
+        return table, found
+
+    monkeypatch.setattr(block_peeling, "materialize_with_totals", measured)
+    cliques = [range(20 * i, 20 * i + 2 + i % 9) for i in range(10, 2400)]
+    band = [(a, b) for a, b in combinations(range(100, 160), 2) if b - a <= 5]
+    edges = [*pairwise(range(14)), *band, *(e for c in cliques for e in combinations(c, 2))]
+    found = cohesion.core_numbers(frame(large, edges, "a bigint, b bigint").coalesce(1))
+    expected = dict.fromkeys(range(14), 1) | dict.fromkeys(range(100, 160), 5)
+    expected |= {node: len(clique) - 1 for clique in cliques for node in clique}
+    assert bag(found) == bag(expected.items())
+    assert 3 * max(sizes[4:]) < sizes[0]
+
+
 def separate_cliques(session):
     """Cliques on 0 to 4, 5 to 9 and so on, 60 nodes in all."""
     edges = [pair for first in range(0, 60, 5) for pair in combinations(range(first, first + 5), 2)]

@@ -1,7 +1,9 @@
 """The array steps of `operators.block_peeling`, each on one block of ties or one home of items.
 
 A *route* joins a block and a home. It stands for the block's items that live in that home, in a
-fixed order, so the numbers sent along it need no ids. `counts` are their ties in the block.
+fixed order, so the numbers sent along it need no ids. `counts` are their ties in the block. Once
+the routes have a column `known`, with the numbers of an earlier pass, only the drops since then are
+sent. Those are mostly zero and pack to almost nothing.
 """
 
 from __future__ import annotations
@@ -55,69 +57,101 @@ def _routes(ties: pa.Table, n_homes: int) -> pa.RecordBatch:
 def number_items(routes: pa.Table) -> pa.Table:
     """`(block, home, counts, slots, items)`: where each route's items stand in their home.
 
-    The first row lists all the `items` of the home.
+    An `OWN` row lists all the `items` of the home and `counts` all their ties.
     """
     members = routes["items"].combine_chunks()
     items, slots = np.unique(members.flatten().to_numpy(), return_inverse=True)
+    n_ties = np.bincount(slots, np.concatenate(_unpacked(routes["counts"]))).astype(np.int64)
     slots = np.split(slots, np.cumsum(members.value_lengths().to_numpy())[:-1])
-    return (
-        routes.select(["block", "home", "counts"])
-        .append_column("slots", pa.array(map(_pack, slots)))
-        .append_column("items", pa.array([items, *[items[:0]] * (len(routes) - 1)]))
+    return pa.table(
+        {
+            "block": [OWN, *routes["block"].to_pylist()],
+            "home": pa.repeat(routes["home"][0], len(routes) + 1),
+            "counts": [_pack(n_ties), *routes["counts"].to_pylist()],
+            "slots": [None, *map(_pack, slots)],
+            "items": [items, *[items[:0]] * len(routes)],
+        }
     )
 
 
 def weigh_ties(routes: pa.Table, levels: pa.Table) -> pa.Table:
     """From the levels sent to a block, the worth of each tie of each item: its least level."""
     routes, levels = routes.sort_by("home"), levels.sort_by("home")
-    ties, sent = _unpacked(routes["ties"]), np.concatenate(_unpacked(levels["numbers"]))
-    places = np.concatenate(ties)
-    worth = np.full(int(places.max()) + 1, sent.max())
-    np.minimum.at(worth, places, np.repeat(sent, np.concatenate(_unpacked(routes["counts"]))))
-    numbers = pa.array([_pack(worth[route]) for route in ties])
+    ties, counts = _unpacked(routes["ties"]), np.concatenate(_unpacked(routes["counts"]))
+    places = np.concatenate(ties).astype(np.intp)
+
+    def least(by_route: list[np.ndarray]) -> np.ndarray:
+        level = np.concatenate(by_route)
+        worth = np.full(places.max() + 1, level.max())
+        np.minimum.at(worth, places, np.repeat(level, counts))
+        return worth
+
+    answer = least(_current(routes, levels))
+    if known := _known(routes):
+        answer = least(known) - answer
+    numbers = pa.array([_pack(answer[route]) for route in ties])
     return routes.select(["block", "home"]).append_column("numbers", numbers)
 
 
 def lower_levels(routes: pa.Table, received: pa.Table, floor: int, ceiling: int) -> pa.Table:
     """The levels that a home sends out, after the worths of its ties and its `OWN` row came in.
 
-    With nothing received, they are the numbers of ties. Only levels above `floor` and up to
-    `ceiling` can fall, so others are sent as those bounds, which packs better. The `OWN` row tells
-    the `n` items that fell, their lowest level `floor` and highest start `ceiling`, and the
-    `n_open` ties of the items within the given bounds.
+    With nothing received or known, they are the numbers of ties. Only levels above `floor` and up
+    to `ceiling` can fall. The `OWN` row tells the `n` items that fell, their lowest level `floor`
+    and highest start `ceiling`, and the `n_open` ties of the items within the given bounds.
     """
     routes = routes.sort_by("block")
-    slots, counts = _unpacked(routes["slots"]), _unpacked(routes["counts"])
-    start = level = n_ties = _tie_counts(slots, counts)
-    if len(received):
-        start, *worths = _unpacked(received.sort_by("block")["numbers"])
+    n_ties, *counts = _unpacked(routes["counts"])
+    slots = _unpacked(routes["slots"][1:])
+    start = level = n_ties
+    if numbers := _current(routes, received.sort_by("block")):
+        start, *worths = numbers
         level = _supported(start, list(zip(slots, counts, worths)), floor, ceiling)
+    known = _known(routes[:1])
+    told = known[0] - level if known else level
     fell, home = level < start, routes["home"][0].as_py()
-    own = {"block": OWN, "home": home, "numbers": _pack(level), "n": int(fell.sum())}
+    own = {"block": OWN, "home": home, "numbers": _pack(told), "n": int(fell.sum())}
     own["floor"] = int(level[fell].min()) if own["n"] else ceiling
     own["ceiling"] = int(start[fell].max()) if own["n"] else floor
     own["n_open"] = int(n_ties[(level > floor) & (level <= ceiling)].sum())
-    bounded = level.astype(np.int64).clip(floor, ceiling)
     sent = (
-        {"block": block, "home": home, "numbers": _pack(bounded[route])}
-        for block, route in zip(routes["block"].to_pylist(), slots)
+        {"block": block, "home": home, "numbers": _pack(told[route])}
+        for block, route in zip(routes["block"][1:].to_pylist(), slots)
     )
     return pa.Table.from_pylist([own, *sent])
 
 
-def list_levels(routes: pa.Table, own: pa.Table) -> pa.Table:
-    """`(item, level, n_ties)` from the routes of a home and its `OWN` row."""
+def remember(routes: pa.Table, received: pa.Table, key: str, sender: str) -> pa.Table:
+    """One row `(key, known)` for a block or a home: its current numbers in full, by `sender`."""
+    routes = routes.sort_by(sender)
+    numbers = map(_pack, _current(routes, received.sort_by(sender)))
+    known = [list(zip(routes[sender].to_pylist(), numbers))]
+    return pa.table(
+        {key: routes[key][:1], "known": pa.array(known, pa.map_(pa.int64(), pa.binary()))}
+    )
+
+
+def list_levels(own: pa.Table, received: pa.Table) -> pa.Table:
+    """`(item, level, n_ties)` from the `OWN` rows of a home: the stored one and the latest."""
     return pa.table(
         {
-            "item": routes["items"].combine_chunks().flatten(),
-            "level": _unpacked(own["numbers"])[0].astype(np.int64),
-            "n_ties": _tie_counts(_unpacked(routes["slots"]), _unpacked(routes["counts"])),
+            "item": own["items"].combine_chunks().flatten(),
+            "level": _current(own, received)[0].astype(np.int64),
+            "n_ties": _unpacked(own["counts"])[0].astype(np.int64),
         }
     )
 
 
-def _tie_counts(slots: list[np.ndarray], counts: list[np.ndarray]) -> np.ndarray:
-    return np.bincount(np.concatenate(slots), np.concatenate(counts)).astype(np.int64)
+def _known(routes: pa.Table) -> list[np.ndarray]:
+    return _unpacked(routes["known"]) if "known" in routes.column_names else []
+
+
+def _current(routes: pa.Table, received: pa.Table) -> list[np.ndarray]:
+    """The full numbers of the `routes`, from what is known and what came in, in the same order."""
+    known, numbers = _known(routes), _unpacked(received["numbers"])
+    if known and numbers:
+        return [before - drop for before, drop in zip(known, numbers, strict=True)]
+    return known or numbers
 
 
 def _supported(

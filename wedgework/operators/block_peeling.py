@@ -3,6 +3,9 @@
 The ties are cut into blocks and the items are hashed to *homes*. Both are stored once, in buckets.
 In a pass the homes send their levels to the blocks, which answer with the worths of the ties. Only
 these small numbers are shuffled, and all items take one step at once.
+
+Now and then both sides store the numbers they have, and are only sent the drops from there on. The
+many late passes, in which few items fall, therefore move next to nothing.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ import math
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from wedgework.functions import level_blocks
@@ -32,8 +35,10 @@ _SENT = f"{_ROUTE}, numbers binary"
 _STATE = f"{_SENT}, n bigint, floor bigint, ceiling bigint, n_open bigint"
 # Passes over everything no longer pay once under one tie in this many can still change.
 _OPEN_SHARE = 16
-# Falls that do not halve in this many passes, or in two for each home, are long chain reactions.
+# Falls that do not halve in this many passes, or fewer in a small table, are long chain reactions.
 _MAX_PATIENCE = 48
+# The numbers are stored in this pass, and again whenever the count of passes has doubled.
+_FIRST_STORED_PASS = 4
 
 
 class Levels(NamedTuple):
@@ -44,11 +49,45 @@ class Levels(NamedTuple):
     ceiling: int
 
 
+class _Side:
+    """The blocks or the homes: their stored `routes`, in buckets by `key`, and what they know."""
+
+    def __init__(self, routes: DataFrame, n_buckets: int, key: str, sender: str):
+        self.routes, self.n_buckets, self.key, self.sender = routes, n_buckets, key, sender
+        self.known: DataFrame | None = None
+
+    def meet(self, sent: DataFrame, routes: DataFrame | None = None) -> PandasCogroupedOps:
+        """Group the routes, or only the given ones, with the numbers `sent` along them."""
+        routes = self.routes.drop("items") if routes is None else routes
+        if self.known is not None:
+            routes = routes.join(self.known.hint("shuffle_hash"), self.key)
+            routes = routes.withColumn("known", F.col("known")[F.col(self.sender)])
+        sent = sent.select("block", "home", "numbers").repartition(self.n_buckets, self.key)
+        return routes.groupBy(self.key).cogroup(sent.groupBy(self.key))
+
+    def remember(self, sent: DataFrame) -> None:
+        """Store the current numbers beside the routes."""
+        key, sender, previous = self.key, self.sender, self.known
+        known = self.meet(sent, self.routes.select("block", "home")).applyInArrow(
+            lambda routes, received: level_blocks.remember(routes, received, key, sender),
+            f"{key} bigint, known map<bigint, binary>",
+        )
+        self.known = materialize_bucketed(known, self.n_buckets, key, is_dealt=True)
+        if previous is not None:
+            discard(previous)
+
+    def discard(self) -> None:
+        discard(*(table for table in (self.routes, self.known) if table is not None))
+
+
 def peel_in_blocks(ties: DataFrame, n_ties: int) -> Levels:
     """Lower the levels of the items of `n_ties` ties for as long as that makes good progress."""
     spark, width = ties.sparkSession, len(ties.columns)
     per_block = max(settings.task_rows(spark) // width, 1)
-    n_homes = math.ceil(n_ties / per_block)
+    n_workers = min(
+        spark.sparkContext.defaultParallelism, n_ties * width // settings.min_block_rows(spark)
+    )
+    n_homes = max(math.ceil(n_ties / per_block), n_workers)
     n_buckets = min(n_homes, settings.shuffle_partitions(spark))
     members = (F.col(name).cast("bigint") for name in ties.columns)
     routes = materialize(
@@ -65,17 +104,15 @@ def peel_in_blocks(ties: DataFrame, n_ties: int) -> Levels:
     )
     homes = materialize_bucketed(homes, n_buckets, "home", is_dealt=True)
     discard(routes)
-
-    def meet(stored: DataFrame, sent: DataFrame, key: str):
-        sent = sent.select("block", "home", "numbers").repartition(n_buckets, key)
-        return stored.groupBy(key).cogroup(sent.groupBy(key))
+    blocks = _Side(blocks, n_buckets, "block", sender="home")
+    homes = _Side(homes, n_buckets, "home", sender="block")
 
     def lowered(received: DataFrame, floor: int, ceiling: int) -> tuple[DataFrame, dict[str, int]]:
         def lower(routes: pa.Table, received: pa.Table) -> pa.Table:
             return level_blocks.lower_levels(routes, received, floor, ceiling)
 
         return materialize_with_totals(
-            meet(homes.drop("items"), received, "home").applyInArrow(lower, _STATE),
+            homes.meet(received).applyInArrow(lower, _STATE),
             n="sum(n)",
             floor="min(floor)",
             ceiling="max(ceiling)",
@@ -83,12 +120,18 @@ def peel_in_blocks(ties: DataFrame, n_ties: int) -> Levels:
         )
 
     is_own = F.col("block") == level_blocks.OWN
-    floor, ceiling, falls, patience = 1, n_ties, [], min(2 * n_homes, _MAX_PATIENCE)
-    state, _ = lowered(spark.createDataFrame([], _SENT).limit(0), floor, ceiling)
+    nothing = spark.createDataFrame([], _SENT).limit(0)
+    patience = min(max(2 * n_homes, n_ties // settings.min_shard_rows(spark)), _MAX_PATIENCE)
+    floor, ceiling, falls, stored_pass = 1, n_ties, [], _FIRST_STORED_PASS
+    state, _ = lowered(nothing, floor, ceiling)
     while True:
-        worths = meet(blocks, state.where(~is_own), "block")
-        worths = worths.applyInArrow(level_blocks.weigh_ties, _SENT)
+        sent = state.where(~is_own)
+        worths = blocks.meet(sent).applyInArrow(level_blocks.weigh_ties, _SENT)
         previous, received = state, worths.union(state.where(is_own).select(worths.columns))
+        if len(falls) + 1 == stored_pass:
+            homes.remember(received)
+            blocks.remember(sent)
+            received, stored_pass = nothing, 2 * stored_pass
         state, totals = lowered(received, floor, ceiling)
         discard(previous)
         floor, ceiling = totals["floor"], totals["ceiling"]
@@ -97,9 +140,11 @@ def peel_in_blocks(ties: DataFrame, n_ties: int) -> Levels:
         drags_on = len(falls) > patience and 2 * falls[-1] > falls[-1 - patience]
         if not falls[-1] or drags_on or totals["n_open"] * _OPEN_SHARE < n_ties * width:
             break
-    levels = meet(homes, state.where(is_own), "home").applyInArrow(
+    levels = homes.meet(state.where(is_own), homes.routes.where(is_own)).applyInArrow(
         level_blocks.list_levels, "item bigint, level bigint, n_ties bigint"
     )
     items = profile_keys(levels, "item", "n_ties")
-    discard(blocks, homes, state)
+    blocks.discard()
+    homes.discard()
+    discard(state)
     return Levels(items, floor, ceiling)

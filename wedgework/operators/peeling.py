@@ -15,7 +15,7 @@ Long chain reactions run within a level, and a task follows them to their end wi
 A level too large for one block is hashed over several at first. If it goes on falling, its items
 are gathered into connected *patches*, so that a reaction crosses a whole patch in each pass.
 
-Each such pass shuffles the ties. A table of many blocks therefore goes through the far cheaper
+Each such pass shuffles the ties. A table of several blocks therefore goes through the far cheaper
 passes of `operators.block_peeling` first, and only what those leave open is settled here.
 """
 
@@ -54,8 +54,6 @@ _N_BANDS = _SINGLE_LEVELS + 64
 _HASHED_PASSES, _PASSES_PER_PATCHING = 2, 8
 # A patch that fills over one in this many rows of a block gets a block of its own.
 _LARGE_SHARE = 16
-# Up to this many blocks in all, a single level seldom outgrows one, and a few passes suffice.
-_FEW_BLOCKS = 4
 
 
 class _Patches(NamedTuple):
@@ -68,7 +66,7 @@ class _Patches(NamedTuple):
 def peel_levels(ties: DataFrame) -> DataFrame:
     """`(item, level)` for a stored table with one row per tie and one `bigint` column per item."""
     names, n_ties = ties.columns, ties.count()
-    if n_ties * len(names) > _FEW_BLOCKS * settings.task_rows(ties.sparkSession):
+    if n_ties * len(names) > settings.task_rows(ties.sparkSession):
         items, floor, ceiling = levels = peel_in_blocks(ties, n_ties)
         if ceiling <= floor:
             return items.table.select("item", "level")
