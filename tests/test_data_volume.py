@@ -228,6 +228,26 @@ def test_triangles_are_joined_into_pieces_before_they_are_stored(large, writes):
     assert n_written(writes) < 4060
 
 
+def test_edges_of_communities_get_rows_of_their_own_only_in_the_result(large, writes):
+    edges = [pair for first in (0, 29) for pair in combinations(range(first, first + 30), 2)]
+    graph = Graph.from_edges(frame(large, edges))
+    writes.clear()
+    found = communities.triangle_communities(graph)
+    assert bag(found) == bag((a, b, *((0, 1) if a < 29 else (29, 30)), 435) for a, b in edges)
+    assert n_written(writes) < len(edges) / 2
+
+
+def test_communities_do_not_depend_on_where_batches_end(large):
+    large.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    small, groups = random_graph(50, 0.17), []
+    for triangle in small.triangles:
+        sides = set(combinations(triangle, 2))
+        joined = sides.union(*(group for group in groups if group & sides))
+        groups = [joined, *(group for group in groups if not group & sides)]
+    found = communities.triangle_communities(Graph.from_edges(frame(large, small.edges)))
+    assert bag(found) == bag((*edge, *min(group), len(group)) for group in groups for edge in group)
+
+
 def test_squares_are_counted_without_storing_their_diagonals(large, writes):
     graph = Graph.from_edges(frame(large, combinations(range(12), 2)))
     writes.clear()

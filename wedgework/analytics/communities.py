@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.analytics.clustering import embedded_edges
-from wedgework.functions.kernels import triangle_pieces
+from wedgework.functions.kernels import merge_bundles, triangle_pieces
 from wedgework.operators.components import connected_components, with_component_totals
-from wedgework.operators.edges import half_edges, node_degrees
+from wedgework.operators.edges import ENDS, half_edges, node_degrees
 from wedgework.operators.graph import Graph
-from wedgework.operators.triangles import in_id_order, node_triangles, ranked_triangles
+from wedgework.operators.triangles import node_triangles, ranked_triangles
 from wedgework.plans.aggregates import union_all
 from wedgework.plans.joins import spread
 from wedgework.plans.scratch import discard, materialize
@@ -39,34 +39,56 @@ def triangle_communities(graph: Graph) -> DataFrame:
 
     Edges joined by a chain of triangles that share sides form a community, named by its least edge.
     Each batch of triangles is first joined into *pieces* where it was found, and only the pieces
-    are contracted across tasks.
+    are contracted across tasks. Edges travel in *bundles* under their end of lower rank, which has
+    few of them, and get a row of their own only in the result.
     """
-    # Triangles are found by their middle corner. In that order, an edge lies in few batches.
-    triangles = ranked_triangles(graph.coarsely_ranked()).sortWithinPartitions("v")
-    sides = materialize(
-        in_id_order(triangles, F.monotonically_increasing_id().alias("id")).mapInArrow(
-            lambda batches: map(triangle_pieces, batches), "a bigint, b bigint, piece bigint"
-        )
+    bundles = _edge_bundles(graph)
+    members = connected_components(_links_between_leaders(bundles)).toDF("leader", "component")
+    labeled = (
+        bundles.selectExpr("src", "dsts", "pieces[0] AS leader")
+        .join(members, "leader", "left")
+        .selectExpr("src", "dsts", "coalesce(component, leader) AS component")
+    )
+    totaled = with_component_totals(
+        labeled,
+        least_edge=F.expr("min(struct(least(src, dsts[0]) AS a, greatest(src, dsts[0]) AS b))"),
+        n_edges=F.sum(F.size("dsts")),
     )
-    edges = materialize(
-        spread(sides, "a", "b", n_rows=graph.n_edges)
-        .groupBy("a", "b")
-        .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+    return totaled.withColumn("dst", F.explode("dsts")).selectExpr(
+        *ENDS, "least_edge.a AS community_a", "least_edge.b AS community_b", "n_edges"
     )
-    discard(sides)
-    links = edges.selectExpr("pieces[0] AS a", "explode(pieces) AS b").where("a < b").distinct()
-    members = connected_components(materialize(links)).toDF("piece", "component")
-    edges = (
-        edges.selectExpr("a", "b", "pieces[0] AS piece")
-        .join(members, "piece", "left")
-        .selectExpr("a", "b", "coalesce(component, piece) AS component")
+
+
+def _edge_bundles(graph: Graph) -> DataFrame:
+    """Store `(src, dsts, pieces)`: each edge of a triangle once, with the pieces it ties up."""
+    # Triangles are found by their middle corner. In that order, an edge lies in few batches.
+    # The order is total, so a task that is run again gives its pieces the same names.
+    triangles = ranked_triangles(graph.coarsely_ranked()).sortWithinPartitions("v", "u", "w")
+    sides = triangles.withColumn("id", F.monotonically_increasing_id()).mapInArrow(
+        lambda batches: map(triangle_pieces, batches),
+        "src bigint, dsts array<bigint>, piece bigint",
     )
-    return with_component_totals(edges, least_edge=F.min(F.struct("a", "b"))).selectExpr(
-        "a",
-        "b",
-        "least_edge.a AS community_a",
-        "least_edge.b AS community_b",
-        "n_members AS n_edges",
+    return materialize(
+        spread(sides, "src", n_rows=graph.n_edges)
+        .sortWithinPartitions("src")
+        .selectExpr("src", "dsts", "array(piece) AS pieces")
+        .mapInArrow(merge_bundles, "src bigint, dsts array<bigint>, pieces array<bigint>"),
+        compression="zstd",
+    )
+
+
+def _links_between_leaders(bundles: DataFrame) -> DataFrame:
+    """Store `(a, b)` links that connect the *leaders*, or least pieces, of bundles sharing a piece.
+
+    A piece comes from one batch of triangles, which bounds the bundles that it is in.
+    """
+    return materialize(
+        spread(bundles.selectExpr("pieces[0] AS leader", "explode(pieces) AS piece"), "piece")
+        .groupBy("piece")
+        .agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
+        .selectExpr("leaders[0] AS a", "explode(leaders) AS b")
+        .where("a < b")
+        .distinct()
     )
 
 

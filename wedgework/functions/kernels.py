@@ -7,6 +7,7 @@ size instead, and these functions each handle one block.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -61,19 +62,64 @@ def circle_sizes(corners: pa.Table) -> pa.Table:
 
 
 def triangle_pieces(triangles: pa.RecordBatch) -> pa.RecordBatch:
-    """`(a, b, piece)` for the sides of `(id, a, b, c)` triangles, whose corners are in order.
+    """`(src, dsts, piece)` for the sides of `(id, u, v, w)` triangles, with corners in rank order.
 
-    Triangles that a chain of shared sides joins form a piece, named by the `id` of one of them.
+    Triangles that a chain of shared sides joins form a piece, named by the `id` of one of them. A
+    row is a *bundle*: the sides of one piece that point from `src` to the higher ranks `dsts`.
     """
-    nodes, corners = _numbered(np.concatenate([triangles[name] for name in "abc"]))
-    a, b, c = corners.reshape(3, -1)
-    edges, sides = _numbered(np.concatenate([a, a, b]) * len(nodes) + np.concatenate([b, c, c]))
+    nodes, corners = _numbered(np.concatenate([triangles[name] for name in "uvw"]))
+    u, v, w = corners.reshape(3, -1)
+    edges, sides = _numbered(np.concatenate([u, u, v]) * len(nodes) + np.concatenate([v, w, w]))
     sides = sides.reshape(3, -1)
     roots = _roots(np.hstack([sides[:2], sides[1:]]))
     names = np.zeros(len(edges), np.int64)
     names[roots[sides[0]]] = triangles["id"].to_numpy()
     low, high = np.divmod(edges, len(nodes))
-    return pa.record_batch({"a": nodes[low], "b": nodes[high], "piece": names[roots]})
+    bundles, dsts = _gathered(roots * len(nodes) + low, nodes[high])
+    root, src = np.divmod(bundles, len(nodes))
+    return pa.record_batch({"src": nodes[src], "dsts": dsts, "piece": names[root]})
+
+
+def merge_bundles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge `(src, dsts, pieces)` rows, which come in order of `src`, until no two share an edge.
+
+    Both lists come back distinct and ascending.
+    """
+    held = []
+    for batch in batches:
+        bundles = _merged([*held, batch])
+        may_go_on = pc.equal(bundles["src"], batch["src"][-1])
+        held = [bundles.filter(may_go_on)]
+        yield bundles.filter(pc.invert(may_go_on))
+    yield from held
+
+
+def _merged(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    src = np.concatenate([part["src"] for part in parts])
+
+    def entries(name: str) -> tuple[np.ndarray, np.ndarray]:
+        lengths = np.concatenate([part[name].value_lengths() for part in parts])
+        values = np.concatenate([part[name].flatten() for part in parts])
+        return np.repeat(np.arange(len(src)), lengths), values
+
+    rows, dsts = entries("dsts")
+    heads, ends = _numbered(dsts)
+    _, edges = _numbered(_numbered(src)[1][rows] * len(heads) + ends)
+    roots = _roots(np.stack([rows, len(src) + edges]))
+    firsts, dsts = _gathered(roots[rows], dsts)
+    rows, pieces = entries("pieces")
+    _, pieces = _gathered(roots[rows], pieces)
+    return pa.record_batch({"src": src[firsts], "dsts": dsts, "pieces": pieces})
+
+
+def _gathered(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+    """The distinct keys, and for each a list of its distinct values, all ascending."""
+    order = np.lexsort((values, keys))
+    keys, values = keys[order], values[order]
+    is_new = np.append(True, (keys[1:] != keys[:-1]) | (values[1:] != values[:-1]))
+    keys, starts = np.unique(keys[is_new], return_index=True)
+    offsets = np.append(starts, is_new.sum()).astype(np.int32)
+    return keys, pa.ListArray.from_arrays(offsets, values[is_new])
 
 
 def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

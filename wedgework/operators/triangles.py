@@ -40,13 +40,13 @@ def out_lists(
         arrays.append("entries.value AS head_values")
     keys = ["src"]
     if n_parts > 1:
-        keys.append(F.pmod(F.xxhash64(F.lit(seed), "src", "entry.dst"), n_parts))
+        keys.append(F.pmod(F.xxhash64(F.lit(seed), "src", "dst"), n_parts))
     # A join on `node` would add this filter for one reader only, and the shuffle would run twice.
-    arcs = graph.arcs.where("src IS NOT NULL").select("src", F.struct(*fields).alias("entry"))
+    arcs = graph.arcs.where("src IS NOT NULL").select("src", *fields)
     return (
         spread(arcs, "src", n_rows=graph.n_edges)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        .agg(F.sort_array(F.collect_list(F.struct(*arcs.columns[1:]))).alias("entries"))
         .selectExpr("src AS node", *arrays)
     )
 
