@@ -272,6 +272,28 @@ def test_prefixes_and_signatures_take_one_shuffle(large, writes):
     assert [plan.count("- Exchange") for _, plan in writes if "bit_xor" in plan] == [1]
 
 
+def test_prefixes_take_one_shuffle_when_degrees_are_too_many_to_broadcast(large, writes):
+    base = random_graph(80, 0.08)
+    twins = [(100 + node, other) for node in range(20) for other in base.neighbors[node]]
+    small = SmallGraph([*base.edges, *(edge for index, edge in enumerate(twins) if index % 4)])
+    expected = [
+        (a, b, n_common)
+        for a, b in combinations(sorted(small.neighbors), 2)
+        if (n_common := len(small.common(a, b))) >= 4
+        and 2 * n_common >= len(small.neighbors[a] | small.neighbors[b])
+    ]
+    found = links.similar_neighborhoods(Graph.from_edges(frame(large, small.edges)))
+    assert expected and bag(found.select("a", "b", "n_common")) == bag(expected)
+    assert [plan.count("- Exchange") for _, plan in writes if "bit_xor" in plan] == [1]
+
+
+def test_twins_are_found_through_crowded_neighbors_alone(large):
+    leaves = [(leaf % 4, leaf) for leaf in range(100, 4500)]
+    twins = [(twin, hub) for twin in (-2, -1) for hub in range(4)]
+    found = links.similar_neighborhoods(Graph.from_edges(frame(large, leaves + twins)))
+    assert bag(found) == bag([(-2, -1, 4, 1.0, False)])
+
+
 def test_a_large_batch_of_new_edges_shuffles_the_old_ones_about_once(large):
     old = materialize(frame(large, pairwise(range(5000)), "a bigint, b bigint"))
     new = [(node, node + 2) for node in range(0, 4000, 50)]
